@@ -9,13 +9,14 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
 from itertools import islice
+from pathlib import Path
 from urllib import request as http
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import quote, urlencode
 
 import pandas as pd
 
-from viewledger.functions.statuses import STATUS_OK, STATUS_THROTTLED, STATUS_UNAVAILABLE
+from viewledger.functions.statuses import STATUS_THROTTLED, STATUS_UNAVAILABLE
 from viewledger.sources.bodies import PLAYLIST, TRAFFIC_REPORT, VIDEO_REPORT, VIDEOS
 
 # The resource behind each kind of call.
@@ -38,6 +39,16 @@ class Answer:
 Transport = Callable[[str, str, Mapping[str, str]], Answer]
 
 
+@dataclass(frozen=True)
+class TokenFiles:
+    """Access tokens in files named ``<channel>.token``, read anew so that they can be rotated."""
+
+    folder: str
+
+    def __call__(self, channel_id: str) -> str:
+        return Path(self.folder, f"{quote(channel_id, safe='')}.token").read_text().strip()
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Calls over HTTP. The catalog takes a key, and activity the channel owner's access token."""
@@ -49,14 +60,8 @@ class HttpTransport:
     timeout_seconds: float = 30
 
     def __call__(self, kind: str, channel_id: str, parameters: Mapping[str, str]) -> Answer:
-        if kind in CATALOG_RESOURCES:
-            query = urlencode({**parameters, "key": self.api_key})
-            call = http.Request(f"{self.catalog_url}/{CATALOG_RESOURCES[kind]}?{query}")
-        else:
-            url = f"{self.activity_url}/{ACTIVITY_RESOURCES[kind]}?{urlencode(parameters)}"
-            call = http.Request(url)
-            call.add_unredirected_header("Authorization", f"Bearer {self.access_token(channel_id)}")
         try:
+            call = self._request(kind, channel_id, parameters)
             with http.urlopen(call, timeout=self.timeout_seconds) as reply:
                 return Answer(reply.status, body=reply.read().decode("utf-8", "replace"))
         except HTTPError as refusal:
@@ -64,6 +69,15 @@ class HttpTransport:
         except (OSError, HTTPException) as failure:
             return Answer(None, error=str(failure) or type(failure).__name__)
 
+    def _request(self, kind: str, channel_id: str, parameters: Mapping[str, str]) -> http.Request:
+        if kind in CATALOG_RESOURCES:
+            query = urlencode({**parameters, "key": self.api_key})
+            return http.Request(f"{self.catalog_url}/{CATALOG_RESOURCES[kind]}?{query}")
+        query = urlencode(parameters)
+        call = http.Request(f"{self.activity_url}/{ACTIVITY_RESOURCES[kind]}?{query}")
+        call.add_unredirected_header("Authorization", f"Bearer {self.access_token(channel_id)}")
+        return call
+
 
 @dataclass(frozen=True)
 class Backoff:
