@@ -183,8 +183,9 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("backfill-missing", "--landing", *WAREHOUSE, *PERIOD)
 def _backfill_missing(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only the dates of a period that the activity tables lack."""
-    responses = read_landed(spark, args.landing)
-    return backfill.backfill_missing_dates(_warehouse(spark, args), responses, _period(args))
+    warehouse, responses = _warehouse(spark, args), read_landed(spark, args.landing)
+    metadata = warehouse.read(METADATA)
+    return backfill.backfill_missing_dates(warehouse, responses, metadata, _period(args))
 
 
 @command("verify-backfill", "--landing", *WAREHOUSE, *PERIOD, "--output")

@@ -9,8 +9,11 @@ which keeps their JSON type, and are checked with ``fits`` before they are cast.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_INSTANT = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
-_INTEGER = "[+-]?[0-9]+"
+_SPELLINGS = {
+    "bigint": "[+-]?[0-9]+",
+    "date": _DATE,
+    "timestamp": _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)",
+}
 
 _STRICT_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'rejected',
@@ -43,9 +46,9 @@ def is_text(value: str) -> str:
 
 def is_number(value: str) -> str:
     """True for an unquoted number within the range of a double."""
-    return f"""(substring_index(schema_of_variant({value}), '(', 1)
-                    IN ('BIGINT', 'DECIMAL', 'DOUBLE')
-                AND abs(try_cast({value} AS double)) < double('infinity'))"""
+    return f"""(substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL')
+                OR (schema_of_variant({value}) = 'DOUBLE'
+                    AND abs(CAST({value} AS double)) < double('infinity')))"""
 
 
 def is_whole_number(value: str) -> str:
@@ -54,35 +57,17 @@ def is_whole_number(value: str) -> str:
                 AND (try_cast({value} AS bigint) = try_cast({value} AS decimal(38, 18))) IS TRUE))"""
 
 
-def _spells(value: str, pattern: str, sql_type: str) -> str:
-    return rf"""(try_cast({value} AS string) RLIKE r'\A{pattern}\z'
-                 AND try_cast({value} AS {sql_type}) IS NOT NULL)"""
-
-
-def spells_integer(value: str) -> str:
-    """True for digits that fit a bigint, in quotes or not."""
-    return _spells(value, _INTEGER, "bigint")
-
-
-def spells_date(value: str) -> str:
-    """True for a real date written as YYYY-MM-DD."""
-    return _spells(value, _DATE, "date")
-
-
-def spells_instant(value: str) -> str:
-    """True for a real ISO 8601 date and time with its offset."""
-    return _spells(value, _INSTANT, "timestamp")
-
-
-_TYPE_CHECKS = {
-    "string": is_text,
-    "bigint": is_whole_number,
-    "double": is_number,
-    "date": spells_date,
-    "timestamp": spells_instant,
-}
+def spelled(text: str, sql_type: str) -> str:
+    """The bigint, date or timestamp that a text spells in exactly the expected form, else null."""
+    pattern = rf"r'\A{_SPELLINGS[sql_type]}\z'"
+    return f"IF({text} RLIKE {pattern}, try_cast({text} AS {sql_type}), NULL)"
 
 
 def fits(value: str, sql_type: str) -> str:
     """True if the value is absent, or is what JSON uses for a column of that type."""
-    return f"({is_absent(value)} OR {_TYPE_CHECKS[sql_type](value)})"
+    if sql_type in ("date", "timestamp"):
+        is_right = f"{spelled(f'CAST({value} AS string)', sql_type)} IS NOT NULL"
+    else:
+        checks = {"string": is_text, "bigint": is_whole_number, "double": is_number}
+        is_right = checks[sql_type](value)
+    return f"({is_absent(value)} OR {is_right})"

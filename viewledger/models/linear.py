@@ -1,8 +1,7 @@
 """What the two linear models share. Their features travel as a plain array of doubles."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ def training_set(examples: DataFrame, label: str) -> DataFrame:
     return examples.select(features, F.expr(label).alias("label"))
 
 
-def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> str:
+def linear_score(model: LinearRegressionModel | GeneralizedLinearRegressionModel) -> str:
     """SQL for a model's weighted sum of ``features``, so that scoring stays in generated code.
 
     It is cut to six decimals: the last digits of the weights depend on the order in which tasks

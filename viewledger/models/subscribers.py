@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +45,7 @@ def viewing_examples(analytics: DataFrame) -> DataFrame:
 
 def score_with_saved_model(analytics: DataFrame, folder: str) -> DataFrame:
     """The probability that each video and day won a subscriber, by the model in ``folder``."""
-    model = LogisticRegressionModel.load(f"{folder}/{MODEL_NAME}")
+    model = GeneralizedLinearRegressionModel.load(f"{folder}/{MODEL_NAME}")
     return _scored(model, viewing_examples(analytics))
 
 
@@ -68,7 +68,9 @@ def train_and_test(analytics: DataFrame, folder: str, test_days: int = 7) -> Dat
         base_rate = 0.5
         scored = held_out.select(*VIDEO_DAY, "gained_any", F.lit(base_rate).alias("probability"))
     else:
-        model = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4).fit(training)
+        # With so few features, reweighted least squares needs far fewer passes than gradient steps.
+        estimator = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
+        model = estimator.fit(training)
         saves.append(lambda: model.write().overwrite().save(f"{folder}/{MODEL_NAME}"))
         scored = _scored(model, held_out)
     errors = scored.selectExpr(
@@ -81,6 +83,6 @@ def train_and_test(analytics: DataFrame, folder: str, test_days: int = 7) -> Dat
     return scored
 
 
-def _scored(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def _scored(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
     probability = f"1 / (1 + exp(-{linear_score(model)})) AS probability"
     return examples.selectExpr(*VIDEO_DAY, "gained_any", probability)

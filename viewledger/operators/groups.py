@@ -112,7 +112,7 @@ def sampled_band(rows: DataFrame, column: str) -> Column:
         .distinct()
         .orderBy(F.xxhash64(column), column)
         .limit(SAMPLED_BANDS)
-        .agg(F.collect_list(column))
+        .agg(F.sort_array(F.collect_list(column)))
         .scalar()
     )
     return F.array_position(F.sort_array(F.array_append(bounds, F.col(column))), F.col(column))

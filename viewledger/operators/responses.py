@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.functions.statuses import IS_FAILURE, STATUS_OK
+from viewledger.functions.statuses import IS_FAILURE
 from viewledger.functions.strict_json import parse_object
 from viewledger.operators.groups import first_rows
 from viewledger.sources.bodies import SHAPES
@@ -28,11 +28,6 @@ IS_OK = "outcome = 'ok'"
 IS_NOT_OK = "outcome <> 'ok'"
 
 
-def _document(kind: str) -> str:
-    body = f"IF(kind = '{kind}' AND status = {STATUS_OK}, body, NULL)"
-    return parse_object(body, SHAPES[kind].sql_type)
-
-
 def _outcome(is_valid: str) -> str:
     return f"CASE WHEN {IS_FAILURE} THEN 'failed' WHEN {is_valid} THEN 'ok' ELSE 'malformed' END"
 
@@ -46,9 +41,10 @@ def decided_requests(
     only ``fields``; the whole body is checked either way.
     """
     shape = SHAPES[kind]
+    document = parse_object("body", shape.sql_type)
     decoded = (
         responses.where(f"kind = '{kind}'")
-        .selectExpr(*REQUEST, *ANSWER_ORDER, "status", "error", f"{_document(kind)} AS document")
+        .selectExpr(*REQUEST, *ANSWER_ORDER, "status", "error", f"{document} AS document")
         .selectExpr("*", f"{_outcome(shape.is_valid('document'))} AS outcome")
         .selectExpr(
             "* EXCEPT (document)",
@@ -62,16 +58,19 @@ def decided_requests(
     return first_rows(decoded, request, newest_first).drop("place", "fetched_at", "attempt")
 
 
-def request_outcomes(responses: DataFrame, kinds: Sequence[str] = tuple(SHAPES)) -> DataFrame:
+def request_outcomes(responses: DataFrame) -> DataFrame:
     """One row per request: its deciding response, its number of responses and its outcome.
 
-    ``rejected_body`` keeps the deciding body of a request that is not 'ok'. A body of any other
-    than the ``kinds`` has no shape to match, and is malformed.
+    ``rejected_body`` keeps the deciding body of a request that is not 'ok'. A body of an unknown
+    kind has no shape to match, and is malformed.
     """
-    is_valid = " OR ".join(SHAPES[kind].is_valid(f"{kind}_body") for kind in kinds)
+    by_kind = " ".join(
+        f"""WHEN '{kind}' THEN exists(array({parse_object("body", shape.sql_type)}),
+                                      document -> {shape.is_valid("document")})"""
+        for kind, shape in SHAPES.items()
+    )
     answers = (
-        responses.selectExpr("*", *(f"{_document(kind)} AS {kind}_body" for kind in kinds))
-        .selectExpr("*", f"{_outcome(is_valid)} AS outcome")
+        responses.selectExpr("*", f"{_outcome(f'CASE kind {by_kind} END')} AS outcome")
         .selectExpr(
             *REQUEST,
             *ANSWER_ORDER,

@@ -26,7 +26,7 @@ from viewledger.schemas import ACTIVITY_TABLES, ANALYTICS, METADATA, TRAFFIC, Ta
 from viewledger.sources.bodies import TRAFFIC_REPORT
 from viewledger.sources.dataset import publish
 from viewledger.sources.landing import read_landed
-from viewledger.sources.warehouse import Warehouse
+from viewledger.sources.warehouse import Warehouse, Written
 
 log = logging.getLogger(__name__)
 
@@ -47,35 +47,32 @@ def backfill_period(
     warehouse: Warehouse, responses: DataFrame, period: DayRange, keep_unanswered: bool = False
 ) -> None:
     """Replace every date of the period in both activity tables."""
-    load = partial(backfill_table, warehouse, responses, keep_unanswered=keep_unanswered)
-    analytics_rows, traffic_rows = run_together(
-        warehouse.spark, (partial(load, table, period.days) for table in ACTIVITY_TABLES)
-    )
-    log.info("Backfilled %d analytics rows and %d traffic rows", analytics_rows, traffic_rows)
+    if not period.days:
+        return
+    metadata = warehouse.read(METADATA)
+
+    def load(table: Table) -> Written:
+        activity = past_activity(responses, table, period.days, metadata)
+        return store_activity(warehouse, activity, period.days, keep_unanswered)
+
+    analytics, traffic = run_together(warehouse.spark, (partial(load, t) for t in ACTIVITY_TABLES))
+    log.info("Backfilled %d analytics rows and %d traffic rows", analytics.rows, traffic.rows)
 
 
-def backfill_table(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    table: Table,
-    days: Sequence[date],
-    metadata: DataFrame | None = None,
-    keep_unanswered: bool = False,
-) -> int:
-    """Replace ``days`` in one activity table, and return the number of rows written.
+def past_activity(
+    responses: DataFrame, table: Table, days: Sequence[date], metadata: DataFrame | None = None
+) -> Activity:
+    """The reports of ``days`` for one activity table, each under its own date.
 
-    The catalog comes from ``metadata``, by default the warehouse's own.
+    With ``metadata``, traffic reports are kept only for the videos of its latest snapshot.
     """
-    if not days:
-        return 0
     in_range = responses.where(F.col("data_date").isin(list(days)))
     reports = decided_requests(in_range, REPORT_KINDS[table])
-    if table is TRAFFIC:
-        catalog = latest_video_ids(warehouse.read(METADATA) if metadata is None else metadata)
-        reports = reports.join(catalog.toDF("request_key"), "request_key", "left_semi")
+    if table is TRAFFIC and metadata is not None:
+        catalog = latest_video_ids(metadata).toDF("request_key")
+        reports = reports.join(catalog, "request_key", "left_semi")
     reports = checkpointed(reports.withColumn("snapshot_date", F.col("data_date")))
-    activity = Activity(table, activity_rows(table, reports), reports)
-    return store_activity(warehouse, activity, days, keep_unanswered).rows
+    return Activity(table, activity_rows(table, reports), reports)
 
 
 def rows_per_day(warehouse: Warehouse, period: DayRange) -> DataFrame:
@@ -99,7 +96,7 @@ def rows_per_day(warehouse: Warehouse, period: DayRange) -> DataFrame:
 
 
 def backfill_missing_dates(
-    warehouse: Warehouse, responses: DataFrame, period: DayRange, metadata: DataFrame | None = None
+    warehouse: Warehouse, responses: DataFrame, metadata: DataFrame, period: DayRange
 ) -> DataFrame:
     """Load only the dates of the period that each activity table lacks.
 
@@ -109,8 +106,8 @@ def backfill_missing_dates(
 
     def fill(table: Table) -> DataFrame:
         kept = list_days(warehouse.read(table, period.days))
-        missing = sorted(set(period.days) - set(kept))
-        backfill_table(warehouse, responses, table, missing, metadata)
+        if missing := sorted(set(period.days) - set(kept)):
+            store_activity(warehouse, past_activity(responses, table, missing, metadata), missing)
         stored = warehouse.read(table, period.days).select("snapshot_date", "video_id")
         outcome = (
             F.when(F.col("snapshot_date").isin(kept), "kept")
@@ -136,7 +133,7 @@ def pending_traffic_reports(
     """The catalog's videos and the period's dates that have no readable traffic report, and why."""
     answers = responses.where((F.col("kind") == TRAFFIC_REPORT) & period.holds("data_date"))
     asked = (
-        request_outcomes(answers, [TRAFFIC_REPORT])
+        request_outcomes(answers)
         .groupBy(F.col("request_key").alias("video_id"), F.col("data_date").alias("activity_date"))
         .agg(
             F.expr(f"bool_or({IS_OK}) AS is_complete"),

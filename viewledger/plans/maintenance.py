@@ -18,7 +18,7 @@ from viewledger.runtime import checkpointed, run_together, staged
 from viewledger.schemas import LOAD_LINES, STORED_TABLES, Table
 from viewledger.settings import LOOKBACK_DAYS
 from viewledger.sources.dataset import publish
-from viewledger.sources.load_files import accepted_lines, checked_lines, load_verdicts
+from viewledger.sources.load_files import accepted_rows, checked_lines, load_verdicts
 from viewledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,9 +50,10 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Returns one verdict per load.
     """
     warehouse.create_tables()
-    checked = staged(checked_lines(lines).sortWithinPartitions("table_name"))
-    bad_lines = checked.where("verdict = 'bad'").withColumnRenamed("bad_line", "line")
-    writes = [partial(warehouse.append, t, accepted_lines(checked, t)) for t in STORED_TABLES]
+    # In this order, each of the writes skips the lines of the others.
+    checked = staged(checked_lines(lines).sortWithinPartitions("table_name", "verdict"))
+    bad_lines = checked.where("verdict = 'bad'")
+    writes = [partial(warehouse.append, t, accepted_rows(checked, t)) for t in STORED_TABLES]
     run_together(warehouse.spark, [*writes, partial(warehouse.append, REJECTED_LINES, bad_lines)])
     return load_verdicts(checked)
 

@@ -17,10 +17,10 @@ from viewledger.operators.frames import stack
 from viewledger.operators.groups import first_rows
 from viewledger.operators.responses import IS_OK, decided_requests
 from viewledger.operators.snapshots import list_days
-from viewledger.runtime import checkpointed
+from viewledger.runtime import checkpointed, staged
 from viewledger.schemas import STATS, TRAFFIC, VIDEO_DAY, Table
 from viewledger.sources.bodies import TRAFFIC_REPORT
-from viewledger.sources.load_files import accepted_lines, checked_lines
+from viewledger.sources.load_files import accepted_rows, checked_lines
 from viewledger.sources.warehouse import Warehouse
 
 # Merged rows say how they came to be there. Readers of the plain tables never see that column.
@@ -77,10 +77,10 @@ def upsert_stats(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     Returns the merged table, with each row's merge_action: 'kept', 'updated' or 'inserted'.
     """
-    checked = checkpointed(checked_lines(lines.where(F.col("table_name") == STATS.name), [STATS]))
+    checked = staged(checked_lines(lines.where(F.col("table_name") == STATS.name)))
     newest_first = [F.desc("submitted_at"), F.desc("load_id"), F.desc("line_no")]
     winners = checkpointed(
-        first_rows(accepted_lines(checked, STATS), VIDEO_DAY, newest_first).select(*STATS.columns)
+        first_rows(accepted_rows(checked, STATS), VIDEO_DAY, newest_first).select(*STATS.columns)
     )
     stored = warehouse.read(MERGED_STATS, list_days(winners))
     stored_keys = stored.select(*VIDEO_DAY).distinct().withColumn("merge_action", F.lit("updated"))

@@ -74,10 +74,15 @@ def refresh_reports(
     as_of: date | datetime,
     days: Iterable[date] | None = None,
 ) -> dict[str, DataFrame]:
-    """Load the landed daily runs, then publish the standard reports over the updated tables."""
-    daily_snapshot(warehouse, landing, days)
+    """Load the landed daily runs, then publish the standard reports over the updated tables.
+
+    If an activity table failed to load, that is raised only once the reports are out.
+    """
+    outcome = daily_snapshot(warehouse, landing, days)
     reports = standard_reports(warehouse.read_by_table(*STORED_TABLES), as_of)
-    return publish_all(warehouse.spark, reports, report_folder)
+    published = publish_all(warehouse.spark, reports, report_folder)
+    outcome.raise_for_failures()
+    return published
 
 
 def verify_backfill(

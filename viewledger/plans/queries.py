@@ -6,6 +6,7 @@ The data folder is only read. The copy and everything the job writes go to a new
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
 from viewledger.plans import backfill, daily, maintenance, merges, publishing
+from viewledger.plans.activity import store_activity
 from viewledger.quality.coverage import rows_per_table_and_day
-from viewledger.runtime import checkpointed, run_together, scratch_folder
+from viewledger.runtime import Result, checkpointed, run_together, scratch_folder
 from viewledger.schemas import (
     ACTIVITY_TABLES,
     ANALYTICS,
@@ -47,16 +49,32 @@ def _copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     return warehouse
 
 
+def _copy_during(
+    preparation: Callable[[], Result], spark: SparkSession, data_dir: str, *tables: Table
+) -> tuple[Warehouse, Result]:
+    return tuple(run_together(spark, [partial(_copy, spark, data_dir, *tables), preparation]))
+
+
 def _copy_and_land(spark: SparkSession, data_dir: str, *tables: Table) -> tuple[Warehouse, str]:
-    landing = scratch_folder(spark)
-    copy = partial(_copy, spark, data_dir, *tables)
-    responses = read_table(spark, data_dir, RESPONSES)
-    return run_together(spark, [copy, partial(land, responses, landing)])[0], landing
+    responses, landing = read_table(spark, data_dir, RESPONSES), scratch_folder(spark)
+    warehouse, _ = _copy_during(partial(land, responses, landing), spark, data_dir, *tables)
+    return warehouse, landing
 
 
 def _load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    warehouse = _copy(spark, data_dir, table)
-    daily.load_table(warehouse, read_table(spark, data_dir, RESPONSES), table)
+    decode = partial(daily.runs_for_table, read_table(spark, data_dir, RESPONSES), table)
+    warehouse, runs = _copy_during(decode, spark, data_dir, table)
+    daily.load_table(warehouse, runs, table)
+    return warehouse.read(table)
+
+
+def _backfill(
+    spark: SparkSession, data_dir: str, table: Table, period: DayRange, metadata: DataFrame | None
+) -> DataFrame:
+    responses = read_table(spark, data_dir, RESPONSES)
+    decode = partial(backfill.past_activity, responses, table, period.days, metadata)
+    warehouse, activity = _copy_during(decode, spark, data_dir, table)
+    store_activity(warehouse, activity, period.days)
     return warehouse.read(table)
 
 
@@ -111,20 +129,14 @@ def backfill_video_analytics(
     spark: SparkSession, data_dir: str, period: DayRange = BACKFILL_PERIOD
 ) -> DataFrame:
     """The analytics table after a backfill."""
-    warehouse = _copy(spark, data_dir, ANALYTICS)
-    responses = read_table(spark, data_dir, RESPONSES)
-    backfill.backfill_table(warehouse, responses, ANALYTICS, period.days)
-    return warehouse.read(ANALYTICS)
+    return _backfill(spark, data_dir, ANALYTICS, period, metadata=None)
 
 
 def backfill_traffic_sources(
     spark: SparkSession, data_dir: str, period: DayRange = BACKFILL_PERIOD
 ) -> DataFrame:
     """The traffic table after a backfill for the videos of the latest catalog."""
-    warehouse = _copy(spark, data_dir, TRAFFIC)
-    responses, metadata = read_tables(spark, data_dir, RESPONSES, METADATA)
-    backfill.backfill_table(warehouse, responses, TRAFFIC, period.days, metadata)
-    return warehouse.read(TRAFFIC)
+    return _backfill(spark, data_dir, TRAFFIC, period, read_table(spark, data_dir, METADATA))
 
 
 def verify_backfill(
@@ -142,7 +154,7 @@ def backfill_missing_dates(
     """What became of each date, after loading only those that the activity tables lacked."""
     warehouse = _copy(spark, data_dir, *ACTIVITY_TABLES)
     responses, metadata = read_tables(spark, data_dir, RESPONSES, METADATA)
-    return backfill.backfill_missing_dates(warehouse, responses, period, metadata)
+    return backfill.backfill_missing_dates(warehouse, responses, metadata, period)
 
 
 def backfill_pending_requests(

@@ -53,10 +53,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition: str) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, for wide rows whose readers each need only a part."""
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: readers prune it, and joins know its true size."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

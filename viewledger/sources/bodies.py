@@ -9,13 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from viewledger.functions.strict_json import (
-    fits,
-    is_absent,
-    is_text,
-    spells_instant,
-    spells_integer,
-)
+from viewledger.functions.strict_json import fits, is_absent, is_text, spelled
 
 PLAYLIST = "playlist"
 VIDEOS = "videos"
@@ -96,9 +90,8 @@ def _playlist_shape() -> BodyShape:
 
 def _videos_shape() -> BodyShape:
     counters = {name: f"entry.statistics.{key}" for name, key in COUNTER_KEYS.items()}
-    published = "entry.snippet.publishedAt"
-    thumbnails = ", ".join(
-        f"nullif(CAST(try_element_at(entry.snippet.thumbnails, '{size}').url AS string), '')"
+    urls = ", ".join(
+        f"CAST(try_element_at(entry.snippet.thumbnails, '{size}').url AS string)"
         for size in THUMBNAIL_SIZES
     )
     return BodyShape(
@@ -108,30 +101,29 @@ def _videos_shape() -> BodyShape:
                 title: variant, publishedAt: variant, tags: array<variant>, categoryId: variant,
                 thumbnails: map<string, struct<url: variant>>>,
             contentDetails: struct<duration: variant>,
-            statistics: struct<{", ".join(f"{key}: variant" for key in COUNTER_KEYS.values())}>
+            statistics: struct<{", ".join(f"{key}: string" for key in COUNTER_KEYS.values())}>
             >>>""",
         array_key="items",
         entry_checks=(
             is_text("entry.id"),
             fits("entry.snippet.title", "string"),
-            fits(published, "string"),
+            fits("entry.snippet.publishedAt", "string"),
             fits("entry.snippet.categoryId", "string"),
             fits("entry.contentDetails.duration", "string"),
             f"(forall(entry.snippet.tags, tag -> {fits('tag', 'string')}) IS NOT FALSE)",
             f"""(forall(map_values(entry.snippet.thumbnails),
                         picture -> {fits("picture.url", "string")}) IS NOT FALSE)""",
-            *(f"({is_absent(value)} OR {spells_integer(value)})" for value in counters.values()),
+            *(f"({c} IS NULL OR {spelled(c, 'bigint')} IS NOT NULL)" for c in counters.values()),
         ),
         entry_fields={
             "video_id": _text("entry.id"),
             "title": _text("entry.snippet.title"),
-            "published_at": f"""IF({spells_instant(published)},
-                                   try_cast({published} AS timestamp), NULL)""",
+            "published_at": spelled(_text("entry.snippet.publishedAt"), "timestamp"),
             "duration_text": _text("entry.contentDetails.duration", default="PT0S"),
-            "tags": "concat_ws(',', transform(entry.snippet.tags, tag -> CAST(tag AS string)))",
+            "tags": "concat_ws(',', CAST(entry.snippet.tags AS array<string>))",
             "category_id": _text("entry.snippet.categoryId"),
-            "thumbnail_url": f"coalesce({thumbnails}, '')",
-            **{n: f"coalesce(try_cast({value} AS bigint), 0)" for n, value in counters.items()},
+            "thumbnail_url": f"coalesce(get(filter(array({urls}), url -> url <> ''), 0), '')",
+            **{name: f"coalesce(try_cast({c} AS bigint), 0)" for name, c in counters.items()},
         },
     )
 

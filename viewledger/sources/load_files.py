@@ -14,6 +14,9 @@ from viewledger.sources.warehouse import conformed
 
 LOAD = ["load_id", "table_name"]
 
+# Types that are read through another, as the JSON reader refuses some of their valid forms.
+_READ_AS = {"bigint": "decimal(19, 0)", "date": "string", "timestamp": "string"}
+
 
 def export_lines(rows: DataFrame, table: Table, folder: str) -> None:
     """Write a table to ``<folder>/<table>``, a folder per date, in place of an earlier export.
@@ -56,41 +59,30 @@ def read_load_files(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return conformed(numbered, LOAD_LINES)
 
 
-def _value(column: str) -> str:
-    return f"try_element_at(record, '{column}')"
-
-
 def _is_row_of(table: Table) -> str:
-    known_keys = ", ".join(f"'{name}'" for name in table.columns)
-    return " AND ".join(
-        [
-            f"table_name = '{table.name}'",
-            f"forall(map_keys(record), key -> key IN ({known_keys}))",
-            *(f"NOT {is_absent(_value(name))}" for name in table.required),
-            *(fits(_value(name), sql_type) for name, sql_type in table.columns.items()),
-        ]
+    """SQL that is true if ``record``, a parsed line, is a row of the table."""
+    by_key = " ".join(
+        f"WHEN '{name}' THEN {fits('field.value', sql_type)}"
+        for name, sql_type in table.columns.items()
     )
+    all_fit = f"forall(map_entries(record), field -> CASE field.key {by_key} ELSE false END)"
+    present = (f"NOT {is_absent(f"try_element_at(record, '{name}')")}" for name in table.required)
+    return " AND ".join([all_fit, *present])
 
 
-def checked_lines(lines: DataFrame, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with its verdict: 'blank', 'good' or 'bad'.
 
     A good line is one JSON object with the key of its table, no unknown column, and values of the
-    declared types; it comes with those values as columns. A bad line keeps its text in bad_line.
+    declared types.
     """
-    columns = {name: sql_type for table in tables for name, sql_type in table.columns.items()}
-    is_good = " OR ".join(f"({_is_row_of(table)})" for table in tables)
+    by_table = " ".join(f"WHEN '{table.name}' THEN {_is_row_of(table)}" for table in STORED_TABLES)
     verdict = rf"""CASE WHEN line IS NULL OR line NOT RLIKE r'(?U)\S' THEN 'blank'
-                        WHEN {is_good} THEN 'good' ELSE 'bad' END"""
+                        WHEN CASE table_name {by_table} END THEN 'good' ELSE 'bad' END"""
     return (
         lines.distinct()
         .selectExpr("*", f"{parse_object('line', 'map<string, variant>')} AS record")
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
-            "* EXCEPT (line, record)",
-            "IF(verdict = 'bad', line, NULL) AS bad_line",
-            *(f"try_cast({_value(name)} AS {t}) AS {name}" for name, t in columns.items()),
-        )
+        .selectExpr("* EXCEPT (record)", f"{verdict} AS verdict")
     )
 
 
@@ -111,10 +103,21 @@ def load_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
-def accepted_lines(checked: DataFrame, table: Table) -> DataFrame:
-    """The rows for ``table`` from the loads that have no bad line."""
+def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
+    """The rows for ``table`` from the loads that have no bad line, with where each came from."""
     lines = checked.where(F.col("table_name") == table.name)
     # Rebalanced, the rejected loads get a shuffle of their own for the join. Only then can
     # adaptive execution split a huge load on the other side over many tasks.
     rejected = lines.where("verdict = 'bad'").select("load_id").distinct().hint("rebalance")
-    return lines.where("verdict = 'good'").join(rejected, "load_id", "left_anti")
+    read_types = ", ".join(f"{n} {_READ_AS.get(t, t)}" for n, t in table.columns.items())
+    return (
+        lines.where("verdict = 'good'")
+        .join(rejected, "load_id", "left_anti")
+        .select("*", F.from_json("line", read_types).alias("record"))
+        .selectExpr(
+            "submitted_at",
+            "load_id",
+            "line_no",
+            *(f"CAST(record.{name} AS {t}) AS {name}" for name, t in table.columns.items()),
+        )
+    )

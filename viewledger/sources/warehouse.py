@@ -68,6 +68,8 @@ class Warehouse:
         )
         for table in STORED_TABLES:
             name = self.catalog_name(table)
+            if self.spark.catalog.tableExists(name):
+                continue
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
                     PARTITIONED BY ({table.partition}) LOCATION {{path}}""",
@@ -83,7 +85,7 @@ class Warehouse:
         if days is None:
             paths = [self.path(table)] if folders.exists(self.spark, self.path(table)) else []
         else:
-            paths = [self._day_path(table, day) for day in self._days_with_folder(table, days)]
+            paths = [f"{self.path(table)}/{name}" for name in self._day_folders(table, days)]
         if not paths:
             return no_rows(self.spark, table)
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
@@ -95,16 +97,19 @@ class Warehouse:
         reads = (partial(self.read, table, days) for table in tables)
         return dict(zip(tables, run_together(self.spark, reads)))
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        """Add rows, taking their columns by name."""
-        return self._write(table, rows, "append")
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> Written:
+        """Add rows, taking their columns by name.
+
+        Rows that come grouped by partition, as those of a stream do, need no ``rebalance``.
+        """
+        return self._write(table, rows, "append", rebalance)
 
     def replace(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> Written:
         """Replace each partition that ``rows`` fall in, and clear those ``days`` that get none.
 
         The rows may derive from the table itself.
         """
-        written = self._write(table, rows, "overwrite")
+        written = self._write(table, rows, "overwrite", rebalance=True)
         self.clear(table, set(days) - written.partitions)
         return written
 
@@ -120,7 +125,7 @@ class Warehouse:
             for name, sql_type in table.columns.items()
             if name != table.partition
         )
-        for day in self._days_with_folder(table, days):
+        for day in self._day_folders(table, days).values():
             nothing = f"PARTITION ({table.partition} = '{day}') SELECT {values} WHERE false"
             if name := self.catalog_name(table):
                 self.spark.sql(f"INSERT OVERWRITE {name} {nothing}")
@@ -129,34 +134,32 @@ class Warehouse:
                 self.spark.sql(f"INSERT OVERWRITE {{stored}} {nothing}", stored=stored)
             log.info("Cleared %s of %s", day, table.name)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
+    def _write(self, table: Table, rows: DataFrame, mode: str, rebalance: bool) -> Written:
+        rows = conformed(rows, table)
+        if rebalance:
+            # This gives a small partition one file, and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", table.partition)
         seen = Observation()
+        metrics = ("count(*) AS row_count", f"collect_set({table.partition}) AS partitions")
         (
-            conformed(rows, table)
-            # Rebalancing joins small partitions and splits large ones over many tasks.
-            .hint("rebalance", table.partition)
-            .observe(
-                seen,
-                F.expr("count(*) AS row_count"),
-                F.expr(f"collect_set({table.partition}) AS partitions"),
-            )
+            rows.observe(seen, *map(F.expr, metrics))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(table.partition)
             .parquet(self.path(table))
         )
-        metrics = seen.get
-        if name := self.catalog_name(table):
-            self.spark.catalog.recoverPartitions(name)
-        log.info("Wrote %d rows to %s", metrics["row_count"], table.name)
-        return Written(metrics["row_count"], frozenset(metrics["partitions"]))
-
-    def _day_path(self, table: Table, day: date) -> str:
-        return f"{self.path(table)}/{table.partition}={day.isoformat()}"
+        observed = seen.get
+        written = Written(observed["row_count"], frozenset(observed["partitions"]))
+        if (name := self.catalog_name(table)) and written.partitions:
+            added = " ".join(f"PARTITION ({table.partition} = '{day}')" for day in written.partitions)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
+        log.info("Wrote %d rows to %s", written.rows, table.name)
+        return written
 
-    def _days_with_folder(self, table: Table, days: Iterable[date]) -> list[date]:
-        wanted = sorted(set(days))
-        return [day for day in wanted if folders.exists(self.spark, self._day_path(table, day))]
+    def _day_folders(self, table: Table, days: Iterable[date]) -> dict[str, date]:
+        """Those of the dates that have a partition, by the name of its folder."""
+        wanted = {f"{table.partition}={day.isoformat()}": day for day in days}
+        return {name: wanted[name] for name in folders.existing(self.spark, self.path(table), wanted)}
 
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
