@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,27 @@ def landing(tmp_path) -> str:
     return str(tmp_path / "landing")
 
 
+@pytest.fixture
+def failing_writes(monkeypatch):
+    """While in use, replacing one table fails: instead of the write, or just after it."""
+    replace = Warehouse.replace
+
+    @contextmanager
+    def failing(broken, afterwards: bool = False):
+        def replace_or_fail(warehouse, table, *arguments):
+            if table.name != broken.name:
+                return replace(warehouse, table, *arguments)
+            if afterwards:
+                replace(warehouse, table, *arguments)
+            raise OSError("disk full")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Warehouse, "replace", replace_or_fail)
+            yield
+
+    return failing
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

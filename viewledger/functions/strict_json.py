@@ -53,8 +53,10 @@ def is_number(value: str) -> str:
 
 def is_whole_number(value: str) -> str:
     """True for an unquoted number that a bigint holds exactly: 3 or 3.0, but not 3.5."""
-    return f"""(schema_of_variant({value}) = 'BIGINT' OR ({is_number(value)}
-                AND (try_cast({value} AS bigint) = try_cast({value} AS decimal(38, 18))) IS TRUE))"""
+    return f"""(schema_of_variant({value}) = 'BIGINT'
+                OR ((schema_of_variant({value}) LIKE 'DECIMAL(%,0)'
+                     OR (schema_of_variant({value}) = 'DOUBLE' AND CAST({value} AS double) % 1 = 0))
+                    AND try_cast({value} AS bigint) IS NOT NULL))"""
 
 
 def spelled(text: str, sql_type: str) -> str:

@@ -101,9 +101,9 @@ def activity_nearest_metadata(analytics: DataFrame, metadata: DataFrame) -> Data
         .where("is_active")
         .select(*VIDEO_DAY, "nearest.*")
     )
-    return analytics.join(matches, list(VIDEO_DAY), "left").selectExpr(
-        *VIDEO_DAY,
-        "estimated_minutes_watched AS watch_minutes",
+    minutes = analytics.selectExpr(*VIDEO_DAY, "estimated_minutes_watched AS watch_minutes")
+    return minutes.join(matches, list(VIDEO_DAY), "left").selectExpr(
+        *minutes.columns,
         "metadata_date",
         """CASE WHEN metadata_date = snapshot_date THEN 'same_day'
                 WHEN metadata_date < snapshot_date THEN 'earlier'

@@ -69,8 +69,8 @@ def assign_to_saved_clusters(traffic: DataFrame, folder: str) -> DataFrame:
 
 
 def _fitted_members(mixes: DataFrame, clusters: int) -> DataFrame:
-    videos = mixes.count()
-    if videos == 0:
+    videos, mixes_differ = mixes.selectExpr("count(*)", "min(mix) <> max(mix)").first()
+    if not mixes_differ:
         return mixes.withColumn("cluster_id", F.lit(0))
     # Seeding samples by position, so a layout that depends on the data alone makes fits repeatable.
     points = (

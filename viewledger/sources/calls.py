@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
 from itertools import islice
 from pathlib import Path
+from time import sleep
 from urllib import request as http
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -113,7 +113,7 @@ class Caller:
         responses = []
         for attempt in range(1, self.backoff.retries + 2):
             if responses:
-                time.sleep(self.backoff.first_wait_seconds * 2 ** (attempt - 2))
+                sleep(self.backoff.first_wait_seconds * 2 ** (attempt - 2))
             answer = self.transport(request["kind"], request["channel_id"], request["parameters"])
             stamp = {"attempt": attempt, "fetched_at": datetime.now(timezone.utc)}
             responses.append({**request, **stamp, **vars(answer)})

@@ -6,10 +6,11 @@ layout of a warehouse. So every report and check runs on both.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from viewledger.runtime import run_together
 from viewledger.schemas import Table
@@ -35,18 +36,25 @@ def read_by_table(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Ta
     return {table: read_table(spark, data_dir, table) for table in tables}
 
 
+def file_stream(
+    spark: SparkSession, table: Table, layout: Sequence[str], files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader for a table's files as they arrive, possibly in folders named after ``layout``."""
+    # Spark reads such columns last, and cannot know of them while the folder is still empty.
+    names = sorted(table.columns, key=lambda name: layout.index(name) if name in layout else -1)
+    reader = spark.readStream.schema(", ".join(f"{n} {table.columns[n]}" for n in names))
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of the files that arrive in it."""
     path = table_path(spark, data_dir, table)
-    if not folders.is_folder(spark, path):
+    if folders.is_file(spark, path):
         # The file source takes a single file only through a pattern.
         path = f"{data_dir}/{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, table, [table.partition], files_per_batch).parquet(path)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:

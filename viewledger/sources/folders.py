@@ -23,9 +23,9 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
+    return file_system.isFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

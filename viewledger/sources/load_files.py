@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,8 @@ from viewledger.sources.warehouse import conformed
 
 LOAD = ["load_id", "table_name"]
 
+_ANY_RECORD = "map<string, variant>"
+
 # Types that are read through another, as the JSON reader refuses some of their valid forms.
 _READ_AS = {"bigint": "decimal(19, 0)", "date": "string", "timestamp": "string"}
 
@@ -35,11 +35,14 @@ def export_lines(rows: DataFrame, table: Table, folder: str) -> None:
 
 
 def read_export(spark: SparkSession, table: Table, folder: str) -> DataFrame:
-    """Read an export under the table's schema, failing on a line that is damaged or has no key."""
-    reader = spark.read.schema(table.ddl).options(
-        mode="FAILFAST", recursiveFileLookup="true", allowSingleQuotes="false"
+    """Read an export under the table's schema, failing on any line that is not a row of it."""
+    checked = f"IF({_is_row_of(table)}, value, raise_error('Not a row of {table.name}: ' || value))"
+    lines = (
+        spark.read.text(f"{folder}/{table.name}", recursiveFileLookup=True)
+        .selectExpr("value", f"{parse_object('value', _ANY_RECORD)} AS record")
+        .selectExpr(f"{checked} AS line")
     )
-    return conformed(reader.json(f"{folder}/{table.name}"), table)
+    return _typed_rows(lines, table)
 
 
 def read_load_files(spark: SparkSession, table: Table, path: str) -> DataFrame:
@@ -81,7 +84,7 @@ def checked_lines(lines: DataFrame) -> DataFrame:
                         WHEN CASE table_name {by_table} END THEN 'good' ELSE 'bad' END"""
     return (
         lines.distinct()
-        .selectExpr("*", f"{parse_object('line', 'map<string, variant>')} AS record")
+        .selectExpr("*", f"{parse_object('line', _ANY_RECORD)} AS record")
         .selectExpr("* EXCEPT (record)", f"{verdict} AS verdict")
     )
 
@@ -109,15 +112,12 @@ def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
     # Rebalanced, the rejected loads get a shuffle of their own for the join. Only then can
     # adaptive execution split a huge load on the other side over many tasks.
     rejected = lines.where("verdict = 'bad'").select("load_id").distinct().hint("rebalance")
-    read_types = ", ".join(f"{n} {_READ_AS.get(t, t)}" for n, t in table.columns.items())
-    return (
-        lines.where("verdict = 'good'")
-        .join(rejected, "load_id", "left_anti")
-        .select("*", F.from_json("line", read_types).alias("record"))
-        .selectExpr(
-            "submitted_at",
-            "load_id",
-            "line_no",
-            *(f"CAST(record.{name} AS {t}) AS {name}" for name, t in table.columns.items()),
-        )
+    accepted = lines.where("verdict = 'good'").join(rejected, "load_id", "left_anti")
+    return _typed_rows(accepted, table, "submitted_at", "load_id", "line_no")
+
+
+def _typed_rows(good_lines: DataFrame, table: Table, *kept: str) -> DataFrame:
+    read_types = ", ".join(f"{name} {_READ_AS.get(t, t)}" for name, t in table.columns.items())
+    return good_lines.select(*kept, F.from_json("line", read_types).alias("record")).selectExpr(
+        *kept, *(f"CAST(record.{name} AS {t}) AS {name}" for name, t in table.columns.items())
     )
