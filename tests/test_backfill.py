@@ -89,6 +89,13 @@ def test_a_start_after_the_end_writes_nothing_and_other_text_is_refused(stocked,
     assert file_names(stocked.root) == before
 
 
+def test_a_mistyped_landing_folder_clears_nothing(stocked, landing):
+    before = file_names(stocked.root)
+    with pytest.raises(FileNotFoundError):
+        backfill(stocked, f"{landing}x", "2025-03-01", "2025-03-03")
+    assert file_names(stocked.root) == before
+
+
 def test_an_outage_erases_nothing_if_unanswered_dates_are_kept(stocked, landing):
     backfill(stocked, landing, "2025-03-01", "2025-03-03", keep_unanswered=True)
     assert rows_of(stocked.read(ANALYTICS, [march(2)]), "video_id") == [("old",)]

@@ -11,6 +11,8 @@ from tests.comparing import rows_of
 from viewledger.cli import main
 from viewledger.schemas import RESPONSES, STATS, TRAFFIC
 from viewledger.sources.landing import land
+from viewledger.streaming.fetches import FETCH_SESSIONS
+from viewledger.streaming.totals import VIDEO_COUNTERS
 
 
 @pytest.fixture
@@ -78,6 +80,22 @@ def test_load_files(spark, warehouse, tmp_path, run):
     assert rows_of(exported, "snapshot_date", "view_count") == [(str(march(1)), 2)]
 
 
+def test_derived_tables_and_models(spark, warehouse, landing, tmp_path, run):
+    land(frame(spark, RESPONSES, whole_run(10, "ab", 30)), landing)
+    run("daily {landing} {root}")
+    assert "About b" in run("merge-catalog {root}")
+    run(f"watch video-counters --source {warehouse.root} {{root}}")
+    run(f"watch fetch-sessions --source {landing} {{root}}")
+    assert rows_of(warehouse.read(VIDEO_COUNTERS), "view_count") == [(30,), (30,)]
+    assert rows_of(warehouse.read(FETCH_SESSIONS), "responses") == [(5,)]
+
+    run(f"train traffic-mix --data {warehouse.root} {{output}}")
+    assert (tmp_path / "output" / "traffic_mix_centres").is_dir()
+    recent = f"query recent_snapshot_counts --data {warehouse.root}"
+    assert STATS.name in run(f"{recent} --as-of 2025-03-15")
+    assert STATS.name not in run(f"{recent} --as-of 2025-03-16")
+
+
 def test_a_date_in_another_form_is_refused(run):
     with pytest.raises(SystemExit):
         run("backfill {landing} {root} --start 03/01/2025 --end 2025-03-02")

@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the order, the batches, the stops and the replays."""
 
 import random
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -33,6 +35,7 @@ STREAMS = {
     "fetch_sessions": (RESPONSES, fetches.start_fetch_sessions, fetches.FETCH_SESSIONS),
     "run_status": (RUN_LOGS, run_status.start_run_status, run_status.RUN_STATUS),
 }
+TIMED_STREAMS = ("request_failures", "fetch_sessions", "run_status")
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +52,9 @@ def shuffled_parts(folder: str, table, parts: int):
 class Feed:
     """Delivers files to one stream, and runs it until it has caught up."""
 
-    def __init__(self, name: str, warehouse, folder: Path) -> None:
-        self.source, self._start, self.kept = STREAMS[name]
+    def __init__(self, name: str, warehouse, folder: Path, **options) -> None:
+        self.source, start, self.kept = STREAMS[name]
+        self._start = partial(start, **options)
         self._warehouse, self._folder = warehouse, folder
         (folder / self.source.name).mkdir()
 
@@ -62,14 +66,17 @@ class Feed:
         self._start(stream, self._warehouse).awaitTermination()
 
     def result(self):
-        return self._warehouse.read(self.kept).drop("day", "shard", "previous_views")
+        return self._warehouse.read(self.kept).drop("period", "shard", "previous_views")
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [*((name, {}) for name in STREAMS), *((name, {"period_hours": 1}) for name in TIMED_STREAMS)],
+)
 def test_shuffled_batches_with_a_stop_and_a_replay(
-    warehouse, tmp_path, odd_folder, failing_writes, name
+    warehouse, tmp_path, odd_folder, failing_writes, name, options
 ):
-    feed = Feed(name, warehouse, tmp_path)
+    feed = Feed(name, warehouse, tmp_path, **options)
     first, second, *rest = shuffled_parts(odd_folder, feed.source, 4)
     feed.deliver(first)
     with failing_writes(feed.kept, afterwards=True), pytest.raises(StreamingQueryException):
@@ -90,13 +97,14 @@ def test_a_late_call_unites_sessions_across_days(warehouse, tmp_path):
         (at(3, 23), 294, True),
         (at(6, seconds=600), 1, False),
     ]
-    settled = {name for name in file_names(warehouse.root) if str(march(1)) in name}
+    first_day = f"period={(march(1) - date(1970, 1, 1)).days}"
+    settled = {name for name in file_names(warehouse.root) if first_day in name}
     feed.deliver(calls(at(6)))
     assert rows_of(feed.result(), "session_start", "session_end", "responses") == [
         (at(1), at(1), 1),
         (at(3, 23), at(6, seconds=600), 296),
     ]
-    assert settled <= file_names(warehouse.root)
+    assert settled and settled <= file_names(warehouse.root)
 
 
 def test_an_alert_is_withdrawn_when_the_completion_arrives_late(warehouse, tmp_path):

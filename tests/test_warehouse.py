@@ -76,8 +76,11 @@ def test_clearing_removes_the_files_of_one_date_and_can_be_repeated(stocked):
     assert content(stocked) == [(1, "a"), (3, "c")]
 
 
-def test_clearing_every_date_leaves_an_empty_table(stocked):
-    stocked.clear(STATS, [march(1), march(2), march(3)])
+def test_the_latest_day_follows_clearing_down_to_an_empty_table(stocked):
+    stocked.clear(STATS, [march(3)])
+    assert rows_of(stocked.read_latest(STATS), *SHOWN) == [(2, "b")]
+    stocked.clear(STATS, [march(1), march(2)])
+    assert stocked.latest_day(STATS) is None
     assert content(stocked) == []
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -13,24 +14,49 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.functions.dates import DayRange, parse_day
+from viewledger.models import clusters, forecast, subscribers
 from viewledger.plans import backfill, daily, maintenance, merges, publishing
 from viewledger.ready_made import ready_made_queries
 from viewledger.runtime import session_builder
-from viewledger.schemas import ACTIVITY_TABLES, METADATA, RUN_LOGS, STATS, STORED_TABLES
+from viewledger.schemas import (
+    ACTIVITY_TABLES,
+    ANALYTICS,
+    METADATA,
+    RESPONSES,
+    RUN_LOGS,
+    STATS,
+    STORED_TABLES,
+    TRAFFIC,
+)
 from viewledger.settings import HEALTH_DAYS, JOB_SERVICE, LOOKBACK_DAYS
 from viewledger.sources.calls import HttpTransport, TokenFiles
-from viewledger.sources.dataset import publish, read_by_table
+from viewledger.sources.dataset import publish, read_by_table, read_tables, stream_table
 from viewledger.sources.fetcher import Fetcher
-from viewledger.sources.landing import read_landed
+from viewledger.sources.landing import read_landed, stream_landed
 from viewledger.sources.load_files import export_lines, read_load_files
 from viewledger.sources.run_log import read_json_log
 from viewledger.sources.warehouse import Warehouse
+from viewledger.streaming import fetches, run_status, totals
 from viewledger.streaming.ingest import start_ingest
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 TABLES = {table.name: table for table in STORED_TABLES}
 
+# Each stream with the table it reads, and each model with the tables it learns from.
+STREAMS = {
+    "traffic-totals": (totals.start_traffic_totals, TRAFFIC),
+    "video-counters": (totals.start_video_counters, STATS),
+    "request-failures": (fetches.start_request_failures, RESPONSES),
+    "fetch-sessions": (fetches.start_fetch_sessions, RESPONSES),
+    "run-status": (run_status.start_run_status, RUN_LOGS),
+}
+MODELS = {
+    "traffic-mix": (clusters.cluster_traffic_mixes, [TRAFFIC]),
+    "view-forecast": (forecast.train_and_test, [STATS, METADATA]),
+    "subscriber-gain": (subscribers.train_and_test, [ANALYTICS]),
+}
+
 _DAY = {"type": parse_day, "metavar": "YYYY-MM-DD"}
 
 OPTIONS = {
@@ -64,6 +90,9 @@ OPTIONS = {
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
     "--data": {"required": True, "help": "a warehouse, or a folder of exported tables"},
     "--save-to": {"help": "also write the whole result under this folder"},
+    "--source": {"required": True, "help": "the landing folder for calls, else a data folder"},
+    "stream": {"choices": STREAMS},
+    "model": {"choices": MODELS},
     "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
 }
 
@@ -106,6 +135,10 @@ def _period(args: Namespace) -> DayRange:
     return DayRange(args.start, args.end)
 
 
+def _landed_in_period(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_landed(spark, args.landing, _period(args).days)
+
+
 @command("create-tables", *WAREHOUSE, "--history")
 def _create_tables(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Create the four tables if absent, import history, and list the dataset's columns."""
@@ -183,29 +216,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("backfill-missing", "--landing", *WAREHOUSE, *PERIOD)
 def _backfill_missing(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only the dates of a period that the activity tables lack."""
-    warehouse, responses = _warehouse(spark, args), read_landed(spark, args.landing)
-    metadata = warehouse.read(METADATA)
+    warehouse, responses = _warehouse(spark, args), _landed_in_period(spark, args)
+    metadata = warehouse.read_latest(METADATA)
     return backfill.backfill_missing_dates(warehouse, responses, metadata, _period(args))
 
 
 @command("verify-backfill", "--landing", *WAREHOUSE, *PERIOD, "--output")
 def _verify_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Backfill a period, then publish the verification reports."""
-    warehouse, responses = _warehouse(spark, args), read_landed(spark, args.landing)
+    warehouse, responses = _warehouse(spark, args), _landed_in_period(spark, args)
     return publishing.verify_backfill(warehouse, responses, _period(args), args.output)
 
 
 @command("pending-requests", "--landing", "--root", *PERIOD, "--output")
 def _pending_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the work list of traffic reports that a backfill still needs."""
-    responses, metadata = read_landed(spark, args.landing), Warehouse(spark, args.root).read(METADATA)
+    responses = _landed_in_period(spark, args)
+    metadata = Warehouse(spark, args.root).read_latest(METADATA)
     return backfill.write_work_list(responses, metadata, _period(args), args.output)
 
 
 @command("merge-traffic", "--landing", *WAREHOUSE, *PERIOD)
 def _merge_traffic(spark: SparkSession, args: Namespace) -> None:
     """Merge a period's revised traffic reports into history, video by video."""
-    responses = read_landed(spark, args.landing)
+    responses = _landed_in_period(spark, args)
     merges.merge_revised_traffic(_warehouse(spark, args), responses, _period(args))
 
 
@@ -249,10 +283,39 @@ def _restamp(spark: SparkSession, args: Namespace) -> None:
         maintenance.restamp(rows, table, args.output, args.first_daily_run, args.lookback_days)
 
 
-@command("query", "name", "--data", "--save-to")
+@command("merge-catalog", "--root", "--dates")
+def _merge_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge stored metadata snapshots into the table of one current row per video."""
+    warehouse = Warehouse(spark, args.root)
+    merges.merge_into_current_catalog(warehouse, warehouse.read(METADATA, args.dates))
+    return merges.read_current_catalog(warehouse)
+
+
+@command("watch", "stream", "--source", "--root", "--every")
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Bring the table that a stream keeps up to date."""
+    start, table = STREAMS[args.stream]
+    if table is RESPONSES:
+        arrivals = stream_landed(spark, args.source)
+    else:
+        arrivals = stream_table(spark, args.source, table)
+    start(arrivals, Warehouse(spark, args.root), args.every).awaitTermination()
+
+
+@command("train", "model", "--data", "--output")
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit a model and save it."""
+    fit, tables = MODELS[args.model]
+    return fit(*read_tables(spark, args.data, *tables), args.output)
+
+
+@command("query", "name", "--data", "--as-of", "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query. It never changes the data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
+    query = ready_made_queries()[args.name]
+    if "as_of" in inspect.signature(query).parameters:
+        query = partial(query, as_of=args.as_of)
+    result = query(spark, args.data)
     return publish(result, args.save_to, args.name) if args.save_to else result
 
 

@@ -28,7 +28,7 @@ def view_decay_fit(stats: DataFrame, metadata: DataFrame, min_points: int = 5) -
             F.count("*").alias("points"),
             F.expr("IF(min(y) = max(y), 0, regr_slope(y, x)) AS slope"),
             F.expr("IF(min(y) = max(y), min(y), regr_intercept(y, x)) AS intercept"),
-            F.expr("try_divide(pow(covar_pop(y, x), 2), var_pop(x) * var_pop(y)) AS r_squared"),
+            F.expr("IF(min(y) = max(y), NULL, regr_r2(y, x)) AS r_squared"),
         )
         .where(F.col("points") >= min_points)
     )

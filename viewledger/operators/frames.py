@@ -1,9 +1,9 @@
-"""Putting the results of several tables into one frame."""
+"""Small helpers over whole frames."""
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from viewledger.schemas import Table
 
@@ -13,6 +13,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, column: Column | str) -> list:
+    """A column's values in order. Only for partition values, of which there are few by design."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
 def per_table(
     tables: Mapping[Table, DataFrame], measure: Callable[[Table, DataFrame], DataFrame]
 ) -> DataFrame:

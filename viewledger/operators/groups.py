@@ -29,6 +29,15 @@ def first_rows(
     return rows.withColumn("place", place).where(f"place <= {limit:d}")
 
 
+def splittable(side: DataFrame) -> DataFrame:
+    """Ready an aggregate for a join with rows that may have a hot key.
+
+    Adaptive execution splits a skewed join only if both sides are shuffled for it, and an aggregate
+    on the join's key would be joined where it lies.
+    """
+    return side.hint("rebalance")
+
+
 def hashed_lane(column: str) -> Column:
     """A lane for ``with_group_totals``, from a column that varies within the group."""
     return F.expr(f"pmod(xxhash64({column}), {LANES})")

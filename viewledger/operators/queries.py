@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.functions.durations import with_duration
 from viewledger.operators import decoding, snapshots
 from viewledger.operators.frames import stack
+from viewledger.operators.responses import IS_NOT_OK, request_outcomes
 from viewledger.operators.runs import DailyRuns, error_messages, numbered_errors
 from viewledger.runtime import run_together
 from viewledger.schemas import ACTIVITY_TABLES, ANALYTICS, METADATA, RESPONSES, STATS, TRAFFIC
@@ -44,6 +45,11 @@ def traffic_report_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.traffic_report_rows(read_table(spark, data_dir, RESPONSES))
 
 
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed and malformed requests, each with the body that decided it."""
+    return request_outcomes(read_table(spark, data_dir, RESPONSES)).where(IS_NOT_OK)
+
+
 def listed_video_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that daily runs load, with their channel: those listed by a run that is 'ok'."""
     items = DailyRuns(read_table(spark, data_dir, RESPONSES)).items()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import as_instant, utc_date
+from viewledger.operators.frames import distinct_values
 from viewledger.schemas import VIDEO_DAY
 from viewledger.settings import LOOKBACK_DAYS
 
@@ -53,7 +54,7 @@ def stored_days(rows: DataFrame) -> DataFrame:
 
 def list_days(rows: DataFrame) -> list[date]:
     """The distinct dates of some rows, in order."""
-    return sorted(row.snapshot_date for row in stored_days(rows).collect())
+    return distinct_values(rows, "snapshot_date")
 
 
 def one_per_day(rows: DataFrame, *columns: str) -> DataFrame:

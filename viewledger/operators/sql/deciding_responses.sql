@@ -35,5 +35,5 @@ SELECT kind, channel_id, data_date, request_key, response_id, status, error, res
                  AND coalesce(json_type(list), 'NULL') IN ('ARRAY', 'NULL')
                  AND NOT list_contains(verdicts, false) THEN 'ok'
             ELSE 'malformed' END AS outcome,
-       document, entries
+       body, document, entries
 FROM checked

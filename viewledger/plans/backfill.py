@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.dates import DayRange
 from viewledger.operators.decoding import REPORT_KINDS, activity_rows
 from viewledger.operators.frames import per_table, stack
+from viewledger.operators.groups import splittable
 from viewledger.operators.responses import IS_OK, decided_requests, request_outcomes
 from viewledger.operators.runs import Activity
 from viewledger.operators.snapshots import latest_video_ids, list_days
@@ -39,7 +40,8 @@ def backfill(
     Returns the rows that each day now holds, and their total.
     """
     period = DayRange.parse(start, end)
-    backfill_period(warehouse, read_landed(warehouse.spark, landing), period, keep_unanswered)
+    responses = read_landed(warehouse.spark, landing, period.days)
+    backfill_period(warehouse, responses, period, keep_unanswered)
     return rows_per_day(warehouse, period)
 
 
@@ -49,7 +51,7 @@ def backfill_period(
     """Replace every date of the period in both activity tables."""
     if not period.days:
         return
-    metadata = warehouse.read(METADATA)
+    metadata = warehouse.read_latest(METADATA)
 
     def load(table: Table) -> Written:
         activity = past_activity(responses, table, period.days, metadata)
@@ -69,7 +71,7 @@ def past_activity(
     in_range = responses.where(F.col("data_date").isin(list(days)))
     reports = decided_requests(in_range, REPORT_KINDS[table])
     if table is TRAFFIC and metadata is not None:
-        catalog = latest_video_ids(metadata).toDF("request_key")
+        catalog = splittable(latest_video_ids(metadata)).toDF("request_key")
         reports = reports.join(catalog, "request_key", "left_semi")
     reports = checkpointed(reports.withColumn("snapshot_date", F.col("data_date")))
     return Activity(table, activity_rows(table, reports), reports)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.dates import DayRange
 from viewledger.operators.frames import stack
 from viewledger.operators.responses import IS_NOT_OK, request_outcomes
-from viewledger.operators.snapshots import activity_date, stored_days
+from viewledger.operators.snapshots import activity_date, list_days
 from viewledger.runtime import checkpointed, run_together, staged
 from viewledger.schemas import LOAD_LINES, STORED_TABLES, Table
 from viewledger.settings import LOOKBACK_DAYS
@@ -89,19 +90,16 @@ def restamp(
     The first daily runs store days that the backfill before them has stored already; there the
     backfill's rows are kept. The source is left alone, so a rerun never shifts dates twice.
     """
-    backfilled = stored_days(rows.where(F.col("snapshot_date") < first_daily_run)).toDF("day")
-    dated = rows.select(
+    lookback = timedelta(lookback_days)
+    overlap = DayRange(first_daily_run - lookback, first_daily_run - timedelta(1))
+    backfilled = list_days(rows.where(overlap.holds("snapshot_date")))
+    is_stored_twice = F.col("snapshot_date").isin([day + lookback for day in backfilled])
+    kept = rows.where(~is_stored_twice).select(
         activity_date(first_daily_run, lookback_days).alias("activity_date"),
         F.col("snapshot_date").alias("stored_date"),
         *(name for name in table.columns if name != "snapshot_date"),
     )
-    from_first_runs = F.col("stored_date").between(
-        first_daily_run, F.date_add(F.lit(first_daily_run), lookback_days - 1)
-    )
-    stored_twice = from_first_runs & (F.col("activity_date") == F.col("day"))
-    kept = dated.join(F.broadcast(backfilled), stored_twice, "left_anti")
-    dropped = dated.join(F.broadcast(backfilled), stored_twice, "left_semi")
-    write = partial(publish, kept, folder, f"{table.name}_by_activity_date", "activity_date")
-    restamped = Restamped(*run_together(rows.sparkSession, [write, dropped.count]))
+    published = publish(kept, folder, f"{table.name}_by_activity_date", "activity_date")
+    restamped = Restamped(published, rows.where(is_stored_twice).count())
     log.info("Dropped %d rows of %s that were stored twice", restamped.rows_dropped, table.name)
     return restamped

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
 from viewledger.operators.decoding import activity_rows
-from viewledger.operators.frames import stack
+from viewledger.operators.frames import distinct_values, stack
 from viewledger.operators.groups import first_rows
 from viewledger.operators.responses import IS_OK, decided_requests
 from viewledger.operators.snapshots import list_days
@@ -28,7 +28,7 @@ MERGED_TRAFFIC = TRAFFIC.with_columns(origin="string")
 MERGED_STATS = STATS.with_columns(merge_action="string")
 
 # Tables with one row per video are partitioned by a hash of its id, into this many shards.
-VIDEO_SHARDS = 8
+VIDEO_SHARDS = 16
 
 CURRENT_CATALOG = Table(
     "current_catalog",
@@ -42,7 +42,6 @@ CURRENT_CATALOG = Table(
         "category_id": "string",
         "first_seen": "date",
         "last_seen": "date",
-        "is_listed": "boolean",
         "shard": "int",
     },
     partition="shard",
@@ -91,39 +90,46 @@ def upsert_stats(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def merge_by_video(
-    warehouse: Warehouse, table: Table, merged: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    table: Table,
+    incoming: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    shards: int = VIDEO_SHARDS,
 ) -> None:
-    """Replace a table of one row per video by what ``merged`` makes of its rows."""
-    rows = merged(warehouse.read(table).drop("shard"))
-    warehouse.replace(table, rows.withColumn("shard", F.pmod(F.xxhash64("video_id"), VIDEO_SHARDS)))
+    """Merge rows into a table of one row per video, rewriting only the shards they fall in.
+
+    ``combine`` reduces rows of the table's form to one per video. A table keeps its number of
+    ``shards`` for life.
+    """
+    shard = F.pmod(F.xxhash64("video_id"), shards).alias("shard")
+    stored = warehouse.read(table, distinct_values(incoming, shard))
+    warehouse.replace(table, combine(stack([stored, incoming])).select("*", shard))
 
 
-def merge_into_current_catalog(warehouse: Warehouse, metadata: DataFrame) -> None:
+def merge_into_current_catalog(
+    warehouse: Warehouse, metadata: DataFrame, shards: int = VIDEO_SHARDS
+) -> None:
     """Merge metadata snapshots into the table of each video's current description.
 
     Every value is a least or a greatest one, so late and replayed snapshots can come in any order
     and never overwrite newer values.
     """
-    incoming = metadata.selectExpr(
-        "video_id", *CATALOG_VALUES, "snapshot_date AS first_seen", "snapshot_date AS last_seen"
-    )
 
-    def merged(stored: DataFrame) -> DataFrame:
-        sightings = stack([stored, incoming])
-        return (
-            sightings.groupBy("video_id")
-            .agg(
-                *(F.expr(f"max(struct(last_seen, {n})).{n} AS {n}") for n in CATALOG_VALUES),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            .withColumn(
-                "is_listed", F.col("last_seen") == sightings.agg(F.max("last_seen")).scalar()
-            )
+    def combine(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("video_id").agg(
+            *(F.expr(f"max(struct(last_seen, {name})).{name} AS {name}") for name in CATALOG_VALUES),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
 
-    merge_by_video(warehouse, CURRENT_CATALOG, merged)
+    incoming = metadata.selectExpr(
+        "video_id", *CATALOG_VALUES, "snapshot_date AS first_seen", "snapshot_date AS last_seen"
+    )
+    merge_by_video(warehouse, CURRENT_CATALOG, incoming, combine, shards)
 
 
 def read_current_catalog(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(CURRENT_CATALOG).drop("shard")
+    """Every video ever seen. It is_listed if the newest of all snapshots holds it."""
+    videos = warehouse.read(CURRENT_CATALOG).drop("shard")
+    newest = videos.agg(F.max("last_seen")).scalar()
+    return videos.withColumn("is_listed", F.col("last_seen") == newest)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -35,20 +35,23 @@ log = logging.getLogger(__name__)
 
 
 def standard_reports(
-    tables: Mapping[Table, DataFrame], as_of: date | datetime
+    tables: Mapping[Table, DataFrame],
+    as_of: date | datetime,
+    latest_days: Mapping[Table, date | None] | None = None,
 ) -> dict[str, DataFrame]:
-    """The nine standard reports by name."""
+    """The nine standard reports by name. Knowing the tables' ``latest_days`` saves finding them."""
     metadata, stats, analytics, traffic = (tables[table] for table in STORED_TABLES)
+    metadata_day, stats_day, analytics_day, traffic_day = map((latest_days or {}).get, STORED_TABLES)
     return {
-        "latest_overview": standard.latest_overview(metadata, stats),
-        "top_videos_by_views": standard.top_videos_by_views(metadata, stats),
-        "view_growth": standard.view_growth(stats, metadata),
-        "format_comparison": standard.format_comparison(metadata, stats),
+        "latest_overview": standard.latest_overview(metadata, stats, day=metadata_day),
+        "top_videos_by_views": standard.top_videos_by_views(metadata, stats, day=metadata_day),
+        "view_growth": standard.view_growth(stats, metadata, day=stats_day),
+        "format_comparison": standard.format_comparison(metadata, stats, day=metadata_day),
         "channel_growth": standard.channel_growth(stats),
-        "traffic_breakdown": standard.traffic_breakdown(traffic),
-        "subscriber_impact": standard.subscriber_impact(analytics, metadata),
-        "watch_time_leaders": standard.watch_time_leaders(analytics, metadata),
-        "recent_uploads": standard.recent_uploads(metadata, stats, as_of),
+        "traffic_breakdown": standard.traffic_breakdown(traffic, day=traffic_day),
+        "subscriber_impact": standard.subscriber_impact(analytics, metadata, day=analytics_day),
+        "watch_time_leaders": standard.watch_time_leaders(analytics, metadata, day=analytics_day),
+        "recent_uploads": standard.recent_uploads(metadata, stats, as_of, day=metadata_day),
     }
 
 
@@ -72,14 +75,15 @@ def refresh_reports(
     landing: str,
     report_folder: str,
     as_of: date | datetime,
-    days: Iterable[date] | None = None,
+    days: Sequence[date] | None = None,
 ) -> dict[str, DataFrame]:
     """Load the landed daily runs, then publish the standard reports over the updated tables.
 
     If an activity table failed to load, that is raised only once the reports are out.
     """
     outcome = daily_snapshot(warehouse, landing, days)
-    reports = standard_reports(warehouse.read_by_table(*STORED_TABLES), as_of)
+    latest_days = {table: warehouse.latest_day(table) for table in STORED_TABLES}
+    reports = standard_reports(warehouse.read_by_table(*STORED_TABLES), as_of, latest_days)
     published = publish_all(warehouse.spark, reports, report_folder)
     outcome.raise_for_failures()
     return published

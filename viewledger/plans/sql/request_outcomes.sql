@@ -1 +1 @@
-SELECT * EXCLUDE (document, entries) FROM ${deciding_responses}
+SELECT * EXCLUDE (body, document, entries) FROM ${deciding_responses}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.frames import per_table, stack
-from viewledger.operators.groups import first_rows
+from viewledger.operators.groups import first_rows, splittable
 from viewledger.operators.snapshots import (
     change_in,
     days_since_previous,
@@ -35,7 +35,8 @@ RISING_COUNTERS = ("view_count", "like_count", "comment_count")
 
 def without_metadata(rows: DataFrame, metadata: DataFrame) -> DataFrame:
     """The rows whose video has no metadata on the same date."""
-    return rows.join(metadata.select(*VIDEO_DAY).distinct(), list(VIDEO_DAY), "left_anti")
+    described = splittable(metadata.select(*VIDEO_DAY).distinct())
+    return rows.join(described, list(VIDEO_DAY), "left_anti")
 
 
 def orphan_activity(analytics: DataFrame, metadata: DataFrame, limit: int = 20) -> DataFrame:
@@ -43,7 +44,8 @@ def orphan_activity(analytics: DataFrame, metadata: DataFrame, limit: int = 20)
     least_first = F.asc_nulls_last("watch_minutes")
     minutes = analytics.selectExpr(*VIDEO_DAY, "estimated_minutes_watched AS watch_minutes")
     return (
-        without_metadata(first_rows(minutes, VIDEO_DAY, [least_first], limit), metadata)
+        first_rows(minutes, VIDEO_DAY, [least_first], limit)
+        .join(metadata.select(*VIDEO_DAY).distinct(), list(VIDEO_DAY), "left_anti")
         .orderBy(F.desc("snapshot_date"), "video_id", least_first)
         .limit(limit)
         .selectExpr("'in_analytics_not_metadata' AS issue", *VIDEO_DAY, "watch_minutes")

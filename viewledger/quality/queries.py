@@ -44,6 +44,11 @@ def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.orphan_activity(*read_tables(spark, data_dir, ANALYTICS, METADATA))
 
 
+def traffic_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traffic row whose video has no metadata on the same day."""
+    return consistency.without_metadata(*read_tables(spark, data_dir, TRAFFIC, METADATA))
+
+
 def cross_table_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video and date that one table holds and its partner lacks."""
     return consistency.cross_table_consistency(read_by_table(spark, data_dir, *STORED_TABLES))

@@ -1,6 +1,6 @@
 """Looking at and making folders, on whichever file system a path names."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,12 +15,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
-    """Those of the names that a folder holds."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names that a folder holds; none if there is no such folder."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def filled(spark: SparkSession, folder: str, subfolders: Iterable[str]) -> Iterator[str]:
+    """Those of the subfolders that exist and hold something."""
+    file_system, location = _locate(spark, folder)
+    for name in subfolders if file_system.exists(location) else ():
+        subfolder = location.suffix(f"/{name}")
+        if file_system.exists(subfolder) and len(file_system.listStatus(subfolder)):
+            yield name
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

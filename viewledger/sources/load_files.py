@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.strict_json import INSTANT_FORMAT, fits, is_absent, parse_object
-from viewledger.operators.groups import with_running
+from viewledger.operators.groups import splittable, with_running
 from viewledger.schemas import LOAD_LINES, STORED_TABLES, Table
 from viewledger.sources.warehouse import conformed
 
@@ -109,9 +109,7 @@ def load_verdicts(checked: DataFrame) -> DataFrame:
 def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
     """The rows for ``table`` from the loads that have no bad line, with where each came from."""
     lines = checked.where(F.col("table_name") == table.name)
-    # Rebalanced, the rejected loads get a shuffle of their own for the join. Only then can
-    # adaptive execution split a huge load on the other side over many tasks.
-    rejected = lines.where("verdict = 'bad'").select("load_id").distinct().hint("rebalance")
+    rejected = splittable(lines.where("verdict = 'bad'").select("load_id").distinct())
     accepted = lines.where("verdict = 'good'").join(rejected, "load_id", "left_anti")
     return _typed_rows(accepted, table, "submitted_at", "load_id", "line_no")
 

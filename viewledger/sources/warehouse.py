@@ -24,13 +24,16 @@ from viewledger.sources.dataset import no_rows
 
 log = logging.getLogger(__name__)
 
+# A partition is named by a date or, in a few derived tables, by a number.
+Partition = date | int
+
 
 @dataclass(frozen=True)
 class Written:
     """How many rows a write stored, and in which partitions."""
 
     rows: int
-    partitions: frozenset
+    partitions: frozenset[Partition]
 
 
 @dataclass(frozen=True)
@@ -77,20 +80,31 @@ class Warehouse:
             )
             self.spark.catalog.recoverPartitions(name)
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """The whole table, or some dates of it. A table never written to is empty.
+    def latest_day(self, table: Table) -> date | None:
+        """The greatest date with rows, found from the names of folders without opening a file."""
+        prefix = f"{table.partition}="
+        names = [n for n in folders.names_in(self.spark, self.path(table)) if n.startswith(prefix)]
+        newest = next(folders.filled(self.spark, self.path(table), sorted(names)[::-1]), None)
+        return date.fromisoformat(newest.removeprefix(prefix)) if newest else None
+
+    def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The whole table, or some partitions of it, in which case no other is even listed.
 
-        With ``days``, no other partition is even listed.
+        A table that was never written to is empty.
         """
-        if days is None:
+        if partitions is None:
             paths = [self.path(table)] if folders.exists(self.spark, self.path(table)) else []
         else:
-            paths = [f"{self.path(table)}/{name}" for name in self._day_folders(table, days)]
+            paths = [f"{self.path(table)}/{name}" for name in self._holding(table, partitions)]
         if not paths:
             return no_rows(self.spark, table)
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
         return reader.parquet(*paths).selectExpr(*table.columns)
 
+    def read_latest(self, table: Table) -> DataFrame:
+        day = self.latest_day(table)
+        return self.read(table, [day] if day else [])
+
     def read_by_table(
         self, *tables: Table, days: Sequence[date] | None = None
     ) -> dict[Table, DataFrame]:
@@ -104,13 +118,15 @@ class Warehouse:
         """
         return self._write(table, rows, "append", rebalance)
 
-    def replace(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> Written:
-        """Replace each partition that ``rows`` fall in, and clear those ``days`` that get none.
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()
+    ) -> Written:
+        """Replace each partition that ``rows`` fall in, and clear the ``partitions`` that get none.
 
         The rows may derive from the table itself.
         """
         written = self._write(table, rows, "overwrite", rebalance=True)
-        self.clear(table, set(days) - written.partitions)
+        self.clear(table, set(partitions) - written.partitions)
         return written
 
     def import_history(self, history: Mapping[Table, DataFrame]) -> None:
@@ -118,21 +134,21 @@ class Warehouse:
         writes = (partial(self.replace, table, rows) for table, rows in history.items())
         run_together(self.spark, writes)
 
-    def clear(self, table: Table, days: Iterable[date]) -> None:
-        """Overwrite dates with no rows. A date that the table lacks is no error."""
+    def clear(self, table: Table, partitions: Iterable[Partition]) -> None:
+        """Overwrite partitions with no rows. One that the table lacks is no error."""
         values = ", ".join(
             f"CAST(NULL AS {sql_type})"
             for name, sql_type in table.columns.items()
             if name != table.partition
         )
-        for day in self._day_folders(table, days).values():
-            nothing = f"PARTITION ({table.partition} = '{day}') SELECT {values} WHERE false"
+        for partition in self._holding(table, partitions).values():
+            nothing = f"{_partition_clause(table, partition)} SELECT {values} WHERE false"
             if name := self.catalog_name(table):
                 self.spark.sql(f"INSERT OVERWRITE {name} {nothing}")
-            elif self.read(table, [day]).inputFiles():
+            else:
                 stored = self.spark.read.schema(table.ddl).parquet(self.path(table))
                 self.spark.sql(f"INSERT OVERWRITE {{stored}} {nothing}", stored=stored)
-            log.info("Cleared %s of %s", day, table.name)
+            log.info("Cleared %s of %s", partition, table.name)
 
     def _write(self, table: Table, rows: DataFrame, mode: str, rebalance: bool) -> Written:
         rows = conformed(rows, table)
@@ -151,15 +167,23 @@ class Warehouse:
         observed = seen.get
         written = Written(observed["row_count"], frozenset(observed["partitions"]))
         if (name := self.catalog_name(table)) and written.partitions:
-            added = " ".join(f"PARTITION ({table.partition} = '{day}')" for day in written.partitions)
+            added = " ".join(_partition_clause(table, day) for day in written.partitions)
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
         log.info("Wrote %d rows to %s", written.rows, table.name)
         return written
 
-    def _day_folders(self, table: Table, days: Iterable[date]) -> dict[str, date]:
-        """Those of the dates that have a partition, by the name of its folder."""
-        wanted = {f"{table.partition}={day.isoformat()}": day for day in days}
-        return {name: wanted[name] for name in folders.existing(self.spark, self.path(table), wanted)}
+    def _holding(self, table: Table, partitions: Iterable[Partition]) -> dict[str, Partition]:
+        """Those of the partitions that have rows, by the names of their folders."""
+        wanted = {f"{table.partition}={_written(value)}": value for value in partitions}
+        return {name: wanted[name] for name in folders.filled(self.spark, self.path(table), wanted)}
+
+
+def _written(partition: Partition) -> str:
+    return f"{partition:d}" if isinstance(partition, int) else partition.isoformat()
+
+
+def _partition_clause(table: Table, partition: Partition) -> str:
+    return f"PARTITION ({table.partition} = '{_written(partition)}')"
 
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:

@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.functions.dates import as_instant, more_seconds_than, time_slot, utc_date
+from viewledger.functions.dates import more_seconds_than, time_slot
 from viewledger.functions.statuses import IS_FAILURE, IS_OTHER_FAILURE, IS_THROTTLED
-from viewledger.operators.snapshots import list_days
+from viewledger.operators.frames import distinct_values
 from viewledger.schemas import Table
 from viewledger.settings import JOB_TIME_LIMIT_SECONDS
 from viewledger.sources.warehouse import Warehouse
-from viewledger.streaming.runner import start_journal
+from viewledger.streaming.runner import period_of, start_journal
 
 WINDOW_SECONDS = 3600
 SLIDE_SECONDS = 900
 SESSION_GAP_SECONDS = 600
 
-_CALL = {"response_id": "bigint", "fetched_at": "timestamp", "status": "int", "day": "date"}
+_CALL = {"response_id": "bigint", "fetched_at": "timestamp", "status": "int", "period": "int"}
 
-FAILURE_JOURNAL = Table("request_failures_journal", {**_CALL, "kind": "string"}, partition="day")
-SESSION_JOURNAL = Table("fetch_sessions_journal", {**_CALL, "channel_id": "string"}, "day")
+FAILURE_JOURNAL = Table("request_failures_journal", {**_CALL, "kind": "string"}, "period")
+SESSION_JOURNAL = Table("fetch_sessions_journal", {**_CALL, "channel_id": "string"}, "period")
 
 REQUEST_FAILURES = Table(
     "request_failures",
@@ -34,9 +34,9 @@ REQUEST_FAILURES = Table(
         "throttled": "bigint",
         "other_failures": "bigint",
         "failure_rate": "double",
-        "day": "date",
+        "period": "int",
     },
-    partition="day",
+    partition="period",
 )
 
 _SPAN = {
@@ -45,42 +45,43 @@ _SPAN = {
     "session_end": "timestamp",
     "responses": "bigint",
     "failures": "bigint",
-    "day": "date",
+    "period": "int",
 }
 
-SESSION_PIECES = Table("fetch_session_pieces", _SPAN, partition="day")
-FETCH_SESSIONS = Table("fetch_sessions", {**_SPAN, "over_limit": "boolean"}, partition="day")
+SESSION_PIECES = Table("fetch_session_pieces", _SPAN, partition="period")
+FETCH_SESSIONS = Table("fetch_sessions", {**_SPAN, "over_limit": "boolean"}, partition="period")
 
 
 def start_request_failures(
-    responses: DataFrame, warehouse: Warehouse, every: str | None = None
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None, period_hours: int = 24
 ) -> StreamingQuery:
     """Keep throttling and failure rates per kind of call, for an hour from every quarter hour."""
-    # A call soon after midnight lies in windows of the day before too, so both days journal it.
-    first_window = f"fetched_at - INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS"
-    window_days = F.sequence(utc_date(first_window), utc_date("fetched_at"))
+    period = partial(period_of, period_hours=period_hours)
 
-    def refresh(calls: DataFrame, days: list[date]) -> None:
-        warehouse.replace(REQUEST_FAILURES, _failure_windows(calls), days)
+    def refresh(calls: DataFrame, touched: list[int]) -> None:
+        windows = _failure_windows(calls).where(period("window_start") == F.col("period"))
+        warehouse.replace(REQUEST_FAILURES, windows, touched)
 
-    calls = responses.withColumn("day", F.explode(window_days)).select(*FAILURE_JOURNAL.columns)
+    # A call early in a period lies in windows of the one before too, so both journal it.
+    first_window = f"fetched_at - INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS"
+    periods = F.explode(F.sequence(period(first_window), period("fetched_at")))
+    calls = responses.withColumn("period", periods)
     return start_journal(calls, warehouse, FAILURE_JOURNAL, refresh, every)
 
 
 def _failure_windows(calls: DataFrame) -> DataFrame:
-    """Count each quarter hour once, then add the quarters up to the windows of their day."""
+    """Count each quarter hour once, then add the quarters up to windows."""
     quarter = F.timestamp_seconds(time_slot("fetched_at", SLIDE_SECONDS) * SLIDE_SECONDS)
     window = F.window("quarter", f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
     return (
-        calls.groupBy("day", "kind", quarter.alias("quarter"))
+        calls.groupBy("period", "kind", quarter.alias("quarter"))
         .agg(
             F.count("*").alias("responses"),
             F.expr(f"count_if({IS_THROTTLED}) AS throttled"),
             F.expr(f"count_if({IS_OTHER_FAILURE}) AS other_failures"),
         )
-        .groupBy("day", "kind", window)
+        .groupBy("period", "kind", window)
         .agg(*(F.sum(name).alias(name) for name in ("responses", "throttled", "other_failures")))
-        .where(utc_date("window.start") == F.col("day"))
         .selectExpr(
             "*",
             "window.start AS window_start",
@@ -90,25 +91,26 @@ def _failure_windows(calls: DataFrame) -> DataFrame:
 
 
 def start_fetch_sessions(
-    responses: DataFrame, warehouse: Warehouse, every: str | None = None
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None, period_hours: int = 24
 ) -> StreamingQuery:
     """Keep each channel's sessions of calls, and flag those that outlast the job's time limit.
 
     A session ends where more than ten minutes pass without a call. A late call can unite two.
     """
+    period = partial(period_of, period_hours=period_hours)
+    open_until = period(f"session_end + INTERVAL {SESSION_GAP_SECONDS} SECONDS")
 
-    def refresh(calls: DataFrame, days: list[date]) -> None:
+    def refresh(calls: DataFrame, touched: list[int]) -> None:
         warehouse.replace(SESSION_PIECES, _session_pieces(calls))
-        horizon = as_instant(days[0]) - timedelta(seconds=SESSION_GAP_SECONDS)
-        within_reach = warehouse.read(FETCH_SESSIONS).where(F.col("session_end") >= horizon)
-        changing_days = [*days, *list_days(within_reach.selectExpr("day AS snapshot_date"))]
-        since = min(changing_days)
-        # The day before shows which pieces merely continue a session that cannot have changed.
-        pieces = warehouse.read(SESSION_PIECES).where(F.col("day") >= since - timedelta(1))
-        sessions = _sessions(pieces).where(F.col("day") >= since)
-        warehouse.replace(FETCH_SESSIONS, sessions, changing_days)
-
-    calls = responses.withColumn("day", utc_date("fetched_at")).select(*SESSION_JOURNAL.columns)
+        within_reach = warehouse.read(FETCH_SESSIONS).where(open_until >= min(touched))
+        changing = touched + distinct_values(within_reach, "period")
+        # The period before shows which pieces merely continue a session that cannot have changed.
+        pieces = warehouse.read(SESSION_PIECES).where(F.col("period") >= min(changing) - 1)
+        sessions = _sessions(pieces).withColumn("period", period("session_start"))
+        changed = sessions.where(F.col("period") >= min(changing))
+        warehouse.replace(FETCH_SESSIONS, changed, changing)
+
+    calls = responses.withColumn("period", period("fetched_at"))
     return start_journal(calls, warehouse, SESSION_JOURNAL, refresh, every)
 
 
@@ -118,7 +120,7 @@ def _session_pieces(calls: DataFrame) -> DataFrame:
     So even the busiest channel has only 144 pieces a day to put in order.
     """
     slot = time_slot("fetched_at", SESSION_GAP_SECONDS).alias("slot")
-    return calls.groupBy("channel_id", "day", slot).agg(
+    return calls.groupBy("channel_id", "period", slot).agg(
         F.min("fetched_at").alias("session_start"),
         F.max("fetched_at").alias("session_end"),
         F.count("*").alias("responses"),
@@ -140,5 +142,5 @@ def _sessions(pieces: DataFrame) -> DataFrame:
             F.sum("responses").alias("responses"),
             F.sum("failures").alias("failures"),
         )
-        .withColumns({"over_limit": over_limit, "day": utc_date("session_start")})
+        .withColumn("over_limit", over_limit)
     )

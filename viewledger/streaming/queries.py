@@ -40,18 +40,18 @@ def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttling and failure rates per kind of call, over sliding one-hour windows."""
     warehouse, responses = _new_warehouse(spark), stream_table(spark, data_dir, RESPONSES)
     fetches.start_request_failures(responses, warehouse).awaitTermination()
-    return warehouse.read(fetches.REQUEST_FAILURES).drop("day")
+    return warehouse.read(fetches.REQUEST_FAILURES).drop("period")
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's fetch sessions, flagged where they outlast the job's time limit."""
     warehouse, responses = _new_warehouse(spark), stream_table(spark, data_dir, RESPONSES)
     fetches.start_fetch_sessions(responses, warehouse).awaitTermination()
-    return warehouse.read(fetches.FETCH_SESSIONS).drop("day")
+    return warehouse.read(fetches.FETCH_SESSIONS).drop("period")
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged run as complete, failed or timed out."""
     warehouse, logs = _new_warehouse(spark), stream_table(spark, data_dir, RUN_LOGS)
     run_status.start_run_status(logs, warehouse).awaitTermination()
-    return warehouse.read(run_status.RUN_STATUS).drop("day")
+    return warehouse.read(run_status.RUN_STATUS).drop("period")

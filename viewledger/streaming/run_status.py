@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.functions.dates import more_seconds_than, time_slot, utc_date
+from viewledger.functions.dates import more_seconds_than, time_slot
 from viewledger.operators.groups import with_running
 from viewledger.schemas import Table
 from viewledger.settings import JOB_SERVICE, JOB_TIME_LIMIT_SECONDS
 from viewledger.sources.run_log import COMPLETE, FAILED, LOG_BAND_SECONDS, STARTED, job_entries
 from viewledger.sources.warehouse import Warehouse
-from viewledger.streaming.runner import start_journal
+from viewledger.streaming.runner import period_of, start_journal
 
 RUN_JOURNAL = Table(
     "run_status_journal",
@@ -24,9 +23,9 @@ RUN_JOURNAL = Table(
         "run_id": "string",
         "logged_at": "timestamp",
         "event": "string",
-        "day": "date",
+        "period": "int",
     },
-    partition="day",
+    partition="period",
 )
 
 RUN_STATUS = Table(
@@ -37,16 +36,20 @@ RUN_STATUS = Table(
         "started_at": "timestamp",
         "ended_at": "timestamp",
         "outcome": "string",
-        "day": "date",
+        "period": "int",
     },
-    partition="day",
+    partition="period",
 )
 
 RUN_ALERTS = replace(RUN_STATUS, name="run_alerts").with_columns(due_at="timestamp")
 
 
 def start_run_status(
-    logs: DataFrame, warehouse: Warehouse, service: str = JOB_SERVICE, every: str | None = None
+    logs: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    period_hours: int = 24,
+    service: str = JOB_SERVICE,
 ) -> StreamingQuery:
     """Keep each run's outcome: that of its first end within the time limit, else 'timed_out'.
 
@@ -54,8 +57,9 @@ def start_run_status(
     time ran out, and is withdrawn if a completion arrives after all.
     """
     time_limit = f"INTERVAL {JOB_TIME_LIMIT_SECONDS} SECONDS"
-    # An end soon after midnight can serve a start of the day before, so both days journal it.
+    # An end early in a period can serve a start of the one before, so both journal it.
     earliest_start = f"IF(event = 'started', logged_at, logged_at - {time_limit})"
+    periods = F.sequence(*(period_of(time, period_hours) for time in (earliest_start, "logged_at")))
     events = (
         job_entries(logs, service)
         .selectExpr(
@@ -68,14 +72,14 @@ def start_run_status(
                 END AS event""",
         )
         .where("run_id IS NOT NULL AND event IS NOT NULL")
-        .withColumn("day", F.explode(F.sequence(utc_date(earliest_start), utc_date("logged_at"))))
+        .withColumn("period", F.explode(periods))
     )
 
-    def refresh(day_events: DataFrame, days: list[date]) -> None:
-        warehouse.replace(RUN_STATUS, _outcomes(day_events))
-        alerts = warehouse.read(RUN_STATUS, days).where("outcome <> 'complete'")
+    def refresh(journaled: DataFrame, touched: list[int]) -> None:
+        warehouse.replace(RUN_STATUS, _outcomes(journaled))
+        alerts = warehouse.read(RUN_STATUS, touched).where("outcome <> 'complete'")
         due_at = f"coalesce(ended_at, started_at + {time_limit}) AS due_at"
-        warehouse.replace(RUN_ALERTS, alerts.selectExpr("*", due_at), days)
+        warehouse.replace(RUN_ALERTS, alerts.selectExpr("*", due_at), touched)
 
     return start_journal(events, warehouse, RUN_JOURNAL, refresh, every)
 
@@ -90,7 +94,7 @@ def _outcomes(events: DataFrame) -> DataFrame:
     )
     matched = with_running(
         backwards,
-        group=["day", "run_id"],
+        group=["period", "run_id"],
         order=["negated_time", "is_start"],
         band=-time_slot("logged_at", LOG_BAND_SECONDS),
         next_end=("min", "IF(is_start, NULL, struct(logged_at, insert_id, event))"),
@@ -105,6 +109,6 @@ def _outcomes(events: DataFrame) -> DataFrame:
             "logged_at AS started_at",
             "ending.logged_at AS ended_at",
             "coalesce(ending.event, 'timed_out') AS outcome",
-            "day",
+            "period",
         )
     )

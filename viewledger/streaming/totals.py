@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.frames import stack
 from viewledger.operators.snapshots import one_per_day, video_timeline
-from viewledger.plans.merges import merge_by_video
+from viewledger.plans.merges import VIDEO_SHARDS, merge_by_video
 from viewledger.schemas import TRAFFIC, Table
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.runner import start_batches, start_journal
@@ -28,6 +28,8 @@ TRAFFIC_TOTALS = Table(
     },
 )
 
+_COUNTERS = ("view_count", "like_count", "comment_count")
+
 VIDEO_COUNTERS = Table(
     "video_counters",
     {
@@ -62,28 +64,35 @@ def start_traffic_totals(
     return start_journal(traffic, warehouse, TRAFFIC_JOURNAL, refresh, every)
 
 
-def newest_counters(stats: DataFrame, known: DataFrame) -> DataFrame:
-    """Each video's newest counters and its gain since the date before, updating ``known``.
+def start_video_counters(
+    stats: DataFrame, warehouse: Warehouse, every: str | None = None, shards: int = VIDEO_SHARDS
+) -> StreamingQuery:
+    """Keep one row per video with its newest counters, in whatever order snapshots arrive.
 
-    A video's two newest dates are all that later rows can be measured against, so they are all the
+    A video's two newest dates are all that later rows are measured against, so that row is all the
     state there is.
     """
-    counters = ("view_count", "like_count", "comment_count")
-    observations = stack(
-        [
-            stats,
-            known.selectExpr("video_id", "latest_date AS snapshot_date", *counters),
-            known.where("previous_date IS NOT NULL").selectExpr(
-                "video_id", "previous_date AS snapshot_date", "previous_views AS view_count"
-            ),
-        ]
+
+    def merge(batch: DataFrame) -> None:
+        merge_by_video(warehouse, VIDEO_COUNTERS, batch, _newest_counters, shards)
+
+    incoming = stats.selectExpr("video_id", "snapshot_date AS latest_date", *_COUNTERS)
+    return start_batches(incoming, warehouse, VIDEO_COUNTERS.name, merge, every)
+
+
+def _newest_counters(rows: DataFrame) -> DataFrame:
+    counters = ", ".join(_COUNTERS)
+    observations = rows.selectExpr(
+        "video_id",
+        f"""stack(2, latest_date, {counters}, previous_date, previous_views, NULL, NULL)
+            AS (snapshot_date, {counters})""",
     )
     return (
-        one_per_day(observations, *counters)
+        one_per_day(observations.where("snapshot_date IS NOT NULL"), *_COUNTERS)
         .select(
             "video_id",
             F.col("snapshot_date").alias("latest_date"),
-            *counters,
+            *_COUNTERS,
             F.lag("snapshot_date").over(video_timeline()).alias("previous_date"),
             F.lag("view_count").over(video_timeline()).alias("previous_views"),
             F.lead("snapshot_date").over(video_timeline()).alias("next_date"),
@@ -91,14 +100,3 @@ def newest_counters(stats: DataFrame, known: DataFrame) -> DataFrame:
         .where("next_date IS NULL")
         .selectExpr("* EXCEPT (next_date)", "view_count - previous_views AS views_gained")
     )
-
-
-def start_video_counters(
-    stats: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep one row per video with its newest counters, in whatever order snapshots arrive."""
-
-    def merge(batch: DataFrame) -> None:
-        merge_by_video(warehouse, VIDEO_COUNTERS, lambda known: newest_counters(batch, known))
-
-    return start_batches(stats, warehouse, VIDEO_COUNTERS.name, merge, every)
