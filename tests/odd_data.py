@@ -5,6 +5,7 @@ Some bodies and lines are damaged on purpose.
 """
 
 import random
+from collections.abc import Iterator
 from pathlib import Path
 
 from tests.building import (
@@ -31,7 +32,8 @@ from viewledger.schemas import (
 )
 
 VIDEOS = ["a", "A", "b", "c", "d", "e", "f", "g", "é", "", " a", "🎬", "～", "x:y"]
-TITLES = ["One", "one", "One ", "", 'two\n"lines"\\', "\r \t", "é", "é", "🎬", "～"]
+TITLES = ["One", "one", "One ", "", 'two\n"lines"\\', "🎬", "～", "é"]
+TITLES += ["e\N{COMBINING ACUTE ACCENT}", "\r\N{LINE SEPARATOR}\t"]
 TAGS = ["a,b", "A, b ,a", "b,c", "c,d,,", "d,e", "", " ", "Ö,ö,x", "p,q,r,s", "\tp,q"]
 SOURCES = ["SHORTS", "SHORTS ", "shorts", "EXT_URL", "PLAYLIST", ""]
 MESSAGES = [
@@ -148,10 +150,11 @@ class OddData:
         day = (answer["data_date"] - at(0).date()).days
         request = (answer["kind"], day, answer["request_key"])
         envelope = self.envelope(answer["channel_id"])
-        damaged = self.any(None, "", "<html>", "[]", "{}", answer["body"][:-1], answer["body"] + "x")
+        body, status = answer["body"], self.any(429, 503, None)
+        damaged = self.any(None, "", "<html>", "[]", "{}", body[:-1], f"{body}x")
         rival = self.any(
             response(*request, damaged, **envelope),
-            failure(*request, status=self.any(429, 503, None), error=self.or_null("no"), **envelope),
+            failure(*request, status=status, error=self.or_null("no"), **envelope),
         )
         return [answer, rival]
 
@@ -170,16 +173,17 @@ class OddData:
         answers = [response("captions", 31, "k", {}), batch(36, [item("a")])]
         for day in range(30, 36):
             for channel_id in ("c1", "C1", "c2", ""):
-                keys = self.random.sample(["p:", "p:", "p:t", "p:T", "p:u:v", "q:", "loose"], 4)
-                for key in keys:
-                    next_token = self.any(None, "", "t", "t", "T", "u:v")
-                    listing = page(day, self.some_videos(), key, next_token, **self.envelope(channel_id))
-                    answers += self.spoiled(listing, 0.1)
-                for key in ("p:1", "p:2"):
-                    items = map(self.item, self.some_videos())
-                    answers += self.spoiled(batch(day, items, key, **self.envelope(channel_id)), 0.1)
+                for answer in self.catalog_answers(day, channel_id):
+                    answers += self.spoiled(answer, 0.1)
         return answers
 
+    def catalog_answers(self, day: int, channel_id: str) -> Iterator[dict]:
+        for key in self.random.sample(["p:", "p:", "p:t", "p:T", "p:u:v", "q:", "loose"], 4):
+            next_token = self.any(None, "", "t", "t", "T", "u:v")
+            yield page(day, self.some_videos(), key, next_token, **self.envelope(channel_id))
+        for key in ("p:1", "p:2"):
+            yield batch(day, map(self.item, self.some_videos()), key, **self.envelope(channel_id))
+
     def reports(self) -> list[dict]:
         answers = []
         for day in (-45, -44, -20, -9, -8, -7, -6, 27, 28, 29, 30, 32):

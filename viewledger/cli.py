@@ -98,6 +98,7 @@ OPTIONS = {
 
 WAREHOUSE = ("--root", "--dataset")
 PERIOD = ("--start", "--end")
+POLICY = ("--own-date", "--keep-unanswered")
 SERVICES = ("--catalog-url", "--activity-url", "--api-key-file", "--token-folder", "--concurrency")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -161,9 +162,7 @@ def _fetch_backfill(spark: SparkSession, args: Namespace) -> None:
     _fetcher(args).fetch_backfill(_playlists(spark, args), pending, _period(args))
 
 
-@command(
-    "daily", "--landing", *WAREHOUSE, "--dates", "--lookback-days", "--own-date", "--keep-unanswered"
-)
+@command("daily", "--landing", *WAREHOUSE, "--dates", "--lookback-days", *POLICY)
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed daily runs into the four tables."""
     policy = daily.ActivityPolicy(args.own_date, args.keep_unanswered)

@@ -172,7 +172,7 @@ def retention_by_duration(
 def uploads_and_subscribers(
     analytics: DataFrame, metadata: DataFrame, first_daily_run: date
 ) -> DataFrame:
-    """Each stored day's net subscribers and watch time, beside the uploads of the day it tells of."""
+    """Each stored day's net subscribers and watch time, beside its activity date's uploads."""
     uploads = (
         metadata.groupBy("video_id")
         .agg(

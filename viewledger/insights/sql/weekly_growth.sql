@@ -1,5 +1,6 @@
 WITH gains AS (
-    SELECT *, view_count - lag(view_count) OVER (PARTITION BY video_id ORDER BY snapshot_date) AS gain
+    SELECT *,
+           view_count - lag(view_count) OVER (PARTITION BY video_id ORDER BY snapshot_date) AS gain
     FROM ${observed_views}
     QUALIFY gain IS NOT NULL
 ), weeks AS (

@@ -34,7 +34,7 @@ def traffic_mixes(traffic: DataFrame, min_views: int = 20) -> DataFrame:
     """Per video with enough views: total_views, and its ``mix`` of shares by source."""
     from_source = [f"traffic_source_type = '{source}'" for source in COMMON_SOURCES]
     from_elsewhere = f"({' OR '.join(from_source)}) IS NOT TRUE"
-    shares = (f"sum(IF({is_it}, views, 0)) / sum(views)" for is_it in (*from_source, from_elsewhere))
+    shares = (f"sum(IF({came}, views, 0)) / sum(views)" for came in (*from_source, from_elsewhere))
     return (
         traffic.where("views > 0")
         .groupBy("video_id")
@@ -44,7 +44,7 @@ def traffic_mixes(traffic: DataFrame, min_views: int = 20) -> DataFrame:
 
 
 def cluster_traffic_mixes(traffic: DataFrame, folder: str, clusters: int = 5) -> DataFrame:
-    """Each video's cluster and squared distance from its centre. Saves the centres in ``folder``."""
+    """Each video's cluster and squared distance to its centre. Saves the centres in ``folder``."""
     members = _fitted_members(checkpointed(traffic_mixes(traffic)), clusters)
     mean_mix = F.array(*(F.expr(f"avg(mix[{n}])") for n in range(len(COMMON_SOURCES) + 1)))
     centres = members.groupBy("cluster_id").agg(mean_mix.alias("centre"))

@@ -33,8 +33,8 @@ log = logging.getLogger(__name__)
 HORIZON_DAYS = 7
 MODEL_NAME = "view_forecast_model"
 
-# Daily rates are taken by their median first, as one viral day or one audit says little of the
-# week ahead. Where a value is unknown another stands in, and a flag tells the model so.
+# A rate is one snapshot's gain, scaled to a week. Beside their mean, the median and the lowest
+# enter, as one viral day says little of the week ahead. Flags mark the values that are unknown.
 FEATURES = (
     "log1p(coalesce(typical_rate, 0))",
     "log1p(coalesce(last_rate, 0))",
@@ -66,7 +66,7 @@ def weekly_examples(stats: DataFrame, metadata: DataFrame, cutoff: date) -> Data
     )
     return (
         observed_views(stats.where(is_known))
-        .withColumn("rate", change_in("view_count") / days_since_previous())
+        .withColumn("rate", change_in("view_count") / days_since_previous() * HORIZON_DAYS)
         .withColumns({"rate": F.expr("IF(rate < 0, NULL, rate)"), "days_left": days_to_week_end})
         .groupBy("video_id", F.date_add("snapshot_date", "days_left").alias("snapshot_date"))
         .agg(
@@ -99,7 +99,7 @@ def weekly_examples(stats: DataFrame, metadata: DataFrame, cutoff: date) -> Data
 def forecast_next_week(
     stats: DataFrame, metadata: DataFrame, folder: str, cutoff: date
 ) -> DataFrame:
-    """Each video's predicted_gain in the week after ``cutoff``, by the model saved in ``folder``."""
+    """Each video's predicted_gain in the week after ``cutoff``, by the model in ``folder``."""
     model = LinearRegressionModel.load(f"{folder}/{MODEL_NAME}")
     current = on_day(weekly_examples(stats, metadata, cutoff), cutoff)
     return _predicted(model, current).select("video_id", "predicted_gain")

@@ -27,7 +27,7 @@ PAIR = ["item", "uses", "other", "other_uses"]
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Two items are linked if ``min_sets`` sets hold both, and ``min_share`` of those with either."""
+    """Links two items if ``min_sets`` sets hold both, and ``min_share`` of those with either."""
 
     min_sets: int
     min_share: Fraction
@@ -144,7 +144,8 @@ def _proposed_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
         .agg(F.sum("weight").alias("reach"))
         .withColumn("reach", F.sum("reach").over(larger_first))
     )
-    hopeful = members.join(reaches, ["item", "set_size"]).where(rule.is_met("reach", "uses", "reach"))
+    reaches_far_enough = rule.is_met("reach", "uses", "reach")
+    hopeful = members.join(reaches, ["item", "set_size"]).where(reaches_far_enough)
     # Blocks spread the pairs of one very large set over many tasks.
     blocks = f"(set_size DIV {ITEMS_PER_BLOCK} + 1)"
     left = hopeful.selectExpr("*", f"pmod(xxhash64(item), {blocks}) AS block")

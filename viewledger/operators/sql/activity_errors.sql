@@ -1,6 +1,7 @@
 SELECT r.channel_id, run.run_date AS snapshot_date,
        row_number() OVER (
-           PARTITION BY r.channel_id, run.run_date ORDER BY kind DESC, request_key)::INT AS error_no,
+           PARTITION BY r.channel_id, run.run_date ORDER BY kind DESC, request_key
+       )::INT AS error_no,
        kind, request_key,
        if(kind = 'video_report', 'Analytics query failed', request_key)
            || ': ' || coalesce(error, outcome) AS message

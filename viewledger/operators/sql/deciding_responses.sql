@@ -20,7 +20,8 @@ WITH last_responses AS (
                 FOR k IN ['viewCount', 'likeCount', 'commentCount', 'favoriteCount']])
         ELSE json_type(e, '$[0]') IN ('VARCHAR', if(kind = 'traffic_report', 'NULL', 'VARCHAR'))
             AND list_bool_and([
-                coalesce(json_type(json_extract(e, n)), '') IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
+                coalesce(json_type(json_extract(e, n)), '')
+                    IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE')
                 FOR n IN if(kind = 'traffic_report', [1, 2], [1, 2, 3, 4, 5, 6])])
             AND list_bool_and([
                 coalesce(try_cast(json_extract_string(e, n) AS DOUBLE), 0) % 1 = 0

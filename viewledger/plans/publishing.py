@@ -41,7 +41,8 @@ def standard_reports(
 ) -> dict[str, DataFrame]:
     """The nine standard reports by name. Knowing the tables' ``latest_days`` saves finding them."""
     metadata, stats, analytics, traffic = (tables[table] for table in STORED_TABLES)
-    metadata_day, stats_day, analytics_day, traffic_day = map((latest_days or {}).get, STORED_TABLES)
+    known = latest_days or {}
+    metadata_day, stats_day, analytics_day, traffic_day = map(known.get, STORED_TABLES)
     return {
         "latest_overview": standard.latest_overview(metadata, stats, day=metadata_day),
         "top_videos_by_views": standard.top_videos_by_views(metadata, stats, day=metadata_day),

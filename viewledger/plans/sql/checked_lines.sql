@@ -10,7 +10,8 @@ WITH lines AS (
     WHERE data_type IS NULL OR (kind <> 'NULL' AND NOT CASE data_type
         WHEN 'string' THEN kind = 'VARCHAR'
         WHEN 'double' THEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-        WHEN 'bigint' THEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast(text AS DOUBLE) % 1 = 0
+        WHEN 'bigint' THEN kind IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+             AND try_cast(text AS DOUBLE) % 1 = 0
         WHEN 'date' THEN try_cast(text AS DATE)::VARCHAR IS NOT DISTINCT FROM text
         ELSE regexp_full_match(text, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
              AND try_cast(text AS TIMESTAMPTZ) IS NOT NULL END)

@@ -4,11 +4,13 @@ WITH editions (table_name, stage) AS (
 ), held (table_name, stage, video_id, day) AS (
     SELECT 'daily_video_analytics', 'before', video_id, snapshot_date FROM daily_video_analytics
     UNION ALL
-    SELECT 'daily_video_analytics', 'after', video_id, snapshot_date FROM ${backfill_video_analytics}
+    SELECT 'daily_video_analytics', 'after', video_id, snapshot_date
+    FROM ${backfill_video_analytics}
     UNION ALL
     SELECT 'daily_traffic_sources', 'before', video_id, snapshot_date FROM daily_traffic_sources
     UNION ALL
-    SELECT 'daily_traffic_sources', 'after', video_id, snapshot_date FROM ${backfill_traffic_sources}
+    SELECT 'daily_traffic_sources', 'after', video_id, snapshot_date
+    FROM ${backfill_traffic_sources}
 )
 SELECT table_name, stage, min(day) AS earliest_date, max(day) AS latest_date,
        count(DISTINCT day) AS days_with_data,

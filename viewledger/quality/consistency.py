@@ -61,7 +61,7 @@ def cross_table_consistency(tables: Mapping[Table, DataFrame]) -> DataFrame:
     comparisons = ", ".join(
         f"'in_{holder}_not_{partner}', {holder}, {partner}" for holder, partner in EXPECTED_PARTNERS
     )
-    has_issue = " OR ".join(f"({holder} > 0 AND {other} = 0)" for holder, other in EXPECTED_PARTNERS)
+    has_issue = " OR ".join(f"({one} > 0 AND {other} = 0)" for one, other in EXPECTED_PARTNERS)
     return (
         per_table(tables, lambda _, rows: rows.select(*VIDEO_DAY))
         .groupBy(*VIDEO_DAY)

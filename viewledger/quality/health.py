@@ -135,7 +135,11 @@ def run_history(logs: DataFrame, service: str = JOB_SERVICE) -> DataFrame:
     return (
         assigned.where("start IS NOT NULL")
         .groupBy("instance_id", "start")
-        .agg(F.expr(ending), F.count("*").alias("entries"), F.count_if("is_warning").alias("warnings"))
+        .agg(
+            F.expr(ending),
+            F.count("*").alias("entries"),
+            F.count_if("is_warning").alias("warnings"),
+        )
         .selectExpr(
             "start.insert_id",
             "instance_id",

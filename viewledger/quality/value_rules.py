@@ -42,9 +42,8 @@ def quarantine_violations(tables: Mapping[Table, DataFrame], folder: str) -> Dat
     ]
     spark = next(iter(tables.values())).sparkSession
     quarantined = dict(zip(tables, run_together(spark, writes)))
-    violations = per_table(
-        quarantined, lambda _, rows: rows.select(*VIDEO_DAY, F.explode("rule_names").alias("rule_name"))
-    )
+    rule_name = F.explode("rule_names").alias("rule_name")
+    violations = per_table(quarantined, lambda _, rows: rows.select(*VIDEO_DAY, rule_name))
     return violations.groupBy("table_name", "rule_name", "snapshot_date").agg(
         F.count("*").alias("bad_rows"), F.count_distinct("video_id").alias("bad_videos")
     )

@@ -23,7 +23,7 @@ def session_builder(app_name: str = "viewledger") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Responses compress tenfold and are costly to parse, so even small files are worth splitting.
+        # Responses compress well and are costly to parse, so even small files are worth splitting.
         .config("spark.sql.files.openCostInBytes", "512k")
     )
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import islice
+from itertools import chain, islice
 from pathlib import Path
 from time import sleep
 from urllib import request as http
@@ -100,11 +100,10 @@ class Caller:
     backoff: Backoff
 
     def answer_all(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        responses = (
-            response
-            for batch in batches
-            for request in batch.to_dict("records")
-            for response in (self._pages if request["kind"] == PLAYLIST else self._attempts)(request)
+        requests = (request for batch in batches for request in batch.to_dict("records"))
+        responses = chain.from_iterable(
+            self._pages(request) if request["kind"] == PLAYLIST else self._attempts(request)
+            for request in requests
         )
         while some := list(islice(responses, ANSWERS_PER_BATCH)):
             yield pd.DataFrame(some).drop(columns="parameters")

@@ -49,7 +49,7 @@ def file_stream(
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of the files that arrive in it."""
+    """A table as a stream of the files that arrive in it. Files must never be replaced."""
     path = table_path(spark, data_dir, table)
     if folders.is_file(spark, path):
         # The file source takes a single file only through a pattern.

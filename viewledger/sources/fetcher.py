@@ -102,7 +102,8 @@ class Fetcher:
         """
         playlists = playlists.select("channel_id", "playlist_id").distinct()
         today = playlists.withColumn("data_date", F.lit(run_date))
-        pages = self._fetch(_requests(today, PLAYLIST, "playlist_id", playlistId="playlist_id"), backoff)
+        first_pages = _requests(today, PLAYLIST, "playlist_id", playlistId="playlist_id")
+        pages = self._fetch(first_pages, backoff)
         listed = checkpointed(
             playlist_video_ids(pages)
             .groupBy("channel_id", F.col("run_date").alias("data_date"), "video_id")

@@ -1,5 +1,6 @@
 WITH calls AS (
-    SELECT *, fetched_at - lag(fetched_at) OVER (PARTITION BY channel_id ORDER BY fetched_at) AS pause
+    SELECT *,
+           fetched_at - lag(fetched_at) OVER (PARTITION BY channel_id ORDER BY fetched_at) AS pause
     FROM (SELECT DISTINCT response_id, channel_id, fetched_at, status FROM api_responses)
 ), numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 600 SECONDS)

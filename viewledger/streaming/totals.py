@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewledger.operators.frames import stack
 from viewledger.operators.snapshots import one_per_day, video_timeline
 from viewledger.plans.merges import VIDEO_SHARDS, merge_by_video
 from viewledger.schemas import TRAFFIC, Table
