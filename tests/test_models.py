@@ -81,7 +81,9 @@ def assert_frequent_tags(metadata) -> None:
         assert exact[tag] >= 0.004 * total and abs(estimate - exact[tag]) <= 0.001 * total
 
 
-def test_frequent_tags(spark, folder):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_frequent_tags_also_when_some_tasks_get_no_rows(spark, settings, folder, adaptive):
+    settings({"spark.sql.adaptive.enabled": adaptive})
     assert_frequent_tags(read_table(spark, folder, METADATA))
 
 

@@ -15,7 +15,7 @@ from tests.comparing import rows_of
 from viewledger.operators import cooccurrence
 from viewledger.operators.chains import mark_reached
 from viewledger.operators.components import connected_components
-from viewledger.operators.cooccurrence import LinkRule, item_occurrences, spanning_links
+from viewledger.operators.cooccurrence import LinkRule, item_occurrences, linked_groups
 from viewledger.operators.groups import (
     hashed_lane,
     sampled_band,
@@ -121,18 +121,19 @@ def test_links_connect_what_counting_all_pairs_connects(spark, monkeypatch, smal
     ]
     sets += [*chance.sample(sets, 30), *[["twin 1", "twin 2", "twin 3", "t5"]] * 2]
     occurrences = item_occurrences(table(spark, "items", [(items,) for items in sets]))
-    links = rows_of(spanning_links(occurrences, rule, small_set_size))
-    expected = all_links(sets, rule)
-    assert {tuple(sorted(link)) for link in links} <= expected
-    assert least_connected(links) == least_connected(expected)
-    assert len(set(least_connected(expected).values())) > 10
+    expected = least_connected(all_links(sets, rule))
+    assert rows_of(linked_groups(occurrences, rule, small_set_size)) == sorted(expected.items())
+    assert len(set(expected.values())) > 10
 
 
 def test_huge_sets_are_never_paired_up(spark):
-    """Pairing the items of any one of these sets would give 200 million pairs."""
-    items = [f"t{n:05d}" for n in range(20_000)]
-    copied = [f"c{n:05d}" for n in range(20_000)]
-    sets = [items, copied, copied, *map(list, zip(items[::2], items[1::2]))]
-    sets += [[item] for item in items[::2]]
-    links = spanning_links(item_occurrences(table(spark, "items", [(s,) for s in sets])), RULE)
-    assert links.count() == 10_000 + 19_999
+    """A lone set, two copies and three near copies, each of which has 200 million pairs."""
+    lone, copied, near = ([f"{name} {n:05d}" for n in range(20_000)] for name in "abc")
+    sets = [lone, *map(list, zip(lone[::2], lone[1::2])), *([item] for item in lone[::2])]
+    sets += [copied, copied]
+    sets += [near, near[1:], near[:-1], *([item] for item in near)]
+    groups = linked_groups(item_occurrences(table(spark, "items", [(s,) for s in sets])), RULE)
+    assert rows_of(groups) == [
+        *zip(lone[1::2], lone[::2]),
+        *((item, items[0]) for items in (copied, near) for item in items[1:]),
+    ]

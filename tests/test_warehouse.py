@@ -1,3 +1,4 @@
+import os
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -43,8 +44,8 @@ def test_creating_again_changes_nothing(stocked):
     assert (content(stocked), file_names(stocked.root)) == before
 
 
-def test_a_new_dataset_finds_what_the_root_already_holds(spark, stocked):
-    adopted = Warehouse(spark, stocked.root, f"test_{uuid.uuid4().hex}")
+def test_a_new_dataset_finds_what_a_relative_root_already_holds(spark, stocked):
+    adopted = Warehouse(spark, os.path.relpath(stocked.root), f"test_{uuid.uuid4().hex}")
     adopted.create_tables()
     assert content(adopted) == [(1, "a"), (2, "b"), (3, "c")]
 

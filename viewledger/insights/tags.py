@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.tags import tag_set
-from viewledger.operators.components import connected_components
-from viewledger.operators.cooccurrence import LinkRule, item_occurrences, spanning_links
+from viewledger.operators.cooccurrence import LinkRule, item_occurrences, linked_groups
 from viewledger.operators.groups import hashed_lane, with_group_totals
 from viewledger.operators.snapshots import (
     anchor_day,
@@ -45,7 +44,7 @@ def tag_topics(metadata: DataFrame, rule: LinkRule = USED_TOGETHER) -> DataFrame
     """
     tag_lists = one_per_day(latest_snapshot(metadata), "tags").select(tag_set())
     occurrences = item_occurrences(tag_lists)
-    roots = connected_components(spanning_links(occurrences, rule)).toDF("tag", "root")
+    roots = linked_groups(occurrences, rule).toDF("tag", "root")
     tags = (
         occurrences.selectExpr("item AS tag", "uses AS videos")
         .distinct()

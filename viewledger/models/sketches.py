@@ -66,23 +66,21 @@ def frequent_tags(metadata: DataFrame, min_share: float = 0.005) -> DataFrame:
     if min_share * TRACKED_TAGS < 40:
         raise ValueError(f"The sketch cannot tell shares below {40 / TRACKED_TAGS} apart")
     reported_share = 0.9 * min_share
-    # A row without a tag leaves a sketch to merge even when the table has no tags at all.
-    untagged = metadata.sparkSession.sql("SELECT CAST(NULL AS string) AS tag")
     merged = f"approx_top_k_combine(sketch, {TRACKED_TAGS})"
     return (
         metadata.select(F.explode(tag_set()).alias("tag"))
-        .unionByName(untagged)
         .groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger"))
         .agg(
             F.expr(f"approx_top_k_accumulate(tag, {TRACKED_TAGS}) AS sketch"),
             F.count("tag").alias("uses"),
         )
+        # Without a group, a task that has no sketch would still try to merge, and Spark fails then.
+        .groupBy(F.lit(True).alias("everything"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {int(2 / reported_share)}) AS top"),
             F.sum("uses").alias("uses"),
         )
         .selectExpr("uses", "inline(top) AS (tag, estimated_rows)")
-        .where(F.col("tag").isNotNull())
         .where(F.col("estimated_rows") >= F.col("uses") * reported_share)
         .drop("uses")
     )

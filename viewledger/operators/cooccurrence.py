@@ -1,13 +1,15 @@
-"""Which items often occur in the same sets: an exact similarity join on the Jaccard index.
+"""Groups of items that often occur in the same sets: exact single linkage on the Jaccard index.
 
-Pairing all items of a set costs the square of its size, so that is never done for a large set:
+Pairing all items of a set costs the square of its size. These steps avoid that, and lose no link:
 
 * Equal sets count once, with a weight, and items too rare to be linked drop out.
 * Twins, items that occur in exactly the same sets, are linked to one that stands for them all.
 * Two items are paired only if their frequencies are close enough to allow a link.
-* A small set counts its pairs directly, at a bounded cost per item.
+* A small set counts those pairs directly, at a bounded cost per item.
 * A large set proposes a pair only if large sets alone could link it (the prefix filter of
   Chaudhuri, Ganti and Kaushik, 2006). For every other pair it is just looked up.
+* A large set first tries each item against its rarest one, which joins a dense group at linear
+  cost. After that it proposes only pairs that are still in different groups.
 """
 
 from dataclasses import dataclass
@@ -16,7 +18,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.operators.groups import hashed_lane, with_group_totals
+from viewledger.operators.components import connected_components
+from viewledger.operators.groups import hashed_lane, splittable, with_group_totals
 from viewledger.runtime import staged
 
 SMALL_SET_SIZE = 64
@@ -62,10 +65,13 @@ def item_occurrences(sets: DataFrame) -> DataFrame:
     return staged(with_group_totals(occurrences, ["item"], hashed_lane("set_id"), *totals))
 
 
-def spanning_links(
+def linked_groups(
     occurrences: DataFrame, rule: LinkRule, small_set_size: int = SMALL_SET_SIZE
 ) -> DataFrame:
-    """Linked pairs of ``item_occurrences``: enough of them to connect what all links connect."""
+    """From ``item_occurrences`` to ``node`` and ``root``, the least item that its links lead to.
+
+    Roots themselves get no row.
+    """
     frequent = occurrences.where(F.col("uses") >= rule.min_sets)
     twins = staged(
         with_group_totals(
@@ -87,9 +93,20 @@ def spanning_links(
     )
     pairs = _counted_pairs(sets.where(F.col("set_size") <= small_set_size), rule)
     large_sets = sets.where(F.col("set_size") > small_set_size)
-    if not large_sets.isEmpty():
-        pairs = _with_large_sets(pairs, large_sets, rule)
-    return pairs.where(rule.is_met("shared")).select("item", "other").unionByName(twins)
+    if large_sets.isEmpty():
+        return connected_components(_links(pairs, rule).union(twins))
+
+    pairs = staged(pairs)
+    members = staged(large_sets.selectExpr("set_id", "weight", "set_size", "inline(members)"))
+    hopeful = staged(_hopeful_members(members, rule))
+    first_tries = pairs.join(_pairs_with_rarest(hopeful), PAIR, "full")
+    groups = connected_components(_verified_links(first_tries, members, rule).union(twins))
+    remaining = _pairs_across_groups(hopeful, groups, rule).join(pairs, PAIR, "left")
+    return connected_components(_verified_links(remaining, members, rule).union(groups))
+
+
+def _links(counted: DataFrame, rule: LinkRule) -> DataFrame:
+    return counted.where(rule.is_met("shared")).select("item", "other")
 
 
 def _counted_pairs(small_sets: DataFrame, rule: LinkRule) -> DataFrame:
@@ -104,18 +121,13 @@ def _counted_pairs(small_sets: DataFrame, rule: LinkRule) -> DataFrame:
     )
 
 
-def _with_large_sets(pairs: DataFrame, large_sets: DataFrame, rule: LinkRule) -> DataFrame:
-    """Add the pairs that only large sets hold, and what large sets add to any pair's count."""
-    members = large_sets.selectExpr("set_id", "weight", "set_size", "inline(members)")
-    in_large_sets = members.groupBy("item").agg(F.sum("weight").alias("large_uses"))
-    proposed = _proposed_pairs(members, rule).withColumn("shared", F.lit(0))
+def _verified_links(pairs: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs that are links, once the large sets that hold both items are counted too."""
+    in_large_sets = splittable(members.groupBy("item").agg(F.sum("weight").alias("large_uses")))
     candidates = staged(
-        pairs.unionByName(proposed)
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
-        .join(in_large_sets, "item", "left")
+        pairs.join(in_large_sets, "item", "left")
         .join(in_large_sets.toDF("other", "other_large_uses"), "other", "left")
-        .fillna(0)
+        .fillna({"shared": 0, "large_uses": 0, "other_large_uses": 0})
         .where(rule.is_met("(shared + least(large_uses, other_large_uses))"))
     )
     found_together = (
@@ -124,16 +136,12 @@ def _with_large_sets(pairs: DataFrame, large_sets: DataFrame, rule: LinkRule) ->
         .join(members.selectExpr("item AS other", "set_id"), ["other", "set_id"], "left_semi")
         .selectExpr(*PAIR, "weight AS shared")
     )
-    return (
-        candidates.select(*PAIR, "shared")
-        .unionByName(found_together)
-        .groupBy(*PAIR)
-        .agg(F.sum("shared").alias("shared"))
-    )
+    counts = candidates.select(*PAIR, "shared").unionByName(found_together)
+    return _links(counts.groupBy(*PAIR).agg(F.sum("shared").alias("shared")), rule)
 
 
-def _proposed_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Pairs that large sets alone could link.
+def _hopeful_members(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members of large sets that large sets alone could link to something.
 
     All sets that a pair shares are at least as large as the smallest of them. So an item's uses in
     sets of that size or more, its ``reach``, bound what it can share from there on.
@@ -144,21 +152,41 @@ def _proposed_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
         .agg(F.sum("weight").alias("reach"))
         .withColumn("reach", F.sum("reach").over(larger_first))
     )
-    reaches_far_enough = rule.is_met("reach", "uses", "reach")
-    hopeful = members.join(reaches, ["item", "set_size"]).where(reaches_far_enough)
-    # Blocks spread the pairs of one very large set over many tasks.
-    blocks = f"(set_size DIV {ITEMS_PER_BLOCK} + 1)"
-    left = hopeful.selectExpr("*", f"pmod(xxhash64(item), {blocks}) AS block")
-    right = hopeful.selectExpr(
-        "set_id",
-        "item AS other",
-        "uses AS other_uses",
-        "reach AS other_reach",
-        f"explode(sequence(0L, {blocks} - 1)) AS block",
+    return members.join(reaches, ["item", "set_size"]).where(rule.is_met("reach", "uses", "reach"))
+
+
+def _pairs_with_rarest(hopeful: DataFrame) -> DataFrame:
+    rarest = F.expr("min(struct(uses, item)) AS rarest")
+    return (
+        with_group_totals(hopeful, ["set_id"], hashed_lane("item"), rarest)
+        .where("item <> rarest.item")
+        .selectExpr("rarest.item", "rarest.uses", "item AS other", "uses AS other_uses")
+        .distinct()
+    )
+
+
+def _pairs_across_groups(hopeful: DataFrame, groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs that could join two groups. One of their items is outside its set's main group."""
+    placed = hopeful.join(groups.toDF("item", "root"), "item", "left")
+    placed = staged(placed.withColumn("root", F.coalesce("root", "item")))
+    main_groups = (
+        placed.groupBy("set_id", "root")
+        .count()
+        .groupBy("set_id")
+        .agg(F.expr("max(struct(count, root)).root AS root"))
     )
+    # Blocks spread the outsiders of one set over many tasks.
+    block = f"pmod(xxhash64(item), set_size DIV {ITEMS_PER_BLOCK} + 1) AS block"
+    outsiders = placed.join(main_groups, ["set_id", "root"], "left_anti")
+    outsiders = staged(outsiders.selectExpr("*", block))
+    partners = placed.join(outsiders.select("set_id", "block").distinct(), "set_id")
+    ends = "struct(a.uses, a.item), struct(b.uses, b.item)"
     return (
-        left.join(right.hint("merge"), ["set_id", "block"])
-        .where("uses < other_uses OR (uses = other_uses AND item < other)")
-        .where(rule.is_met("least(reach, other_reach)"))
-        .select(*PAIR)
+        outsiders.alias("a")
+        .join(partners.alias("b").hint("merge"), ["set_id", "block"])
+        .where("a.root <> b.root")
+        .where(rule.is_met("least(a.reach, b.reach)", "a.uses", "b.uses"))
+        .selectExpr(f"least({ends}) AS rarer", f"greatest({ends}) AS commoner")
+        .selectExpr("rarer.*", "commoner.item AS other", "commoner.uses AS other_uses")
+        .distinct()
     )

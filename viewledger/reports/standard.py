@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.durations import FULL_LENGTH, SHORT
@@ -142,15 +142,18 @@ def format_comparison_brief(metadata: DataFrame, stats: DataFrame) -> DataFrame:
 
 def channel_growth(stats: DataFrame, snapshots: int = 14) -> DataFrame:
     """Total views and likes of the newest snapshots, with the change since the one before."""
-    previous_views = F.lag("total_views").over(Window.orderBy("snapshot_date"))
+    with_change = f"""transform(slice(days, 1, {snapshots:d}), (day, n) -> struct(
+        day.snapshot_date AS snapshot_date,
+        day.total_views AS total_views,
+        day.total_likes AS total_likes,
+        day.total_views - get(days, n + 1).total_views AS daily_view_delta))"""
     return (
         stats.groupBy("snapshot_date")
         .agg(F.sum("view_count").alias("total_views"), F.sum("like_count").alias("total_likes"))
         .orderBy(F.desc("snapshot_date"))
         .limit(snapshots + 1)
-        .withColumn("daily_view_delta", F.col("total_views") - previous_views)
-        .orderBy(F.desc("snapshot_date"))
-        .limit(snapshots)
+        .agg(F.sort_array(F.collect_list(F.struct("*")), asc=False).alias("days"))
+        .selectExpr(f"inline({with_change})")
     )
 
 

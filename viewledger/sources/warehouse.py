@@ -66,9 +66,8 @@ class Warehouse:
             folders.make_folder(self.spark, self.path(table))
         if not self.dataset:
             return
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{root}}", root=self.root
-        )
+        root = folders.absolute(self.spark, self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{root}}", root=root)
         for table in STORED_TABLES:
             name = self.catalog_name(table)
             if self.spark.catalog.tableExists(name):
@@ -76,7 +75,7 @@ class Warehouse:
             self.spark.sql(
                 f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
                     PARTITIONED BY ({table.partition}) LOCATION {{path}}""",
-                path=self.path(table),
+                path=f"{root}/{table.name}",
             )
             self.spark.catalog.recoverPartitions(name)
 
