@@ -50,6 +50,13 @@ def test_a_new_dataset_finds_what_a_relative_root_already_holds(spark, stocked):
     assert content(adopted) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_a_dataset_cannot_be_pointed_at_a_second_root(spark, tmp_path):
+    dataset = f"test_{uuid.uuid4().hex}"
+    Warehouse(spark, str(tmp_path / "first"), dataset).create_tables()
+    with pytest.raises(ValueError, match="another warehouse"):
+        Warehouse(spark, str(tmp_path / "second"), dataset).create_tables()
+
+
 def test_replacing_touches_only_its_dates_and_clears_those_without_rows(spark, stocked):
     content(stocked)
     untouched = {name for name in file_names(stocked.root) if str(march(3)) in name}

@@ -7,6 +7,7 @@ That takes a file system that renames folders atomically, and one writer per tab
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
@@ -69,15 +70,7 @@ class Warehouse:
         root = folders.absolute(self.spark, self.root)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.dataset} LOCATION {{root}}", root=root)
         for table in STORED_TABLES:
-            name = self.catalog_name(table)
-            if self.spark.catalog.tableExists(name):
-                continue
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
-                    PARTITIONED BY ({table.partition}) LOCATION {{path}}""",
-                path=f"{root}/{table.name}",
-            )
-            self.spark.catalog.recoverPartitions(name)
+            self._register(table, f"{root}/{table.name}")
 
     def latest_day(self, table: Table) -> date | None:
         """The greatest date with rows, found from the names of folders without opening a file."""
@@ -149,6 +142,21 @@ class Warehouse:
                 self.spark.sql(f"INSERT OVERWRITE {{stored}} {nothing}", stored=stored)
             log.info("Cleared %s of %s", partition, table.name)
 
+    def _register(self, table: Table, location: str) -> None:
+        name = self.catalog_name(table)
+        if self.spark.catalog.tableExists(name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+            known = json.loads(described)["location"]
+            if folders.absolute(self.spark, known) != location:
+                raise ValueError(f"{name} belongs to another warehouse, at {known}")
+            return
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet
+                PARTITIONED BY ({table.partition}) LOCATION {{location}}""",
+            location=location,
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def _write(self, table: Table, rows: DataFrame, mode: str, rebalance: bool) -> Written:
         rows = conformed(rows, table)
         if rebalance:
