@@ -9,6 +9,19 @@ from viewledger.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Settings that trim the fixed cost of thousands of tiny jobs, and change no plan.
+QUICK_ON_TINY_DATA = {
+    "spark.buffer.pageSize": "1m",
+    "spark.checkpoint.compress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,16 +29,11 @@ def spark(tmp_path_factory):
     session = (
         session_builder("viewledger-tests")
         .master("local[*]")
+        .config(map=QUICK_ON_TINY_DATA)
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.executorEnv.PYTHONPATH", repository)
-        # These trim the fixed cost of thousands of tiny jobs, and change no plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

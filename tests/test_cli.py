@@ -96,6 +96,12 @@ def test_derived_tables_and_models(spark, warehouse, landing, tmp_path, run):
     assert STATS.name not in run(f"{recent} --as-of 2025-03-16")
 
 
+def test_help_says_what_each_query_does(run, capsys):
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "view_growth: The ten videos" in capsys.readouterr().out
+
+
 def test_a_date_in_another_form_is_refused(run):
     with pytest.raises(SystemExit):
         run("backfill {landing} {root} --start 03/01/2025 --end 2025-03-02")

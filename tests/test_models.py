@@ -2,7 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -178,11 +178,41 @@ def test_the_subscriber_model_beats_the_base_rate_and_never_sees_test_labels(
     assert rows_of(again, *shown) == rows_of(scored, *shown)
 
 
-def test_predictions_stay_in_range_on_awkward_tables(spark, awkward):
-    gains = rows_of(queries.view_forecast(spark, awkward), "predicted_gain")
-    odds = rows_of(queries.subscriber_gain_model(spark, awkward), "probability")
-    assert gains and all(0 <= gain < math.inf for (gain,) in gains)
-    assert odds and all(0 <= probability <= 1 for (probability,) in odds)
+def greatest_per_video_and_day(rows, column: str) -> dict:
+    values = rows_of(rows.where(f"{column} IS NOT NULL"), "video_id", "snapshot_date", column)
+    return {(video_id, day): value for video_id, day, value in values}
+
+
+def test_forecasts_are_finite_and_stand_beside_the_true_gains(spark, folder):
+    views = greatest_per_video_and_day(read_table(spark, folder, STATS), "view_count")
+    expected = []
+    for video_id in sorted({video_id for video_id, _ in views}):
+        before, cutoff, last = (views.get((video_id, march(day))) for day in (17, 24, 31))
+        if cutoff is not None and last is not None:
+            expected.append((video_id, max(last - cutoff, 0), max(cutoff - (before or 0), 0)))
+    forecasts = rows_of(queries.view_forecast(spark, folder))
+    assert expected and [values[:3] for values in forecasts] == expected
+    assert all(0 <= values[3] < math.inf for values in forecasts)
+
+
+def test_every_video_day_of_the_last_week_gets_a_probability(spark, folder):
+    gained = greatest_per_video_and_day(read_table(spark, folder, ANALYTICS), "subscribers_gained")
+    expected = [(*key, count > 0) for key, count in gained.items() if key[1] > march(24)]
+    scored = rows_of(queries.subscriber_gain_model(spark, folder))
+    assert expected and [values[:3] for values in scored] == expected
+    assert all(0 <= values[3] <= 1 for values in scored)
+
+
+def test_mixes_are_shares_of_positive_views(spark, folder):
+    rows, sources = read_table(spark, folder, TRAFFIC), (*clusters.COMMON_SOURCES, "any other")
+    views = defaultdict(Counter)
+    for video_id, source, count in rows_of(rows, "video_id", "traffic_source_type", "views"):
+        views[video_id][source if source in sources else "any other"] += max(count or 0, 0)
+    assert rows_of(clusters.traffic_mixes(rows)) == [
+        (video_id, counts.total(), [counts[source] / counts.total() for source in sources])
+        for video_id, counts in views.items()
+        if counts.total() >= 20
+    ]
 
 
 @pytest.mark.parametrize("days", [(8, 15), (1, 8, 15)])

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 
@@ -57,6 +56,9 @@ MODELS = {
     "subscriber-gain": (subscribers.train_and_test, [ANALYTICS]),
 }
 
+QUERIES = ready_made_queries()
+QUERY_LIST = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
+
 _DAY = {"type": parse_day, "metavar": "YYYY-MM-DD"}
 
 OPTIONS = {
@@ -93,7 +95,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "the landing folder for calls, else a data folder"},
     "stream": {"choices": STREAMS},
     "model": {"choices": MODELS},
-    "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": QUERY_LIST},
 }
 
 WAREHOUSE = ("--root", "--dataset")
@@ -114,6 +116,10 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.root, args.dataset)
     warehouse.create_tables()
@@ -196,7 +202,8 @@ def _health_check(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.json_log:
         read_log = partial(read_json_log, spark, args.json_log)
     else:
-        read_log = partial(warehouse.read, RUN_LOGS)
+        since = DayRange(args.as_of - timedelta(args.days), _today())
+        read_log = partial(warehouse.read, RUN_LOGS, since.days)
     tables = warehouse.read_by_table(*STORED_TABLES)
     reports = publishing.health_check(
         tables, read_log, args.output, args.as_of, args.days, args.service
@@ -311,22 +318,24 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("query", "name", "--data", "--as-of", "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query. It never changes the data folder."""
-    query = ready_made_queries()[args.name]
+    query = QUERIES[args.name]
     if "as_of" in inspect.signature(query).parameters:
         query = partial(query, as_of=args.as_of)
     result = query(spark, args.data)
     return publish(result, args.save_to, args.name) if args.save_to else result
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="viewledger", description=__doc__)
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="viewledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=RawTextHelpFormatter
+        )
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
         subparser.add_argument("--show", type=int, default=50, help="rows of the result to print")
-        subparser.set_defaults(run=run, as_of=datetime.now(timezone.utc).date())
+        subparser.set_defaults(run=run, as_of=_today())
     return parser
 
 
