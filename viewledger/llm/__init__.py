@@ -1,8 +1,8 @@
 """Turning raw text into training data: extracting, filtering, deduplicating, mixing, formatting."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import viewledger
+
+# Task code travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(viewledger)

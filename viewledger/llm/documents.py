@@ -101,3 +101,10 @@ def stored(rows: DataFrame) -> DataFrame:
         return staged(rows)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def bounded_sample(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of some columns and so the same on every run."""
+    draw = F.xxhash64(*columns)
+    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * limit)
+    return thinned.orderBy(draw).limit(limit)

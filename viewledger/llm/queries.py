@@ -3,15 +3,77 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.curriculum import Curriculum, cycling_schedules
+from viewledger.llm.decontamination import Decontamination
+from viewledger.llm.documents import word_count
+from viewledger.llm.host_quality import QualityRules
+from viewledger.llm.licenses import LicenseScan
+from viewledger.llm.main_text import BlockLabeller
 from viewledger.llm.minhash import NearDedup
 from viewledger.llm.suffix_array import SuffixArrayDedup
 from viewledger.llm.suffix_tree import SubstringDedup
+from viewledger.llm.toxicity import ToxicityModel
+
+# Schedules that weigh 1, 2 and 3 over all: the lightest fades as the heaviest comes in.
+SCHEDULES = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a curriculum takes, in the order that they first come up."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
+    planned = Curriculum().plan(docs, cycling_schedules(docs, SCHEDULES))
+    first = F.get("positions", 0).alias("first_position")
+    result = planned.select("doc_id", "size", "source_size", "target", "taken", "source", first)
+    return result.orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures and verdict, with its source standing for its host."""
+    return QualityRules().judge(read_corpus_table(spark, data_dir), host=F.col("source"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a quarter of them."""
+    held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    found = LicenseScan().scan(read_corpus_table(spark, data_dir))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = BlockLabeller.fit(pages).extract(pages)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = Decontamination().find(read_corpus_table(spark, data_dir), benchmark)
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+        "longest_match",
+    )
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed."""
     found = SuffixArrayDedup().find(read_corpus_table(spark, data_dir))
