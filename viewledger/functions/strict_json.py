@@ -5,16 +5,22 @@ first value, and reads a number where a string was declared. So leaves are decla
 which keeps their JSON type, and are checked with ``fits`` before they are cast.
 """
 
+import uuid
+
 # An instant as written to JSON files: ISO 8601 with microseconds.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     "bigint": "[+-]?[0-9]+",
-    "date": _DATE,
-    "timestamp": _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    # An ISO 8601 calendar date, time and offset, with or without separators and lesser units.
+    "timestamp": r"(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+    r"(Z|[+-]\d\d(?::?\d\d)?)",
 }
 
+# A key that no input can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _STRICT_OPTIONS = """map(
     'columnNameOfCorruptRecord', 'rejected',
     'allowSingleQuotes', 'false',
@@ -24,15 +30,33 @@ _STRICT_OPTIONS = """map(
 def parse_object(text: str, sql_type: str) -> str:
     """The text as a struct or map; null unless it is exactly one JSON object of that type.
 
-    The text is parsed inside a wrapper, whose end is reached only if nothing trails the object.
+    The text is parsed in an array between two sealed objects, which it cannot forge. They come out
+    as its direct neighbours only if it neither leaves the array nor adds to it.
     """
+    sealed, sealed_type = f'{{"{_SEAL}":1}}', sql_type
+    if sql_type.startswith("struct<"):
+        sealed_type = f"struct<{_SEAL}: int, {sql_type.removeprefix('struct<')}"
     wrapped = f"""from_json(
-        concat('{{"found":[', {text}, '],"closed":true}}'),
-        'found array<{sql_type}>, closed boolean, rejected string',
+        concat('{{"found":[{sealed},', {text}, ',{sealed}]}}'),
+        'found array<{sealed_type}>, rejected string',
         {_STRICT_OPTIONS})"""
+    seals = " AND ".join(f"get(parsed.found, {end})['{_SEAL}'] IS NOT NULL" for end in (0, 2))
     return f"""transform(array({wrapped}), parsed ->
-        IF(parsed.rejected IS NULL AND parsed.closed AND size(parsed.found) = 1,
-           get(parsed.found, 0), NULL))[0]"""
+        IF(parsed.rejected IS NULL AND size(parsed.found) = 3 AND {seals},
+           get(parsed.found, 1), NULL))[0]"""
+
+
+def with_distinct_keys_below(text: str, key: str) -> str:
+    """The text with all keys but ``key`` numbered, if any object follows that key.
+
+    A variant refuses an object that repeats a key, which must not matter where nothing reads it.
+    """
+    tokens = rf"""regexp_extract_all({text}, r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|".*', 0)"""
+    renamed = f"""IF(startswith(token, '"') AND endswith(token, ':')
+                     AND NOT startswith(token, '"{key}"'),
+                     '"' || place || ' ' || substr(token, 2), token)"""
+    return f"""IF(contains(substring_index({text}, '"{key}"', -1), '{{') AND contains({text}, '"{key}"'),
+                  array_join(transform({tokens}, (token, place) -> {renamed}), ''), {text})"""
 
 
 def is_absent(value: str) -> str:
@@ -46,9 +70,9 @@ def is_text(value: str) -> str:
 
 def is_number(value: str) -> str:
     """True for an unquoted number within the range of a double."""
-    return f"""(substring_index(schema_of_variant({value}), '(', 1) IN ('BIGINT', 'DECIMAL')
-                OR (schema_of_variant({value}) = 'DOUBLE'
-                    AND abs(CAST({value} AS double)) < double('infinity')))"""
+    return f"""(substring_index(schema_of_variant({value}), '(', 1)
+                    IN ('BIGINT', 'DECIMAL', 'DOUBLE')
+                AND abs(try_cast({value} AS double)) < double('infinity'))"""
 
 
 def is_whole_number(value: str) -> str:
@@ -62,7 +86,11 @@ def is_whole_number(value: str) -> str:
 def spelled(text: str, sql_type: str) -> str:
     """The bigint, date or timestamp that a text spells in exactly the expected form, else null."""
     pattern = rf"r'\A{_SPELLINGS[sql_type]}\z'"
-    return f"IF({text} RLIKE {pattern}, try_cast({text} AS {sql_type}), NULL)"
+    castable = text
+    if sql_type == "timestamp":
+        separated = f"regexp_replace({text}, {pattern}, '$1-$2-$3T$4:$5:$6.$7$8')"
+        castable = f"regexp_replace({separated}, r'[:.](?=[:.Z+-])', r'$0\\0\\0')"
+    return f"IF({text} RLIKE {pattern}, try_cast({castable} AS {sql_type}), NULL)"
 
 
 def fits(value: str, sql_type: str) -> str:

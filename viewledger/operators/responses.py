@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.statuses import IS_FAILURE
-from viewledger.functions.strict_json import parse_object
 from viewledger.operators.groups import first_rows
 from viewledger.sources.bodies import SHAPES
 
@@ -32,19 +31,19 @@ def _outcome(is_valid: str) -> str:
     return f"CASE WHEN {IS_FAILURE} THEN 'failed' WHEN {is_valid} THEN 'ok' ELSE 'malformed' END"
 
 
-def decided_requests(
+def decoded_answers(
     responses: DataFrame, kind: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per request of a kind: its deciding response, outcome and decoded ``entries``.
+    """Every response of a kind, with its outcome and decoded ``entries`` in place of its body.
 
     The entries are null unless the outcome is 'ok'. They hold all fields of the kind's shape, or
     only ``fields``; the whole body is checked either way.
     """
     shape = SHAPES[kind]
-    document = parse_object("body", shape.sql_type)
-    decoded = (
+    document = f"{shape.parsed('body')} AS document"
+    return (
         responses.where(f"kind = '{kind}'")
-        .selectExpr(*REQUEST, *ANSWER_ORDER, "status", "error", f"{document} AS document")
+        .selectExpr(*REQUEST, *ANSWER_ORDER, "status", "error", document)
         .selectExpr("*", f"{_outcome(shape.is_valid('document'))} AS outcome")
         .selectExpr(
             "* EXCEPT (document)",
@@ -52,20 +51,31 @@ def decided_requests(
             *(f"CAST(document.{key} AS string) AS {name}" for name, key in shape.texts.items()),
         )
     )
+
+
+def last_answers(answers: DataFrame) -> DataFrame:
+    """Of the decoded answers of one kind, the one that decides each request."""
     newest_first = [F.desc(name) for name in ANSWER_ORDER]
     # Sorting is quickest with the most varied column first, and the kind is the same throughout.
     request = ("request_key", "data_date", "channel_id")
-    return first_rows(decoded, request, newest_first).drop("place", "fetched_at", "attempt")
+    return first_rows(answers, request, newest_first).drop("place", "fetched_at", "attempt")
+
+
+def decided_requests(
+    responses: DataFrame, kind: str, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per request of a kind: its deciding response, outcome and decoded ``entries``."""
+    return last_answers(decoded_answers(responses, kind, fields))
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
+def request_outcomes(responses: DataFrame, with_bodies: bool = True) -> DataFrame:
     """One row per request: its deciding response, its number of responses and its outcome.
 
-    ``rejected_body`` keeps the deciding body of a request that is not 'ok'. A body of an unknown
-    kind has no shape to match, and is malformed.
+    ``with_bodies`` keeps, as ``rejected_body``, the deciding body of a request that is not 'ok'. A
+    body of an unknown kind has no shape to match, and is malformed.
     """
     by_kind = " ".join(
-        f"""WHEN '{kind}' THEN exists(array({parse_object("body", shape.sql_type)}),
+        f"""WHEN '{kind}' THEN exists(array({shape.parsed("body")}),
                                       document -> {shape.is_valid("document")})"""
         for kind, shape in SHAPES.items()
     )
@@ -77,7 +87,7 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
             "status",
             "error",
             "outcome",
-            f"IF({IS_OK}, NULL, body) AS rejected_body",
+            f"IF({with_bodies} AND {IS_NOT_OK}, body, NULL) AS rejected_body",
         )
         .distinct()
     )

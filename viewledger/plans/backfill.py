@@ -135,7 +135,7 @@ def pending_traffic_reports(
     """The catalog's videos and the period's dates that have no readable traffic report, and why."""
     answers = responses.where((F.col("kind") == TRAFFIC_REPORT) & period.holds("data_date"))
     asked = (
-        request_outcomes(answers)
+        request_outcomes(answers, with_bodies=False)
         .groupBy(F.col("request_key").alias("video_id"), F.col("data_date").alias("activity_date"))
         .agg(
             F.expr(f"bool_or({IS_OK}) AS is_complete"),

@@ -9,7 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from viewledger.functions.strict_json import fits, is_absent, is_text, spelled
+from viewledger.functions.strict_json import (
+    fits,
+    is_absent,
+    is_text,
+    parse_object,
+    spelled,
+    with_distinct_keys_below,
+)
 
 PLAYLIST = "playlist"
 VIDEOS = "videos"
@@ -53,6 +60,12 @@ class BodyShape:
     entry_checks: tuple[str, ...]
     entry_fields: dict[str, str]
     texts: dict[str, str] = field(default_factory=dict)
+    has_extra_cells: bool = False
+
+    def parsed(self, body: str) -> str:
+        """SQL for a body as a document of this type, or null."""
+        text = with_distinct_keys_below(body, self.array_key) if self.has_extra_cells else body
+        return parse_object(text, self.sql_type)
 
     def is_valid(self, document: str) -> str:
         """SQL that is true if a parsed body and all its entries have this shape."""
@@ -139,6 +152,7 @@ def _report_shape(cell_types: dict[str, str], required: tuple[str, ...] = ()) ->
             *(fits(cells[name], sql_type) for name, sql_type in cell_types.items()),
         ),
         entry_fields={name: f"try_cast({cells[name]} AS {t})" for name, t in cell_types.items()},
+        has_extra_cells=True,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.functions.strict_json import INSTANT_FORMAT, fits, is_absent, parse_object
+from viewledger.functions.strict_json import INSTANT_FORMAT, fits, is_absent, parse_object, spelled
 from viewledger.operators.groups import splittable, with_running
 from viewledger.schemas import LOAD_LINES, STORED_TABLES, Table
 from viewledger.sources.warehouse import conformed
@@ -13,9 +13,7 @@ from viewledger.sources.warehouse import conformed
 LOAD = ["load_id", "table_name"]
 
 _ANY_RECORD = "map<string, variant>"
-
-# Types that are read through another, as the JSON reader refuses some of their valid forms.
-_READ_AS = {"bigint": "decimal(19, 0)", "date": "string", "timestamp": "string"}
+_RECORD_AS_TEXTS = "CAST(record AS map<string, string>)"
 
 
 def export_lines(rows: DataFrame, table: Table, folder: str) -> None:
@@ -36,11 +34,11 @@ def export_lines(rows: DataFrame, table: Table, folder: str) -> None:
 
 def read_export(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """Read an export under the table's schema, failing on any line that is not a row of it."""
-    checked = f"IF({_is_row_of(table)}, value, raise_error('Not a row of {table.name}: ' || value))"
+    refusal = f"raise_error('Not a row of {table.name}: ' || value)"
     lines = (
         spark.read.text(f"{folder}/{table.name}", recursiveFileLookup=True)
         .selectExpr("value", f"{parse_object('value', _ANY_RECORD)} AS record")
-        .selectExpr(f"{checked} AS line")
+        .selectExpr(f"IF({_is_row_of(table)}, {_RECORD_AS_TEXTS}, {refusal}) AS fields")
     )
     return _typed_rows(lines, table)
 
@@ -70,14 +68,15 @@ def _is_row_of(table: Table) -> str:
     )
     all_fit = f"forall(map_entries(record), field -> CASE field.key {by_key} ELSE false END)"
     present = (f"NOT {is_absent(f"try_element_at(record, '{name}')")}" for name in table.required)
-    return " AND ".join([all_fit, *present])
+    none_twice = "size(record) = size(array_distinct(map_keys(record)))"
+    return " AND ".join([all_fit, none_twice, *present])
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its verdict: 'blank', 'good' or 'bad'.
+    """Each distinct line with its verdict, 'blank', 'good' or 'bad', and a good one's ``fields``.
 
-    A good line is one JSON object with the key of its table, no unknown column, and values of the
-    declared types.
+    A good line is one JSON object with the key of its table, no unknown or repeated column, and
+    values of the declared types.
     """
     by_table = " ".join(f"WHEN '{table.name}' THEN {_is_row_of(table)}" for table in STORED_TABLES)
     verdict = rf"""CASE WHEN line IS NULL OR line NOT RLIKE r'(?U)\S' THEN 'blank'
@@ -85,7 +84,8 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.distinct()
         .selectExpr("*", f"{parse_object('line', _ANY_RECORD)} AS record")
-        .selectExpr("* EXCEPT (record)", f"{verdict} AS verdict")
+        .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr("* EXCEPT (record)", f"IF(verdict = 'good', {_RECORD_AS_TEXTS}, NULL) AS fields")
     )
 
 
@@ -115,7 +115,12 @@ def accepted_rows(checked: DataFrame, table: Table) -> DataFrame:
 
 
 def _typed_rows(good_lines: DataFrame, table: Table, *kept: str) -> DataFrame:
-    read_types = ", ".join(f"{name} {_READ_AS.get(t, t)}" for name, t in table.columns.items())
-    return good_lines.select(*kept, F.from_json("line", read_types).alias("record")).selectExpr(
-        *kept, *(f"CAST(record.{name} AS {t}) AS {name}" for name, t in table.columns.items())
-    )
+    def typed(text: str, sql_type: str) -> str:
+        if sql_type == "timestamp":
+            return spelled(text, sql_type)
+        # A whole number may be written as 3.0 or 3e2.
+        exact = f"CAST({text} AS decimal(19, 0))" if sql_type == "bigint" else text
+        return f"CAST({exact} AS {sql_type})"
+
+    values = (f"{typed(f"fields['{name}']", t)} AS {name}" for name, t in table.columns.items())
+    return good_lines.selectExpr(*kept, *values)
