@@ -114,6 +114,7 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark):
 )
 def test_links_connect_what_counting_all_pairs_connects(spark, monkeypatch, small_set_size, rule):
     monkeypatch.setattr(cooccurrence, "ITEMS_PER_BLOCK", 3)
+    monkeypatch.setattr(cooccurrence, "PAIRED_SETS", 7)
     chance = random.Random(small_set_size)
     sets = [
         list({f"t{start + chance.randrange(30)}" for _ in range(chance.choice([1, 2, 3, 5, 9]))})
@@ -137,3 +138,21 @@ def test_huge_sets_are_never_paired_up(spark):
         *zip(lone[1::2], lone[::2]),
         *((item, items[0]) for items in (copied, near) for item in items[1:]),
     ]
+
+
+@pytest.mark.parametrize("items", [2000, 4000])
+def test_long_lists_propose_little_more_than_their_links(spark, monkeypatch, items):
+    chance, proposed = random.Random(items), []
+    homes = {f"t{number}": set(chance.sample(range(40), 3)) for number in range(items)}
+    sets = [([item for item in homes if number in homes[item]],) for number in range(40)]
+    links = [(a, b) for a, b in combinations(homes, 2) if len(homes[a] & homes[b]) >= 2]
+    verify = cooccurrence._verified_links
+
+    def counting(pairs, *arguments):
+        proposed.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(cooccurrence, "_verified_links", counting)
+    groups = linked_groups(item_occurrences(table(spark, "items", sets)), RULE)
+    assert rows_of(groups) == sorted(least_connected(links).items())
+    assert sum(proposed) <= len(links) + 3 * items

@@ -10,6 +10,8 @@ Pairing all items of a set costs the square of its size. These steps avoid that,
   Chaudhuri, Ganti and Kaushik, 2006). For every other pair it is just looked up.
 * A large set first tries each item against its rarest one, which joins a dense group at linear
   cost. After that it proposes only pairs that are still in different groups.
+* Where one set is too few for a link, two items are proposed only if they share a second. Just the
+  items of very many large sets, which have too many pairs of them, are proposed on one alone.
 """
 
 from dataclasses import dataclass
@@ -24,6 +26,8 @@ from viewledger.runtime import staged
 
 SMALL_SET_SIZE = 64
 ITEMS_PER_BLOCK = 256
+# An item of up to this many large sets is listed under each pair of them.
+PAIRED_SETS = 32
 
 PAIR = ["item", "uses", "other", "other_uses"]
 
@@ -101,7 +105,8 @@ def linked_groups(
     hopeful = staged(_hopeful_members(members, rule))
     first_tries = pairs.join(_pairs_with_rarest(hopeful), PAIR, "full")
     groups = connected_components(_verified_links(first_tries, members, rule).union(twins))
-    remaining = _pairs_across_groups(hopeful, groups, rule).join(pairs, PAIR, "left")
+    venues = _venues(hopeful, members, rule)
+    remaining = _pairs_across_groups(venues, groups, rule).join(pairs, PAIR, "left")
     return connected_components(_verified_links(remaining, members, rule).union(groups))
 
 
@@ -165,25 +170,46 @@ def _pairs_with_rarest(hopeful: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_groups(hopeful: DataFrame, groups: DataFrame, rule: LinkRule) -> DataFrame:
-    """The pairs that could join two groups. One of their items is outside its set's main group."""
-    placed = hopeful.join(groups.toDF("item", "root"), "item", "left")
+def _venues(hopeful: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
+    """Where items must meet to be proposed: in two sets, or in one if either item ``leads`` there.
+
+    Pairs that also share a small set need no venue, as they are counted and looked up anyway.
+    """
+    degrees = with_group_totals(members, ["item"], hashed_lane("set_id"), F.count("*").alias("sets"))
+    few_sets = (
+        degrees.where(F.col("sets") <= PAIRED_SETS)
+        .groupBy("item")
+        .agg(F.expr("collect_list(struct(set_size, set_id)) AS own_sets"))
+    )
+    later_sets = "filter(coalesce(own_sets, array()), own -> own > struct(set_size, set_id))"
+    venues = f"""array_append(
+        transform({later_sets}, own -> struct(concat(set_id, own.set_id) AS venue, true AS leads)),
+        struct(set_id AS venue, own_sets IS NULL OR weight >= {rule.min_sets} AS leads))"""
+    return hopeful.join(splittable(few_sets), "item", "left").selectExpr(
+        "item", "uses", "reach", f"inline({venues})"
+    )
+
+
+def _pairs_across_groups(venues: DataFrame, groups: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs that could join two groups. One item of each is outside its venue's main group."""
+    placed = venues.join(groups.toDF("item", "root"), "item", "left")
     placed = staged(placed.withColumn("root", F.coalesce("root", "item")))
     main_groups = (
-        placed.groupBy("set_id", "root")
+        placed.groupBy("venue", "root")
         .count()
-        .groupBy("set_id")
-        .agg(F.expr("max(struct(count, root)).root AS root"))
+        .groupBy("venue")
+        .agg(F.expr("max(struct(count, root)).root AS main"), F.sum("count").alias("present"))
     )
-    # Blocks spread the outsiders of one set over many tasks.
-    block = f"pmod(xxhash64(item), set_size DIV {ITEMS_PER_BLOCK} + 1) AS block"
-    outsiders = placed.join(main_groups, ["set_id", "root"], "left_anti")
-    outsiders = staged(outsiders.selectExpr("*", block))
-    partners = placed.join(outsiders.select("set_id", "block").distinct(), "set_id")
+    # Blocks spread the outsiders of one venue over many tasks.
+    block = f"pmod(xxhash64(item), present DIV {ITEMS_PER_BLOCK} + 1) AS block"
+    outsiders = staged(placed.join(main_groups, "venue").where("root <> main").selectExpr("*", block))
+    seekers = outsiders.selectExpr("venue", "block", "leads AS for_leader").distinct()
+    partners = placed.join(seekers, "venue").where("leads OR for_leader")
+    partners = partners.withColumn("leads", F.col("for_leader"))
     ends = "struct(a.uses, a.item), struct(b.uses, b.item)"
     return (
         outsiders.alias("a")
-        .join(partners.alias("b").hint("merge"), ["set_id", "block"])
+        .join(partners.alias("b").hint("merge"), ["venue", "block", "leads"])
         .where("a.root <> b.root")
         .where(rule.is_met("least(a.reach, b.reach)", "a.uses", "b.uses"))
         .selectExpr(f"least({ends}) AS rarer", f"greatest({ends}) AS commoner")
