@@ -138,7 +138,7 @@ def test_the_forecast_beats_repeating_last_week_and_never_sees_its_own_week(
     errors = [np.mean((guess - actual) ** 2) for guess in (predicted, baseline)]
     assert errors[0] < errors[1]
     saved_errors = rows_of(spark.read.parquet(str(tmp_path / "view_forecast_errors")))
-    assert saved_errors == [pytest.approx((len(tested), *errors))]
+    assert saved_errors == [pytest.approx((len(tested), *errors, "regression"))]
 
     cutoff = march(24)
     forecasts = {values[0]: values[-1] for values in tested}
@@ -220,6 +220,10 @@ def test_a_forecast_from_next_to_no_history(spark, tmp_path, days):
     stats = frame(spark, STATS, [row("a", day, view_count=5) for day in days])
     tested = forecast.train_and_test(stats, frame(spark, METADATA, []), str(tmp_path))
     assert rows_of(tested, "predicted_gain = baseline_gain") == [(True,)]
+    later = forecast.forecast_next_week(stats, frame(spark, METADATA, []), str(tmp_path), march(15))
+    assert rows_of(later) == [("a", 0)]
+    errors = spark.read.parquet(str(tmp_path / "view_forecast_errors"))
+    assert errors.first().model == ("fallback" if len(days) == 2 else "regression")
 
 
 @pytest.mark.parametrize(("days", "expected"), [((9,), 0.5), ((1, 2, 9), 0)])
@@ -227,3 +231,5 @@ def test_subscriber_odds_from_no_history_or_one_without_gains(spark, tmp_path, d
     analytics = frame(spark, ANALYTICS, [row("a", day, subscribers_gained=0) for day in days])
     scored = subscribers.train_and_test(analytics, str(tmp_path))
     assert rows_of(scored, "probability") == [pytest.approx((expected,), abs=0.01)]
+    later = subscribers.score_with_saved_model(analytics, str(tmp_path))
+    assert rows_of(later, "max(probability)") == rows_of(scored, "probability")

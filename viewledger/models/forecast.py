@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.durations import SHORT
-from viewledger.models.linear import linear_score, training_set
+from viewledger.models import linear
 from viewledger.operators.snapshots import (
     change_in,
     days_around,
@@ -25,7 +25,7 @@ from viewledger.operators.snapshots import (
     on_day,
     publication_date,
 )
-from viewledger.runtime import checkpointed, run_together
+from viewledger.runtime import checkpointed
 from viewledger.sources.dataset import publish
 
 log = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def forecast_next_week(
     stats: DataFrame, metadata: DataFrame, folder: str, cutoff: date
 ) -> DataFrame:
     """Each video's predicted_gain in the week after ``cutoff``, by the model in ``folder``."""
-    model = LinearRegressionModel.load(f"{folder}/{MODEL_NAME}")
+    model = linear.load_model(stats.sparkSession, folder, MODEL_NAME)
     current = on_day(weekly_examples(stats, metadata, cutoff), cutoff)
     return _predicted(model, current).select("video_id", "predicted_gain")
 
@@ -113,16 +113,14 @@ def train_and_test(stats: DataFrame, metadata: DataFrame, folder: str) -> DataFr
     last_day = stats.agg(F.max("snapshot_date")).first()[0] or date.today()
     cutoff = last_day - timedelta(HORIZON_DAYS)
     examples = checkpointed(weekly_examples(stats, metadata, cutoff))
-    training = training_set(examples.where("next_gain IS NOT NULL"), "log1p(next_gain)")
+    training = linear.training_set(examples.where("next_gain IS NOT NULL"), "log1p(next_gain)")
     current = on_day(examples, cutoff)
-    saves = []
     if training.isEmpty():
         log.warning("No whole week to learn from before %s; repeating the last week", cutoff)
-        forecasts = current.selectExpr("*", "double(baseline_gain) AS predicted_gain")
+        model = []
     else:
-        model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-        saves.append(lambda: model.write().overwrite().save(f"{folder}/{MODEL_NAME}"))
-        forecasts = _predicted(model, current)
+        model = linear.weights_of(LinearRegression(solver="normal", regParam=0.001).fit(training))
+    forecasts = _predicted(model, current)
     tested = forecasts.join(observed_views(on_day(stats, last_day)), "video_id").selectExpr(
         "video_id",
         "greatest(view_count - views, 0) AS actual_gain",
@@ -133,13 +131,16 @@ def train_and_test(stats: DataFrame, metadata: DataFrame, folder: str) -> DataFr
         "count(*) AS videos",
         "avg(pow(log1p(predicted_gain) - log1p(actual_gain), 2)) AS model_error",
         "avg(pow(log1p(baseline_gain) - log1p(actual_gain), 2)) AS baseline_error",
+        f"'{linear.model_kind(model)}' AS model",
     )
-    saves.append(lambda: publish(errors, folder, "view_forecast_errors"))
-    run_together(stats.sparkSession, saves)
+    linear.save_model(stats.sparkSession, model, folder, MODEL_NAME)
+    publish(errors, folder, "view_forecast_errors")
     return tested
 
 
-def _predicted(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def _predicted(model: linear.Weights, examples: DataFrame) -> DataFrame:
+    if not model:
+        return examples.selectExpr("*", "double(baseline_gain) AS predicted_gain")
     # No counter can gain more than e**44, so that bound keeps forecasts finite at no cost.
-    log_gain = f"least(greatest({linear_score(model)}, 0), 44)"
+    log_gain = f"least(greatest({linear.linear_score(model)}, 0), 44)"
     return examples.selectExpr("*", f"expm1({log_gain}) AS predicted_gain")

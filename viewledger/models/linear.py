@@ -2,9 +2,14 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.sources.dataset import publish
+
+# A model is its intercept and then its coefficients. The fallback, which learned nothing, has none.
+Weights = list[float]
+
 
 def training_set(examples: DataFrame, label: str) -> DataFrame:
     """The examples as an estimator takes them, with the label given as SQL."""
@@ -12,11 +17,28 @@ def training_set(examples: DataFrame, label: str) -> DataFrame:
     return examples.select(features, F.expr(label).alias("label"))
 
 
-def linear_score(model: LinearRegressionModel | GeneralizedLinearRegressionModel) -> str:
+def weights_of(model: LinearRegressionModel | GeneralizedLinearRegressionModel) -> Weights:
+    return [model.intercept, *model.coefficients.toArray().tolist()]
+
+
+def model_kind(weights: Weights) -> str:
+    return "regression" if weights else "fallback"
+
+
+def save_model(spark: SparkSession, weights: Weights, folder: str, name: str) -> None:
+    columns = {"model": F.lit(model_kind(weights)), "weights": F.lit(weights).cast("array<double>")}
+    publish(spark.range(0, 1, 1, 1).withColumns(columns).drop("id"), folder, name)
+
+
+def load_model(spark: SparkSession, folder: str, name: str) -> Weights:
+    return spark.read.parquet(f"{folder}/{name}").first().weights
+
+
+def linear_score(weights: Weights) -> str:
     """SQL for a model's weighted sum of ``features``, so that scoring stays in generated code.
 
     It is cut to six decimals: the last digits of the weights depend on the order in which tasks
     were summed, and reruns should agree.
     """
-    terms = (f"double({weight}) * features[{n}]" for n, weight in enumerate(model.coefficients))
-    return f"round(double({model.intercept}) + {' + '.join(terms)}, 6)"
+    terms = (f"double({weight}) * features[{n}]" for n, weight in enumerate(weights[1:]))
+    return f"round(double({weights[0]}) + {' + '.join(terms)}, 6)"

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.models.linear import linear_score, training_set
+from viewledger.models import linear
 from viewledger.operators.snapshots import anchor_day, one_per_day
-from viewledger.runtime import checkpointed, run_together
+from viewledger.runtime import checkpointed
 from viewledger.schemas import VIDEO_DAY
 from viewledger.sources.dataset import publish
 
@@ -45,7 +45,7 @@ def viewing_examples(analytics: DataFrame) -> DataFrame:
 
 def score_with_saved_model(analytics: DataFrame, folder: str) -> DataFrame:
     """The probability that each video and day won a subscriber, by the model in ``folder``."""
-    model = GeneralizedLinearRegressionModel.load(f"{folder}/{MODEL_NAME}")
+    model = linear.load_model(analytics.sparkSession, folder, MODEL_NAME)
     return _scored(model, viewing_examples(analytics))
 
 
@@ -59,30 +59,28 @@ def train_and_test(analytics: DataFrame, folder: str, test_days: int = 7) -> Dat
     examples = checkpointed(
         viewing_examples(analytics).where("gained_any IS NOT NULL").withColumn("is_test", is_test)
     )
-    training = training_set(examples.where("NOT is_test"), "double(gained_any)")
+    training = linear.training_set(examples.where("NOT is_test"), "double(gained_any)")
     held_out = examples.where("is_test")
     base_rate = training.agg(F.avg("label")).first()[0]
-    saves = []
     if base_rate is None:
         log.warning("No day to learn from before the last %d; predicting even odds", test_days)
-        base_rate = 0.5
-        scored = held_out.select(*VIDEO_DAY, "gained_any", F.lit(base_rate).alias("probability"))
+        base_rate, model = 0.5, []
     else:
         # With so few features, reweighted least squares needs far fewer passes than gradient steps.
         estimator = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
-        model = estimator.fit(training)
-        saves.append(lambda: model.write().overwrite().save(f"{folder}/{MODEL_NAME}"))
-        scored = _scored(model, held_out)
+        model = linear.weights_of(estimator.fit(training))
+    scored = _scored(model, held_out)
     errors = scored.selectExpr(
         "count(*) AS video_days",
         "avg(pow(probability - double(gained_any), 2)) AS model_error",
         f"avg(pow(double({base_rate}) - double(gained_any), 2)) AS baseline_error",
+        f"'{linear.model_kind(model)}' AS model",
     )
-    saves.append(lambda: publish(errors, folder, "subscriber_gain_errors"))
-    run_together(analytics.sparkSession, saves)
+    linear.save_model(analytics.sparkSession, model, folder, MODEL_NAME)
+    publish(errors, folder, "subscriber_gain_errors")
     return scored
 
 
-def _scored(model: GeneralizedLinearRegressionModel, examples: DataFrame) -> DataFrame:
-    probability = f"1 / (1 + exp(-{linear_score(model)})) AS probability"
+def _scored(model: linear.Weights, examples: DataFrame) -> DataFrame:
+    probability = f"1 / (1 + exp(-{linear.linear_score(model) if model else 0})) AS probability"
     return examples.selectExpr(*VIDEO_DAY, "gained_any", probability)
