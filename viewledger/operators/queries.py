@@ -84,7 +84,7 @@ def earlier_stats(spark: SparkSession, data_dir: str, days: int = 7) -> DataFram
 
 
 def recent_traffic(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The traffic rows of the last days."""
+    """The traffic rows dated five days before as_of or later."""
     return snapshots.recent_snapshots(read_table(spark, data_dir, TRAFFIC), as_of, HEALTH_DAYS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import as_instant, utc_date
 from viewledger.operators.frames import distinct_values
-from viewledger.schemas import VIDEO_DAY
+from viewledger.schemas import METADATA, STATS, VIDEO_DAY
 from viewledger.settings import LOOKBACK_DAYS
 
 
@@ -64,8 +64,8 @@ def one_per_day(rows: DataFrame, *columns: str) -> DataFrame:
 
 def video_days(metadata: DataFrame, stats: DataFrame) -> DataFrame:
     """One row per video and date that both catalog tables hold, described and counted."""
-    described = one_per_day(metadata, "published_at", "video_type", "tags", "category_id")
-    counted = one_per_day(stats, "view_count", "like_count", "comment_count")
+    described = one_per_day(metadata, *(n for n in METADATA.columns if n not in VIDEO_DAY))
+    counted = one_per_day(stats, *(n for n in STATS.columns if n not in VIDEO_DAY))
     return described.join(counted, list(VIDEO_DAY))
 
 

@@ -1,3 +1 @@
-SELECT video_id, snapshot_date, published_at, video_type, tags, category_id,
-       view_count, like_count, comment_count
-FROM ${metadata_days} JOIN ${stats_days} USING (video_id, snapshot_date)
+SELECT * FROM ${metadata_days} JOIN ${stats_days} USING (video_id, snapshot_date)

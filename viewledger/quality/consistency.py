@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.frames import per_table, stack
-from viewledger.operators.groups import first_rows, splittable
+from viewledger.operators.groups import splittable
 from viewledger.operators.snapshots import (
     change_in,
     days_since_previous,
@@ -44,8 +44,7 @@ def orphan_activity(analytics: DataFrame, metadata: DataFrame, limit: int = 20)
     least_first = F.asc_nulls_last("watch_minutes")
     minutes = analytics.selectExpr(*VIDEO_DAY, "estimated_minutes_watched AS watch_minutes")
     return (
-        first_rows(minutes, VIDEO_DAY, [least_first], limit)
-        .join(metadata.select(*VIDEO_DAY).distinct(), list(VIDEO_DAY), "left_anti")
+        without_metadata(minutes, metadata)
         .orderBy(F.desc("snapshot_date"), "video_id", least_first)
         .limit(limit)
         .selectExpr("'in_analytics_not_metadata' AS issue", *VIDEO_DAY, "watch_minutes")
