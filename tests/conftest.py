@@ -62,7 +62,7 @@ def landing(tmp_path) -> str:
 @pytest.fixture
 def failing_writes(monkeypatch):
     """While in use, replacing one table fails: instead of the write, or just after it."""
-    replace = Warehouse.replace
+    replace = Warehouse._overwrite
 
     @contextmanager
     def failing(broken, afterwards: bool = False):
@@ -74,7 +74,7 @@ def failing_writes(monkeypatch):
             raise OSError("disk full")
 
         with monkeypatch.context() as patch:
-            patch.setattr(Warehouse, "replace", replace_or_fail)
+            patch.setattr(Warehouse, "_overwrite", replace_or_fail)
             yield
 
     return failing

@@ -25,6 +25,7 @@ from viewledger.schemas import (
     ANALYTICS,
     LOAD_LINES,
     METADATA,
+    PLAYLISTS,
     RESPONSES,
     RUN_LOGS,
     STATS,
@@ -63,6 +64,7 @@ class OddData:
             RESPONSES: self.repeated([*self.runs(), *self.reports()]),
             LOAD_LINES: self.repeated(self.loads()),
             RUN_LOGS: self.repeated([self.log_entry() for _ in range(300)]),
+            PLAYLISTS: self.repeated([self.playlist(f"p{number}") for number in range(6)]),
         }
         return write_data_folder(folder, tables)
 
@@ -135,6 +137,11 @@ class OddData:
         views = self.or_null(-1, 0, 1, 7, 7, 20, 21, 60)
         return traffic(video_id, day, self.or_null(*SOURCES), views, self.or_null(0.0, 0.25, 10.5))
 
+    def playlist(self, playlist_id: str) -> dict:
+        video_ids = self.or_null([self.or_null(*VIDEOS[:-2]) for _ in self.some_videos()])
+        owner = self.any("c1", "C1", "")
+        return {"playlist_id": playlist_id, "channel_id": owner, "video_ids": video_ids}
+
     def envelope(self, channel_id: str) -> dict:
         seconds = self.any(0, 540, 600, 1140.000001, 1200, 1800.000001, 2700, 3599.9, 3600, 4200)
         return {

@@ -8,8 +8,9 @@ import pytest
 
 from tests.building import frame, march, row, traffic_report, whole_run
 from tests.comparing import rows_of
-from viewledger.cli import main
-from viewledger.schemas import RESPONSES, STATS, TRAFFIC
+from tests.service import Service
+from viewledger import cli
+from viewledger.schemas import ANALYTICS, RESPONSES, STATS, TRAFFIC
 from viewledger.sources.landing import land
 from viewledger.streaming.fetches import FETCH_SESSIONS
 from viewledger.streaming.totals import VIDEO_COUNTERS
@@ -22,7 +23,7 @@ def run(warehouse, landing, tmp_path, capsys):
     options = {name: f"--{name} {folder}" for name, folder in folders.items()}
 
     def run_line(line: str) -> str:
-        main(line.format(**options).split())
+        cli.main(line.format(**options).split())
         return capsys.readouterr().out
 
     return run_line
@@ -48,6 +49,29 @@ def test_loading_reporting_and_checking(spark, warehouse, landing, tmp_path, run
     assert rows_of(health, "sum(runs_started)", "sum(runs_completed)") == [(4, 4)]
 
 
+@pytest.mark.parametrize("command", ["ingest", "refresh-reports {output}"])
+def test_every_daily_path_takes_the_lookback_and_the_policy(spark, warehouse, landing, run, command):
+    land(frame(spark, RESPONSES, [*whole_run(10, "a"), traffic_report(8, "a", 7)]), landing)
+    warehouse.append(ANALYTICS, frame(spark, ANALYTICS, [row("old", 8)]))
+    run(f"{command} {{landing}} {{root}} --lookback-days 2 --own-date --keep-unanswered")
+    assert rows_of(warehouse.read(TRAFFIC), "snapshot_date", "views") == [(march(8), 7)]
+    assert rows_of(warehouse.read(ANALYTICS), "video_id") == [("old",)]
+
+
+def test_fetching_and_loading_in_one_command(warehouse, tmp_path, monkeypatch, run):
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: Service({"p": 3}))
+    # The key and the addresses are made up for the test.
+    (tmp_path / "key").write_text("made-up-key")
+    (tmp_path / "playlists.csv").write_text("channel_id,playlist_id\nc1,p\n")
+    common = f"{{landing}} {{root}} --api-key-file {tmp_path}/key --token-folder {tmp_path}"
+    common += " --catalog-url https://catalog.example --activity-url https://activity.example"
+    run(f"fetch-and-load {common} {{output}} --playlists {tmp_path}/playlists.csv --date 2025-03-10")
+    run(f"fetch-and-backfill {common} --start 2025-03-01 --end 2025-03-02")
+    per_day = warehouse.read(ANALYTICS).groupBy("snapshot_date").count()
+    assert rows_of(per_day) == [(march(day), 3) for day in (1, 2, 10)]
+    assert len(list((tmp_path / "output").iterdir())) == 9
+
+
 def test_backfilling(spark, warehouse, landing, tmp_path, run):
     def stored() -> list[tuple]:
         return rows_of(warehouse.read(TRAFFIC), "day(snapshot_date)", "views")
@@ -86,7 +110,7 @@ def test_derived_tables_and_models(spark, warehouse, landing, tmp_path, run):
     assert "About b" in run("merge-catalog {root}")
     run(f"watch video-counters --source {warehouse.root} {{root}}")
     run(f"watch fetch-sessions --source {landing} {{root}}")
-    assert rows_of(warehouse.read(VIDEO_COUNTERS), "view_count") == [(30,), (30,)]
+    assert rows_of(VIDEO_COUNTERS.read(warehouse), "view_count") == [(30,), (30,)]
     assert rows_of(warehouse.read(FETCH_SESSIONS), "responses") == [(5,)]
 
     run(f"train traffic-mix --data {warehouse.root} {{output}}")

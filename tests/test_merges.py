@@ -1,3 +1,4 @@
+from contextlib import contextmanager
 from itertools import permutations
 
 import pytest
@@ -5,6 +6,7 @@ import pytest
 from tests.building import at, failure, frame, load, march, row, traffic, traffic_report
 from tests.comparing import file_names, rows_of
 from viewledger.functions.dates import DayRange
+from viewledger.operators.frames import distinct_values
 from viewledger.plans import merges
 from viewledger.schemas import LOAD_LINES, METADATA, RESPONSES, STATS, TRAFFIC
 from viewledger.sources.warehouse import Warehouse
@@ -60,6 +62,8 @@ def test_the_newest_accepted_line_wins_whole(spark, warehouse):
     again = merges.upsert_stats(warehouse, frame(spark, LOAD_LINES, lines))
     assert rows_of(again, *shown) == [values[:-1] for values in expected]
     assert files_of_day(warehouse, 2) == untouched
+    another = merges.upsert_stats(warehouse, frame(spark, LOAD_LINES, load(4, STATS, row("c", 1))))
+    assert rows_of(another.where("merge_action <> 'kept'"), "video_id") == [("c",)]
 
 
 def test_the_current_catalog_is_the_same_after_any_order_of_merges(spark, tmp_path):
@@ -85,3 +89,68 @@ def test_a_merge_that_fails_leaves_the_current_catalog(spark, warehouse):
     with pytest.raises(Exception, match="must not be null"):
         merges.merge_into_current_catalog(warehouse, without_id)
     assert rows_of(merges.read_current_catalog(warehouse), "last_seen") == [(march(1),)]
+
+
+@pytest.fixture
+def stop_inside_the_commit(monkeypatch):
+    """While in use, a write stops after it has removed its partitions and before it adds them."""
+
+    def remove_and_stop(warehouse, table, rows, partitions):
+        warehouse._clear(table, {*partitions, *distinct_values(rows, table.partition)})
+        raise OSError("stopped")
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(Warehouse, "_overwrite", remove_and_stop)
+            yield
+
+    return stopping
+
+
+def test_a_stopped_merge_is_finished_by_the_next(spark, warehouse, stop_inside_the_commit):
+    def snapshot(video_id: str):
+        return frame(spark, METADATA, [row(video_id, 1)])
+
+    def merge_catalog():
+        merges.merge_into_current_catalog(warehouse, snapshot("new"))
+        return merges.read_current_catalog(warehouse)
+
+    warehouse.import_history({t: frame(spark, t, [row("kept", 1)]) for t in (STATS, TRAFFIC)})
+    merges.merge_into_current_catalog(warehouse, snapshot("kept"))
+    reports = frame(spark, RESPONSES, [traffic_report(1, "new", 1)])
+    lines = frame(spark, LOAD_LINES, load(1, STATS, row("new", 1)))
+    for merge in (
+        lambda: merges.merge_revised_traffic(warehouse, reports, DayRange(march(1), march(1))),
+        lambda: merges.upsert_stats(warehouse, lines),
+        merge_catalog,
+    ):
+        with stop_inside_the_commit():
+            merge()
+        assert rows_of(merge(), "video_id") == [("kept",), ("new",)]
+
+
+def test_a_stopped_merge_never_undoes_a_later_load(spark, warehouse, stop_inside_the_commit):
+    def upsert(video_id: str):
+        return merges.upsert_stats(warehouse, frame(spark, LOAD_LINES, load(1, STATS, row(video_id, 1))))
+
+    with stop_inside_the_commit():
+        upsert("stopped")
+    warehouse.replace(STATS, frame(spark, STATS, [row("loaded", 1)]))
+    assert rows_of(upsert("merged"), "video_id") == [("loaded",), ("merged",)]
+
+
+def test_small_merges_neither_rewrite_the_catalog_nor_pile_up(spark, warehouse):
+    def merge(videos: range, day: int) -> None:
+        rows = [row(f"v{number}", day, title=f"{number} {day}") for number in videos]
+        merges.merge_into_current_catalog(warehouse, frame(spark, METADATA, rows))
+
+    merge(range(20_000), 1)
+    base = file_names(warehouse.root)
+    for day in range(2, 10):
+        merge(range(50 * day, 50 * day + 100), day)
+    files = file_names(warehouse.root)
+    assert base <= files and len(files - base) <= 3
+    catalog = merges.read_current_catalog(warehouse)
+    counts = rows_of(catalog, "count(*)", "count_if(last_seen > first_seen)", "count_if(is_listed)")
+    assert counts == [(20_000, 450, 100)]

@@ -6,8 +6,9 @@ from tests.building import write_data_folder
 from tests.comparing import assert_matches_sql
 from tests.odd_data import OddData
 from viewledger.plain_sql import has_plain_sql, plain_sql
+from viewledger.plans.queries import FETCHED_PERIOD
 from viewledger.ready_made import ready_made_queries
-from viewledger.schemas import LOAD_LINES, RESPONSES, RUN_LOGS, STORED_TABLES
+from viewledger.schemas import LOAD_LINES, PLAYLISTS, REPLIES, RESPONSES, RUN_LOGS, STORED_TABLES
 
 QUERIES = ready_made_queries()
 EXACT = [name for name in QUERIES if has_plain_sql(name)]
@@ -40,7 +41,7 @@ def odd_folder(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory) -> str:
-    tables = (*STORED_TABLES, RESPONSES, LOAD_LINES, RUN_LOGS)
+    tables = (*STORED_TABLES, RESPONSES, LOAD_LINES, RUN_LOGS, PLAYLISTS, REPLIES)
     return write_data_folder(tmp_path_factory.mktemp("empty"), dict.fromkeys(tables, ()))
 
 
@@ -65,5 +66,17 @@ def test_on_empty_tables(spark, empty_folder, name):
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_sketches_and_models_give_nothing_for_empty_tables(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+def test_the_other_queries_give_nothing_for_empty_tables(spark, empty_folder, name):
+    days_of_zeros = FETCHED_PERIOD.days if name == "fetch_and_backfill" else []
+    assert QUERIES[name](spark, empty_folder).orderBy(1).collect() == [
+        (day, *[0] * 8) for day in days_of_zeros
+    ]
+
+
+def test_the_logged_steps(spark, test_data, odd_folder):
+    for folder in (str(test_data / "sf0.01"), odd_folder):
+        steps = QUERIES["run_progress_log"](spark, folder)
+        assert_matches_sql(steps.drop("run_id"), plain_sql("logged_steps"), folder)
+        runs = steps.select("channel_id", "snapshot_date", "run_id").distinct()
+        with_an_id = runs.where("run_id RLIKE '^[0-9a-f]{8}$'").count()
+        assert with_an_id == runs.count() == steps.where("step_no = 1").count()

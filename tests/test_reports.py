@@ -190,6 +190,7 @@ def test_the_tables_are_checked_even_if_the_log_cannot_be_read(spark, tables, tm
         tables, lambda: read_json_log(spark, str(tmp_path / log_name)), str(tmp_path), march(17), 0
     )
     assert rows_of(published["health_check"]) == [(march(17), 3, 3, True, 0, 0, 0)]
+    assert rows_of(published["log_status"], "is_readable", "problem <> ''") == [(False, True)]
     assert rows_of(published["table_freshness"], "latest") == [(march(17),)] * 4
     assert published["recent_snapshot_counts"].count() == 2
 

@@ -23,14 +23,15 @@ from tests.building import (
 from tests.comparing import assert_matches_sql, file_names, rows_of
 from tests.odd_data import OddData
 from viewledger.plain_sql import plain_sql
-from viewledger.schemas import RESPONSES, RUN_LOGS, STATS, TRAFFIC
+from viewledger.quality.coverage import control_totals
+from viewledger.schemas import RESPONSES, RUN_LOGS, STATS, STORED_TABLES, TRAFFIC
 from viewledger.sources.dataset import stream_table
 from viewledger.sources.landing import land
 from viewledger.streaming import fetches, ingest, run_status, totals
 
 STREAMS = {
     "traffic_totals": (TRAFFIC, totals.start_traffic_totals, totals.TRAFFIC_TOTALS),
-    "video_counters": (STATS, totals.start_video_counters, totals.VIDEO_COUNTERS),
+    "video_counters": (STATS, totals.start_video_counters, totals.VIDEO_COUNTERS.table),
     "request_failures": (RESPONSES, fetches.start_request_failures, fetches.REQUEST_FAILURES),
     "fetch_sessions": (RESPONSES, fetches.start_fetch_sessions, fetches.FETCH_SESSIONS),
     "run_status": (RUN_LOGS, run_status.start_run_status, run_status.RUN_STATUS),
@@ -66,7 +67,13 @@ class Feed:
         self._start(stream, self._warehouse).awaitTermination()
 
     def result(self):
-        return self._warehouse.read(self.kept).drop("period", "shard", "previous_views")
+        if self.kept is totals.VIDEO_COUNTERS.table:
+            return totals.VIDEO_COUNTERS.read(self._warehouse).drop("previous_views")
+        return self._warehouse.read(self.kept).drop("period")
+
+
+def stored_totals(warehouse):
+    return control_totals(warehouse.read_by_table(*STORED_TABLES))
 
 
 @pytest.mark.parametrize(
@@ -107,6 +114,18 @@ def test_a_late_call_unites_sessions_across_days(warehouse, tmp_path):
     assert settled and settled <= file_names(warehouse.root)
 
 
+def test_a_late_call_rewrites_only_its_own_day(warehouse, tmp_path):
+    feed = Feed("fetch_sessions", warehouse, tmp_path)
+    feed.deliver(arrow_table(RESPONSES, [page(1, "", fetched_at=at(n, 6)) for n in range(1, 21)]))
+    before = file_names(warehouse.path(feed.kept))
+    feed.deliver(arrow_table(RESPONSES, [page(1, "", fetched_at=at(1, 6, -30))]))
+    assert len(before) == 20 and len(before - file_names(warehouse.path(feed.kept))) == 1
+    assert rows_of(feed.result(), "session_start", "responses")[:2] == [
+        (at(1, 6, -30), 2),
+        (at(2, 6), 1),
+    ]
+
+
 def test_an_alert_is_withdrawn_when_the_completion_arrives_late(warehouse, tmp_path):
     feed = Feed("run_status", warehouse, tmp_path)
     feed.deliver(arrow_table(RUN_LOGS, [log_entry(at(2, seconds=-40), "Pipeline started", "r")]))
@@ -129,7 +148,7 @@ def test_ingesting_in_any_order_equals_the_daily_job(
     land(third.unionByName(first), landing)
     ingest.start_ingest(warehouse, landing).awaitTermination()
     expected = plain_sql("incremental_ingest")
-    assert_matches_sql(ingest.control_totals(warehouse), expected, odd_folder)
+    assert_matches_sql(stored_totals(warehouse), expected, odd_folder)
 
 
 def test_ingest_follows_a_run_as_its_responses_land(spark, warehouse, landing):
@@ -141,7 +160,9 @@ def test_ingest_follows_a_run_as_its_responses_land(spark, warehouse, landing):
     assert after(*whole_run(9, "a"), traffic_report(7, "a", 5)) == [(9, 1)]
     other_day = {name for name in file_names(warehouse.root) if str(march(9)) in name}
     assert after(page(10, "a")) == [(9, 1), (10, 5)]
+    other_tables = [file_names(warehouse.path(table)) for table in STORED_TABLES[:3]]
     assert after(traffic_report(7, "a", 6)) == [(9, 1), (10, 6)]
+    assert other_tables == [file_names(warehouse.path(table)) for table in STORED_TABLES[:3]]
     assert after(failure("videos", 10, "p:1")) == [(9, 1)]
     assert other_day and other_day <= file_names(warehouse.root)
 
@@ -154,4 +175,4 @@ def test_a_stream_started_before_anything_landed_picks_it_up(spark, warehouse, l
         running.processAllAvailable()
     finally:
         running.stop()
-    assert rows_of(ingest.control_totals(warehouse), "snapshot_date") == [(march(9),)] * 4
+    assert rows_of(stored_totals(warehouse), "snapshot_date") == [(march(9),)] * 4

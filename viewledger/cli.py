@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.functions.dates import DayRange, parse_day
 from viewledger.models import clusters, forecast, subscribers
-from viewledger.plans import backfill, daily, maintenance, merges, publishing
+from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing
 from viewledger.ready_made import ready_made_queries
 from viewledger.runtime import session_builder
 from viewledger.schemas import (
     ACTIVITY_TABLES,
     ANALYTICS,
     METADATA,
+    PLAYLISTS,
     RESPONSES,
     RUN_LOGS,
     STATS,
@@ -29,7 +30,13 @@ from viewledger.schemas import (
 )
 from viewledger.settings import HEALTH_DAYS, JOB_SERVICE, LOOKBACK_DAYS
 from viewledger.sources.calls import HttpTransport, TokenFiles
-from viewledger.sources.dataset import publish, read_by_table, read_tables, stream_table
+from viewledger.sources.dataset import (
+    publish,
+    read_by_table,
+    read_newest,
+    read_tables,
+    stream_table,
+)
 from viewledger.sources.fetcher import Fetcher
 from viewledger.sources.landing import read_landed, stream_landed
 from viewledger.sources.load_files import export_lines, read_load_files
@@ -82,7 +89,8 @@ OPTIONS = {
     "--table": {"required": True, "choices": TABLES},
     "--tables": {"nargs": "+", "choices": TABLES, "default": list(TABLES)},
     "--files": {"required": True, "help": "a JSON-lines load file, or a folder of them"},
-    "--playlists": {"required": True, "help": "CSV file with channel_id and playlist_id"},
+    "--playlists": {"required": True, "help": "Parquet, or a .csv, of channel_id and playlist_id"},
+    "--owners": {"help": "Parquet playlists with video_ids (default: the newest landed pages)"},
     "--catalog-url": {"required": True, "help": "base address of the catalog service"},
     "--activity-url": {"required": True, "help": "base address of the activity service"},
     "--api-key-file": {"required": True, "type": Path, "help": "file with the catalog's key"},
@@ -100,7 +108,7 @@ OPTIONS = {
 
 WAREHOUSE = ("--root", "--dataset")
 PERIOD = ("--start", "--end")
-POLICY = ("--own-date", "--keep-unanswered")
+DAILY = ("--lookback-days", "--own-date", "--keep-unanswered")
 SERVICES = ("--catalog-url", "--activity-url", "--api-key-file", "--token-folder", "--concurrency")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -135,7 +143,19 @@ def _fetcher(args: Namespace) -> Fetcher:
 
 def _playlists(spark: SparkSession, args: Namespace) -> DataFrame:
     reader = spark.read.schema("channel_id string, playlist_id string")
-    return reader.csv(args.playlists, header=True, enforceSchema=False, mode="FAILFAST")
+    if args.playlists.endswith(".csv"):
+        return reader.csv(args.playlists, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(args.playlists)
+
+
+def _owned_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.owners:
+        return fetching.noted_pages(spark.read.schema(PLAYLISTS.ddl).parquet(args.owners))
+    return fetching.newest_pages(spark, args.landing)
+
+
+def _daily_options(args: Namespace) -> tuple[int, daily.ActivityPolicy]:
+    return args.lookback_days, daily.ActivityPolicy(args.own_date, args.keep_unanswered)
 
 
 def _period(args: Namespace) -> DayRange:
@@ -161,36 +181,58 @@ def _fetch_day(spark: SparkSession, args: Namespace) -> None:
     _fetcher(args).fetch_day(_playlists(spark, args), args.date, args.lookback_days)
 
 
-@command("fetch-backfill", "--landing", "--playlists", "--work-list", *PERIOD, *SERVICES)
-def _fetch_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Call the activity service for a period and its work list, and land the answers."""
+@command(
+    "fetch-and-load", "--landing", "--playlists", "--date", *WAREHOUSE, "--output", *DAILY, *SERVICES
+)
+def _fetch_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch one run date, load it, and publish the nine standard reports."""
+    fetcher, playlists, warehouse = _fetcher(args), _playlists(spark, args), _warehouse(spark, args)
+    reports = fetching.fetch_and_load_day(
+        fetcher, playlists, warehouse, args.output, args.date, args.as_of, *_daily_options(args)
+    )
+    return reports["latest_overview"]
+
+
+@command("fetch-backfill", "--landing", "--owners", "--work-list", *PERIOD, *SERVICES)
+def _fetch_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land the reports of a period and its work list, and show the videos that have no owner."""
     pending = spark.read.parquet(args.work_list)
-    _fetcher(args).fetch_backfill(_playlists(spark, args), pending, _period(args))
+    return _fetcher(args).fetch_backfill(_owned_pages(spark, args), pending, _period(args))
+
+
+@command(
+    "fetch-and-backfill", "--landing", "--owners", *WAREHOUSE, *PERIOD, "--keep-unanswered", *SERVICES
+)
+def _fetch_and_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch a period's reports and reload both activity tables from them."""
+    fetcher, pages, warehouse = _fetcher(args), _owned_pages(spark, args), _warehouse(spark, args)
+    return fetching.fetch_and_backfill(
+        fetcher, pages, warehouse, str(args.start), str(args.end), args.keep_unanswered
+    )
 
 
-@command("daily", "--landing", *WAREHOUSE, "--dates", "--lookback-days", *POLICY)
+@command("daily", "--landing", *WAREHOUSE, "--dates", *DAILY)
 def _daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed daily runs into the four tables."""
-    policy = daily.ActivityPolicy(args.own_date, args.keep_unanswered)
-    outcome = daily.daily_snapshot(
-        _warehouse(spark, args), args.landing, args.dates, args.lookback_days, policy
-    )
+    warehouse = _warehouse(spark, args)
+    outcome = daily.daily_snapshot(warehouse, args.landing, args.dates, *_daily_options(args))
     outcome.raise_for_failures()
     return outcome.summaries
 
 
-@command("ingest", "--landing", *WAREHOUSE, "--lookback-days", "--every")
+@command("ingest", "--landing", *WAREHOUSE, *DAILY, "--every")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load the run dates that newly landed files touch."""
-    warehouse = _warehouse(spark, args)
-    start_ingest(warehouse, args.landing, args.lookback_days, every=args.every).awaitTermination()
+    """Load what newly landed files change."""
+    warehouse, options = _warehouse(spark, args), _daily_options(args)
+    start_ingest(warehouse, args.landing, *options, every=args.every).awaitTermination()
 
 
-@command("refresh-reports", "--landing", *WAREHOUSE, "--output", "--as-of", "--dates")
+@command("refresh-reports", "--landing", *WAREHOUSE, "--output", "--as-of", "--dates", *DAILY)
 def _refresh_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load landed daily runs, then publish the nine standard reports."""
+    warehouse, options = _warehouse(spark, args), _daily_options(args)
     reports = publishing.refresh_reports(
-        _warehouse(spark, args), args.landing, args.output, args.as_of, args.dates
+        warehouse, args.landing, args.output, args.as_of, args.dates, *options
     )
     return reports["latest_overview"]
 
@@ -199,12 +241,12 @@ def _refresh_reports(spark: SparkSession, args: Namespace) -> DataFrame:
 def _health_check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish whether each recent day got its snapshot, and how its runs ended."""
     warehouse = Warehouse(spark, args.root)
+    first_day = args.as_of - timedelta(args.days)
     if args.json_log:
         read_log = partial(read_json_log, spark, args.json_log)
     else:
-        since = DayRange(args.as_of - timedelta(args.days), _today())
-        read_log = partial(warehouse.read, RUN_LOGS, since.days)
-    tables = warehouse.read_by_table(*STORED_TABLES)
+        read_log = partial(warehouse.read, RUN_LOGS, DayRange(first_day, _today()).days)
+    tables = {t: read_newest(spark, args.root, t, since=first_day) for t in STORED_TABLES}
     reports = publishing.health_check(
         tables, read_log, args.output, args.as_of, args.days, args.service
     )

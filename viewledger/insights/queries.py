@@ -4,9 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.insights import audience, catalog, growth, rankings, tags
+from viewledger.insights import audience, catalog, channels, growth, rankings, tags
 from viewledger.runtime import scratch_folder
-from viewledger.schemas import ANALYTICS, METADATA, RESPONSES, STATS, STORED_TABLES, TRAFFIC
+from viewledger.schemas import (
+    ANALYTICS,
+    METADATA,
+    PLAYLISTS,
+    RESPONSES,
+    STATS,
+    STORED_TABLES,
+    TRAFFIC,
+)
 from viewledger.settings import FIRST_DAILY_RUN
 from viewledger.sources.dataset import publish, read_table, read_tables
 
@@ -125,3 +133,9 @@ def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags grouped into topics by how often they are used together."""
     return tags.tag_topics(read_table(spark, data_dir, METADATA))
+
+
+def channel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's daily views, watch time, net subscribers and main traffic source."""
+    tables = read_tables(spark, data_dir, PLAYLISTS, STATS, ANALYTICS, TRAFFIC)
+    return channels.channel_daily_summary(*tables)

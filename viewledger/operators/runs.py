@@ -8,7 +8,7 @@ video reports of the lookback day, and that day's traffic reports for the videos
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -20,7 +20,7 @@ from viewledger.functions.durations import FULL_LENGTH, SHORT
 from viewledger.operators.decoding import REPORT_KINDS, activity_rows
 from viewledger.operators.frames import stack
 from viewledger.operators.groups import hashed_lane, sampled_band, with_group_totals, with_running
-from viewledger.operators.responses import IS_NOT_OK, IS_OK, decided_requests
+from viewledger.operators.responses import IS_NOT_OK, IS_OK, decoded_answers, last_answers
 from viewledger.runtime import checkpointed, staged
 from viewledger.schemas import ANALYTICS, TRAFFIC, Table
 from viewledger.settings import LOOKBACK_DAYS
@@ -29,6 +29,15 @@ from viewledger.sources.bodies import PLAYLIST, TRAFFIC_REPORT, VIDEOS
 RUN = ["channel_id", "snapshot_date"]
 LISTED_VIDEO = [*RUN, "video_id"]
 
+ROW_COUNTS = {ANALYTICS: "analytics_rows", TRAFFIC: "traffic_rows"}
+SUMMARY_COUNTS = (
+    "videos_processed",
+    "shorts",
+    "full_length",
+    *ROW_COUNTS.values(),
+    "analytics_errors",
+)
+
 
 @dataclass(frozen=True)
 class Activity:
@@ -47,24 +56,23 @@ class DailyRuns:
     """The runs among ``responses``, on all dates or on ``days``.
 
     Building it decodes the catalog answers, once for all that follows. ``item_fields`` names the
-    fields of video items that will be needed, if not all are.
+    fields of video items that will be needed, if not all are. The responses may also come decoded
+    already, as the ``decoded_answers`` of each kind.
     """
 
     def __init__(
         self,
-        responses: DataFrame,
-        days: Iterable[date] | None = None,
+        responses: DataFrame | Mapping[str, DataFrame],
+        days: Sequence[date] | None = None,
         lookback_days: int = LOOKBACK_DAYS,
         item_fields: Sequence[str] | None = None,
     ) -> None:
         self.lookback_days = lookback_days
         self._responses = responses
-        if days is not None:
-            responses = responses.where(F.col("data_date").isin(list(days)))
         request = ("kind", "channel_id", "data_date AS snapshot_date", "request_key", "outcome")
         with_ids = (*request, "entries.video_id AS video_ids")
-        pages = decided_requests(responses, PLAYLIST).selectExpr(*with_ids)
-        batches = decided_requests(responses, VIDEOS, item_fields).selectExpr(*with_ids, "entries")
+        pages = self._decided(PLAYLIST, days).selectExpr(*with_ids)
+        batches = self._decided(VIDEOS, days, item_fields).selectExpr(*with_ids, "entries")
         self._requests = staged(stack([pages, batches]))
         self._id_lists = checkpointed(
             with_group_totals(
@@ -75,9 +83,20 @@ class DailyRuns:
                 F.expr(f"bool_and({IS_OK}) AS run_is_ok"),
             )
             .where("is_run")
-            .selectExpr("kind", *RUN, "run_is_ok", "video_ids")
+            .selectExpr("kind", *RUN, "run_is_ok", "outcome", "video_ids")
         )
 
+    def _decided(
+        self, kind: str, days: Sequence[date] | None, fields: Sequence[str] | None = None
+    ) -> DataFrame:
+        if isinstance(self._responses, Mapping):
+            answers = self._responses[kind]
+        else:
+            answers = decoded_answers(self._responses, kind, fields)
+        if days is not None:
+            answers = answers.where(F.col("data_date").isin(list(days)))
+        return last_answers(answers)
+
     @cached_property
     def _has_ok_run(self) -> dict[date, bool]:
         per_day = self._id_lists.groupBy("snapshot_date").agg(F.bool_or("run_is_ok"))
@@ -94,8 +113,10 @@ class DailyRuns:
         return [day for day in self.days if self._has_ok_run[day]]
 
     def statuses(self) -> DataFrame:
-        """One row per run, with run_is_ok."""
-        return self._id_lists.select(*RUN, "run_is_ok").distinct()
+        """One row per run, with run_is_ok and, if all its pages are 'ok', the ids_listed."""
+        listed = f"IF(bool_and({IS_OK}), sum(coalesce(array_size(video_ids), 0)), NULL)"
+        pages = self._id_lists.where(f"kind = '{PLAYLIST}'")
+        return pages.groupBy(*RUN, "run_is_ok").agg(F.expr(listed).alias("ids_listed"))
 
     def catalog(self) -> DataFrame:
         """The ids that the 'ok' runs list, as often as they list them."""
@@ -110,8 +131,7 @@ class DailyRuns:
     def activity(self, table: Table) -> Activity:
         """The reports of the 'ok' runs for one activity table, under the run's date."""
         report_days = [day - timedelta(self.lookback_days) for day in self.ok_days]
-        responses = self._responses.where(F.col("data_date").isin(report_days))
-        reports = decided_requests(responses, REPORT_KINDS[table]).withColumn(
+        reports = self._decided(REPORT_KINDS[table], report_days).withColumn(
             "snapshot_date", F.date_add("data_date", self.lookback_days)
         )
         if table is TRAFFIC:
@@ -164,26 +184,27 @@ def numbered_errors(messages: DataFrame) -> DataFrame:
     )
 
 
-def run_summaries(
-    runs: DailyRuns, items: DataFrame, loaded: Iterable[Activity], messages: DataFrame
-) -> DataFrame:
-    """One row per run: its status, its videos by format, its rows per table and its errors."""
-    tallies = stack(
-        [
-            runs.statuses(),
-            items.selectExpr(*RUN, "'item' AS tally", "video_type"),
-            messages.selectExpr(*RUN, "'error' AS tally"),
-            *(part.rows.selectExpr(*RUN, f"'{part.table.name}' AS tally") for part in loaded),
-        ]
-    )
-    return tallies.groupBy(*RUN).agg(
-        F.expr("IF(bool_or(run_is_ok), 'ok', 'failed') AS run_status"),
-        F.expr("count_if(tally = 'item') AS videos_processed"),
+def item_counts(items: DataFrame) -> DataFrame:
+    """Each run's videos, and how many are of each format."""
+    return items.groupBy(*RUN).agg(
+        F.count("*").alias("videos_processed"),
         F.expr(f"count_if(video_type = '{SHORT}') AS shorts"),
         F.expr(f"count_if(video_type = '{FULL_LENGTH}') AS full_length"),
-        F.expr("count_if(tally = 'item') AS metadata_rows"),
-        F.expr("count_if(tally = 'item') AS stats_rows"),
-        F.expr(f"count_if(tally = '{ANALYTICS.name}') AS analytics_rows"),
-        F.expr(f"count_if(tally = '{TRAFFIC.name}') AS traffic_rows"),
-        F.expr("count_if(tally = 'error') AS analytics_errors"),
+    )
+
+
+def row_counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*RUN).agg(F.count("*").alias(name))
+
+
+def run_summaries(statuses: DataFrame, counts: Iterable[DataFrame]) -> DataFrame:
+    """One row per run: its status, and its counts from frames that each hold some of them."""
+    tallies = stack([statuses.withColumns(dict.fromkeys(SUMMARY_COUNTS, F.lit(0))), *counts])
+    return (
+        tallies.groupBy(*RUN)
+        .agg(
+            F.expr("IF(bool_or(run_is_ok), 'ok', 'failed') AS run_status"),
+            *(F.sum(name).alias(name) for name in SUMMARY_COUNTS),
+        )
+        .selectExpr("*", "videos_processed AS metadata_rows", "videos_processed AS stats_rows")
     )

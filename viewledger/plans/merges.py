@@ -1,36 +1,28 @@
 """Merging corrections into stored tables by key.
 
 Only the partitions that a merge touches are read and rewritten, and merging the same input again
-changes no value.
+changes no value. A merge that stops at any point is finished by running it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
 from viewledger.operators.decoding import activity_rows
-from viewledger.operators.frames import distinct_values, stack
+from viewledger.operators.frames import stack
 from viewledger.operators.groups import first_rows
 from viewledger.operators.responses import IS_OK, decided_requests
 from viewledger.operators.snapshots import list_days
 from viewledger.runtime import checkpointed, staged
 from viewledger.schemas import STATS, TRAFFIC, VIDEO_DAY, Table
 from viewledger.sources.bodies import TRAFFIC_REPORT
+from viewledger.sources.layers import LayeredTable
 from viewledger.sources.load_files import accepted_rows, checked_lines
 from viewledger.sources.warehouse import Warehouse
 
-# Merged rows say how they came to be there. Readers of the plain tables never see that column.
-MERGED_TRAFFIC = TRAFFIC.with_columns(origin="string")
-MERGED_STATS = STATS.with_columns(merge_action="string")
-
-# Tables with one row per video are partitioned by a hash of its id, into this many shards.
-VIDEO_SHARDS = 16
-
-CURRENT_CATALOG = Table(
+_CATALOG_LAYERS = Table(
     "current_catalog",
     {
         "video_id": "string",
@@ -42,9 +34,9 @@ CURRENT_CATALOG = Table(
         "category_id": "string",
         "first_seen": "date",
         "last_seen": "date",
-        "shard": "int",
+        "layer": "int",
     },
-    partition="shard",
+    partition="layer",
     required=("video_id",),
 )
 CATALOG_VALUES = ("title", "published_at", "duration_seconds", "video_type", "tags", "category_id")
@@ -63,12 +55,14 @@ def merge_revised_traffic(
         .where(IS_OK)
         .selectExpr("channel_id", "request_key", "data_date AS snapshot_date", "entries")
     )
-    days = list_days(reports)
-    revised_keys = reports.selectExpr("request_key AS video_id", "snapshot_date")
-    kept = warehouse.read(MERGED_TRAFFIC, days).join(revised_keys, list(VIDEO_DAY), "left_anti")
-    revised = activity_rows(TRAFFIC, reports).withColumn("origin", F.lit("revised"))
-    warehouse.replace(MERGED_TRAFFIC, stack([kept, revised]), days)
-    return warehouse.read(MERGED_TRAFFIC).fillna({"origin": "stored"})
+    keys = staged(reports.selectExpr("request_key AS video_id", "snapshot_date").distinct())
+
+    def merged(stored: DataFrame) -> DataFrame:
+        kept = stored.join(keys, list(VIDEO_DAY), "left_anti")
+        return stack([kept, activity_rows(TRAFFIC, reports)])
+
+    warehouse.rewrite(TRAFFIC, list_days(keys), merged)
+    return _labelled(warehouse, TRAFFIC, keys.withColumn("origin", F.lit("revised")), "stored")
 
 
 def upsert_stats(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -81,55 +75,53 @@ def upsert_stats(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     winners = checkpointed(
         first_rows(accepted_rows(checked, STATS), VIDEO_DAY, newest_first).select(*STATS.columns)
     )
-    stored = warehouse.read(MERGED_STATS, list_days(winners))
-    stored_keys = stored.select(*VIDEO_DAY).distinct().withColumn("merge_action", F.lit("updated"))
-    incoming = winners.join(stored_keys, list(VIDEO_DAY), "left")
-    kept = stored.join(winners, list(VIDEO_DAY), "left_anti")
-    warehouse.replace(MERGED_STATS, stack([kept, incoming.fillna({"merge_action": "inserted"})]))
-    return warehouse.read(MERGED_STATS).fillna({"merge_action": "kept"})
-
-
-def merge_by_video(
-    warehouse: Warehouse,
-    table: Table,
-    incoming: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    shards: int = VIDEO_SHARDS,
-) -> None:
-    """Merge rows into a table of one row per video, rewriting only the shards they fall in.
-
-    ``combine`` reduces rows of the table's form to one per video. A table keeps its number of
-    ``shards`` for life.
-    """
-    shard = F.pmod(F.xxhash64("video_id"), shards).alias("shard")
-    stored = warehouse.read(table, distinct_values(incoming, shard))
-    warehouse.replace(table, combine(stack([stored, incoming])).select("*", shard))
+    days = list_days(winners)
+    warehouse.finish_rewrites(STATS)
+    stored_keys = warehouse.read(STATS, days).selectExpr(*VIDEO_DAY, "true AS is_stored").distinct()
+    actions = staged(
+        winners.join(stored_keys, list(VIDEO_DAY), "left").selectExpr(
+            *VIDEO_DAY, "IF(is_stored, 'updated', 'inserted') AS merge_action"
+        )
+    )
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return stack([stored.join(actions, list(VIDEO_DAY), "left_anti"), winners])
+
+    warehouse.rewrite(STATS, days, merged)
+    return _labelled(warehouse, STATS, actions, "kept")
 
 
-def merge_into_current_catalog(
-    warehouse: Warehouse, metadata: DataFrame, shards: int = VIDEO_SHARDS
-) -> None:
+def _labelled(warehouse: Warehouse, table: Table, labels: DataFrame, default: str) -> DataFrame:
+    """The table with the label that one merge gave each key. Labels are never stored."""
+    name = labels.columns[-1]
+    rows = warehouse.read(table).join(labels, list(VIDEO_DAY), "left")
+    return rows.select(*table.columns, name).fillna({name: default})
+
+
+def _newest_descriptions(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("video_id").agg(
+        *(F.expr(f"max(struct(last_seen, {n})).{n} AS {n}") for n in CATALOG_VALUES),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+CURRENT_CATALOG = LayeredTable(_CATALOG_LAYERS, _newest_descriptions)
+
+
+def merge_into_current_catalog(warehouse: Warehouse, metadata: DataFrame) -> None:
     """Merge metadata snapshots into the table of each video's current description.
 
     Every value is a least or a greatest one, so late and replayed snapshots can come in any order
     and never overwrite newer values.
     """
-
-    def combine(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("video_id").agg(
-            *(F.expr(f"max(struct(last_seen, {n})).{n} AS {n}") for n in CATALOG_VALUES),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-
     incoming = metadata.selectExpr(
         "video_id", *CATALOG_VALUES, "snapshot_date AS first_seen", "snapshot_date AS last_seen"
     )
-    merge_by_video(warehouse, CURRENT_CATALOG, incoming, combine, shards)
+    CURRENT_CATALOG.merge(warehouse, incoming)
 
 
 def read_current_catalog(warehouse: Warehouse) -> DataFrame:
     """Every video ever seen. It is_listed if the newest of all snapshots holds it."""
-    videos = warehouse.read(CURRENT_CATALOG).drop("shard")
-    newest = videos.agg(F.max("last_seen")).scalar()
-    return videos.withColumn("is_listed", F.col("last_seen") == newest)
+    newest = warehouse.read(_CATALOG_LAYERS).agg(F.max("last_seen")).scalar()
+    return CURRENT_CATALOG.read(warehouse).withColumn("is_listed", F.col("last_seen") == newest)

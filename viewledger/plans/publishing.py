@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
 from viewledger.operators.frames import stack
 from viewledger.plans.backfill import backfill_period
-from viewledger.plans.daily import daily_snapshot
+from viewledger.plans.daily import ActivityPolicy, daily_snapshot
 from viewledger.quality import consistency, coverage, health
 from viewledger.reports import best_days, standard
 from viewledger.runtime import checkpointed
@@ -27,28 +28,27 @@ from viewledger.schemas import (
     TRAFFIC,
     Table,
 )
-from viewledger.settings import HEALTH_DAYS, JOB_SERVICE
+from viewledger.settings import HEALTH_DAYS, JOB_SERVICE, LOOKBACK_DAYS
 from viewledger.sources.dataset import no_rows, publish_all
 from viewledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def standard_reports(
-    tables: Mapping[Table, DataFrame],
-    as_of: date | datetime,
-    latest_days: Mapping[Table, date | None] | None = None,
-) -> dict[str, DataFrame]:
-    """The nine standard reports by name. Knowing the tables' ``latest_days`` saves finding them."""
-    metadata, stats, analytics, traffic = (tables[table] for table in STORED_TABLES)
-    known = latest_days or {}
-    metadata_day, stats_day, analytics_day, traffic_day = map(known.get, STORED_TABLES)
+def standard_reports(warehouse: Warehouse, as_of: date | datetime) -> dict[str, DataFrame]:
+    """The nine standard reports by name. They list and open only the dates that they need."""
+    latest_days = [warehouse.latest_day(table) for table in STORED_TABLES]
+    metadata_day, stats_day, analytics_day, traffic_day = latest_days
+    week_before = stats_day and stats_day - timedelta(weeks=1)
+    tables = warehouse.read_by_table(*STORED_TABLES, days=[*filter(None, [*latest_days, week_before])])
+    metadata, stats, analytics, traffic = tables.values()
+    recent_stats = warehouse.read_latest(STATS, standard.GROWTH_SNAPSHOTS + 1)
     return {
         "latest_overview": standard.latest_overview(metadata, stats, day=metadata_day),
         "top_videos_by_views": standard.top_videos_by_views(metadata, stats, day=metadata_day),
-        "view_growth": standard.view_growth(stats, metadata, day=stats_day),
+        "view_growth": standard.view_growth(stats, metadata, days=7, day=stats_day),
         "format_comparison": standard.format_comparison(metadata, stats, day=metadata_day),
-        "channel_growth": standard.channel_growth(stats),
+        "channel_growth": standard.channel_growth(recent_stats),
         "traffic_breakdown": standard.traffic_breakdown(traffic, day=traffic_day),
         "subscriber_impact": standard.subscriber_impact(analytics, metadata, day=analytics_day),
         "watch_time_leaders": standard.watch_time_leaders(analytics, metadata, day=analytics_day),
@@ -77,15 +77,15 @@ def refresh_reports(
     report_folder: str,
     as_of: date | datetime,
     days: Sequence[date] | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+    policy: ActivityPolicy = ActivityPolicy(),
 ) -> dict[str, DataFrame]:
     """Load the landed daily runs, then publish the standard reports over the updated tables.
 
     If an activity table failed to load, that is raised only once the reports are out.
     """
-    outcome = daily_snapshot(warehouse, landing, days)
-    latest_days = {table: warehouse.latest_day(table) for table in STORED_TABLES}
-    reports = standard_reports(warehouse.read_by_table(*STORED_TABLES), as_of, latest_days)
-    published = publish_all(warehouse.spark, reports, report_folder)
+    outcome = daily_snapshot(warehouse, landing, days, lookback_days, policy)
+    published = publish_all(warehouse.spark, standard_reports(warehouse, as_of), report_folder)
     outcome.raise_for_failures()
     return published
 
@@ -124,19 +124,24 @@ def health_check(
 ) -> dict[str, DataFrame]:
     """Publish whether each recent day got its snapshot and how its runs ended, with the details.
 
-    A log that cannot be read counts as empty, so that the tables are still checked.
+    Each table need hold no more than its newest date and those looked back on. A log that cannot be
+    read counts as empty, so that the tables are still checked, and ``log_status`` says why.
     """
     metadata, stats = tables[METADATA], tables[STATS]
-    spark = metadata.sparkSession
+    spark, problem = metadata.sparkSession, None
     try:
         events = checkpointed(health.run_events(read_log(), as_of, days, service))
     except (PySparkException, Py4JJavaError, OSError) as error:
         log.warning("The log cannot be read, so no runs are counted: %s", error)
+        problem = str(error).strip().partition("\n")[0]
         events = health.run_events(no_rows(spark, RUN_LOGS), as_of, days, service)
     reports = {
         "health_check": health.daily_health(metadata, stats, events, as_of, days),
         "recent_snapshot_counts": health.recent_snapshot_counts(metadata, stats, as_of, days),
         "table_freshness": health.table_freshness(tables),
         "recent_run_events": health.newest_events(events),
+        "log_status": spark.range(0, 1, 1, 1).select(
+            F.lit(problem is None).alias("is_readable"), F.lit(problem).cast("string").alias("problem")
+        ),
     }
     return publish_all(spark, reports, report_folder)

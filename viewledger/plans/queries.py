@@ -7,22 +7,24 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
-from viewledger.plans import backfill, daily, maintenance, merges, publishing
+from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing
 from viewledger.plans.activity import store_activity
-from viewledger.quality.coverage import rows_per_table_and_day
+from viewledger.quality.coverage import control_totals, rows_per_table_and_day
 from viewledger.runtime import Result, checkpointed, run_together, scratch_folder
 from viewledger.schemas import (
     ACTIVITY_TABLES,
     ANALYTICS,
     LOAD_LINES,
     METADATA,
+    PLAYLISTS,
+    REPLIES,
     RESPONSES,
     RUN_LOGS,
     STATS,
@@ -30,10 +32,12 @@ from viewledger.schemas import (
     TRAFFIC,
     Table,
 )
-from viewledger.settings import AS_OF, FIRST_DAILY_RUN
-from viewledger.sources.dataset import read_by_table, read_table, read_tables
-from viewledger.sources.landing import land
+from viewledger.settings import AS_OF, FIRST_DAILY_RUN, HEALTH_DAYS, LOOKBACK_DAYS
+from viewledger.sources.dataset import read_by_table, read_newest, read_table, read_tables
+from viewledger.sources.fetcher import ReplayFetcher
+from viewledger.sources.landing import land, read_landed
 from viewledger.sources.load_files import export_lines, read_export
+from viewledger.sources.run_log import STEP_LOG, run_steps
 from viewledger.sources.warehouse import Warehouse
 
 # What a rehearsal works on unless told otherwise.
@@ -41,6 +45,9 @@ BACKFILL_PERIOD = DayRange(date(2025, 1, 15), date(2025, 2, 21))
 CLEARED_DAY = date(2025, 3, 16)
 FIRST_PUNCTUAL_DAY = date(2025, 3, 15)
 REFRESH_AS_OF = date(2025, 4, 7)
+FETCHED_DAY = date(2025, 4, 1)
+FETCHED_AS_OF = date(2025, 4, 2)
+FETCHED_PERIOD = DayRange(date(2025, 2, 12), date(2025, 2, 18))
 
 
 def _copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
@@ -78,6 +85,50 @@ def _backfill(
     return warehouse.read(table)
 
 
+def _replay(spark: SparkSession, data_dir: str) -> tuple[ReplayFetcher, DataFrame]:
+    playlists, replies = read_tables(spark, data_dir, PLAYLISTS, REPLIES)
+    return ReplayFetcher(None, scratch_folder(spark), replies=replies), playlists
+
+
+def fetch_api_responses(spark: SparkSession, data_dir: str, day: date = FETCHED_DAY) -> DataFrame:
+    """Every answer that lands when a day is fetched from the recorded services."""
+    fetcher, playlists = _replay(spark, data_dir)
+    fetcher.fetch_day(playlists, day, LOOKBACK_DAYS)
+    landed = read_landed(spark, fetcher.landing).select(*RESPONSES.columns)
+    return landed.drop("response_id", "fetched_at")
+
+
+def fetch_and_load_day(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = FETCHED_DAY,
+    as_of: date = FETCHED_AS_OF,
+    lookback_days: int = 2,
+) -> DataFrame:
+    """Control totals of the four tables, after fetching, loading and reporting on one day."""
+    warehouse, folder = _copy(spark, data_dir, *STORED_TABLES), scratch_folder(spark)
+    fetcher, playlists = _replay(spark, data_dir)
+    fetching.fetch_and_load_day(fetcher, playlists, warehouse, folder, day, as_of, lookback_days)
+    return control_totals(warehouse.read_by_table(*STORED_TABLES))
+
+
+def fetch_and_backfill(
+    spark: SparkSession, data_dir: str, period: DayRange = FETCHED_PERIOD
+) -> DataFrame:
+    """Each date's calls, errors and stored totals, after fetching and loading a backfill."""
+    warehouse = _copy(spark, data_dir, METADATA, *ACTIVITY_TABLES)
+    fetcher, playlists = _replay(spark, data_dir)
+    pages = fetching.noted_pages(playlists)
+    return fetching.fetch_and_backfill(fetcher, pages, warehouse, str(period.start), str(period.end))
+
+
+def run_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged steps of every run, after the daily job has loaded all responses."""
+    warehouse, landing = _copy_and_land(spark, data_dir)
+    daily.daily_snapshot(warehouse, landing)
+    return run_steps(warehouse.read(STEP_LOG))
+
+
 def daily_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every run, after the daily job has loaded all responses into new tables."""
     return daily.daily_snapshot(*_copy_and_land(spark, data_dir)).summaries
@@ -112,7 +163,8 @@ def refresh_reports(spark: SparkSession, data_dir: str, as_of: date = REFRESH_AS
 
 def health_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Whether each recent day got its snapshot, and how many runs started, completed and failed."""
-    tables = read_by_table(spark, data_dir, *STORED_TABLES)
+    first_day = as_of - timedelta(HEALTH_DAYS)
+    tables = {t: read_newest(spark, data_dir, t, since=first_day) for t in STORED_TABLES}
     read_log = partial(read_table, spark, data_dir, RUN_LOGS)
     return publishing.health_check(tables, read_log, scratch_folder(spark), as_of)["health_check"]
 
@@ -190,9 +242,12 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a new dataset, after importing the history and running the creation again."""
     warehouse = Warehouse(spark, scratch_folder(spark), f"rehearsal_{uuid.uuid4().hex}")
     warehouse.create_tables()
-    warehouse.import_history(read_by_table(spark, data_dir, *STORED_TABLES))
-    warehouse.create_tables()
-    return maintenance.describe_dataset(warehouse)
+    try:
+        warehouse.import_history(read_by_table(spark, data_dir, *STORED_TABLES))
+        warehouse.create_tables()
+        return checkpointed(maintenance.describe_dataset(warehouse))
+    finally:
+        spark.sql(f"DROP DATABASE {warehouse.dataset} CASCADE")
 
 
 def ndjson_load(spark: SparkSession, data_dir: str) -> DataFrame:

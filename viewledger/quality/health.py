@@ -38,7 +38,10 @@ def recent_snapshot_counts(
 
 
 def table_freshness(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each table's latest date, newest first; null for an empty table."""
+    """Each table's latest date, newest first; null for an empty table.
+
+    Each table need hold no more than its newest date.
+    """
     latest = per_table(tables, lambda _, rows: rows.agg(F.max("snapshot_date")))
     return latest.toDF("tbl", "latest").orderBy(F.desc_nulls_last("latest"), "tbl")
 

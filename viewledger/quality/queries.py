@@ -16,7 +16,7 @@ from viewledger.schemas import (
     TRAFFIC,
 )
 from viewledger.settings import AS_OF
-from viewledger.sources.dataset import read_by_table, read_table, read_tables
+from viewledger.sources.dataset import read_by_table, read_newest, read_table, read_tables
 
 
 def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def recent_snapshot_counts(spark: SparkSession, data_dir: str, as_of: date = AS_
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest date of each of the four tables."""
-    return health.table_freshness(read_by_table(spark, data_dir, *STORED_TABLES))
+    return health.table_freshness({t: read_newest(spark, data_dir, t) for t in STORED_TABLES})
 
 
 def recent_run_events(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

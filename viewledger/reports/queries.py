@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.reports import best_days, standard
 from viewledger.schemas import ANALYTICS, METADATA, STATS, TRAFFIC
 from viewledger.settings import AS_OF
-from viewledger.sources.dataset import read_table, read_tables
+from viewledger.sources.dataset import read_newest, read_table, read_tables
 
 
 def latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,14 @@ def format_comparison_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the newest fourteen snapshots, with the change in views."""
-    return standard.channel_growth(read_table(spark, data_dir, STATS))
+    stats = read_newest(spark, data_dir, STATS, standard.GROWTH_SNAPSHOTS + 1)
+    return standard.channel_growth(stats)
 
 
 def channel_growth_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views of the newest fourteen snapshots and their change, without likes."""
-    return standard.channel_growth_brief(read_table(spark, data_dir, STATS))
+    stats = read_newest(spark, data_dir, STATS, standard.GROWTH_SNAPSHOTS + 1)
+    return standard.channel_growth_brief(stats)
 
 
 def traffic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

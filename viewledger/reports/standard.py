@@ -18,6 +18,8 @@ from viewledger.functions.durations import FULL_LENGTH, SHORT
 from viewledger.operators.groups import first_rows
 from viewledger.operators.snapshots import anchor_day, on_day, recent_instants
 
+GROWTH_SNAPSHOTS = 14
+
 
 def _paired_totals(
     metadata: DataFrame, stats: DataFrame, counters: Sequence[str], day: date | None
@@ -140,8 +142,11 @@ def format_comparison_brief(metadata: DataFrame, stats: DataFrame) -> DataFrame:
     return full.selectExpr("video_type", "video_count AS videos", "avg_views", "avg_likes")
 
 
-def channel_growth(stats: DataFrame, snapshots: int = 14) -> DataFrame:
-    """Total views and likes of the newest snapshots, with the change since the one before."""
+def channel_growth(stats: DataFrame, snapshots: int = GROWTH_SNAPSHOTS) -> DataFrame:
+    """Total views and likes of the newest snapshots, with the change since the one before.
+
+    ``stats`` need hold no more than the newest ``snapshots + 1`` dates.
+    """
     with_change = f"""transform(slice(days, 1, {snapshots:d}), (day, n) -> struct(
         day.snapshot_date AS snapshot_date,
         day.total_views AS total_views,
@@ -157,7 +162,7 @@ def channel_growth(stats: DataFrame, snapshots: int = 14) -> DataFrame:
     )
 
 
-def channel_growth_brief(stats: DataFrame, snapshots: int = 14) -> DataFrame:
+def channel_growth_brief(stats: DataFrame, snapshots: int = GROWTH_SNAPSHOTS) -> DataFrame:
     """The narrow form of ``channel_growth``."""
     full = channel_growth(stats, snapshots)
     return full.selectExpr("snapshot_date", "total_views", "daily_view_delta AS daily_delta")

@@ -144,3 +144,26 @@ RUN_LOGS = Table(
     },
     partition="log_date",
 )
+
+# One row per followed playlist, with the videos noted on it. Rows of one playlist_id are copies.
+PLAYLISTS = Table(
+    "channel_playlists",
+    {"playlist_id": "string", "channel_id": "string", "video_ids": "array<string>"},
+    partition="channel_id",
+)
+
+# A recording of the services: what they replied to each attempt at each call.
+REPLIES = Table(
+    "service_replies",
+    {
+        "kind": "string",
+        "channel_id": "string",
+        "data_date": "date",
+        "asked": "string",
+        "attempt": "int",
+        "status": "int",
+        "error": "string",
+        "body": "string",
+    },
+    partition="data_date",
+)

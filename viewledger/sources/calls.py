@@ -94,26 +94,34 @@ BACKFILL_BACKOFF = Backoff((STATUS_THROTTLED, STATUS_UNAVAILABLE), retries=5)
 
 @dataclass(frozen=True)
 class Caller:
-    """Turns batches of requests into batches of responses, one for every attempt."""
+    """Turns batches of requests into batches of responses, one for every attempt.
 
-    transport: Transport
+    A response keeps its request's columns. A playlist's pages get a ``request_key`` of their own,
+    and a ``page_no``.
+    """
+
+    transport: Transport | None
     backoff: Backoff
 
     def answer_all(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         requests = (request for batch in batches for request in batch.to_dict("records"))
-        responses = chain.from_iterable(
-            self._pages(request) if request["kind"] == PLAYLIST else self._attempts(request)
-            for request in requests
-        )
+        responses = chain.from_iterable(map(self.answer, requests))
         while some := list(islice(responses, ANSWERS_PER_BATCH)):
             yield pd.DataFrame(some).drop(columns="parameters")
 
+    def answer(self, request: dict) -> Iterable[dict]:
+        request = {**request, "page_no": 0}
+        return self._pages(request) if request["kind"] == PLAYLIST else self._attempts(request)
+
+    def call(self, request: dict, attempt: int) -> Answer:
+        if attempt > 1:
+            sleep(self.backoff.first_wait_seconds * 2 ** (attempt - 2))
+        return self.transport(request["kind"], request["channel_id"], request["parameters"])
+
     def _attempts(self, request: dict) -> list[dict]:
         responses = []
         for attempt in range(1, self.backoff.retries + 2):
-            if responses:
-                sleep(self.backoff.first_wait_seconds * 2 ** (attempt - 2))
-            answer = self.transport(request["kind"], request["channel_id"], request["parameters"])
+            answer = self.call(request, attempt)
             stamp = {"attempt": attempt, "fetched_at": datetime.now(timezone.utc)}
             responses.append({**request, **stamp, **vars(answer)})
             if answer.status not in self.backoff.statuses:
@@ -126,12 +134,26 @@ class Caller:
         while token not in visited:
             visited.add(token)
             parameters = {**playlist["parameters"], **({"pageToken": token} if token else {})}
-            page = {"request_key": f"{playlist['request_key']}:{token}", "parameters": parameters}
-            responses = self._attempts({**playlist, **page})
+            page = {"request_key": f"{playlist['request_key']}:{token}", "page_no": len(visited)}
+            responses = self._attempts({**playlist, **page, "parameters": parameters})
             yield from responses
             token = _next_token(responses[-1]["body"])
 
 
+class ReplayCaller(Caller):
+    """Answers each request from the recorded ``replies`` that come with it, without waiting."""
+
+    def answer(self, request: dict) -> Iterable[dict]:
+        recorded = json.loads(request.pop("replies"))
+        replies = {(reply["asked"], reply["attempt"]): reply for reply in recorded}
+        return super().answer({**request, "parameters": {"replies": replies}})
+
+    def call(self, request: dict, attempt: int) -> Answer:
+        asked = request["request_key" if request["kind"] == PLAYLIST else "asked"]
+        reply = request["parameters"]["replies"].get((asked, attempt), {"error": "timed out"})
+        return Answer(reply.get("status"), reply.get("error"), reply.get("body"))
+
+
 def _next_token(body: str | None) -> str:
     """The token of the next page; that of the first, which is empty, if there is none."""
     try:

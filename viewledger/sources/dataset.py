@@ -7,7 +7,9 @@ layout of a warehouse. So every report and check runs on both.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -28,6 +30,28 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path).selectExpr(*table.columns)
 
 
+def newest_days(
+    spark: SparkSession, path: str, table: Table, count: int, since: date = date.max
+) -> list[date]:
+    """Of the dates with a filled folder under a table's path, the greatest and all from ``since``."""
+    prefix = f"{table.partition}="
+    names = sorted((n for n in folders.names_in(spark, path) if n.startswith(prefix)), reverse=True)
+    days = (date.fromisoformat(n.removeprefix(prefix)) for n in folders.filled(spark, path, names))
+    return [*islice(days, count), *takewhile(lambda day: day >= since, days)]
+
+
+def read_newest(
+    spark: SparkSession, data_dir: str, table: Table, dates: int = 1, since: date = date.max
+) -> DataFrame:
+    """A table's newest ``dates`` dates and all from ``since``; all of it if it has no partitions."""
+    path = table_path(spark, data_dir, table)
+    if not (days := newest_days(spark, path, table, dates, since)):
+        return read_table(spark, data_dir, table)
+    reader = spark.read.schema(table.ddl).option("basePath", path)
+    paths = (f"{path}/{table.partition}={day}" for day in days)
+    return reader.parquet(*paths).selectExpr(*table.columns)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, data_dir, table) for table in tables]
 

@@ -2,92 +2,56 @@
 
 Spark works out the requests and spreads them over tasks. The pages of one playlist must be fetched
 in turn, but its batches and reports are spread like any others, so a huge channel is no straggler.
+
+Requests go out in waves. Each wave is landed and then noted in the fetch's journal, under
+``<landing>/_fetches``. So a fetch that stops keeps what it has, and running it again asks only for
+the rest. Once it has finished, running it again asks for everything anew.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
+import math
+from dataclasses import dataclass, field
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
-from viewledger.operators.decoding import playlist_video_ids
 from viewledger.operators.frames import stack
-from viewledger.operators.groups import hashed_lane, with_running
-from viewledger.operators.responses import REQUEST
-from viewledger.runtime import checkpointed
-from viewledger.schemas import RESPONSES
+from viewledger.operators.groups import splittable
+from viewledger.operators.responses import IS_NOT_OK, REQUEST, decided_requests
+from viewledger.runtime import checkpointed, scratch_folder
+from viewledger.schemas import RESPONSES, Table
+from viewledger.sources import calls, folders
 from viewledger.sources.bodies import PLAYLIST, TRAFFIC_REPORT, VIDEO_REPORT, VIDEOS
-from viewledger.sources.calls import BACKFILL_BACKOFF, DAILY_BACKOFF, Backoff, Caller, Transport
+from viewledger.sources.calls import BACKFILL_BACKOFF, DAILY_BACKOFF, Backoff, Transport
 from viewledger.sources.landing import land, read_landed
+from viewledger.sources.requests import batched_videos, batches_of, requests_of, singly
+from viewledger.sources.warehouse import Warehouse
 
-IDS_PER_CALL = 50
-
-# The query parameters that all calls of a kind share. Metrics come back in the order asked for.
-FIXED_PARAMETERS = {
-    PLAYLIST: {"part": "contentDetails", "maxResults": "50"},
-    VIDEOS: {"part": "snippet,contentDetails,statistics"},
-    VIDEO_REPORT: {
-        "ids": "channel==MINE",
-        "dimensions": "video",
-        "metrics": "estimatedMinutesWatched,averageViewDuration,averageViewPercentage,"
-        "subscribersGained,subscribersLost,shares",
-        "sort": "-estimatedMinutesWatched",
-        "maxResults": "200",
-    },
-    TRAFFIC_REPORT: {
-        "ids": "channel==MINE",
-        "dimensions": "insightTrafficSourceType",
-        "metrics": "views,estimatedMinutesWatched",
-    },
-}
-
-_ONE_DAY = {"startDate": "string(data_date)", "endDate": "string(data_date)"}
-
-
-def _requests(rows: DataFrame, kind: str, key: str, **parameters: str) -> DataFrame:
-    """One request per row, with its key and its own parameters given as SQL."""
-    values = {name: f"'{value}'" for name, value in FIXED_PARAMETERS[kind].items()} | parameters
-    pairs = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return rows.selectExpr(
-        f"'{kind}' AS kind",
-        "channel_id",
-        "data_date",
-        f"{key} AS request_key",
-        f"map({pairs}) AS parameters",
-    )
-
-
-def _batch_requests(listed: DataFrame) -> DataFrame:
-    playlist = ["channel_id", "data_date", "playlist_id"]
-    laned = listed.withColumn("lane", hashed_lane("video_id"))
-    batches = (
-        with_running(laned, playlist, ["lane", "video_id"], F.col("lane"), position=("sum", "1"))
-        .groupBy(*playlist, F.expr(f"(position - 1) DIV {IDS_PER_CALL} + 1").alias("batch_no"))
-        .agg(F.expr("array_join(sort_array(collect_list(video_id)), ',') AS ids"))
-    )
-    return _requests(batches, VIDEOS, "playlist_id || ':' || batch_no", id="ids")
-
-
-def _report_requests(playlists: DataFrame, videos: DataFrame) -> DataFrame:
-    one_video = "'video==' || video_id"
-    return stack(
-        [
-            _requests(playlists, VIDEO_REPORT, "playlist_id", **_ONE_DAY),
-            _requests(videos, TRAFFIC_REPORT, "video_id", filters=one_video, **_ONE_DAY),
-        ]
-    )
+# The callers travel with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(calls)
+
+_ASKED = {**{name: RESPONSES.columns[name] for name in REQUEST}, "asked": "string"}
+ANSWERED = Table("answered", {**_ASKED, "page_no": "int"}, partition="data_date")
+
+# Landed as attempt 0 for a page or batch that a later fetch no longer needs, so that it is empty.
+SUPERSEDED_BODY = '{"superseded":true}'
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Calls the services from at most ``concurrency`` tasks, and lands what they answer."""
+    """Makes at most ``concurrency`` calls at once, and lands what the services answer.
+
+    A wave has that many tasks of about ``requests_per_task``, the most that a lost task repeats.
+    """
 
-    transport: Transport
+    transport: Transport | None
     landing: str
     concurrency: int = 8
+    requests_per_task: int = 2000
 
     def fetch_day(
         self,
@@ -95,60 +59,148 @@ class Fetcher:
         run_date: date,
         lookback_days: int,
         backoff: Backoff = DAILY_BACKOFF,
-    ) -> DataFrame:
+    ) -> None:
         """Land all that the daily job needs, for rows of channel_id and playlist_id.
 
-        Returns the responses.
+        A channel with an unreadable page could load nothing, so no more is asked for it.
         """
-        playlists = playlists.select("channel_id", "playlist_id").distinct()
-        today = playlists.withColumn("data_date", F.lit(run_date))
-        first_pages = _requests(today, PLAYLIST, "playlist_id", playlistId="playlist_id")
-        pages = self._fetch(first_pages, backoff)
-        listed = checkpointed(
-            playlist_video_ids(pages)
-            .groupBy("channel_id", F.col("run_date").alias("data_date"), "video_id")
-            .agg(F.expr("min(substring_index(request_key, ':', 1)) AS playlist_id"))
-        )
-        settled = F.date_sub("data_date", lookback_days)
-        reports = _report_requests(
-            today.withColumn("data_date", settled), listed.withColumn("data_date", settled)
+        spark, report_day = playlists.sparkSession, run_date - timedelta(lookback_days)
+        journal = self._journal(spark, f"day-{run_date}-{lookback_days}")
+        playlists = singly(playlists.select("channel_id", "playlist_id").distinct(), "playlist_id")
+        self._fetch(requests_of(PLAYLIST, playlists, run_date), backoff, journal)
+
+        pages = decided_requests(read_landed(spark, self.landing, [run_date]), PLAYLIST)
+        pages = checkpointed(pages.join(journal.read(ANSWERED), list(REQUEST)))
+        broken = splittable(pages.where(IS_NOT_OK).select("channel_id").distinct())
+        sound = pages.join(broken, "channel_id", "left_anti").selectExpr(
+            "channel_id", "asked AS playlist_id", "page_no", "entries.video_id AS video_ids"
         )
-        return stack([pages, self._fetch(stack([_batch_requests(listed), reports]), backoff)])
+        batches = batches_of(sound)
+        requests = [
+            requests_of(VIDEOS, batches, run_date),
+            requests_of(VIDEO_REPORT, batches, report_day),
+            requests_of(TRAFFIC_REPORT, singly(batched_videos(batches), "video_id"), report_day),
+        ]
+        self._fetch(stack(requests), backoff, journal)
+        scope = {PLAYLIST: [run_date], VIDEOS: [run_date], VIDEO_REPORT: [report_day]}
+        self._finish(journal, scope, sound, stack([pages, *requests[:2]]))
 
     def fetch_backfill(
         self,
-        playlists: DataFrame,
-        pending: DataFrame,
+        pages: DataFrame,
+        wanted: DataFrame,
         period: DayRange,
         backoff: Backoff = BACKFILL_BACKOFF,
     ) -> DataFrame:
-        """Land the playlists' video reports for a period, and a work list of traffic reports.
+        """Land a period's video reports for all listed videos, and the ``wanted`` traffic reports.
 
-        A video is asked for under the channel that last listed it, or under '' if none has.
-        Returns the responses.
+        ``pages`` has channel_id, playlist_id, page_no and video_ids; ``wanted`` has video_id and
+        activity_date. Only its owner may ask about a video, so wanted ones on no list are not asked
+        for. Returns those ownerless videos.
         """
-        owners = (
-            playlist_video_ids(read_landed(pending.sparkSession, self.landing))
-            .groupBy("video_id")
-            .agg(F.expr("max(struct(run_date, channel_id)).channel_id AS channel_id"))
+        journal = self._journal(pages.sparkSession, f"backfill-{period.start}-{period.end}")
+        batches = batches_of(pages)
+        owned = singly(batched_videos(batches).join(wanted, "video_id"), "video_id")
+        reports = requests_of(VIDEO_REPORT, batches, F.explode(period.as_array()))
+        traffic = requests_of(TRAFFIC_REPORT, owned, F.col("activity_date"))
+        self._fetch(stack([reports, traffic]), backoff, journal)
+        self._finish(journal, {VIDEO_REPORT: period.days}, pages, reports)
+        return wanted.select("video_id").distinct().join(batched_videos(batches), "video_id", "anti")
+
+    def _caller(self, backoff: Backoff) -> calls.Caller:
+        return calls.Caller(self.transport, backoff)
+
+    def _equipped(self, requests: DataFrame) -> DataFrame:
+        """The requests with whatever else the caller needs to answer them."""
+        return requests
+
+    def _journal(self, spark: SparkSession, name: str) -> Warehouse:
+        """That of the unfinished fetch of this name, or a new one."""
+        folders.make_folder(spark, folder := f"{self.landing}/_fetches/{name}")
+        number = max(map(int, folders.names_in(spark, folder)), default=1)
+        number += folders.exists(spark, f"{folder}/{number}/finished")
+        return Warehouse(spark, f"{folder}/{number}")
+
+    def _fetch(self, requests: DataFrame, backoff: Backoff, journal: Warehouse) -> None:
+        spark = requests.sparkSession
+        own_key = F.expr(f"IF(kind = '{PLAYLIST}', asked, request_key)")
+        answered = journal.read(ANSWERED).withColumn("request_key", own_key)
+        remaining = checkpointed(requests.join(answered, list(_ASKED), "left_anti"))
+        waves = math.ceil(remaining.count() / (self.concurrency * self.requests_per_task))
+        remaining = self._equipped(remaining).withColumn(
+            "wave", F.pmod(F.xxhash64(*REQUEST), F.lit(max(waves, 1)))
         )
-        videos = (
-            pending.selectExpr("video_id", "activity_date AS data_date")
-            .join(owners, "video_id", "left")
-            .fillna({"channel_id": ""})
+        queue = Warehouse(spark, scratch_folder(spark))
+        queued = Table("requests", dict(remaining.dtypes), partition="wave")
+        columns = ANSWERED.columns | RESPONSES.columns
+        answer_ddl = ", ".join(f"{n} {t}" for n, t in columns.items() if n != "response_id")
+        for wave in sorted(queue.append(queued, remaining).partitions):
+            # Checkpointed, the answers survive their executors, so no finished call is made again.
+            responses = checkpointed(
+                queue.read(queued, [wave])
+                .drop("wave")
+                .repartition(self.concurrency, *REQUEST)
+                .sortWithinPartitions("channel_id")
+                .mapInPandas(self._caller(backoff).answer_all, answer_ddl)
+                .withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "fetched_at"))
+            )
+            land(responses, self.landing)
+            journal.append(ANSWERED, responses.where("attempt = 1"), rebalance=False)
+
+    def _finish(
+        self,
+        journal: Warehouse,
+        days_by_kind: dict[str, list[date]],
+        channels: DataFrame,
+        current: DataFrame,
+    ) -> None:
+        """Empty the channels' earlier requests that are not ``current``, and close the journal.
+
+        Left standing, the last batch of a catalog that has shrunk would load its videos twice.
+        """
+        earlier = stack(
+            read_landed(journal.spark, self.landing, days).where(F.col("kind") == kind)
+            for kind, days in days_by_kind.items()
+        )
+        stale = (
+            earlier.groupBy(*REQUEST)
+            .agg(F.expr("max(struct(fetched_at, attempt)) AS last"))
+            .where("last.attempt > 0")
+            .join(current.select(*REQUEST), list(REQUEST), "left_anti")
+            .join(splittable(channels.select("channel_id").distinct()), "channel_id", "left_semi")
         )
-        every_day = playlists.distinct().withColumn("data_date", F.explode(period.as_array()))
-        return self._fetch(_report_requests(every_day, videos), backoff)
-
-    def _fetch(self, requests: DataFrame, backoff: Backoff) -> DataFrame:
-        answer_columns = [f"{n} {t}" for n, t in RESPONSES.columns.items() if n != "response_id"]
-        # Checkpointed, the answers survive their executors, so no finished call is made again.
-        responses = checkpointed(
-            requests.repartition(self.concurrency, *REQUEST)
-            .sortWithinPartitions("channel_id")
-            .mapInPandas(Caller(self.transport, backoff).answer_all, ", ".join(answer_columns))
-            .withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "fetched_at"))
-            .select(*RESPONSES.columns)
+        emptied = stale.selectExpr(
+            *REQUEST,
+            "0 AS attempt",
+            "last.fetched_at + INTERVAL 1 MICROSECOND AS fetched_at",
+            "200 AS status",
+            "string(NULL) AS error",
+            f"'{SUPERSEDED_BODY}' AS body",
+        ).withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "fetched_at"))
+        land(emptied, self.landing)
+        folders.make_folder(journal.spark, f"{journal.root}/finished")
+
+
+@dataclass(frozen=True)
+class ReplayFetcher(Fetcher):
+    """Fetches from a recording of the services in place of the network, for rehearsals.
+
+    Each request is joined to its recorded ``replies``. A call that was not recorded times out.
+    """
+
+    replies: DataFrame = field(kw_only=True)
+
+    def _caller(self, backoff: Backoff) -> calls.Caller:
+        return calls.ReplayCaller(None, backoff)
+
+    def _equipped(self, requests: DataFrame) -> DataFrame:
+        subject = F.expr(f"IF(kind = '{PLAYLIST}', substring_index(asked, ':', 1), asked)")
+        call = ["kind", "channel_id", "data_date", "subject"]
+        recorded = (
+            self.replies.withColumn("subject", subject)
+            .groupBy(*call)
+            .agg(F.expr("to_json(collect_set(struct(asked, attempt, status, error, body)))"))
+            .toDF(*call, "replies")
         )
-        land(responses, self.landing)
-        return responses
+        joined = requests.withColumn("subject", subject).join(recorded, call, "left")
+        return joined.drop("subject").fillna({"replies": "[]"})

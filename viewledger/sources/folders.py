@@ -1,6 +1,8 @@
 """Looking at and making folders, on whichever file system a path names."""
 
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder of a unique name, which is removed again unless the block fails."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)

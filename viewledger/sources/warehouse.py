@@ -3,6 +3,9 @@
 Spark writes a replacement beside the table and moves each partition into place only after every
 task has succeeded. So a failed write leaves the old rows, and a partition is never half written.
 That takes a file system that renames folders atomically, and one writer per table at a time.
+
+The move is a delete and then a rename. A load that stops between the two is simply run again, but a
+merge would have lost the rows that it meant to keep. So merges go through ``rewrite``.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from viewledger.runtime import run_together
 from viewledger.schemas import STORED_TABLES, Table
 from viewledger.sources import folders
-from viewledger.sources.dataset import no_rows
+from viewledger.sources.dataset import newest_days, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -74,10 +77,7 @@ class Warehouse:
 
     def latest_day(self, table: Table) -> date | None:
         """The greatest date with rows, found from the names of folders without opening a file."""
-        prefix = f"{table.partition}="
-        names = [n for n in folders.names_in(self.spark, self.path(table)) if n.startswith(prefix)]
-        newest = next(folders.filled(self.spark, self.path(table), sorted(names)[::-1]), None)
-        return date.fromisoformat(newest.removeprefix(prefix)) if newest else None
+        return max(newest_days(self.spark, self.path(table), table, 1), default=None)
 
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions of it, in which case no other is even listed.
@@ -93,9 +93,9 @@ class Warehouse:
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
         return reader.parquet(*paths).selectExpr(*table.columns)
 
-    def read_latest(self, table: Table) -> DataFrame:
-        day = self.latest_day(table)
-        return self.read(table, [day] if day else [])
+    def read_latest(self, table: Table, dates: int = 1) -> DataFrame:
+        """The rows of the table's newest ``dates`` dates, without opening any other."""
+        return self.read(table, newest_days(self.spark, self.path(table), table, dates))
 
     def read_by_table(
         self, *tables: Table, days: Sequence[date] | None = None
@@ -108,18 +108,45 @@ class Warehouse:
 
         Rows that come grouped by partition, as those of a stream do, need no ``rebalance``.
         """
+        self.finish_rewrites(table)
         return self._write(table, rows, "append", rebalance)
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Iterable[Partition] = ()
     ) -> Written:
-        """Replace each partition that ``rows`` fall in, and clear the ``partitions`` that get none.
-
-        The rows may derive from the table itself.
+        """Replace each partition that ``rows`` fall in; clear the ``partitions`` that get none."""
+        self.finish_rewrites(table)
+        return self._overwrite(table, rows, partitions)
+
+    def rewrite(
+        self,
+        table: Table,
+        partitions: Sequence[Partition],
+        change: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace partitions by what ``change`` makes of their rows, losing none to a stop.
+
+        The new rows are first written in full to a pending folder. If moving them into the table is
+        cut short, the table's next write finishes that before anything else.
         """
-        written = self._write(table, rows, "overwrite", rebalance=True)
-        self.clear(table, set(partitions) - written.partitions)
-        return written
+        self.finish_rewrites(table)
+        with folders.kept_on_failure(self.spark, f"{self.root}/_pending/{table.name}") as pending:
+            conformed(change(self.read(table, partitions)), table).write.parquet(f"{pending}/rows")
+            for partition in partitions:
+                folders.make_folder(self.spark, f"{pending}/partitions/{_written(partition)}")
+            # This mark goes first again, so a half removed folder is never taken as ready.
+            with folders.kept_on_failure(self.spark, f"{pending}/ready"):
+                self._apply_pending(table, pending)
+
+    def finish_rewrites(self, table: Table) -> None:
+        """Complete a ``rewrite`` that was stopped after its new rows had been written."""
+        parent = f"{self.root}/_pending/{table.name}"
+        for name in folders.names_in(self.spark, parent):
+            pending = f"{parent}/{name}"
+            is_ready = bool(folders.names_in(self.spark, f"{pending}/ready"))
+            if is_ready and not folders.exists(self.spark, f"{pending}/done"):
+                log.warning("Finishing a stopped rewrite of %s", table.name)
+                self._apply_pending(table, pending)
 
     def import_history(self, history: Mapping[Table, DataFrame]) -> None:
         """Copy existing rows into their tables. Importing twice equals importing once."""
@@ -128,18 +155,36 @@ class Warehouse:
 
     def clear(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Overwrite partitions with no rows. One that the table lacks is no error."""
+        self.finish_rewrites(table)
+        self._clear(table, partitions)
+
+    def _apply_pending(self, table: Table, pending: str) -> None:
+        parse = date.fromisoformat if table.columns[table.partition] == "date" else int
+        partitions = map(parse, folders.names_in(self.spark, f"{pending}/partitions"))
+        rows = self.spark.read.schema(table.ddl).parquet(f"{pending}/rows")
+        self._overwrite(table, rows, partitions)
+        folders.make_folder(self.spark, f"{pending}/done")
+
+    def _overwrite(self, table: Table, rows: DataFrame, partitions: Iterable[Partition]) -> Written:
+        written = self._write(table, rows, "overwrite", rebalance=True)
+        self._clear(table, set(partitions) - written.partitions)
+        return written
+
+    def _clear(self, table: Table, partitions: Iterable[Partition]) -> None:
+        if not (holding := self._holding(table, partitions)):
+            return
         values = ", ".join(
             f"CAST(NULL AS {sql_type})"
             for name, sql_type in table.columns.items()
             if name != table.partition
         )
-        for partition in self._holding(table, partitions).values():
+        target, frames = self.catalog_name(table), {}
+        if not target:
+            target = "{stored}"
+            frames["stored"] = self.spark.read.schema(table.ddl).parquet(self.path(table))
+        for partition in holding.values():
             nothing = f"{_partition_clause(table, partition)} SELECT {values} WHERE false"
-            if name := self.catalog_name(table):
-                self.spark.sql(f"INSERT OVERWRITE {name} {nothing}")
-            else:
-                stored = self.spark.read.schema(table.ddl).parquet(self.path(table))
-                self.spark.sql(f"INSERT OVERWRITE {{stored}} {nothing}", stored=stored)
+            self.spark.sql(f"INSERT OVERWRITE {target} {nothing}", **frames)
             log.info("Cleared %s of %s", partition, table.name)
 
     def _register(self, table: Table, location: str) -> None:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.dates import more_seconds_than, time_slot
 from viewledger.functions.statuses import IS_FAILURE, IS_OTHER_FAILURE, IS_THROTTLED
-from viewledger.operators.frames import distinct_values
+from viewledger.operators.frames import distinct_values, stack
+from viewledger.runtime import checkpointed
 from viewledger.schemas import Table
 from viewledger.settings import JOB_TIME_LIMIT_SECONDS
 from viewledger.sources.warehouse import Warehouse
@@ -98,29 +100,56 @@ def start_fetch_sessions(
     A session ends where more than ten minutes pass without a call. A late call can unite two.
     """
     period = partial(period_of, period_hours=period_hours)
-    open_until = period(f"session_end + INTERVAL {SESSION_GAP_SECONDS} SECONDS")
 
     def refresh(calls: DataFrame, touched: list[int]) -> None:
         warehouse.replace(SESSION_PIECES, _session_pieces(calls))
-        within_reach = warehouse.read(FETCH_SESSIONS).where(open_until >= min(touched))
-        changing = touched + distinct_values(within_reach, "period")
-        # The period before shows which pieces merely continue a session that cannot have changed.
-        pieces = warehouse.read(SESSION_PIECES).where(F.col("period") >= min(changing) - 1)
-        sessions = _sessions(pieces).withColumn("period", period("session_start"))
-        changed = sessions.where(F.col("period") >= min(changing))
-        warehouse.replace(FETCH_SESSIONS, changed, changing)
+        sessions = _sessions_through(warehouse, touched, period)
+        spanned = F.explode(F.sequence(period("session_start"), period("session_end")))
+        # A stored session that one of these has taken in began in one of its slots.
+        slots = F.explode(F.sequence(_slot("session_start"), _slot("session_end"))).alias("slot")
+
+        def with_sessions(stored: DataFrame) -> DataFrame:
+            others = stored.withColumn("slot", _slot("session_start")).join(
+                sessions.select("channel_id", slots), ["channel_id", "slot"], "left_anti"
+            )
+            return stack([others, sessions.withColumn("period", period("session_start"))])
+
+        warehouse.rewrite(FETCH_SESSIONS, distinct_values(sessions, spanned), with_sessions)
 
     calls = responses.withColumn("period", period("fetched_at"))
     return start_journal(calls, warehouse, SESSION_JOURNAL, refresh, every)
 
 
+def _sessions_through(
+    warehouse: Warehouse, touched: list[int], period: Callable[[str], Column]
+) -> DataFrame:
+    """The whole sessions with a call in the touched periods.
+
+    Only the pieces of those periods and their neighbours are read, and further ones, twice as far
+    each time, while such a session might go on beyond them.
+    """
+    gap = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
+    reach = F.explode(F.sequence(period(f"session_start - {gap}"), period(f"session_end + {gap}")))
+    read, unread, margin = set(), set(touched), 1
+    while unread:
+        read |= {number + step for number in unread for step in range(-margin, margin + 1)}
+        pieces = warehouse.read(SESSION_PIECES, read)
+        sessions = _sessions(pieces.withColumn("is_touched", F.col("period").isin(touched)))
+        sessions = checkpointed(sessions.where("is_touched"))
+        unread, margin = set(distinct_values(sessions, reach)) - read, 2 * margin
+    return sessions
+
+
+def _slot(instant: str) -> Column:
+    return time_slot(instant, SESSION_GAP_SECONDS)
+
+
 def _session_pieces(calls: DataFrame) -> DataFrame:
     """A channel's calls per slot as long as the gap, which no session can end within.
 
     So even the busiest channel has only 144 pieces a day to put in order.
     """
-    slot = time_slot("fetched_at", SESSION_GAP_SECONDS).alias("slot")
-    return calls.groupBy("channel_id", "period", slot).agg(
+    return calls.groupBy("channel_id", "period", _slot("fetched_at").alias("slot")).agg(
         F.min("fetched_at").alias("session_start"),
         F.max("fetched_at").alias("session_end"),
         F.count("*").alias("responses"),
@@ -141,6 +170,7 @@ def _sessions(pieces: DataFrame) -> DataFrame:
             F.max("session_end").alias("session_end"),
             F.sum("responses").alias("responses"),
             F.sum("failures").alias("failures"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
         .withColumn("over_limit", over_limit)
     )

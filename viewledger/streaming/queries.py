@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.quality.coverage import control_totals
 from viewledger.runtime import scratch_folder
-from viewledger.schemas import RESPONSES, RUN_LOGS, STATS, TRAFFIC
+from viewledger.schemas import RESPONSES, RUN_LOGS, STATS, STORED_TABLES, TRAFFIC
 from viewledger.sources.dataset import read_table, stream_table
 from viewledger.sources.landing import land
 from viewledger.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = _new_warehouse(spark), scratch_folder(spark)
     land(read_table(spark, data_dir, RESPONSES), landing)
     ingest.start_ingest(warehouse, landing).awaitTermination()
-    return ingest.control_totals(warehouse)
+    return control_totals(warehouse.read_by_table(*STORED_TABLES))
 
 
 def stream_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def stream_video_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's newest counters and its latest gain in views."""
     warehouse, stats = _new_warehouse(spark), stream_table(spark, data_dir, STATS)
     totals.start_video_counters(stats, warehouse).awaitTermination()
-    return warehouse.read(totals.VIDEO_COUNTERS).drop("previous_views", "shard")
+    return totals.VIDEO_COUNTERS.read(warehouse).drop("previous_views")
 
 
 def stream_request_failures(spark: SparkSession, data_dir: str) -> DataFrame:

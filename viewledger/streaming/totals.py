@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.operators.snapshots import one_per_day, video_timeline
-from viewledger.plans.merges import VIDEO_SHARDS, merge_by_video
 from viewledger.schemas import TRAFFIC, Table
+from viewledger.sources.layers import LayeredTable
 from viewledger.sources.warehouse import Warehouse
 from viewledger.streaming.runner import start_batches, start_journal
 
@@ -29,7 +30,7 @@ TRAFFIC_TOTALS = Table(
 
 _COUNTERS = ("view_count", "like_count", "comment_count")
 
-VIDEO_COUNTERS = Table(
+_COUNTER_LAYERS = Table(
     "video_counters",
     {
         "video_id": "string",
@@ -40,9 +41,9 @@ VIDEO_COUNTERS = Table(
         "previous_date": "date",
         "views_gained": "bigint",
         "previous_views": "bigint",
-        "shard": "int",
+        "layer": "int",
     },
-    partition="shard",
+    partition="layer",
     required=("video_id",),
 )
 
@@ -64,19 +65,16 @@ def start_traffic_totals(
 
 
 def start_video_counters(
-    stats: DataFrame, warehouse: Warehouse, every: str | None = None, shards: int = VIDEO_SHARDS
+    stats: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per video with its newest counters, in whatever order snapshots arrive.
 
     A video's two newest dates are all that later rows are measured against, so that row is all the
-    state there is.
+    state there is. ``VIDEO_COUNTERS.read`` gives the table.
     """
-
-    def merge(batch: DataFrame) -> None:
-        merge_by_video(warehouse, VIDEO_COUNTERS, batch, _newest_counters, shards)
-
+    merge = partial(VIDEO_COUNTERS.merge, warehouse)
     incoming = stats.selectExpr("video_id", "snapshot_date AS latest_date", *_COUNTERS)
-    return start_batches(incoming, warehouse, VIDEO_COUNTERS.name, merge, every)
+    return start_batches(incoming, warehouse, _COUNTER_LAYERS.name, merge, every)
 
 
 def _newest_counters(rows: DataFrame) -> DataFrame:
@@ -99,3 +97,6 @@ def _newest_counters(rows: DataFrame) -> DataFrame:
         .where("next_date IS NULL")
         .selectExpr("* EXCEPT (next_date)", "view_count - previous_views AS views_gained")
     )
+
+
+VIDEO_COUNTERS = LayeredTable(_COUNTER_LAYERS, _newest_counters)
