@@ -14,7 +14,9 @@ from viewledger.llm.chat_layouts import Layout, LayoutRegistry, Turns, field_pat
 
 TEMPLATE = ChatTemplate()
 CONTROLS = [TEMPLATE.turn_start, TEMPLATE.text_start, TEMPLATE.turn_end, *TEMPLATE.reserved]
-HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "<|im_", "end|>", "\n", "😀"])).map("".join)
+HOSTILE = st.lists(
+    st.sampled_from([*CONTROLS, "\\", "<", "<|im_", "end|>", "\n", "😀"])
+).map("".join)
 EXCHANGE = [("user", "Hi"), ("assistant", "Yes")]
 
 
@@ -51,10 +53,24 @@ def test_layouts_become_the_same_turns(spark):
     cases = [
         ({"prompt": "Hi", "completion": "Yes", "id": 7}, EXCHANGE),
         ({"instruction": "Hi", "input": "", "output": "Yes"}, EXCHANGE),
-        ({"instruction": "Hi", "input": "x", "output": 4}, [("user", "Hi\n\nx"), ("assistant", "4")]),
+        (
+            {"instruction": "Hi", "input": "x", "output": 4},
+            [("user", "Hi\n\nx"), ("assistant", "4")],
+        ),
         ({"system": "Be", "question": "Hi", "answer": "Yes"}, [("system", "Be"), *EXCHANGE]),
-        ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]}, EXCHANGE),
-        ({"messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": parts}]}, EXCHANGE),
+        (
+            {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes"}]},
+            EXCHANGE,
+        ),
+        (
+            {
+                "messages": [
+                    {"role": "user", "content": "Hi"},
+                    {"role": "assistant", "content": parts},
+                ],
+            },
+            EXCHANGE,
+        ),
         ({"contents": [{"role": "model", "parts": parts}]}, EXCHANGE[1:]),
         ({"role": None, "text": None}, [("", "")]),
         ({"ask": "Hi"}, EXCHANGE[:1]),
@@ -94,7 +110,9 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     turns = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(3000)]
     rows = [(1, n, [turn]) for n, turn in enumerate(turns)]
     ddl = "conv_id long, position long, turns array<struct<role: string, text: string>>"
-    parts = TEMPLATE.format(spark.createDataFrame(rows, ddl), section_positions=500, part_chars=2000)
+    parts = TEMPLATE.format(
+        spark.createDataFrame(rows, ddl), section_positions=500, part_chars=2000
+    )
     assert max(len(row.text) for row in parts.collect()) < 4000
     assert unordered(TEMPLATE.audit(parts)) == [digests(1, turns)]
 

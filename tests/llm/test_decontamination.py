@@ -82,7 +82,12 @@ ITEMS = [
 
 @pytest.mark.parametrize(
     ("rows", "items", "automaton_bytes"),
-    [(awkward_rows(), ITEMS, 10**6), (awkward_rows(), ITEMS, 60), ([], ITEMS, 999), ([(1, None)], [], 9)],
+    [
+        (awkward_rows(), ITEMS, 10**6),
+        (awkward_rows(), ITEMS, 60),
+        ([], ITEMS, 999),
+        ([(1, None)], [], 9),
+    ],
     ids=["awkward", "several automata", "no documents", "no items"],
 )
 def test_awkward_rows_and_clashing_columns(spark, rows, items, automaton_bytes):
@@ -100,5 +105,7 @@ def test_coverage_drops_a_document_and_length_cuts_a_span(spark):
         (3, f"Ünder ({long}) {prose(4, 1100)}"),
         (4, None),
     ]
-    left = Decontamination().remove(documents(spark, rows), benchmark(spark, [(1, long), (2, short)]))
+    left = Decontamination().remove(
+        documents(spark, rows), benchmark(spark, [(1, long), (2, short)])
+    )
     assert unordered(left) == [rows[1], (3, f"Ünder () {prose(4, 1100)}"), rows[3]]

@@ -41,7 +41,11 @@ def test_labels_of_the_sample_corpus(spark, test_data):
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "none"])
 def test_awkward_rows_and_clashing_columns(spark, rows):
-    rows = rows and rows + [(20, "cc CC-by cc by"), (20, "écc by all rights"), (21, "cc by " * 3000)]
+    rows = rows and rows + [
+        (20, "cc CC-by cc by"),
+        (20, "écc by all rights"),
+        (21, "cc by " * 3000),
+    ]
     found = LicenseScan().scan(with_clashing_columns(documents(spark, rows)))
     assert unordered(found.drop("labels", "score")) == unordered(brute_force(*r) for r in rows)
 

@@ -13,9 +13,9 @@ from viewledger.llm.main_text import BlockLabeller
 from viewledger.llm.page_examples import PageComposer
 
 FIRST = "The river rose for three days, and the town moved its market up to the old school yard."
-SECOND = "By Friday the water had gone back, leaving mud & reeds on every step of the lower streets."
+SECOND = "By Friday the water had gone back, leaving mud & reeds on every step of the low streets."
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{html.escape(SECOND)}</p>"
-REMARK = "<p>I was there on the second day and it was much worse than this report makes it sound.</p>"
+REMARK = "<p>I was there on the first day and it was far worse than this report makes it sound.</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>Sport</a><li><a href=/b>Weather</a></ul>"
 
 
@@ -40,7 +40,7 @@ def test_articles_of_the_sample_pages(spark, test_data):
     "page",
     [
         f"<header><h1>Gazette</h1></header><main><article>{STORY}</article><aside>{REMARK}</aside>",
-        f"<div id=cookieNotice>{REMARK}</div><div class='post-content'>{STORY}</div><footer>{REMARK}",
+        f"<div id=cookieNotice>{REMARK}</div><div class='post-body'>{STORY}</div><footer>{REMARK}",
         f"<article>{STORY}<div class=ad>Buy boots</div><section id=comments>{REMARK}</section>",
         f"<article>{STORY}</article><div class=comment><article>{REMARK}</article></div>",
         f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© All rights reserved.</div>",
@@ -101,7 +101,8 @@ def test_gradients_match_finite_differences():
 
     for name, slope in lstm.gradients(weights, rows, lengths, labels).items():
         step = random.normal(scale=1e-6, size=slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-4)
+        difference = (loss(name, step) - loss(name, -step)) / 2
+        assert difference == pytest.approx((slope * step).sum(), rel=1e-4)
 
 
 def test_a_label_can_depend_on_both_ends_of_the_sequence():

@@ -6,8 +6,8 @@ import corpus_pipeline
 from tests.llm.corpora import awkward_rows, documents, prose, with_clashing_columns
 
 
-def data_folder(spark, folder, rows: list[tuple], item: str) -> str:
-    rows = [(n, text, "en", f"s{(n or 0) % 3}", text and len(text) or 0) for n, text in rows]
+def data_folder(spark, folder, rows: list[tuple], item: str, sources: int = 3) -> str:
+    rows = [(n, text, "en", f"s{(n or 0) % sources}", text and len(text) or 0) for n, text in rows]
     docs = documents(spark, rows, "lang string, source string, n_chars long")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -32,7 +32,11 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     for (name, stage), (dropped, cut) in zip(corpus_pipeline.STAGES, effects):
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        texts = {n: t.replace(passage, "") if n in cut else t for n, t in texts.items() if n not in dropped}
+        texts = {
+            n: t.replace(passage, "") if n in cut else t
+            for n, t in texts.items()
+            if n not in dropped
+        }
         assert docs.schema == first.schema
         ours = sorted(docs.select("doc_id", "text", "n_chars").collect())
         assert ours == [(n, text, len(text)) for n, text in texts.items()]
@@ -46,6 +50,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "none"])
 def test_awkward_tables(spark, tmp_path, rows):
-    order = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, prose(8, 20))).collect()
+    folder = data_folder(spark, tmp_path, rows, prose(8, 20), sources=1)
+    order = corpus_pipeline.run(spark, folder).collect()
     first_uses = Counter(row.doc_id for row in order if row.epoch == 0)
     assert first_uses == ({None: 1, -8: 1, 6: 2, 7: 1, 13: 1} if rows else {})

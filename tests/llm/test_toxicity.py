@@ -79,7 +79,9 @@ def test_held_out_accuracy(spark, test_data):
 
 def test_labels_teach_new_terms_and_harmless_neighbours(spark):
     rows = [(n, f"{prose(n, 30)} {'closer' if n % 5 else 'blargh'}") for n in range(100)]
-    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(100)], "doc_id long, toxic int")
+    labels = spark.createDataFrame(
+        [(n, int(n % 5 == 0)) for n in range(100)], "doc_id long, toxic int"
+    )
     assert scores(ToxicityModel.of_lexicon(), "blargh")[0] < 0.3
     model = ToxicityModel.fit(documents(spark, rows), labels)
     found = scores(model, "a blargh", 'he said "blargh"', "you, come closer", "you loser")

@@ -115,7 +115,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive words, including those that cross into the next text."""
+    """A hash of every ``width`` consecutive words, also of those that cross into another text."""
     count = max(len(word_hashes) - width + 1, 0)
     sums = np.zeros(count, np.uint64)
     for place in range(width):

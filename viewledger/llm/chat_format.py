@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import PIECE_BYTES
 
-_ROWS_AT_ONCE = 500
+_SLICE_ROWS = 500
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
@@ -70,7 +70,7 @@ class ChatTemplate:
     def format(
         self, records: DataFrame, section_positions: int = 4096, part_chars: int = 1_000_000
     ) -> DataFrame:
-        """From ``conv_id``, ``position`` and ``turns`` to each conversation's ``text`` and ``loss``.
+        """From ``conv_id``, ``position`` and ``turns`` to conversations' ``text`` and ``loss``.
 
         Records follow by position, null last, and tied ones by their roles and texts; repeated ones
         are all kept. Those with null turns are passed over, and null ids form one conversation.
@@ -93,7 +93,8 @@ class ChatTemplate:
 
         ordered = (
             records.where("turns IS NOT NULL")
-            .selectExpr("conv_id", "position", "turns", f"position DIV {section_positions} AS section")
+            .select("conv_id", "position", "turns")
+            .withColumn("section", F.expr(f"position DIV {section_positions}"))
             .repartition("conv_id", "section")
             .sortWithinPartitions("conv_id", F.asc_nulls_last("position"), "turns")
         )
@@ -124,7 +125,8 @@ class ChatTemplate:
         order = ("conv_id", F.asc_nulls_last("section"), "part")
         ddl = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
                  formatted_chars long"""
-        return _map_rows(formatted.repartition("conv_id").sortWithinPartitions(*order), digests, ddl)
+        ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
+        return _map_rows(ordered, digests, ddl)
 
     @cached_property
     def _control_start(self) -> re.Pattern:
@@ -138,7 +140,7 @@ def _map_rows(rows: DataFrame, transform, ddl: str) -> DataFrame:
     row_type = pa.struct(to_arrow_schema(schema))
 
     def on_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (b.slice(n, _ROWS_AT_ONCE) for b in batches for n in range(0, len(b), _ROWS_AT_ONCE))
+        slices = (b.slice(n, _SLICE_ROWS) for b in batches for n in range(0, len(b), _SLICE_ROWS))
         held, size = [], 0
         for result in transform(row for few in slices for row in few.to_pylist()):
             held.append(result)

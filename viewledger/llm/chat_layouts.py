@@ -22,8 +22,8 @@ from viewledger.llm.documents import packed, unpacked, with_computed
 class Turns(NamedTuple):
     """One turn for the record itself, or for every object at the path ``each``.
 
-    Its role is ``role`` or the value at ``role_at``. Its text is that at the ``text`` paths, with an
-    empty line between parts. An ``optional`` turn is left out if it has no text.
+    Its role is ``role`` or the value at ``role_at``. Its text is that at the ``text`` paths, with
+    an empty line between parts. An ``optional`` turn is left out if it has no text.
     """
 
     text: tuple[str, ...]
@@ -141,7 +141,7 @@ class LayoutRegistry:
                 fitting = (layout for layout in self.layouts if paths.issuperset(layout.required))
                 selected[mark] = max(fitting, key=lambda layout: len(layout.required), default=None)
             layout = selected[mark]
-            results.append((mark, layout.name, layout.read(record)) if layout else (mark, None, None))
+            results.append((mark, layout and layout.name, layout and layout.read(record)))
         return results
 
 

@@ -44,10 +44,11 @@ class Curriculum:
 
     def plan(self, docs: DataFrame, schedules: DataFrame) -> DataFrame:
         """Add ``source_size``, ``target``, the size ``taken`` and each copy's ``positions``."""
-        return unpacked(self._placed(docs, schedules), "source_size", "target", "taken", "positions")
+        placed = self._placed(docs, schedules)
+        return unpacked(placed, "source_size", "target", "taken", "positions")
 
     def mix(self, docs: DataFrame, schedules: DataFrame) -> DataFrame:
-        """One row per copy that is taken, with its ``epoch`` and ``position``, in training order."""
+        """One row per copy taken, with its ``epoch`` and ``position``, in training order."""
         copies = self._placed(docs, schedules).select(
             "row", "draw", F.posexplode("positions").alias("epoch", "position")
         )
@@ -103,7 +104,7 @@ class Curriculum:
             sizes=("sum", "source_size"),
             shares=("sum", "weight"),
         )
-        left = self.budget * F.col("sizes_overall") - self.max_epochs * F.expr("sizes - source_size")
+        left = F.expr(f"{self.budget}D * sizes_overall - {self.max_epochs} * (sizes - source_size)")
         guess = left / F.expr("greatest(shares_overall - shares, 0) + weight")
         level = filling.where("weight > 0").agg(F.max(guess)).scalar()
         target = F.when(F.col("weight") > 0, F.least("cap", level * F.col("weight"))).otherwise(0.0)
@@ -126,7 +127,7 @@ def cycling_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> Data
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Per source: the ``knots``, the ``areas`` up to each knot, and the whole area as ``weight``."""
+    """Per source: the ``knots``, the ``areas`` up to each, and the whole area as ``weight``."""
     problem = "A source needs exactly one schedule, of one or more weights of at least 0"
     checked = f"""IF(count(*) = 1 AND size(first(weights)) > 0
                      AND forall(first(weights), weight -> weight >= 0),

@@ -50,7 +50,8 @@ class SuffixAutomaton:
         self.known_pairs = np.zeros(slots, np.bool_)
         self.known_pairs[gram_hashes(hashes, 2)[spans.run_starts(2)] % slots] = True
         self.shortest = np.full(slots, np.iinfo(np.int32).max, np.int32)
-        np.minimum.at(self.shortest, hashes % slots, np.minimum(np.diff(bounds), window)[spans.owner])
+        window_sizes = np.minimum(np.diff(bounds), window)
+        np.minimum.at(self.shortest, hashes % slots, window_sizes[spans.owner])
 
     def promising_runs(self, texts: Texts, words: Spans) -> Iterator[tuple[int, int]]:
         """The runs of words worth streaming. At a pair that no item has, any match starts anew."""
@@ -162,7 +163,8 @@ class Decontamination:
         rows = packed(docs, **{name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()})
         for number, items in enumerate(self._shards(benchmark)):
             scan = partial(self._scan, SuffixAutomaton(items, self.window_words))
-            rows = with_computed(stored(rows) if number else rows, scan, ddl, "row.text", *_FINDINGS)
+            earlier = stored(rows) if number else rows
+            rows = with_computed(earlier, scan, ddl, "row.text", *_FINDINGS)
         covered = f"n_hit > 0 AND 100 * n_hit >= {self.coverage_percent} * n_words"
         return rows.withColumn("contaminated", F.expr(covered))
 
@@ -177,7 +179,8 @@ class Decontamination:
             size += len(shard[-1][1])
         yield shard
 
-    def _scan(self, automaton: SuffixAutomaton, column: pa.Array, *earlier: pa.Array) -> list[tuple]:
+    def _scan(self, automaton: SuffixAutomaton, column: pa.Array, *earlier: pa.Array) -> list:
+        """Stream a batch of texts, adding to the ``earlier`` findings of other automata."""
         texts = Texts.of(column, lower=True)
         words = texts.words(ALPHANUMERIC)
         firsts = np.searchsorted(words.owner, np.arange(len(texts) + 1)).tolist()
@@ -198,9 +201,10 @@ class Decontamination:
             if hits[text]:
                 starts, stops = union_of_ranges(*np.transpose(hits[text]))
                 n_hit, ranges = (stops - starts).sum(), list(zip(starts.tolist(), stops.tolist()))
-                cuts = np.column_stack([words.starts[first + starts], words.ends[first + stops - 1]])
+                cuts = np.transpose([words.starts[first + starts], words.ends[first + stops - 1]])
                 cuts = cuts[stops - starts > self.max_span_words] - texts.starts[text]
                 if len(cuts):
                     shortened = without_spans(column[text].as_py().encode(), cuts.tolist())
-            results.append((end - first, n_hit, shortened, longest[text], sorted(items[text]), ranges))
+            findings = longest[text], sorted(items[text]), ranges
+            results.append((end - first, n_hit, shortened, *findings))
         return results

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import piece_bounds
-from viewledger.runtime import staged
+from viewledger.runtime import scratch_folder, scratch_scope, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -88,21 +88,28 @@ def with_computed(
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it inside a lambda."""
+    """``body(value)`` with ``value`` evaluated once, even where it is used inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return staged(rows)
+        return staged(rows, path)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def stored_result(steps: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Store what ``steps`` make of the rows, and remove whatever they stored on the way."""
+    path = scratch_folder(rows.sparkSession)
+    with scratch_scope(rows.sparkSession):
+        return stored(steps(rows), path)
+
+
 def bounded_sample(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of some columns and so the same on every run."""
     draw = F.xxhash64(*columns)

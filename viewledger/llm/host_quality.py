@@ -65,9 +65,10 @@ class QualityRules:
     def remove(self, docs: DataFrame, host: Column) -> DataFrame:
         """The documents that are kept."""
         keys = [*IDENTITY, "origin"]
-        rejected = self._verdicts(docs, host).where("NOT kept").withColumn("origin", F.array("host"))
+        # Wrapped in an array, a null host equals itself.
+        verdicts = self._verdicts(docs, host).withColumn("origin", F.array("host"))
         rows = packed(docs, **identity(), origin=F.array(host))
-        return unpacked(rows.join(rejected.select(*keys), keys, "anti"))
+        return unpacked(rows.join(verdicts.where("NOT kept").select(*keys), keys, "anti"))
 
     def _verdicts(self, docs: DataFrame, host: Column) -> DataFrame:
         rows = packed(docs, **identity(), host=host, text=text_or_empty()).drop("row")
@@ -161,7 +162,8 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        gains = F.transform(found, lambda at, n: F.least(at - F.get(found, n - 1), F.lit(REPEAT_WORDS)))
+        whole = F.lit(REPEAT_WORDS)
+        gains = F.transform(found, lambda at, n: F.least(at - F.get(found, n - 1), whole))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def entry(start: Column) -> Column:

@@ -14,7 +14,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # For each element, the open ones that its start ends, as end tags may be left out.
 ENDS = {

@@ -52,7 +52,7 @@ class LexiconMatcher:
             rows.append(np.full(len(symbols) + 1, number_of(self._step(state, None)), np.int32))
             for letter in self._letters_ahead(state):
                 rows[-1][symbols[letter]] = number_of(self._step(state, letter))
-            whole = [(edits, ends[node]) for node, edits, owed in state if node in ends and not owed]
+            whole = [(edits, ends[at]) for at, edits, owed in state if at in ends and not owed]
             accepted.append(min((w for w in whole if w[0] <= allowances[w[1]]), default=(0, -1)))
         self._moves = np.stack(rows)
         self._edits, self._terms = np.transpose(accepted)

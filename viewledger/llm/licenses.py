@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -31,10 +32,10 @@ class Posting(NamedTuple):
     term: str
     template: int
     label: str
-    offset: int
-    weight: float
-    is_key: bool
     keys: int
+    offset: int
+    weight: float = 0.0
+    is_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class LicenseScan:
     Its parts may each stand ``slack`` words off, which allows for added and dropped words.
 
     A null or empty text has no words, no labels and a score of 0. Texts of any length are scanned
-    whole. Every row gets a result, also where ids are null or ids or rows repeat. Equally rare words
-    are indexed in the template's order. An empty table gives an empty result.
+    whole. Every row gets a result, also where ids are null or ids or rows repeat. Equally rare
+    words are indexed in the template's order. An empty table gives an empty result.
     """
 
     templates: tuple[Template, ...] = TEMPLATES
@@ -93,16 +94,17 @@ class LicenseScan:
         """The index, given the inverse document frequency of every word of the templates."""
         postings = []
         for number, (label, text, key_phrases) in enumerate(self.templates):
-            words, keys = _words(text), len(key_phrases)
+            posting = partial(Posting, template=number, label=label, keys=len(key_phrases))
+            words = _words(text)
             rarest = sorted(enumerate(words), key=lambda w: -rarities[w[1]])[: self.rare_words]
             total = sum(rarities[word] for _, word in rarest)
             for at, word in rarest:
-                postings.append(Posting(word, number, label, at, rarities[word] / total, False, keys))
+                postings.append(posting(word, offset=at, weight=rarities[word] / total))
             for phrase in map(_words, key_phrases):
                 starts = [at for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
                 if not starts:
                     raise ValueError(f"The template for {label} lacks its key phrase {phrase}")
-                postings.append(Posting(" ".join(phrase), number, label, starts[0], 0.0, True, keys))
+                postings.append(posting(" ".join(phrase), offset=starts[0], is_key=True))
         return postings
 
     def _rarities(self, split: DataFrame) -> dict[str, float]:

@@ -28,7 +28,9 @@ def probabilities(weights: Weights, rows: np.ndarray, lengths: np.ndarray) -> np
     return _forward(weights, rows, lengths, {})[0]
 
 
-def gradients(weights: Weights, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, rows: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+) -> Weights:
     """Of the mean cross-entropy, by backpropagation through time."""
     tapes = {way: [] for way in _DIRECTIONS}
     predicted, embedded, states = _forward(weights, rows, lengths, tapes)

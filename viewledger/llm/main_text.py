@@ -46,7 +46,7 @@ class BlockLabeller:
 
     @classmethod
     def train(
-        cls, examples: Sequence[tuple[str, str]], hidden: int = 24, updates: int = 500, seed: int = 0
+        cls, examples: Sequence[tuple[str, str]], hidden: int = 24, updates: int = 500
     ) -> BlockLabeller:
         """Learn from pairs of a page and its main text, one block to a line."""
         pages = [(page_blocks(html), main.split("\n")) for html, main in examples]
@@ -54,7 +54,7 @@ class BlockLabeller:
         common = sorted(held, key=lambda name: (-held[name], name))[:PATH_NAMES]
         names = {name: column for column, name in enumerate(common)}
         labelled = [(_vectors(own, names), _labels(own, main)) for own, main in pages if own]
-        return cls(names, lstm.train(labelled, hidden, updates, seed))
+        return cls(names, lstm.train(labelled, hidden, updates, seed=0))
 
     @classmethod
     def fit(
@@ -71,7 +71,8 @@ class BlockLabeller:
         """
         small = pages.select("html").where(F.octet_length("html") <= sample_page_bytes)
         sample = [row.html for row in bounded_sample(small, ["html"], sample_pages).collect()]
-        texts = [block.text for html in sample for block in page_blocks(html) if not block.link_share]
+        blocks = (block for html in sample for block in page_blocks(html))
+        texts = [block.text for block in blocks if not block.link_share]
         composer = PageComposer(texts or [_FILLER], seed=0)
         composed = [composer.example() for _ in range(composed_pages)]
         return cls.train([*filter(None, map(self_labelled, sample)), *composed])

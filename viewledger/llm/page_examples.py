@@ -89,15 +89,15 @@ class PageComposer:
             return f"<{tag}>{draw.choice(plain + linked)}</{tag}>"
 
         if draw.random() < 0.85:
-            title = block("h1", 12)
-            is_wrapped = is_marked and draw.random() < 0.2
-            parts.append(self._element(draw.choice(["header", ".header"]), title) if is_wrapped else title)
+            parts.append(block("h1", 12))
+            if is_marked and draw.random() < 0.2:
+                parts[0] = self._element(draw.choice(["header", ".header"]), parts[0])
         for _ in range(draw.choice([1, 1, 2, 3, 5, 8, 14])):
             kind = draw.choices(["p", "short", "heading", "list", "other"], [10, 3, 2, 2, 2])[0]
             if kind == "list":
                 outer, item = draw.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "td")])
-                items = "".join(block(item, draw.choice([2, 20])) for _ in range(draw.randint(1, 4)))
-                items = self._element(outer, items)
+                entries = [block(item, draw.choice([2, 20])) for _ in range(draw.randint(1, 4))]
+                items = self._element(outer, "".join(entries))
                 parts.append(self._element("table", items) if outer == "tr" else items)
             elif kind == "heading":
                 parts.append(block(draw.choice(["h2", "h3", "h4"]), 8))
@@ -126,10 +126,12 @@ class PageComposer:
             stock = draw.choice(_STOCK_PHRASES[kind]) if is_stock else ""
             return escape(f"{stock} {self._text(most if self._named else 4)}")
 
-        anchors = [f"<a>{escape(self._text(draw.choice([1, 6])))}</a>" for _ in range(draw.randint(2, 5))]
+        captions = [self._text(draw.choice([1, 6])) for _ in range(draw.randint(2, 5))]
+        anchors = [f"<a>{escape(caption)}</a>" for caption in captions]
         listed = self._element("ul", "".join(f"<li>{anchor}</li>" for anchor in anchors))
         links = draw.choice([listed, listed, f"<div>{' | '.join(anchors)}</div>"])
-        heading = self._element("h1" if kind == "header" else draw.choice(["h2", "h3", "h4"]), words(4))
+        level = "h1" if kind == "header" else draw.choice(["h2", "h3", "h4"])
+        heading = self._element(level, words(4))
         prose = [self._element(draw.choice(["p", "p", "div", "li"]), words(100)) for _ in range(3)]
         if kind == "menu":
             inner = links if draw.random() < 0.9 else words(8)

@@ -80,7 +80,7 @@ def with_recurring_marks(texts: DataFrame, mark: KeyedSpans) -> DataFrame:
         .withColumn("recurs", F.expr("recurs OR count(*) OVER (PARTITION BY key) > 1"))
         .where("recurs")
     )
-    return texts.join(_per_document(recurring), IDENTITY, "left")
+    return texts.join(stored(_per_document(recurring)), IDENTITY, "left")
 
 
 def cut_stretches(marked: DataFrame, widen: Callable[[Texts, Spans], Spans]) -> DataFrame:
@@ -234,6 +234,6 @@ def _with_keys(rows: pa.RecordBatch, keys: np.ndarray) -> pa.RecordBatch:
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
-    # A task holds few spans of any one document, so gathering them before the shuffle gains nothing.
+    # A task holds few spans of one document, so gathering them before the shuffle gains nothing.
     gathered = spans.select(*IDENTITY, "span").repartition(*IDENTITY).groupBy(*IDENTITY)
-    return stored(gathered.agg(F.sort_array(F.collect_set("span")).alias("spans")))
+    return gathered.agg(F.sort_array(F.collect_set("span")).alias("spans"))

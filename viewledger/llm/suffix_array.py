@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 
 from viewledger.llm import repeats
 from viewledger.llm.arrays import GOLDEN, Spans, Texts, byte_slices, enumerate_counts, is_among
-from viewledger.llm.documents import IDENTITY, identified_texts, unpacked, with_computed, with_text
+from viewledger.llm.documents import (
+    IDENTITY,
+    identified_texts,
+    stored_result,
+    unpacked,
+    with_computed,
+    with_text,
+)
 
 TRIGGER_BYTES = 8
 # Shorter phrases recur by chance, so counting them would rule out nothing.
@@ -67,26 +74,27 @@ class SuffixArrayDedup:
         return with_text(cut.where((F.size("removed") == 0) | kept.rlike(r"\S")), kept)
 
     def _cut(self, docs: DataFrame, whole_characters: bool) -> DataFrame:
-        texts = identified_texts(docs)
+        return with_computed(
+            repeats.with_spans(docs, stored_result(self._search, identified_texts(docs))),
+            partial(_apply_spans, whole_characters=whole_characters),
+            f"{repeats.REMOVED_DDL}, kept binary",
+            F.col("row.text").cast("binary"),
+            "spans",
+        )
+
+    def _search(self, texts: DataFrame) -> DataFrame:
         marked = repeats.with_recurring_marks(texts, self._fingerprints)
         stretches = repeats.cut_stretches(marked, self._between_unique_phrases)
         crowded = repeats.crowded_keys(
             stretches, lambda batch: self._contexts(batch, np.empty(0))[1], self.group_size
         )
-        spans = repeats.repeated_spans(
+        return repeats.repeated_spans(
             stretches,
             partial(self._contexts, crowded=crowded),
             self._compare_neighbours,
             keep_first=False,
             waves=repeats.wave_count(texts, stretches, 1 + self.min_bytes / self.phrase_bytes),
         )
-        return with_computed(
-            repeats.with_spans(docs, spans),
-            partial(_apply_spans, whole_characters=whole_characters),
-            f"{repeats.REMOVED_DDL}, kept binary",
-            F.col("row.text").cast("binary"),
-            "spans",
-        )
 
     def phrases(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
         """The phrases of all texts, and which are the first and which the last of their text."""

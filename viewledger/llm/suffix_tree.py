@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm import repeats
 from viewledger.llm.arrays import Spans, Texts, gram_hashes, is_among, union_of_ranges
-from viewledger.llm.documents import identified_texts, unpacked, with_computed
+from viewledger.llm.documents import identified_texts, stored_result, unpacked, with_computed
 
 ANCHOR_WORDS = 5
 # How many bytes of their edges the nodes at the top of a subtree are told apart by.
@@ -56,24 +56,25 @@ class SubstringDedup:
         ``removed`` holds the byte ranges of the maximal repeats and ``kept`` the remaining text.
         ``n_words`` counts the words of the whole text and ``n_removed`` those in the repeats.
         """
-        texts = identified_texts(docs)
+        result = with_computed(
+            repeats.with_spans(docs, stored_result(self._search, identified_texts(docs))),
+            _apply_spans,
+            f"{repeats.REMOVED_DDL}, kept string, n_words long, n_removed long",
+            F.col("row.text").cast("binary"),
+            "spans",
+        )
+        return unpacked(result, "removed", "kept", "n_words", "n_removed")
+
+    def _search(self, texts: DataFrame) -> DataFrame:
         marked = repeats.with_recurring_marks(texts, self._anchored_windows)
         stretches = repeats.cut_stretches(marked, _joined)
-        spans = repeats.repeated_spans(
+        return repeats.repeated_spans(
             stretches,
             partial(self._leaves, crowded=self.crowded_prefixes(stretches)),
             _later_leaves_of_deep_nodes,
             keep_first=True,
             waves=repeats.wave_count(texts, stretches, self.min_words),
         )
-        result = with_computed(
-            repeats.with_spans(docs, spans),
-            _apply_spans,
-            f"{repeats.REMOVED_DDL}, kept string, n_words long, n_removed long",
-            F.col("row.text").cast("binary"),
-            "spans",
-        )
-        return unpacked(result, "removed", "kept", "n_words", "n_removed")
 
     def crowded_prefixes(self, stretches: DataFrame) -> list[np.ndarray]:
         """Hashes of the prefixes of 1, 2, 4, ... words that lead too many suffixes."""

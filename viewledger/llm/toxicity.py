@@ -121,14 +121,15 @@ class ToxicityModel:
         learned = [term for term in _telling_words(sample, share, max_terms) if term not in seeds]
         model = replace(cls.of_lexicon(seeds, learned), toxic_share=share)
         model = replace(model, holders=model._count_holders(sample))
-        rows = sample.mapInArrow(model._training_rows, "toxic int, features array<double>").toArrow()
-        features = np.stack(rows["features"].to_numpy())
-        return replace(model, coefficients=_logistic_fit(features, rows["toxic"].to_numpy()))
+        rows = sample.mapInArrow(model._training_rows, "toxic int, features array<double>")
+        toxic, features = (column.to_numpy() for column in rows.toArrow().columns)
+        return replace(model, coefficients=_logistic_fit(np.stack(features), toxic))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of being toxic, and the ``terms`` that were matched."""
         ddl = "score double, terms array<string>"
-        return unpacked(with_computed(packed(docs), self.score_texts, ddl, "row.text"), "score", "terms")
+        scored = with_computed(packed(docs), self.score_texts, ddl, "row.text")
+        return unpacked(scored, "score", "terms")
 
     def score_texts(self, column: pa.Array) -> list[tuple[float, list[str]]]:
         matches = self.matches(column)
@@ -226,7 +227,7 @@ def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[st
         .where(F.col("word").rlike(r"^\p{L}{2,30}$"))
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .withColumn("bound", F.expr("(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / n) + 1)) / (n + 4)"))
+        .selectExpr("*", "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / n) + 1)) / (n + 4) AS bound")
         .where(f"toxic >= {MIN_TOXIC_DOCS} AND bound >= {least_share}")
     )
     return [row.word for row in words.orderBy(F.desc("bound"), "word").limit(limit).collect()]
