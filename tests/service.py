@@ -26,7 +26,9 @@ class Service:
             body = {"items": [item(video_id) for video_id in parameters["id"].split(",")]}
         elif kind == "video_report":
             ids = parameters["filters"].removeprefix("video==").split(",")
-            body = {"rows": [[id_, 1, 1, 1, 1, 1, 1] for id_ in ids[: int(parameters["maxResults"])]]}
+            body = {
+                "rows": [[id_, 1, 1, 1, 1, 1, 1] for id_ in ids[: int(parameters["maxResults"])]]
+            }
         else:
             body = {"rows": [["SUGGESTED", int(parameters["startDate"][-2:]), 0.5]]}
         return Answer(200, body=json.dumps(body))

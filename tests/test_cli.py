@@ -50,7 +50,9 @@ def test_loading_reporting_and_checking(spark, warehouse, landing, tmp_path, run
 
 
 @pytest.mark.parametrize("command", ["ingest", "refresh-reports {output}"])
-def test_every_daily_path_takes_the_lookback_and_the_policy(spark, warehouse, landing, run, command):
+def test_every_daily_path_takes_the_lookback_and_the_policy(
+    spark, warehouse, landing, run, command
+):
     land(frame(spark, RESPONSES, [*whole_run(10, "a"), traffic_report(8, "a", 7)]), landing)
     warehouse.append(ANALYTICS, frame(spark, ANALYTICS, [row("old", 8)]))
     run(f"{command} {{landing}} {{root}} --lookback-days 2 --own-date --keep-unanswered")
@@ -65,7 +67,9 @@ def test_fetching_and_loading_in_one_command(warehouse, tmp_path, monkeypatch, r
     (tmp_path / "playlists.csv").write_text("channel_id,playlist_id\nc1,p\n")
     common = f"{{landing}} {{root}} --api-key-file {tmp_path}/key --token-folder {tmp_path}"
     common += " --catalog-url https://catalog.example --activity-url https://activity.example"
-    run(f"fetch-and-load {common} {{output}} --playlists {tmp_path}/playlists.csv --date 2025-03-10")
+    run(
+        f"fetch-and-load {common} {{output}} --playlists {tmp_path}/playlists.csv --date 2025-03-10"
+    )
     run(f"fetch-and-backfill {common} --start 2025-03-01 --end 2025-03-02")
     per_day = warehouse.read(ANALYTICS).groupBy("snapshot_date").count()
     assert rows_of(per_day) == [(march(day), 3) for day in (1, 2, 10)]

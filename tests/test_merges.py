@@ -132,7 +132,9 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, warehouse, stop_inside_t
 
 def test_a_stopped_merge_never_undoes_a_later_load(spark, warehouse, stop_inside_the_commit):
     def upsert(video_id: str):
-        return merges.upsert_stats(warehouse, frame(spark, LOAD_LINES, load(1, STATS, row(video_id, 1))))
+        return merges.upsert_stats(
+            warehouse, frame(spark, LOAD_LINES, load(1, STATS, row(video_id, 1)))
+        )
 
     with stop_inside_the_commit():
         upsert("stopped")

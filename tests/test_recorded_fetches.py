@@ -22,7 +22,9 @@ class SerialFetch:
         call = ("kind", "channel_id", "data_date", "asked", "attempt")
         self.replies = {tuple(reply[name] for name in call): reply for reply in replies}
         playlists = pq.read_table(folder / "channel_playlists.parquet").sort_by("playlist_id")
-        self.playlists = {(p["channel_id"], p["playlist_id"]): p["video_ids"] for p in playlists.to_pylist()}
+        self.playlists = {
+            (p["channel_id"], p["playlist_id"]): p["video_ids"] for p in playlists.to_pylist()
+        }
         self.retried, self.attempts, self.answers = retried, attempts, []
 
     def call(self, kind: str, channel_id: str, day: date, key: str, asked: str) -> str | None:
@@ -95,7 +97,9 @@ def test_fetching_and_loading_a_day(spark, folder, tmp_path):
     totals = rows_of(queries.fetch_and_load_day(spark, str(folder)))
     loaded = [row for row in totals if row[1] == FETCHED_DAY]
     assert len(loaded) == 4 and loaded == sorted(sql_rows(plain_sql("incremental_ingest"), landing))
-    history = f"SELECT table_name, snapshot_date, count(*) FROM ({plain_sql('stored_rows')}) GROUP BY ALL"
+    history = (
+        f"SELECT table_name, snapshot_date, count(*) FROM ({plain_sql('stored_rows')}) GROUP BY ALL"
+    )
     assert [row[:3] for row in totals if row not in loaded] == sorted(sql_rows(history, folder))
 
 

@@ -9,6 +9,7 @@ from viewledger.quality.value_rules import quarantine_violations
 from viewledger.reports import standard
 from viewledger.schemas import ANALYTICS, METADATA, RUN_LOGS, STATS, TRAFFIC
 from viewledger.sources.run_log import read_json_log
+from viewledger.sources.warehouse import Warehouse
 
 VIDEOS = {
     "A": ("Alpha", at(-100), "12:34", "full_length"),
@@ -128,8 +129,11 @@ def tables(spark):
 
 
 @pytest.fixture(scope="module")
-def reports(tables):
-    return publishing.standard_reports(tables, march(17)) | publishing.verification_reports(tables)
+def reports(spark, tables, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("reported")))
+    warehouse.import_history(tables)
+    standard_ones = publishing.standard_reports(warehouse, march(17))
+    return standard_ones | publishing.verification_reports(tables)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

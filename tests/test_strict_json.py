@@ -30,7 +30,9 @@ def test_a_body_is_readable_exactly_if_python_reads_it(spark):
         return "".join(draw.choices(FRAGMENTS, k=draw.choice(counts)))
 
     bodies = [f"{{}}{escape}" for escape in ESCAPES]
-    bodies += [f'{noise(0, 0, 1, 3)}{{"rows":[]{noise(0, 0, 4)}}}{noise(0, 1, 2, 5)}' for _ in range(2000)]
+    bodies += [
+        f'{noise(0, 0, 1, 3)}{{"rows":[]{noise(0, 0, 4)}}}{noise(0, 1, 2, 5)}' for _ in range(2000)
+    ]
     answers = [response(kind, 1, body, body) for kind in SHAPES for body in set(bodies)]
     judged = rows_of(request_outcomes(frame(spark, RESPONSES, answers)), "request_key", "outcome")
     assert len(judged) == len(answers)
@@ -46,12 +48,18 @@ def test_an_extra_cell_does_not_decide_the_outcome(spark):
     }
     answers = [response("traffic_report", 1, key, body) for key, body in bodies.items()]
     decoded = traffic_report_rows(frame(spark, RESPONSES, answers))
-    assert rows_of(decoded, "video_id", "traffic_source_type", "views") == [("repeated key", "A:", 1)]
+    assert rows_of(decoded, "video_id", "traffic_source_type", "views") == [
+        ("repeated key", "A:", 1)
+    ]
 
 
 def test_a_bad_load_never_stops_a_good_one(spark, warehouse):
     line = '{"video_id":"a","snapshot_date":"2025-03-01"'
-    bad = [line + ',"video_id":null}', line + ',"video_id":"a"}', *(f"{line}}}{e}" for e in ESCAPES)]
+    bad = [
+        line + ',"video_id":null}',
+        line + ',"video_id":"a"}',
+        *(f"{line}}}{e}" for e in ESCAPES),
+    ]
     lines = [entry for number, text in enumerate(bad) for entry in load(number, STATS, text)]
     lines = frame(spark, LOAD_LINES, lines + load(99, STATS, row("b", 1, view_count=1e18)))
     assert rows_of(load_lines(warehouse, lines), "rows_loaded") == [(0,)] * len(bad) + [(1,)]

@@ -109,7 +109,8 @@ OPTIONS = {
 WAREHOUSE = ("--root", "--dataset")
 PERIOD = ("--start", "--end")
 DAILY = ("--lookback-days", "--own-date", "--keep-unanswered")
-SERVICES = ("--catalog-url", "--activity-url", "--api-key-file", "--token-folder", "--concurrency")
+SERVICES = ("--catalog-url", "--activity-url", "--api-key-file", "--token-folder")
+FETCHER = ("--landing", *SERVICES, "--concurrency")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -175,15 +176,13 @@ def _create_tables(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return maintenance.describe_dataset(warehouse) if args.dataset else None
 
 
-@command("fetch-day", "--landing", "--playlists", "--date", "--lookback-days", *SERVICES)
+@command("fetch-day", *FETCHER, "--playlists", "--date", "--lookback-days")
 def _fetch_day(spark: SparkSession, args: Namespace) -> None:
     """Call the services for one run date, and land their answers."""
     _fetcher(args).fetch_day(_playlists(spark, args), args.date, args.lookback_days)
 
 
-@command(
-    "fetch-and-load", "--landing", "--playlists", "--date", *WAREHOUSE, "--output", *DAILY, *SERVICES
-)
+@command("fetch-and-load", *FETCHER, "--playlists", "--date", *WAREHOUSE, "--output", *DAILY)
 def _fetch_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch one run date, load it, and publish the nine standard reports."""
     fetcher, playlists, warehouse = _fetcher(args), _playlists(spark, args), _warehouse(spark, args)
@@ -193,16 +192,14 @@ def _fetch_and_load(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports["latest_overview"]
 
 
-@command("fetch-backfill", "--landing", "--owners", "--work-list", *PERIOD, *SERVICES)
+@command("fetch-backfill", *FETCHER, "--owners", "--work-list", *PERIOD)
 def _fetch_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the reports of a period and its work list, and show the videos that have no owner."""
     pending = spark.read.parquet(args.work_list)
     return _fetcher(args).fetch_backfill(_owned_pages(spark, args), pending, _period(args))
 
 
-@command(
-    "fetch-and-backfill", "--landing", "--owners", *WAREHOUSE, *PERIOD, "--keep-unanswered", *SERVICES
-)
+@command("fetch-and-backfill", *FETCHER, "--owners", *WAREHOUSE, *PERIOD, "--keep-unanswered")
 def _fetch_and_backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fetch a period's reports and reload both activity tables from them."""
     fetcher, pages, warehouse = _fetcher(args), _owned_pages(spark, args), _warehouse(spark, args)

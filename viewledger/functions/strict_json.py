@@ -55,7 +55,8 @@ def with_distinct_keys_below(text: str, key: str) -> str:
     renamed = f"""IF(startswith(token, '"') AND endswith(token, ':')
                      AND NOT startswith(token, '"{key}"'),
                      '"' || place || ' ' || substr(token, 2), token)"""
-    return f"""IF(contains(substring_index({text}, '"{key}"', -1), '{{') AND contains({text}, '"{key}"'),
+    return f"""IF(contains({text}, '"{key}"')
+                  AND contains(substring_index({text}, '"{key}"', -1), '{{'),
                   array_join(transform({tokens}, (token, place) -> {renamed}), ''), {text})"""
 
 

@@ -7,7 +7,7 @@ from viewledger.operators.frames import stack
 from viewledger.operators.snapshots import one_per_day
 from viewledger.schemas import VIDEO_DAY
 
-TOTALS = ("videos", "total_views", "total_likes", "watch_minutes", "net_subscribers", "traffic_views")
+TOTALS = "videos total_views total_likes watch_minutes net_subscribers traffic_views".split()
 
 
 def channel_daily_summary(

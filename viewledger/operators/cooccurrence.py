@@ -175,9 +175,9 @@ def _venues(hopeful: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame
 
     Pairs that also share a small set need no venue, as they are counted and looked up anyway.
     """
-    degrees = with_group_totals(members, ["item"], hashed_lane("set_id"), F.count("*").alias("sets"))
+    degrees = with_group_totals(members, ["item"], hashed_lane("set_id"), F.expr("count(*) AS n"))
     few_sets = (
-        degrees.where(F.col("sets") <= PAIRED_SETS)
+        degrees.where(F.col("n") <= PAIRED_SETS)
         .groupBy("item")
         .agg(F.expr("collect_list(struct(set_size, set_id)) AS own_sets"))
     )
@@ -202,7 +202,8 @@ def _pairs_across_groups(venues: DataFrame, groups: DataFrame, rule: LinkRule) -
     )
     # Blocks spread the outsiders of one venue over many tasks.
     block = f"pmod(xxhash64(item), present DIV {ITEMS_PER_BLOCK} + 1) AS block"
-    outsiders = staged(placed.join(main_groups, "venue").where("root <> main").selectExpr("*", block))
+    outsiders = placed.join(main_groups, "venue").where("root <> main")
+    outsiders = staged(outsiders.selectExpr("*", block))
     seekers = outsiders.selectExpr("venue", "block", "leads AS for_leader").distinct()
     partners = placed.join(seekers, "venue").where("leads OR for_leader")
     partners = partners.withColumn("leads", F.col("for_leader"))

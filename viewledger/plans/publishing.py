@@ -40,7 +40,8 @@ def standard_reports(warehouse: Warehouse, as_of: date | datetime) -> dict[str,
     latest_days = [warehouse.latest_day(table) for table in STORED_TABLES]
     metadata_day, stats_day, analytics_day, traffic_day = latest_days
     week_before = stats_day and stats_day - timedelta(weeks=1)
-    tables = warehouse.read_by_table(*STORED_TABLES, days=[*filter(None, [*latest_days, week_before])])
+    needed = [day for day in (*latest_days, week_before) if day]
+    tables = warehouse.read_by_table(*STORED_TABLES, days=needed)
     metadata, stats, analytics, traffic = tables.values()
     recent_stats = warehouse.read_latest(STATS, standard.GROWTH_SNAPSHOTS + 1)
     return {
@@ -141,7 +142,8 @@ def health_check(
         "table_freshness": health.table_freshness(tables),
         "recent_run_events": health.newest_events(events),
         "log_status": spark.range(0, 1, 1, 1).select(
-            F.lit(problem is None).alias("is_readable"), F.lit(problem).cast("string").alias("problem")
+            F.lit(problem is None).alias("is_readable"),
+            F.lit(problem).cast("string").alias("problem"),
         ),
     }
     return publish_all(spark, reports, report_folder)

@@ -118,8 +118,8 @@ def fetch_and_backfill(
     """Each date's calls, errors and stored totals, after fetching and loading a backfill."""
     warehouse = _copy(spark, data_dir, METADATA, *ACTIVITY_TABLES)
     fetcher, playlists = _replay(spark, data_dir)
-    pages = fetching.noted_pages(playlists)
-    return fetching.fetch_and_backfill(fetcher, pages, warehouse, str(period.start), str(period.end))
+    pages, start, end = fetching.noted_pages(playlists), str(period.start), str(period.end)
+    return fetching.fetch_and_backfill(fetcher, pages, warehouse, start, end)
 
 
 def run_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.sources import folders
+
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 
+# A property of the running thread, which concurrent actions inherit.
+_SCOPE_FOLDER = "viewledger.scratch.folder"
+
 
 def session_builder(app_name: str = "viewledger") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizes are the caller's."""
@@ -46,7 +52,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/viewledger-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or shared_folder(spark)
+    return f"{parent}/viewledger-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block has staged once it ends well. Nothing that it returns may read that."""
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    with folders.kept_on_failure(spark, shared_folder(spark)) as folder:
+        spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -55,9 +74,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: readers prune it, and joins know its true size."""
-    path = scratch_folder(rows.sparkSession)
+    path = path or scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def newest_days(
     spark: SparkSession, path: str, table: Table, count: int, since: date = date.max
 ) -> list[date]:
-    """Of the dates with a filled folder under a table's path, the greatest and all from ``since``."""
+    """Of the dates with a filled folder under a path, the greatest and all from ``since``."""
     prefix = f"{table.partition}="
     names = sorted((n for n in folders.names_in(spark, path) if n.startswith(prefix)), reverse=True)
     days = (date.fromisoformat(n.removeprefix(prefix)) for n in folders.filled(spark, path, names))
@@ -43,7 +43,7 @@ def newest_days(
 def read_newest(
     spark: SparkSession, data_dir: str, table: Table, dates: int = 1, since: date = date.max
 ) -> DataFrame:
-    """A table's newest ``dates`` dates and all from ``since``; all of it if it has no partitions."""
+    """A table's newest ``dates`` dates and all from ``since``; all of an unpartitioned one."""
     path = table_path(spark, data_dir, table)
     if not (days := newest_days(spark, path, table, dates, since)):
         return read_table(spark, data_dir, table)

@@ -100,12 +100,13 @@ class Fetcher:
         """
         journal = self._journal(pages.sparkSession, f"backfill-{period.start}-{period.end}")
         batches = batches_of(pages)
-        owned = singly(batched_videos(batches).join(wanted, "video_id"), "video_id")
+        listed = batched_videos(batches)
+        owned = singly(listed.join(wanted, "video_id"), "video_id")
         reports = requests_of(VIDEO_REPORT, batches, F.explode(period.as_array()))
         traffic = requests_of(TRAFFIC_REPORT, owned, F.col("activity_date"))
         self._fetch(stack([reports, traffic]), backoff, journal)
         self._finish(journal, {VIDEO_REPORT: period.days}, pages, reports)
-        return wanted.select("video_id").distinct().join(batched_videos(batches), "video_id", "anti")
+        return wanted.select("video_id").distinct().join(listed, "video_id", "left_anti")
 
     def _caller(self, backoff: Backoff) -> calls.Caller:
         return calls.Caller(self.transport, backoff)

@@ -59,7 +59,8 @@ class LayeredTable:
         warehouse.replace(self.table, self.combine(rows).withColumn(self.table.partition, free))
 
     def _sizes(self, warehouse: Warehouse) -> dict[int, int]:
-        spark, path, prefix = warehouse.spark, warehouse.path(self.table), f"{self.table.partition}="
+        spark, path = warehouse.spark, warehouse.path(self.table)
+        prefix = f"{self.table.partition}="
         names = [name for name in folders.names_in(spark, path) if name.startswith(prefix)]
         return {
             int(name.removeprefix(prefix)): folders.size_in_bytes(spark, f"{path}/{name}")

@@ -81,11 +81,12 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     by_table = " ".join(f"WHEN '{table.name}' THEN {_is_row_of(table)}" for table in STORED_TABLES)
     verdict = rf"""CASE WHEN line IS NULL OR line NOT RLIKE r'(?U)\S' THEN 'blank'
                         WHEN CASE table_name {by_table} END THEN 'good' ELSE 'bad' END"""
+    fields = f"IF(verdict = 'good', {_RECORD_AS_TEXTS}, NULL)"
     return (
         lines.distinct()
         .selectExpr("*", f"{parse_object('line', _ANY_RECORD)} AS record")
         .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr("* EXCEPT (record)", f"IF(verdict = 'good', {_RECORD_AS_TEXTS}, NULL) AS fields")
+        .selectExpr("* EXCEPT (record)", f"{fields} AS fields")
     )
 
 
