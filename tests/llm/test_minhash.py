@@ -71,6 +71,15 @@ def test_links_between_members_that_are_unlike_their_hub(spark):
     assert unordered(dedup.groups(documents(spark, rows))) == unordered(brute_force(rows))
 
 
+def test_a_family_whose_members_lie_around_the_threshold(spark):
+    draw, base = random.Random(2), prose(3, 100).split()
+    edits = [dict.fromkeys(draw.sample(range(100), draw.randint(2, 5)), "the") for _ in range(400)]
+    rows = [(n, " ".join((dict(enumerate(base)) | own).values())) for n, own in enumerate(edits)]
+    expected = brute_force(rows)
+    assert 20 < sum(kept for *_, kept in expected) < 300
+    assert unordered(NearDedup().groups(documents(spark, rows))) == unordered(expected)
+
+
 def test_a_common_passage_and_a_large_group_of_near_copies(spark):
     passage, article = prose(1, 60), prose(2, 200)
     texts = [f"{passage} {prose(100 + n, n % 50)}" for n in range(300)]

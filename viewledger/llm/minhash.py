@@ -5,10 +5,14 @@ empty bin borrows from the first filled bin on a probe sequence of its own (Shri
 "Optimal densification for fast and accurate minwise hashing"). Sets that agree in all bins of a
 band share a bucket.
 
-A bucket's members are compared with its *hub*, its smallest set, and not with each other, so n
-members make n - 1 candidates. Each candidate is confirmed on the full sets. That settles a bucket
-whose other members end up in one group. Any other bucket gets further hubs, each compared only with
-members of other groups, until no link within it can join two groups any more.
+Members of a bucket are not compared with each other but with its *hub*, the member that has most
+company in all its buckets. These star edges are confirmed on the full sets, and join a group of n
+near copies with about n comparisons.
+
+A bucket that still holds several groups may hide a link between members that are unlike its hub. So
+its members are searched exactly: they are put in new buckets, one for each of their rarest shingles
+(the positional prefix filter of Xiao et al. 2008), and more of them become hubs in each pass, until
+no bucket holds two groups.
 """
 
 from __future__ import annotations
@@ -36,9 +40,12 @@ from viewledger.llm.documents import (
 from viewledger.operators.components import connected_components
 from viewledger.operators.groups import first_rows, splittable
 
-# The hubs per bucket grow by this factor from pass to pass, up to the limit.
-HUB_GROWTH = 24
-MAX_HUBS_PER_PASS = 576
+# How many of its buckets' hubs a set tries before the exact search takes over.
+FIRST_HUBS = 3
+# In the exact search, the hubs per bucket grow by this factor from pass to pass.
+HUB_GROWTH = 32
+# A bucket's members meet its hubs in tasks of about this many.
+MEMBERS_PER_LANE = 128
 PROBES_AT_ONCE = 1 << 20
 
 
@@ -144,8 +151,12 @@ class NearDedup:
             .dropDuplicates(["node"])
             .select("node", "size", F.explode("buckets").alias("bucket"))
         )
-        shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = stored(members.join(splittable(shared), "bucket"))
+        shared = members.groupBy("bucket").count().where("count > 1")
+        members = stored(
+            members.join(splittable(shared), "bucket").selectExpr(
+                "bucket", "node", "size", "sum(count - 1) OVER (PARTITION BY node) AS company"
+            )
+        )
         samples = (
             signed.groupBy("node")
             .agg(F.min(F.struct(*IDENTITY)).alias("sample"))
@@ -155,7 +166,7 @@ class NearDedup:
         sets = stored(sampled.mapInArrow(self._full_sets, "node binary, shingles array<long>"))
 
         rows = signed.select(*IDENTITY, "size", F.col("node").alias("group"))
-        for merges in self._merges(members.withColumn("group", F.col("node")), sets):
+        for merges in self._merges(members, sets):
             rows = _regrouped(rows, merges)
         rows = stored(rows)
         firsts = rows.groupBy("group").agg(F.min("doc_id").alias("first_id"))
@@ -165,67 +176,53 @@ class NearDedup:
 
     def _merges(self, members: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
         """For each pass, the groups (``node``) that its links merge into others (``root``)."""
-        hubs = 1
-        while not members.isEmpty():
-            starred = stored(self._with_hubs(members, hubs))
-            merges = connected_components(self._confirmed(starred, sets))
+        merges = self._confirmed(_star_edges(members), sets)
+        yield merges
+        members = stored(_regrouped(members.withColumn("group", F.col("node")), merges))
+        mixed = members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS is_mixed"))
+        unsettled = members.join(splittable(mixed.where("is_mixed")), "bucket")
+        members = self._under_rare_shingles(unsettled.select("node", "size", "group"), sets)
+        hubs = HUB_GROWTH
+        while not (members := _with_hubs(members, hubs)).isEmpty():
+            merges = self._confirmed(_edges_across_groups(members), sets)
             yield merges
-            members = _regrouped(starred.where("NOT is_hub").drop("is_hub", "hubs"), merges)
-            if hubs == 1:
-                members = self._with_partner_limit(_unsettled(members), sets)
-            members, hubs = _unsettled(members), min(hubs * HUB_GROWTH, MAX_HUBS_PER_PASS)
-
-    def _with_hubs(self, members: DataFrame, count: int) -> DataFrame:
-        """Give each member those of its bucket's next hubs that it must be compared with."""
-        hubs = (
-            first_rows(members, ["bucket"], ["node"], count)
-            .groupBy("bucket")
-            .agg(F.collect_list(F.struct("node", "size", "group")).alias("hubs"))
-        )
-        wanted = f"h.node < node AND h.group <> group AND 100 * h.size >= {self.min_percent} * size"
-        if "partner_limit" in members.columns:
-            wanted += " AND h.size <= partner_limit"
-        return members.join(splittable(hubs), "bucket").withColumns(
-            {
-                "is_hub": F.expr("node <= array_max(hubs.node)"),
-                "hubs": F.expr(f"filter(hubs, h -> {wanted})"),
-            }
-        )
+            members, hubs = _regrouped(members.where("NOT is_hub"), merges), hubs * HUB_GROWTH
 
-    def _confirmed(self, starred: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs of groups in which a member and a hub are similar enough on their full sets."""
-        candidates = (
-            starred.select("node", "group", F.explode("hubs").alias("h"))
-            .selectExpr("node", "group", "h.node AS hub", "h.group AS hub_group")
-            .distinct()
-        )
-        # A hub's set is copied to its candidates in as many tasks as they need.
-        with_hub = candidates.join(sets.toDF("hub", "theirs"), "hub")
+    def _confirmed(self, edges: DataFrame, sets: DataFrame) -> DataFrame:
+        """How groups merge along the edges whose ``node`` and ``hub`` have similar full sets."""
+        # A hub's set is copied to its edges in as many tasks as they need.
+        with_hub = edges.join(sets.toDF("hub", "theirs"), "hub")
         similar = f"""{100 + self.min_percent}L * size(array_intersect(shingles, theirs))
                       >= {self.min_percent}L * (size(shingles) + size(theirs))"""
-        return with_hub.join(sets, "node").where(similar).select("group", "hub_group").distinct()
+        links = with_hub.join(sets, "node").where(similar).select("group", "hub_group")
+        return connected_components(links.distinct())
 
-    def _with_partner_limit(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Keep the members that can still link to another group, with the largest set they could.
+    def _under_rare_shingles(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each set in a bucket for every shingle that can be the rarest it shares in a link.
 
-        A set shares with another group at most the shingles that occur outside its own. This
-        releases the many documents that meet in a bucket only through a common passage.
+        Only shingles that another group has count. With fewer of them left from that one on, the
+        partner must be smaller to be similar enough: its size is at most ``partner_limit``. This
+        releases the many documents that met in a bucket only through a common passage.
         """
-        held = (
-            members.select("node", "size", "group")
-            .distinct()
-            .join(sets, "node")
-            .select("node", "size", F.xxhash64("group").alias("holder"), F.explode("shingles"))
-        )
-        common = held.groupBy("col").agg(F.expr("min(holder) < max(holder) AS is_common"))
+        held = stored(nodes.distinct().join(sets, "node"))
+        held = held.selectExpr("node", "size", "group", "explode(shingles) AS bucket")
+        is_common = "min(xxhash64(group)) < max(xxhash64(group)) AS is_common"
+        common = held.groupBy("bucket").agg(F.count("*").alias("holders"), F.expr(is_common))
         percent = self.min_percent
-        limits = (
-            held.join(splittable(common.where("is_common")), "col")
-            .groupBy("node", "size")
-            .agg(F.expr(f"count(*) * {100 + percent} DIV {percent} - size AS partner_limit"))
-            .where(f"100 * partner_limit >= {percent} * size")
+        return (
+            held.join(splittable(common.where("is_common")), "bucket")
+            .groupBy("node", "size", "group")
+            .agg(F.expr("sort_array(collect_list(struct(holders, bucket))).bucket AS rarest"))
+            .selectExpr("*", "size(rarest) AS common", f"({percent} * size + 99) DIV 100 AS needed")
+            .selectExpr("*", "posexplode(slice(rarest, 1, greatest(common - needed + 1, 0)))")
+            .selectExpr(
+                "col AS bucket",
+                "node",
+                "size",
+                "group",
+                f"(common - pos) * {100 + percent}L DIV {percent} - size AS partner_limit",
+            )
         )
-        return members.join(limits.drop("size"), "node")
 
 
 def _node(shingles: np.ndarray) -> bytes:
@@ -238,15 +235,58 @@ def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members whose bucket still holds another group, and a set small enough for them."""
-    members = stored(members)
+def _star_edges(members: DataFrame) -> DataFrame:
+    """Edges from each set to the most central hubs of its buckets."""
+    hubs = members.groupBy("bucket").agg(F.expr("min(struct(-company AS rank, node)) AS hub"))
+    return (
+        members.join(splittable(hubs), "bucket")
+        .where("hub.node <> node")
+        .groupBy("node")
+        .agg(F.expr(f"slice(sort_array(collect_set(hub)), 1, {FIRST_HUBS}).node AS hubs"))
+        .selectExpr("node", "explode(hubs) AS hub")
+        .selectExpr("*", "node AS group", "hub AS hub_group")
+    )
+
+
+def _with_hubs(members: DataFrame, hubs: int) -> DataFrame:
+    """The members of buckets with several groups; ``is_hub`` marks about ``hubs`` in each.
+
+    Every pair across groups has an end outside the bucket's largest group, so hubs come from there.
+    """
+    members = stored(members.select("bucket", "node", "size", "group", "partner_limit"))
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("least_size"))
+    members = members.join(splittable(smallest), "bucket").where("least_size <= partner_limit")
+    members = stored(members.drop("least_size"))
     mixed = (
-        members.groupBy("bucket")
-        .agg(F.expr("min(group) < max(group) AS is_mixed"), F.min("size").alias("least_size"))
-        .where("is_mixed")
+        members.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(count, group)).group AS largest"),
+            F.expr("sum(count) - max(count) AS outsiders"),
+            F.expr(f"sum(count) DIV {MEMBERS_PER_LANE} + 1 AS lanes"),
+        )
+        .where("outsiders > 0")
+    )
+    is_hub = F.expr(f"group <> largest AND pmod(xxhash64(node), outsiders DIV {hubs} + 1) = 0")
+    return stored(members.join(splittable(mixed), "bucket").withColumn("is_hub", is_hub))
+
+
+def _edges_across_groups(members: DataFrame) -> DataFrame:
+    """Edges from hubs to those members of other groups whose sizes allow a link."""
+    hubs = members.where("is_hub").selectExpr(
+        "bucket",
+        "explode(sequence(0, lanes - 1)) AS lane",
+        "node AS hub",
+        "group AS hub_group",
+        "size AS hub_size",
+        "partner_limit AS hub_limit",
+    )
+    return (
+        members.withColumn("lane", F.expr("pmod(hash(node), lanes)"))
+        .join(hubs, ["bucket", "lane"])
+        .where("group <> hub_group AND (NOT is_hub OR hub < node)")
+        .where("size <= hub_limit AND hub_size <= partner_limit")
+        .select("node", "group", "hub", "hub_group")
+        .distinct()
     )
-    rest = members.join(splittable(mixed), "bucket")
-    if "partner_limit" in members.columns:
-        rest = rest.where("least_size <= partner_limit")
-    return stored(rest.select(*members.columns))
