@@ -60,7 +60,8 @@ def located(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch
 def with_recurring_marks(texts: DataFrame, mark: KeyedSpans) -> DataFrame:
     """Add ``spans``: the marks of each text whose key occurs twice or more in the corpus.
 
-    A key that recurs within a batch is sent on once, so a frequent key makes no large group.
+    A key that recurs within a batch is sent on once, so a frequent key makes no large group. The
+    texts are sorted for that, so that a task which is run again forms the same batches.
     """
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +77,8 @@ def with_recurring_marks(texts: DataFrame, mark: KeyedSpans) -> DataFrame:
             yield _with_keys(rows, keys).append_column("recurs", pa.array(recurs))
 
     recurring = (
-        texts.mapInArrow(emit, f"{IDENTITY_DDL}, span long, key long, recurs boolean")
+        texts.sortWithinPartitions(*IDENTITY)
+        .mapInArrow(emit, f"{IDENTITY_DDL}, span long, key long, recurs boolean")
         .withColumn("recurs", F.expr("recurs OR count(*) OVER (PARTITION BY key) > 1"))
         .where("recurs")
     )
