@@ -2,7 +2,8 @@
 
 The automaton (Blumer et al. 1985) accepts every run of words of every item. Training words stream
 through it once, and after each it knows the longest run ending there that some item has. A run as
-long as a *window*, or one that is a whole shorter item, is a hit. The corpus is never shuffled.
+long as a *window*, or one that is a whole shorter item, is a hit. With one automaton, nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import ALPHANUMERIC, Spans, Texts, gram_hashes, union_of_ranges
-from viewledger.llm.documents import packed, stored, unpacked, with_computed, with_text
+from viewledger.llm.documents import (
+    IDENTITY,
+    identified_texts,
+    identity,
+    packed,
+    stored,
+    unpacked,
+    with_computed,
+    with_text,
+)
 from viewledger.llm.repeats import without_spans
+from viewledger.operators.frames import stack
 
 _FINDINGS = {
     "longest_match": "long",
@@ -158,15 +169,27 @@ class Decontamination:
         return with_text(kept, F.coalesce("shortened", "row.text"))
 
     def _scanned(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+        nothing_yet = {name: F.lit(None).cast(sql_type) for name, sql_type in _FINDINGS.items()}
+        shards, earlier = self._shards(benchmark), []
+        items = next(shards)
+        for following in shards:
+            found = self._one_pass(packed(identified_texts(docs), **nothing_yet), items)
+            hit = found.where("n_hit > 0").select("row.*", *_FINDINGS)
+            earlier.append(stored(hit.drop("text")))
+            items = following
+        if not earlier:
+            return self._one_pass(packed(docs, **nothing_yet), items)
+        lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "hits"))
+        longest = F.max("longest_match").alias("longest_match")
+        so_far = stack(earlier).groupBy(*IDENTITY).agg(longest, *lists)
+        return self._one_pass(packed(docs, **identity()).join(so_far, IDENTITY, "left"), items)
+
+    def _one_pass(self, rows: DataFrame, items: list[tuple[str, bytes]]) -> DataFrame:
         findings = ", ".join(f"{name} {sql_type}" for name, sql_type in _FINDINGS.items())
         ddl = f"n_words long, n_hit long, shortened string, {findings}"
-        rows = packed(docs, **{name: F.lit(None).cast(kind) for name, kind in _FINDINGS.items()})
-        for number, items in enumerate(self._shards(benchmark)):
-            scan = partial(self._scan, SuffixAutomaton(items, self.window_words))
-            earlier = stored(rows) if number else rows
-            rows = with_computed(earlier, scan, ddl, "row.text", *_FINDINGS)
-        covered = f"n_hit > 0 AND 100 * n_hit >= {self.coverage_percent} * n_words"
-        return rows.withColumn("contaminated", F.expr(covered))
+        scan = partial(self._scan, SuffixAutomaton(items, self.window_words))
+        covered = f"n_hit > 0 AND 100 * n_hit >= {self.coverage_percent} * n_words AS contaminated"
+        return with_computed(rows, scan, ddl, "row.text", *_FINDINGS).selectExpr("*", covered)
 
     def _shards(self, benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         items = benchmark.where("text <> ''").selectExpr("coalesce(string(item_id), '')", "text")
