@@ -60,6 +60,7 @@ def test_the_automaton_agrees_with_edit_distances(lexicon, words):
         ("The word «moron» has a long history.", False),
         ("He is not stupid.", False),
         ("A scan of the studio.", False),
+        pytest.param("'" * 500_000 + "\nidiot", True, id="after a long run of quotes"),
     ],
 )
 def test_abuse_is_told_from_quotation_without_labels(text, is_toxic):
@@ -73,7 +74,6 @@ def test_held_out_accuracy(spark, test_data):
     assert len(scored) == len(sample_rows(test_data, "documents", "doc_id", scale="sf0.1"))
     pairs = [(r.predicted, labels[r.doc_id]) for r in scored if r.held_out and r.doc_id in labels]
     caught, missed, wronged = (pairs.count(pair) for pair in [(1, 1), (0, 1), (1, 0)])
-    print(f"caught {caught}, missed {missed}, wronged {wronged} of {len(pairs)}")
     assert caught >= 9 * max(missed, wronged, 1)
 
 

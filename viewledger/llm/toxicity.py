@@ -36,7 +36,9 @@ REPORTING = frozenset(
     nannte sagte wort appelé dit mot dijo llamó palabra""".split()
 )
 DENYING = frozenset("not never isn aren wasn kein keine jamais nunca".split())
+# A match is judged by this many words on either side, as far as they lie within so many characters.
 CONTEXT_WORDS = 6
+CONTEXT_CHARS = 200
 
 # A term is learned from at least so many toxic documents, if it surely has such a share of them.
 MIN_TOXIC_DOCS = 3
@@ -153,7 +155,8 @@ class ToxicityModel:
         owner = np.searchsorted(limits, starts[found]) - 1
         left = np.append(0, ends)[np.maximum(found - CONTEXT_WORDS, 0)]
         right = np.append(starts, len(joined)).take(found + CONTEXT_WORDS + 1, mode="clip")
-        left, right = np.maximum(left, limits[owner]), np.minimum(right, limits[owner + 1])
+        left = np.max([left, limits[owner], starts[found] - CONTEXT_CHARS], axis=0)
+        right = np.min([right, limits[owner + 1], ends[found] + CONTEXT_CHARS], axis=0)
         windows = np.column_stack([left, starts[found], ends[found], right]).tolist()
         contexts = np.array([context_score(joined[a:b], joined[c:d]) for a, b, c, d in windows])
         entries = 2 * terms[found] + (edits[found] > 0)
