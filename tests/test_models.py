@@ -129,6 +129,14 @@ def test_fewer_videos_than_clusters(spark, tmp_path):
     assert rows_of(clustered) == [("a", 20, 0, 0.0), ("b", 30, 0, 0.0)]
 
 
+def test_the_forecast_also_beats_repeating_on_an_earlier_week(spark, realistic, tmp_path):
+    tables = read_tables(spark, realistic, STATS, METADATA)
+    earlier = (rows.where(F.col("snapshot_date") <= march(24)) for rows in tables)
+    forecast.train_and_test(*earlier, str(tmp_path))
+    errors = spark.read.parquet(str(tmp_path / "view_forecast_errors")).first()
+    assert errors.model_error < errors.baseline_error
+
+
 def test_the_forecast_beats_repeating_last_week_and_never_sees_its_own_week(
     spark, realistic, tmp_path
 ):

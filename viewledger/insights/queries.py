@@ -16,7 +16,7 @@ from viewledger.schemas import (
     TRAFFIC,
 )
 from viewledger.settings import FIRST_DAILY_RUN
-from viewledger.sources.dataset import publish, read_table, read_tables
+from viewledger.sources.dataset import publish, read_newest, read_table, read_tables
 
 
 def daily_video_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def top_videos_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every video's rank by lifetime views, and its move over seven days."""
-    return rankings.rank_movers(read_table(spark, data_dir, STATS))
+    return rankings.rank_movers(read_newest(spark, data_dir, STATS, dates=8))
 
 
 def channel_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +127,13 @@ def launch_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos, views and likes per tag in the latest snapshot."""
-    return tags.tag_performance(*read_tables(spark, data_dir, METADATA, STATS))
+    metadata = read_newest(spark, data_dir, METADATA)
+    return tags.tag_performance(metadata, read_table(spark, data_dir, STATS))
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags grouped into topics by how often they are used together."""
-    return tags.tag_topics(read_table(spark, data_dir, METADATA))
+    return tags.tag_topics(read_newest(spark, data_dir, METADATA))
 
 
 def channel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
