@@ -15,7 +15,7 @@ from tests.llm.corpora import (
     unordered,
     with_clashing_columns,
 )
-from viewledger.llm import queries, repeats
+from viewledger.llm import queries, repeats, suffix_tree
 from viewledger.llm.arrays import Texts
 from viewledger.llm.suffix_array import TRIGGER_BYTES, SuffixArrayDedup
 from viewledger.llm.suffix_tree import SubstringDedup
@@ -107,6 +107,20 @@ def test_waves_and_groups_that_straddle_batches(spark, settings, monkeypatch):
     check_words(SubstringDedup(), documents(spark, rows), rows)
 
 
+def test_a_periodic_text_sends_each_of_its_windows_once(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    leaves, grow = spark.sparkContext.accumulator(0), suffix_tree._later_leaves_of_deep_nodes
+
+    def counting(rows):
+        leaves.add(len(rows))
+        return grow(rows)
+
+    monkeypatch.setattr(suffix_tree, "_later_leaves_of_deep_nodes", counting)
+    rows = [(n // 2, f"{'to be ' * 200}{n} {'to be ' * 9}") for n in range(10)]
+    check_words(SubstringDedup(), documents(spark, rows), rows)
+    assert 0 < leaves.value <= 60 * len(rows)
+
+
 def test_only_crowded_prefixes_are_lengthened(spark):
     rows = [(n, f"the same start {prose(n, 10)}") for n in range(60)]
     crowded = SubstringDedup(group_size=20).crowded_prefixes(documents(spark, rows))

@@ -136,8 +136,9 @@ def repeated_spans(
 ) -> DataFrame:
     """Each document's ``spans`` that ``compare`` finds repeated; it is given whole groups.
 
-    Equal suffixes that meet before then are settled on the spot, and only one document's go on.
-    With ``keep_first`` those are the earliest document's, which the others do not make repeated.
+    Equal suffixes that meet before then are settled on the spot, and only one goes on. With
+    ``keep_first`` that is the earliest document's, which the others do not make repeated; its
+    further places in that document go with it, as ``echoes`` that share its verdict.
     The groups are worked off in ``waves``, so that the shuffle files on disk stay bounded.
     """
 
@@ -151,17 +152,18 @@ def repeated_spans(
             for part in np.array_split(due, len(due) // SUFFIXES_AT_ONCE + 1):
                 spans = suffixes.take(part)
                 rows = located(batch, texts, spans).append_column("text", texts.slices(spans))
-                goes_on, settled[part] = _settle_copies(rows, keep_first)
-                yield _with_keys(rows, keys[part]).filter(goes_on)
+                copy_of = numbered(rows["text"])
+                goes_on, settled[part] = _settle_copies(rows, copy_of, keep_first)
+                yield _with_echoes(_with_keys(rows, keys[part]).filter(goes_on), copy_of[goes_on])
             starts, ends = union_of_ranges(suffixes.starts[settled], suffixes.ends[settled])
             rows = located(batch, texts, Spans(texts.owners(starts), starts, ends))
             rows = rows.append_column("text", pa.nulls(len(rows), pa.binary()))
-            yield _with_keys(rows, _scattered_keys(rows))
+            yield _with_echoes(_with_keys(rows, _scattered_keys(rows)), np.arange(len(rows)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, fresh = [], 0
         for batch in batches:
-            yield found(batch.filter(batch["text"].is_null()))
+            yield _places(batch.filter(batch["text"].is_null()))
             held.append(batch.filter(batch["text"].is_valid()))
             fresh += len(held[-1])
             if fresh >= SUFFIXES_AT_ONCE:
@@ -169,18 +171,17 @@ def repeated_spans(
                 keys = rows["key"].to_numpy()
                 whole = int(np.searchsorted(keys, keys[-1]))
                 if whole:
-                    yield found(compare(rows[:whole]))
-                goes_on, settled = _settle_copies(rows[whole:], keep_first)
-                yield found(rows[whole:].filter(settled))
-                held, fresh = [rows[whole:].filter(goes_on)], 0
+                    yield _places(compare(rows[:whole]))
+                rest = rows[whole:]
+                goes_on, settled = _settle_copies(rest, numbered(rest["text"]), keep_first)
+                yield _places(rest.filter(settled))
+                held, fresh = [rest.filter(goes_on)], 0
         if any(map(len, held)):
-            yield found(compare(pa.concat_batches(held)))
-
-    def found(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.select([*IDENTITY, "span"])
+            yield _places(compare(pa.concat_batches(held)))
 
     def run(wave: int) -> DataFrame:
-        suffixes = stretches.mapInArrow(lambda rows: emit(rows, wave), f"{STRETCH_DDL}, key long")
+        ddl = f"{STRETCH_DDL}, key long, echoes array<long>"
+        suffixes = stretches.mapInArrow(lambda batches: emit(batches, wave), ddl)
         grouped = suffixes.repartition("key").sortWithinPartitions("key")
         return stored(grouped.mapInArrow(search, f"{IDENTITY_DDL}, span long"))
 
@@ -208,13 +209,18 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def _settle_copies(rows: pa.RecordBatch, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+def numbered(values: pa.Array) -> np.ndarray:
+    """A number for each value, the same for equal ones, counted as they first appear."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _settle_copies(
+    rows: pa.RecordBatch, copy_of: np.ndarray, keep_first: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes must go on to be compared, and which are repeats of others among them."""
-    copy_of = rows["text"].dictionary_encode().indices.to_numpy()
     if keep_first:
         later = after_first_document(copy_of, rows["doc_id"].to_numpy())
         return ~later, later
-    # Values are numbered as they first appear, so a first copy is one that raises the maximum.
     is_first = np.diff(np.maximum.accumulate(copy_of), prepend=-1) > 0
     return is_first, np.bincount(copy_of)[copy_of] > 1
 
@@ -226,6 +232,26 @@ def after_first_document(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray
     return doc_ids > first[classes]
 
 
+def _with_echoes(rows: pa.RecordBatch, copy_of: np.ndarray) -> pa.RecordBatch:
+    """Fold the equal suffixes of each text into one row. Equal ones must have the same id."""
+    copies = copy_of << 32 | rows["variant"].to_numpy().view(np.uint32)
+    order = np.argsort(copies)
+    is_first = np.diff(copies[order], prepend=-1) > 0
+    offsets = np.append(np.cumsum(~is_first)[is_first], np.count_nonzero(~is_first))
+    spans, none = rows["span"].take(order[~is_first]), pa.array(np.diff(offsets) == 0)
+    echoes = pa.ListArray.from_arrays(offsets.astype(np.int32), spans, mask=none)
+    return rows.take(order[is_first]).append_column("echoes", echoes)
+
+
+def _places(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for each row's span, and for each of its echoes."""
+    own = rows.select([*IDENTITY, "span"])
+    if "echoes" not in rows.schema.names:
+        return own
+    echoed = own.take(rows["echoes"].value_parent_indices())
+    return pa.concat_batches([own, echoed.set_column(2, own.field(2), rows["echoes"].flatten())])
+
+
 def _scattered_keys(rows: pa.RecordBatch) -> np.ndarray:
     """Keys for rows that need to meet no others, and may pass through any task."""
     return scramble(scramble(rows["doc_id"].to_numpy()) + rows["span"].to_numpy().view(np.uint64))

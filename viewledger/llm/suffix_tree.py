@@ -139,12 +139,12 @@ def _later_leaves_of_deep_nodes(rows: pa.RecordBatch) -> pa.RecordBatch:
     """
     paths, doc_ids = _single_spaced(rows["text"]), rows["doc_id"].to_numpy()
     sizes = pc.binary_length(paths).to_numpy()
-    leaves, nodes = np.arange(len(rows)), _numbered(rows["key"])
+    leaves, nodes = np.arange(len(rows)), repeats.numbered(rows["key"])
     repeated = np.zeros(len(rows), np.bool_)
     depth, reach = 0, FIRST_RANGE
     while len(leaves):
-        edges = _numbered(pc.binary_slice(paths.take(leaves), depth, depth + reach))
-        nodes = _numbered(pa.array(nodes << 32 | edges))
+        edges = repeats.numbered(pc.binary_slice(paths.take(leaves), depth, depth + reach))
+        nodes = repeats.numbered(pa.array(nodes << 32 | edges))
         depth, reach = depth + reach, 2 * reach
         is_later = repeats.after_first_document(nodes, doc_ids[leaves])
         is_deep = sizes[leaves] < depth
@@ -168,10 +168,6 @@ def _single_spaced(passages: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(passages.type, len(passages), [None, *map(pa.py_buffer, buffers)])
 
 
-def _numbered(values: pa.Array) -> np.ndarray:
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
 def _apply_spans(texts: pa.Array, spans: pa.Array) -> list[tuple]:
     results = []
     for text, found in zip(texts.to_pylist(), spans):
