@@ -117,6 +117,16 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     assert unordered(TEMPLATE.audit(parts)) == [digests(1, turns)]
 
 
+def test_only_a_conversation_of_one_row_is_whole(spark):
+    positions = {1: [0, 9], 2: [0, 10], 3: [-10, 3], 4: [5, None], 5: [20], None: [1, 2, 3]}
+    said = {n: [("assistant", f"{at} " * 10) for at in own] for n, own in positions.items()}
+    rows = [(n, at, [turn]) for n, own in positions.items() for at, turn in zip(own, said[n])]
+    ddl = "conv_id long, position long, turns array<struct<role: string, text: string>>"
+    parts = TEMPLATE.format(spark.createDataFrame(rows, ddl), section_positions=10, part_chars=60)
+    assert unordered(parts.where("is_whole").select("conv_id")) == [(1,)]
+    assert unordered(TEMPLATE.audit(parts)) == [digests(n, turns) for n, turns in said.items()]
+
+
 def test_markers_that_could_run_into_each_other_are_refused():
     with pytest.raises(ValueError, match="end of one marker"):
         ChatTemplate(turn_start="###")

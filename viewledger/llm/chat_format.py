@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,6 +21,10 @@ from viewledger.llm.arrays import PIECE_BYTES
 _SLICE_ROWS = 500
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
+_PART_DDL = "section long, part int, text string, loss array<struct<start: int, end: int>>"
+_DIGESTS_DDL = """digests struct<n_turns: long, turns_sha256: binary, loss_chars: long,
+                                 loss_sha256: binary, formatted_chars: long>"""
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -75,58 +79,91 @@ class ChatTemplate:
         Records follow by position, null last, and tied ones by their roles and texts; repeated ones
         are all kept. Those with null turns are passed over, and null ids form one conversation.
 
-        A conversation is usually one row. Each ``section`` of positions may go to another task, and
-        starts a new ``part`` at the first turn after ``part_chars``, so none is too long. Its rows,
-        by section and part, spell the whole. An empty table gives an empty result.
+        Each ``section`` of positions may go to another task, and starts a new ``part`` at the first
+        turn after ``part_chars``, so none is too long. A conversation's rows, by section and part,
+        spell it. Most lie in the first part of section 0 alone, and that row says ``is_whole``. An
+        empty table gives an empty result.
         """
 
         def examples(rows: Iterator[dict]) -> Iterator[tuple]:
-            for key, section in groupby(rows, itemgetter("conv_id", "section")):
+            for (conv_id, section), members in groupby(rows, itemgetter("conv_id", "section")):
                 part, turns, size = 0, [], 0
-                for turn in (turn for record in section for turn in record["turns"]):
-                    if size >= part_chars:
-                        yield *key, part, *self.render(turns)
-                        part, turns, size = part + 1, [], 0
-                    turns.append((turn["role"] or "", turn["text"] or ""))
-                    size += len(self.turn_start) + sum(map(len, turns[-1]))
-                yield *key, part, *self.render(turns)
-
+                is_alone, has_records = section == 0, False
+                for record in members:
+                    if record["turns"] is None:
+                        is_alone = False
+                        continue
+                    has_records = True
+                    for turn in record["turns"]:
+                        if size >= part_chars:
+                            yield conv_id, section, part, *self.render(turns), False
+                            part, turns, size = part + 1, [], 0
+                        turns.append((turn["role"] or "", turn["text"] or ""))
+                        size += len(self.turn_start) + sum(map(len, turns[-1]))
+                if has_records:
+                    yield conv_id, section, part, *self.render(turns), is_alone and part == 0
+
+        sections = records.selectExpr(
+            "conv_id", "position", "turns", f"position DIV {section_positions} AS section"
+        )
+        # A row without turns tells section 0 that its conversation has other sections.
+        notices = sections.where("NOT section <=> 0").select("conv_id").distinct()
+        notices = notices.selectExpr("conv_id", "0 AS position", "0 AS section")
         ordered = (
-            records.where("turns IS NOT NULL")
-            .select("conv_id", "position", "turns")
-            .withColumn("section", F.expr(f"position DIV {section_positions}"))
+            sections.where("turns IS NOT NULL")
+            .unionByName(notices, allowMissingColumns=True)
             .repartition("conv_id", "section")
             .sortWithinPartitions("conv_id", F.asc_nulls_last("position"), "turns")
         )
-        ddl = "section long, part int, text string, loss array<struct<start: int, end: int>>"
-        return _map_rows(ordered, examples, ddl)
+        return _map_rows(ordered, examples, f"{_PART_DDL}, is_whole boolean")
 
     def audit(self, formatted: DataFrame) -> DataFrame:
         """Read formatted conversations back, and digest their turns and the text under their loss.
 
-        A digest has to see its conversation in order, so the parts stream through one at a time.
+        A whole conversation is digested where it lies. Only the text of the others is shuffled: a
+        digest has to see its conversation in order, so their parts stream through one at a time.
         """
 
-        def digests(rows: Iterator[dict]) -> Iterator[tuple]:
+        def digest_whole(rows: Iterator[dict]) -> Iterator[tuple]:
+            for row in rows:
+                place = row["conv_id"], row["section"], row["part"]
+                if row["is_whole"]:
+                    yield *place, None, None, self._digests([row])
+                else:
+                    yield *place, row["text"], row["loss"], None
+
+        def digest_others(rows: Iterator[dict]) -> Iterator[tuple]:
             for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-                turns, loss = hashlib.sha256(), hashlib.sha256()
-                n_turns = loss_chars = chars = 0
-                for part in parts:
-                    chars += len(part["text"])
-                    for role, text in self.parse(part["text"]):
-                        turns.update(f"{role}\n{text}\n".encode())
-                        n_turns += 1
-                    for span in part["loss"]:
-                        text = self.unescape(part["text"][span["start"] : span["end"]])
-                        loss.update(text.encode())
-                        loss_chars += len(text)
-                yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-
-        order = ("conv_id", F.asc_nulls_last("section"), "part")
-        ddl = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-                 formatted_chars long"""
-        ordered = formatted.repartition("conv_id").sortWithinPartitions(*order)
-        return _map_rows(ordered, digests, ddl)
+                first = next(parts)
+                yield conv_id, first["digests"] or self._digests(chain([first], parts))
+
+        ordered = (
+            _map_rows(formatted, digest_whole, f"{_PART_DDL}, {_DIGESTS_DDL}")
+            .repartition("conv_id")
+            .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+        )
+        digests = _map_rows(ordered, digest_others, _DIGESTS_DDL).select("conv_id", "digests.*")
+        return digests.withColumns({n: F.lower(F.hex(n)) for n in ("turns_sha256", "loss_sha256")})
+
+    def _digests(self, parts: Iterable[dict]) -> dict:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = chars = 0
+        for part in parts:
+            chars += len(part["text"])
+            for role, text in self.parse(part["text"]):
+                turns.update(f"{role}\n{text}\n".encode())
+                n_turns += 1
+            for span in part["loss"]:
+                text = self.unescape(part["text"][span["start"] : span["end"]])
+                loss.update(text.encode())
+                loss_chars += len(text)
+        return {
+            "n_turns": n_turns,
+            "turns_sha256": turns.digest(),
+            "loss_chars": loss_chars,
+            "loss_sha256": loss.digest(),
+            "formatted_chars": chars,
+        }
 
     @cached_property
     def _control_start(self) -> re.Pattern:
