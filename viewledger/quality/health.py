@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange, time_slot, utc_date
 from viewledger.operators.frames import per_table, stack
-from viewledger.operators.groups import with_running
+from viewledger.operators.groups import sampled_band, with_running
 from viewledger.operators.snapshots import recent_instants, recent_snapshots
 from viewledger.quality.coverage import rows_per_table_and_day
 from viewledger.schemas import METADATA, STATS, Table
@@ -107,7 +107,8 @@ def run_history(logs: DataFrame, service: str = JOB_SERVICE) -> DataFrame:
     """Every run in the log, with its outcome, warnings and size.
 
     Plain-text entries carry no run id. But a worker serves one run at a time, so an entry belongs
-    to the last start before it on its worker.
+    to the last start before it on its worker. A worker's entries are shared among tasks by their
+    time and by sampled bounds, which also cut a burst within one instant.
     """
     entries = (
         job_entries(logs, service)
@@ -125,12 +126,13 @@ def run_history(logs: DataFrame, service: str = JOB_SERVICE) -> DataFrame:
             "IF(event = 'complete', regexp_extract(text, 'videos=([0-9]+)'), NULL) AS videos",
         )
         .distinct()
+        .withColumn("place", F.struct("logged_at", "insert_id"))
     )
     assigned = with_running(
         entries,
         group=["instance_id"],
         order=["logged_at", "insert_id"],
-        band=time_slot("logged_at", LOG_BAND_SECONDS),
+        band=F.struct(time_slot("logged_at", LOG_BAND_SECONDS), sampled_band(entries, "place")),
         start=("max", "IF(event = 'started', struct(logged_at, insert_id, run_id), NULL)"),
     )
     ending = """min(struct(logged_at, insert_id, event, videos))

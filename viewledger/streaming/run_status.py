@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.dates import more_seconds_than, time_slot
-from viewledger.operators.groups import with_running
+from viewledger.operators.groups import sampled_band, with_running
 from viewledger.schemas import Table
 from viewledger.settings import JOB_SERVICE, JOB_TIME_LIMIT_SECONDS
 from viewledger.sources.run_log import COMPLETE, FAILED, LOG_BAND_SECONDS, STARTED, job_entries
@@ -87,16 +87,17 @@ def start_run_status(
 def _outcomes(events: DataFrame) -> DataFrame:
     """Read each run id's events backwards in time, carrying the earliest end seen so far.
 
-    Starts are never paired with all ends, so an id that is used again and again stays cheap.
+    Starts are never paired with all ends, so an id that is used again and again stays cheap. Its
+    events are shared among tasks by their time and by sampled bounds, which also cut a burst.
     """
     backwards = events.selectExpr(
         "*", "-unix_micros(logged_at) AS negated_time", "event = 'started' AS is_start"
-    )
+    ).withColumn("place", F.struct("negated_time", "is_start", "insert_id"))
     matched = with_running(
         backwards,
         group=["period", "run_id"],
         order=["negated_time", "is_start"],
-        band=-time_slot("logged_at", LOG_BAND_SECONDS),
+        band=F.struct(-time_slot("logged_at", LOG_BAND_SECONDS), sampled_band(backwards, "place")),
         next_end=("min", "IF(is_start, NULL, struct(logged_at, insert_id, event))"),
     )
     too_late = more_seconds_than(JOB_TIME_LIMIT_SECONDS, "logged_at", "next_end.logged_at")
