@@ -127,6 +127,13 @@ def test_only_crowded_prefixes_are_lengthened(spark):
     assert [len(level) for level in crowded] == [1, 1]
 
 
+def test_a_prefix_is_crowded_by_its_share_of_one_wave(spark):
+    rows = [(n, f"{'often' if n % 9 == 0 else n} {prose(n, 12)}") for n in range(12_000)]
+    stretches = documents(spark, rows)
+    assert SubstringDedup().crowded_prefixes(stretches, waves=1) == []
+    assert [len(level) for level in SubstringDedup().crowded_prefixes(stretches, waves=4)] == [1]
+
+
 def test_phrases_rebuild_the_text_and_their_suffixes_are_prefix_free():
     text = prose(1, 2000, vocabulary=3).encode()
     texts = Texts([text])

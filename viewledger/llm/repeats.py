@@ -102,9 +102,9 @@ def cut_stretches(marked: DataFrame, widen: Callable[[Texts, Spans], Spans]) ->
 
 
 def crowded_keys(
-    stretches: DataFrame, keys_of: Callable[[Texts], np.ndarray], group_size: int
+    stretches: DataFrame, keys_of: Callable[[Texts], np.ndarray], group_size: int, waves: int = 1
 ) -> np.ndarray:
-    """The ascending keys with more suffixes than ``group_size``, or than one task's fair share."""
+    """The ascending keys with more suffixes than ``group_size``, or a task's share of one wave."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -113,7 +113,7 @@ def crowded_keys(
 
     counts = stored(stretches.select("text").mapInArrow(count, "key long, suffixes long"))
     total = counts.agg(F.sum("suffixes")).first()[0] or 0
-    tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = waves * int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limit = max(min(group_size, max(total / tasks, SMALL_GROUP)), total / MAX_CROWDED_KEYS)
     crowded = counts.groupBy("key").agg(F.sum("suffixes").alias("n")).where(F.col("n") > limit)
     return np.sort(stored(crowded).toArrow()["key"].to_numpy().view(np.uint64))

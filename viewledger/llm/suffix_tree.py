@@ -68,20 +68,21 @@ class SubstringDedup:
     def _search(self, texts: DataFrame) -> DataFrame:
         marked = repeats.with_recurring_marks(texts, self._anchored_windows)
         stretches = repeats.cut_stretches(marked, _joined)
+        waves = repeats.wave_count(texts, stretches, self.min_words)
         return repeats.repeated_spans(
             stretches,
-            partial(self._leaves, crowded=self.crowded_prefixes(stretches)),
+            partial(self._leaves, crowded=self.crowded_prefixes(stretches, waves)),
             _later_leaves_of_deep_nodes,
             keep_first=True,
-            waves=repeats.wave_count(texts, stretches, self.min_words),
+            waves=waves,
         )
 
-    def crowded_prefixes(self, stretches: DataFrame) -> list[np.ndarray]:
+    def crowded_prefixes(self, stretches: DataFrame, waves: int = 1) -> list[np.ndarray]:
         """Hashes of the prefixes of 1, 2, 4, ... words that lead too many suffixes."""
         crowded: list[np.ndarray] = []
         while 2 ** len(crowded) < self.min_words:
             prefixes = partial(self._prefixes_of_distinct_leaves, crowded=list(crowded))
-            found = repeats.crowded_keys(stretches, prefixes, self.group_size)
+            found = repeats.crowded_keys(stretches, prefixes, self.group_size, waves)
             if not len(found):
                 break
             crowded.append(found)
