@@ -112,7 +112,12 @@ def test_a_dataset_name_must_be_a_plain_identifier(spark):
 
 
 def session_like(master: str, folder: str | None) -> SimpleNamespace:
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=str)
+    context = SimpleNamespace(
+        master=master,
+        getCheckpointDir=lambda: None,
+        setCheckpointDir=str,
+        getLocalProperty=lambda name: None,
+    )
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
 
 
