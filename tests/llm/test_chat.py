@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import json
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -8,7 +9,8 @@ from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 
-from tests.llm.corpora import unordered, with_clashing_columns
+from tests.llm.corpora import sample_rows, unordered, with_clashing_columns
+from viewledger.llm import queries
 from viewledger.llm.chat_format import ChatTemplate
 from viewledger.llm.chat_layouts import Layout, LayoutRegistry, Turns, field_paths, fingerprint
 
@@ -31,6 +33,15 @@ def digests(conv_id: int | None, turns: list[tuple[str, str]]) -> tuple:
     return conv_id, len(turns), whole_digest, len(loss), loss_digest, len(TEMPLATE.render(turns)[0])
 
 
+def test_the_query_reads_every_sample_conversation_back(spark, test_data):
+    said = defaultdict(list)
+    rows = sample_rows(test_data, "conversations", "conv_id", "turn", "role", "text")
+    for conv_id, _, role, text in sorted(rows):
+        said[conv_id].append((role, text))
+    result = queries.formatted_conversations(spark, str(test_data / "sf0.01"))
+    assert unordered(result) == unordered(digests(*conversation) for conversation in said.items())
+
+
 @trials(deadline=None)
 @given(st.lists(st.tuples(st.just("assistant") | HOSTILE, HOSTILE), max_size=4))
 def test_no_text_can_forge_a_marker_and_all_read_back(turns):

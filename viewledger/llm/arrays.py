@@ -72,6 +72,13 @@ class Texts:
         starts, ends = edges[::2] + 1, edges[1::2] + 1
         return Spans(self.owners(starts), starts, ends)
 
+    def word_strings(self, word_bytes: bytes = NOT_WHITE_SPACE) -> tuple[np.ndarray, pa.Array]:
+        """For each word, the text that it lies in and its bytes."""
+        owner, starts, ends = self.words(word_bytes)
+        letters = self.raw.translate(None, bytes(b for b in range(256) if not word_bytes[b]))
+        buffers = map(pa.py_buffer, (np.append(0, np.cumsum(ends - starts)), letters))
+        return owner, pa.Array.from_buffers(pa.large_binary(), len(owner), [None, *buffers])
+
     def slices(self, spans: Spans) -> pa.Array:
         return byte_slices(self.raw, spans.starts, spans.ends)
 

@@ -29,9 +29,12 @@ LAST_ID = 2**63 - 1
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def id_or_last() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+
+
 def identity() -> dict[str, Column]:
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-    return {"doc_id": doc_id, "variant": F.hash("text")}
+    return {"doc_id": id_or_last(), "variant": F.hash("text")}
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

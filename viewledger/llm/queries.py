@@ -3,26 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewledger.llm.chat_format import ChatTemplate
+from viewledger.llm.chat_layouts import LayoutRegistry
 from viewledger.llm.curriculum import Curriculum, cycling_schedules
 from viewledger.llm.decontamination import Decontamination
 from viewledger.llm.documents import word_count
 from viewledger.llm.host_quality import QualityRules
 from viewledger.llm.licenses import LicenseScan
 from viewledger.llm.main_text import BlockLabeller
+from viewledger.llm.manifest import MerkleManifest, proof_digest
 from viewledger.llm.minhash import NearDedup
+from viewledger.llm.search import SearchIndex
 from viewledger.llm.suffix_array import SuffixArrayDedup
 from viewledger.llm.suffix_tree import SubstringDedup
+from viewledger.llm.token_counts import TokenCounts
 from viewledger.llm.toxicity import ToxicityModel
 
 # Schedules that weigh 1, 2 and 3 over all: the lightest fades as the heaviest comes in.
 SCHEDULES = ((1.5, 1.0, 0.5), (2.0, 2.0, 2.0), (2.5, 3.0, 3.5))
 TOXIC_FROM = 0.3
+TOKENIZER = "word_bpe_49k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def formatted_and_read_back(records: DataFrame) -> DataFrame:
+    """Digests of the conversations in rows of ``conv_id``, ``position`` and a JSON ``record``."""
+    template = ChatTemplate()
+    return template.audit(template.format(LayoutRegistry().canonical_turns(records)))
+
+
+def with_proof_digests(verified: DataFrame) -> DataFrame:
+    """The rows that a manifest has checked, with each proof shortened to its digest."""
+    digested = verified.withColumn("proof", proof_digest(F.col("proof")))
+    return digested.withColumnRenamed("proof", "proof_sha256")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's turns and trained text, as they read back from its formatted text."""
+    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record")
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return formatted_and_read_back(turns.select("conv_id", F.col("turn").alias("position"), record))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a curriculum takes, in the order that they first come up."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
@@ -97,3 +122,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.regexp_replace(F.coalesce("kept", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(kept), 256).alias("kept_sha256")
     return found.select("doc_id", "n_words", "n_removed", digest)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf and proof in a new manifest of them all, folded up to its root."""
+    docs = read_corpus_table(spark, data_dir)
+    return with_proof_digests(MerkleManifest.build(docs).verify(docs))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each benchmark item."""
+    index = SearchIndex.build(read_corpus_table(spark, data_dir))
+    return index.search(read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 2048."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return TokenCounts(TOKENIZER).count(docs).drop("text")
