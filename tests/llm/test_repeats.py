@@ -1,5 +1,6 @@
 """Both exact deduplicators against brute force."""
 
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -15,9 +16,10 @@ from tests.llm.corpora import (
     unordered,
     with_clashing_columns,
 )
-from viewledger.llm import queries, repeats, suffix_tree
+from viewledger.llm import prefix_free, queries, repeats, stretches, suffix_array, suffix_tree
 from viewledger.llm.arrays import Texts
-from viewledger.llm.suffix_array import TRIGGER_BYTES, SuffixArrayDedup
+from viewledger.llm.prefix_free import TRIGGER_BYTES, PrefixFreeParse
+from viewledger.llm.suffix_array import SuffixArrayDedup
 from viewledger.llm.suffix_tree import SubstringDedup
 
 
@@ -102,6 +104,11 @@ def test_waves_and_groups_that_straddle_batches(spark, settings, monkeypatch):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(repeats, "SUFFIXES_AT_ONCE", 20)
     monkeypatch.setattr(repeats, "wave_count", lambda *_: 3)
+    monkeypatch.setattr(stretches, "MARKS_AT_ONCE", 30)
+    monkeypatch.setattr(prefix_free, "PARSE_BYTES_AT_ONCE", 900)
+    monkeypatch.setattr(prefix_free, "SUFFIXES_AT_ONCE", 5)
+    monkeypatch.setattr(suffix_array, "ORDERED_AT_ONCE", 2000)
+    monkeypatch.setattr(suffix_array, "WINDOWS_AT_ONCE", 3)
     rows = patchwork(5, 100)
     check_bytes(SuffixArrayDedup(), documents(spark, rows), rows)
     check_words(SubstringDedup(), documents(spark, rows), rows)
@@ -129,15 +136,44 @@ def test_only_crowded_prefixes_are_lengthened(spark):
 
 def test_a_prefix_is_crowded_by_its_share_of_one_wave(spark):
     rows = [(n, f"{'often' if n % 9 == 0 else n} {prose(n, 12)}") for n in range(12_000)]
-    stretches = documents(spark, rows)
-    assert SubstringDedup().crowded_prefixes(stretches, waves=1) == []
-    assert [len(level) for level in SubstringDedup().crowded_prefixes(stretches, waves=4)] == [1]
+    texts = documents(spark, rows)
+    assert SubstringDedup().crowded_prefixes(texts, waves=1) == []
+    assert [len(level) for level in SubstringDedup().crowded_prefixes(texts, waves=4)] == [1]
+
+
+def test_the_group_size_holds_however_many_prefixes_are_crowded(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_CROWDED_KEYS", 2)
+    rows = [(n, f"start{n % 10} and then {prose(n, 10)}") for n in range(300)]
+    dedup = SubstringDedup(group_size=5)
+    crowded = dedup.crowded_prefixes(documents(spark, rows))
+    assert all(len(level) <= 2 for level in crowded)
+    _, subtrees = dedup._leaves(Texts([text.encode() for _, text in rows]), crowded)
+    assert max(Counter(subtrees.tolist()).values()) <= dedup.group_size
+
+
+def test_the_dictionary_is_sorted_and_small_and_the_parse_spells_the_texts(spark):
+    texts = {n: f"{n} {prose(1, 400)} {n}".encode() for n in range(50)}
+    rows = spark.createDataFrame(texts.items(), "stretch long, text binary")
+    parsed = PrefixFreeParse.of(rows.selectExpr("*", "1L AS copies"), phrase_bytes=24)
+    dictionary = {rank: bytes(phrase) for phrase, rank in parsed.dictionary.collect()}
+    assert [dictionary[rank] for rank in sorted(dictionary)] == sorted(set(dictionary.values()))
+    assert sum(map(len, dictionary.values())) < sum(map(len, texts.values())) / 8
+    spelt = dict.fromkeys(texts, b"")
+    for phrase in parsed.parse.orderBy("start", "size").collect():
+        spelt[phrase.stretch] = spelt[phrase.stretch][: phrase.start] + dictionary[phrase.rank]
+    assert spelt == texts
+
+
+def test_a_two_letter_text_in_which_many_windows_nearly_repeat(spark):
+    draw = random.Random(7)
+    rows = [(n, "".join(draw.choices("ab", [9, 1], k=draw.randrange(400)))) for n in range(80)]
+    check_bytes(SuffixArrayDedup(min_bytes=45, phrase_bytes=3), documents(spark, rows), rows)
 
 
 def test_phrases_rebuild_the_text_and_their_suffixes_are_prefix_free():
     text = prose(1, 2000, vocabulary=3).encode()
     texts = Texts([text])
-    first, *others = texts.slices(SuffixArrayDedup().phrases(texts)[0]).to_pylist()
+    first, *others = texts.slices(prefix_free.phrases(texts, 32)).to_pylist()
     assert first + b"".join(phrase[TRIGGER_BYTES:] for phrase in others) == text
     suffixes = sorted({p[i:] for p in others[:-1] for i in range(1, len(p) - TRIGGER_BYTES + 1)})
     assert suffixes and not any(b.startswith(a) for a, b in zip(suffixes, suffixes[1:]))

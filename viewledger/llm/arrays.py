@@ -61,6 +61,9 @@ class Texts:
     def __len__(self) -> int:
         return len(self.texts)
 
+    def whole(self) -> Spans:
+        return Spans(np.arange(len(self)), self.starts, self.ends)
+
     def owners(self, offsets: np.ndarray) -> np.ndarray:
         """The text that each of some ascending offsets lies in or directly follows."""
         bounds = np.searchsorted(offsets, self.ends, "right")
@@ -76,8 +79,7 @@ class Texts:
         """For each word, the text that it lies in and its bytes."""
         owner, starts, ends = self.words(word_bytes)
         letters = self.raw.translate(None, bytes(b for b in range(256) if not word_bytes[b]))
-        buffers = map(pa.py_buffer, (np.append(0, np.cumsum(ends - starts)), letters))
-        return owner, pa.Array.from_buffers(pa.large_binary(), len(owner), [None, *buffers])
+        return owner, consecutive_slices(letters, ends - starts)
 
     def slices(self, spans: Spans) -> pa.Array:
         return byte_slices(self.raw, spans.starts, spans.ends)
@@ -155,6 +157,41 @@ def byte_slices(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
+def consecutive_slices(raw: bytes, sizes: np.ndarray) -> pa.Array:
+    """A buffer cut into strings of these sizes, without copying it."""
+    buffers = map(pa.py_buffer, (np.append(0, np.cumsum(sizes)).astype(np.int32), raw))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
+
+
+def differs(values: np.ndarray) -> np.ndarray:
+    """Which values are unlike the one before; the first is."""
+    unlike = np.ones(len(values), np.bool_)
+    np.not_equal(values[1:], values[:-1], out=unlike[1:])
+    return unlike
+
+
+def numbered(values: pa.Array) -> np.ndarray:
+    """A number for each value, the same for equal ones, counted as they first appear."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, least_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Rows that come sorted by ``key``, in batches of about some size that part no key."""
+    held, size = [], 0
+    for batch in filter(len, batches):
+        last_group = batch[key].index(batch[key][-1]).as_py()
+        size += batch.nbytes
+        if size >= least_bytes and (last_group or held and held[-1][key][-1] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            batch = batch[last_group:]
+            held, size = [], batch.nbytes
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def piece_bounds(texts: pa.Array) -> list[slice]:
     """Cut a column into runs of about ``PIECE_BYTES``. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

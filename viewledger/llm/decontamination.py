@@ -28,7 +28,7 @@ from viewledger.llm.documents import (
     with_computed,
     with_text,
 )
-from viewledger.llm.repeats import without_spans
+from viewledger.llm.stretches import without_spans
 from viewledger.operators.frames import stack
 
 _FINDINGS = {

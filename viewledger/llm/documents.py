@@ -20,9 +20,9 @@ from viewledger.runtime import scratch_folder, scratch_scope, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Results find their way back to a row by its id and a hash of its text, since ids may repeat.
+# Results find their way back to a row by its id and a digest of its text, since ids may repeat.
 IDENTITY = ["doc_id", "variant"]
-IDENTITY_DDL = "doc_id long, variant int"
+IDENTITY_DDL = "doc_id long, variant binary"
 # The stand-in for a null id, which so sorts after all others.
 LAST_ID = 2**63 - 1
 
@@ -34,7 +34,8 @@ def id_or_last() -> Column:
 
 
 def identity() -> dict[str, Column]:
-    return {"doc_id": id_or_last(), "variant": F.hash("text")}
+    variant = F.expr("coalesce(unhex(left(sha2(text, 256), 32)), X'')")
+    return {"doc_id": id_or_last(), "variant": variant}
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

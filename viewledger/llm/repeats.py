@@ -1,14 +1,7 @@
-"""The Spark side of an exact search for repeated text, whichever index does the comparing.
+"""Bringing the suffixes of stretches together in groups that fit a task, to find later repeats.
 
-Shuffling every suffix would move many times the corpus, so the search narrows in steps:
-
-1. ``with_recurring_marks`` counts fingerprints of short spans. Text whose fingerprints occur once
-   cannot repeat; the rest is cut out as *stretches*. A collision only makes a stretch longer.
-2. ``crowded_keys`` finds the groups of suffixes that must be split further to fit in memory.
-3. ``repeated_spans`` sends the stretches' suffixes to their groups, to be compared byte by byte.
-4. ``with_spans`` brings what was found back to the documents.
-
-A span travels as one long: its start in the document in the high half, and its end in the low one.
+``crowded_keys`` finds the groups that must be split further, and ``repeated_spans`` sends the
+suffixes to their groups, where they are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -21,124 +14,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.arrays import Spans, Texts, pieces, scramble, union_of_ranges
-from viewledger.llm.documents import IDENTITY, IDENTITY_DDL, identity, packed, stored
-
-STRETCH_DDL = f"{IDENTITY_DDL}, span long, text binary"
-REMOVED_DDL = "removed array<struct<start: int, end: int>>"
+from viewledger.llm.arrays import (
+    Spans,
+    Texts,
+    is_among,
+    numbered,
+    pieces,
+    scramble,
+    union_of_ranges,
+)
+from viewledger.llm.documents import stored
+from viewledger.llm.stretches import KeyedSpans, Stretches, pack_spans
+from viewledger.operators.frames import stack
 
 # How many suffixes a task merges or compares at once, unless one group has more.
 SUFFIXES_AT_ONCE = 50_000
-# The bound on the crowded keys of one count, which all tasks receive: 8 MB of them.
-MAX_CROWDED_KEYS = 1_000_000
+# Crowded keys are known by their remainder to this number, which bounds what all tasks receive to
+# 32 MB. A key that merely shares a remainder with one is split too, and that does no harm.
+MAX_CROWDED_KEYS = 1 << 22
 # A group of this size is never worth splitting.
 SMALL_GROUP = 1_000
 # How many bytes of suffixes may be shuffled at a time, for each byte of the corpus.
 WAVE_SIZE = 1.5
 
-# From a batch of texts to spans of them, and a 64-bit key for each span.
-KeyedSpans = Callable[[Texts], tuple[Spans, np.ndarray]]
-
-
-def pack_spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return starts << 32 | ends
-
-
-def unpack_spans(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return spans >> 32, spans & 0xFFFFFFFF
-
-
-def located(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch:
-    """Spans of a batch of documents or stretches, as their document and their place in it."""
-    shift = -texts.starts
-    if "span" in batch.schema.names:
-        shift = shift + unpack_spans(batch["span"].to_numpy())[0]
-    places = pack_spans(spans.starts + shift[spans.owner], spans.ends + shift[spans.owner])
-    return batch.select(IDENTITY).take(spans.owner).append_column("span", pa.array(places))
+_PLACE = ["stretch", "span"]
+_SUFFIX_DDL = "stretch long, doc_id long, span long, text binary, key long, echoes array<long>"
 
 
-def with_recurring_marks(texts: DataFrame, mark: KeyedSpans) -> DataFrame:
-    """Add ``spans``: the marks of each text whose key occurs twice or more in the corpus.
-
-    A key that recurs within a batch is sent on once, so a frequent key makes no large group. The
-    texts are sorted for that, so that a task which is run again forms the same batches.
-    """
-
-    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            buffer = Texts.of(batch["text"])
-            marks, keys = mark(buffer)
-            rows = located(batch, buffer, marks)
-            order = np.argsort(keys)
-            tied = np.flatnonzero(np.diff(keys[order]) == 0)
-            recurs = np.zeros(len(keys), np.bool_)
-            recurs[order[tied]] = recurs[order[tied + 1]] = True
-            keys[order[tied + 1]] = _scattered_keys(rows.take(order[tied + 1]))
-            yield _with_keys(rows, keys).append_column("recurs", pa.array(recurs))
-
-    recurring = (
-        texts.sortWithinPartitions(*IDENTITY)
-        .mapInArrow(emit, f"{IDENTITY_DDL}, span long, key long, recurs boolean")
-        .withColumn("recurs", F.expr("recurs OR count(*) OVER (PARTITION BY key) > 1"))
-        .where("recurs")
-    )
-    return texts.join(stored(_per_document(recurring)), IDENTITY, "left")
-
-
-def cut_stretches(marked: DataFrame, widen: Callable[[Texts, Spans], Spans]) -> DataFrame:
-    """Store the parts of the texts that ``widen`` derives from their recurring marks."""
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = Texts.of(batch["text"])
-            counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
-            owner = np.repeat(np.arange(len(texts)), counts)
-            starts, ends = unpack_spans(batch["spans"].flatten().to_numpy())
-            shift = texts.starts[owner]
-            stretches = widen(texts, Spans(owner, starts + shift, ends + shift))
-            yield located(batch, texts, stretches).append_column("text", texts.slices(stretches))
-
-    return stored(marked.mapInArrow(cut, STRETCH_DDL))
+def group_limit(stretches: DataFrame, suffixes: int, group_size: int, waves: int) -> float:
+    """The most suffixes under one key: ``group_size``, or else a task's share of one wave."""
+    tasks = waves * int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(group_size, max(suffixes / tasks, SMALL_GROUP))
 
 
 def crowded_keys(
-    stretches: DataFrame, keys_of: Callable[[Texts], np.ndarray], group_size: int, waves: int = 1
+    stretches: DataFrame, keys_of: Callable[[Texts], np.ndarray], limit: float
 ) -> np.ndarray:
-    """The ascending keys with more suffixes than ``group_size``, or a task's share of one wave."""
+    """The keys with more suffixes than the limit, in the form that ``is_crowded`` takes."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             keys, counts = np.unique(keys_of(Texts.of(batch["text"])), return_counts=True)
             yield pa.record_batch({"key": keys.view(np.int64), "suffixes": counts})
 
-    counts = stored(stretches.select("text").mapInArrow(count, "key long, suffixes long"))
-    total = counts.agg(F.sum("suffixes")).first()[0] or 0
-    tasks = waves * int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(min(group_size, max(total / tasks, SMALL_GROUP)), total / MAX_CROWDED_KEYS)
+    counts = stretches.select("text").mapInArrow(count, "key long, suffixes long")
     crowded = counts.groupBy("key").agg(F.sum("suffixes").alias("n")).where(F.col("n") > limit)
-    return np.sort(stored(crowded).toArrow()["key"].to_numpy().view(np.uint64))
+    remainders = crowded.select(F.pmod("key", F.lit(MAX_CROWDED_KEYS)).alias("key")).distinct()
+    return np.sort(stored(remainders).toArrow()["key"].to_numpy())
 
 
-def wave_count(texts: DataFrame, stretches: DataFrame, overlap: float) -> int:
+def is_crowded(keys: np.ndarray, crowded: np.ndarray) -> np.ndarray:
+    return is_among(keys.view(np.int64) % MAX_CROWDED_KEYS, crowded)
+
+
+def wave_count(stretches: Stretches, overlap: float) -> int:
     """In how many waves to shuffle suffixes that repeat each byte ``overlap`` times."""
-    corpus, suspect = (
-        rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1 for rows in (texts, stretches)
-    )
-    return math.ceil(overlap * suspect / (WAVE_SIZE * max(corpus, 1 << 20)))
+    suspect = stretches.distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return math.ceil(overlap * suspect / (WAVE_SIZE * max(stretches.corpus_bytes, 1 << 20)))
 
 
 def repeated_spans(
     stretches: DataFrame,
     suffixes_of: KeyedSpans,
     compare: Callable[[pa.RecordBatch], pa.RecordBatch],
-    keep_first: bool,
     waves: int,
 ) -> DataFrame:
-    """Each document's ``spans`` that ``compare`` finds repeated; it is given whole groups.
+    """Each stretch's ``spans`` that ``compare`` finds repeated; it is given whole groups.
 
-    Equal suffixes that meet before then are settled on the spot, and only one goes on. With
-    ``keep_first`` that is the earliest document's, which the others do not make repeated; its
-    further places in that document go with it, as ``echoes`` that share its verdict.
+    Equal suffixes that meet before then are settled on the spot, and only the earliest document's
+    goes on. Its further places in that stretch go with it, as ``echoes`` that share its verdict.
     The groups are worked off in ``waves``, so that the shuffle files on disk stay bounded.
     """
 
@@ -151,12 +95,12 @@ def repeated_spans(
             settled = np.zeros(len(keys), np.bool_)
             for part in np.array_split(due, len(due) // SUFFIXES_AT_ONCE + 1):
                 spans = suffixes.take(part)
-                rows = located(batch, texts, spans).append_column("text", texts.slices(spans))
+                rows = _located(batch, texts, spans).append_column("text", texts.slices(spans))
                 copy_of = numbered(rows["text"])
-                goes_on, settled[part] = _settle_copies(rows, copy_of, keep_first)
-                yield _with_echoes(_with_keys(rows, keys[part]).filter(goes_on), copy_of[goes_on])
+                settled[part] = later = after_first_document(copy_of, rows["doc_id"].to_numpy())
+                yield _with_echoes(_with_keys(rows, keys[part]).filter(~later), copy_of[~later])
             starts, ends = union_of_ranges(suffixes.starts[settled], suffixes.ends[settled])
-            rows = located(batch, texts, Spans(texts.owners(starts), starts, ends))
+            rows = _located(batch, texts, Spans(texts.owners(starts), starts, ends))
             rows = rows.append_column("text", pa.nulls(len(rows), pa.binary()))
             yield _with_echoes(_with_keys(rows, _scattered_keys(rows)), np.arange(len(rows)))
 
@@ -173,56 +117,22 @@ def repeated_spans(
                 if whole:
                     yield _places(compare(rows[:whole]))
                 rest = rows[whole:]
-                goes_on, settled = _settle_copies(rest, numbered(rest["text"]), keep_first)
-                yield _places(rest.filter(settled))
-                held, fresh = [rest.filter(goes_on)], 0
+                later = after_first_document(numbered(rest["text"]), rest["doc_id"].to_numpy())
+                yield _places(rest.filter(later))
+                held, fresh = [rest.filter(~later)], 0
         if any(map(len, held)):
             yield _places(compare(pa.concat_batches(held)))
 
     def run(wave: int) -> DataFrame:
-        ddl = f"{STRETCH_DDL}, key long, echoes array<long>"
-        suffixes = stretches.mapInArrow(lambda batches: emit(batches, wave), ddl)
+        texts = stretches.select("stretch", "doc_id", "text")
+        suffixes = texts.mapInArrow(lambda batches: emit(batches, wave), _SUFFIX_DDL)
         grouped = suffixes.repartition("key").sortWithinPartitions("key")
-        return stored(grouped.mapInArrow(search, f"{IDENTITY_DDL}, span long"))
-
-    spans = run(0)
-    for wave in range(1, waves):
-        spans = spans.union(run(wave))
-    return _per_document(spans)
-
-
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every document as ``row``, with its ``spans`` or null."""
-    return packed(docs, **identity()).join(spans, IDENTITY, "left")
-
-
-def maximal_spans(spans: pa.ListScalar) -> list[tuple[int, int]]:
-    """One document's packed spans, with those that overlap or touch joined."""
-    if not spans.is_valid:
-        return []
-    starts, ends = union_of_ranges(*unpack_spans(spans.values.to_numpy()))
-    return list(zip(starts.tolist(), ends.tolist()))
-
-
-def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        return stored(grouped.mapInArrow(search, "stretch long, span long"))
 
-
-def numbered(values: pa.Array) -> np.ndarray:
-    """A number for each value, the same for equal ones, counted as they first appear."""
-    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
-
-
-def _settle_copies(
-    rows: pa.RecordBatch, copy_of: np.ndarray, keep_first: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which suffixes must go on to be compared, and which are repeats of others among them."""
-    if keep_first:
-        later = after_first_document(copy_of, rows["doc_id"].to_numpy())
-        return ~later, later
-    is_first = np.diff(np.maximum.accumulate(copy_of), prepend=-1) > 0
-    return is_first, np.bincount(copy_of)[copy_of] > 1
+    # A task holds few spans of one stretch, so gathering them before the shuffle gains nothing.
+    spans = stack(map(run, range(waves))).repartition("stretch").sortWithinPartitions("stretch")
+    joined = spans.mapInArrow(_join_overlapping, "stretch long, span long")
+    return joined.groupBy("stretch").agg(F.collect_list("span").alias("spans"))
 
 
 def after_first_document(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -232,9 +142,15 @@ def after_first_document(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray
     return doc_ids > first[classes]
 
 
+def _located(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch:
+    origin = texts.starts[spans.owner]
+    places = pa.array(pack_spans(spans.starts - origin, spans.ends - origin))
+    return batch.select(["stretch", "doc_id"]).take(spans.owner).append_column("span", places)
+
+
 def _with_echoes(rows: pa.RecordBatch, copy_of: np.ndarray) -> pa.RecordBatch:
-    """Fold the equal suffixes of each text into one row. Equal ones must have the same id."""
-    copies = copy_of << 32 | rows["variant"].to_numpy().view(np.uint32)
+    """Fold the equal suffixes of each stretch into one row."""
+    copies = copy_of << 32 | numbered(rows["stretch"])
     order = np.argsort(copies)
     is_first = np.diff(copies[order], prepend=-1) > 0
     offsets = np.append(np.cumsum(~is_first)[is_first], np.count_nonzero(~is_first))
@@ -245,23 +161,24 @@ def _with_echoes(rows: pa.RecordBatch, copy_of: np.ndarray) -> pa.RecordBatch:
 
 def _places(rows: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each row's span, and for each of its echoes."""
-    own = rows.select([*IDENTITY, "span"])
-    if "echoes" not in rows.schema.names:
-        return own
+    own = rows.select(_PLACE)
     echoed = own.take(rows["echoes"].value_parent_indices())
-    return pa.concat_batches([own, echoed.set_column(2, own.field(2), rows["echoes"].flatten())])
+    return pa.concat_batches([own, echoed.set_column(1, own.field(1), rows["echoes"].flatten())])
+
+
+def _join_overlapping(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        stretches, which = np.unique(batch["stretch"].to_numpy(), return_inverse=True)
+        spans, apart = batch["span"].to_numpy(), which << 32
+        starts, ends = union_of_ranges(apart | spans >> 32, apart | spans & 0xFFFFFFFF)
+        spans = pack_spans(starts & 0xFFFFFFFF, ends & 0xFFFFFFFF)
+        yield pa.record_batch([stretches[starts >> 32], spans], _PLACE)
 
 
 def _scattered_keys(rows: pa.RecordBatch) -> np.ndarray:
     """Keys for rows that need to meet no others, and may pass through any task."""
-    return scramble(scramble(rows["doc_id"].to_numpy()) + rows["span"].to_numpy().view(np.uint64))
+    return scramble(scramble(rows["stretch"].to_numpy()) + rows["span"].to_numpy().view(np.uint64))
 
 
 def _with_keys(rows: pa.RecordBatch, keys: np.ndarray) -> pa.RecordBatch:
     return rows.append_column("key", pa.array(keys.view(np.int64)))
-
-
-def _per_document(spans: DataFrame) -> DataFrame:
-    # A task holds few spans of one document, so gathering them before the shuffle gains nothing.
-    gathered = spans.select(*IDENTITY, "span").repartition(*IDENTITY).groupBy(*IDENTITY)
-    return gathered.agg(F.sort_array(F.collect_set("span")).alias("spans"))

@@ -1,42 +1,44 @@
 """Removing every long byte string that occurs twice, by a suffix array from a prefix-free parse.
 
-The construction is that of Boucher et al. (2019), "Prefix-free parsing for building big BWTs". A
-rolling hash picks *triggers*, and a *phrase* runs from one trigger through the next. No phrase
-suffix that ends in a trigger is a prefix of another, so two text suffixes are ordered by their
-suffix of a dictionary phrase and, where that ties, by the suffix of the parse that follows it.
-Repeats are neighbours in this order.
-
-Only the ranges of the order that can hold a repeat are built. A phrase that the corpus has once
-lies in no repeat, which rules out most text. The other suffixes go to their range in *contexts*:
-the text under the windows that start in one band of one phrase. Each task then forms the dictionary
-and the parse of its contexts, sorts the suffixes of both, and combines them.
+No phrase suffix that ends in a trigger is a prefix of another. So two text suffixes are ordered by
+their suffix of a dictionary phrase and, where that ties, by the suffix of the parse that follows.
+Repeats are neighbours in this order, which is built only as deep as one window.
+
+The dictionary and the parse are made once, of all text that can repeat, and the parse's suffixes
+travel as ranks. A suffix that occurs twice, head phrase and all, is a repeat without a byte being
+read; in repetitive text, most are. Only where a range of the order holds a suffix that occurs once
+are its two end phrases fetched, and the orders of dictionary and parse combined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm import repeats
-from viewledger.llm.arrays import GOLDEN, Spans, Texts, byte_slices, enumerate_counts, is_among
-from viewledger.llm.documents import (
-    IDENTITY,
-    identified_texts,
-    stored_result,
-    unpacked,
-    with_computed,
-    with_text,
+from viewledger.llm.arrays import Spans, Texts, differs, numbered, whole_groups
+from viewledger.llm.documents import stored, stored_result, unpacked, with_computed, with_text
+from viewledger.llm.prefix_free import PrefixFreeParse, triggers
+from viewledger.llm.stretches import (
+    REMOVED_DDL,
+    Stretches,
+    maximal_spans,
+    with_spans,
+    without_spans,
 )
+from viewledger.operators.groups import splittable
 
-TRIGGER_BYTES = 8
-# Shorter phrases recur by chance, so counting them would rule out nothing.
-COUNTED_PHRASE_BYTES = 20
+# So many bytes from each trigger are counted first. Fewer would often recur by chance.
+MARK_BYTES = 32
+# How many bytes of suffixes a task puts in order at once, unless one range has more.
+ORDERED_AT_ONCE = 8 << 20
+# The windows of a long phrase are unfolded so many at a time.
+WINDOWS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,15 @@ class SuffixArrayDedup:
 
     All occurrences count as repeats, also overlapping ones and those within one document; none
     crosses documents. ``phrase_bytes`` is the mean distance of triggers and ``group_size`` the most
-    contexts in one range of the order; neither changes the result.
+    suffixes of the parse that a task must hold together; neither changes the result.
 
     A null or empty text has no repeats and stays as it is. Texts of any length are searched whole.
     Ids play no part and may be null or tied; a repeated row is a repeat like any other. An empty
-    table gives an empty result.
+    table gives an empty result. Other columns pass through, unless named like an output.
     """
 
     min_bytes: int = 200
-    phrase_bytes: int = 32
+    phrase_bytes: int = 24
     group_size: int = 50_000
 
     def __post_init__(self):
@@ -75,135 +77,117 @@ class SuffixArrayDedup:
 
     def _cut(self, docs: DataFrame, whole_characters: bool) -> DataFrame:
         return with_computed(
-            repeats.with_spans(docs, stored_result(self._search, identified_texts(docs))),
+            with_spans(docs, stored_result(self._search, docs)),
             partial(_apply_spans, whole_characters=whole_characters),
-            f"{repeats.REMOVED_DDL}, kept binary",
+            f"{REMOVED_DDL}, kept binary",
             F.col("row.text").cast("binary"),
             "spans",
         )
 
-    def _search(self, texts: DataFrame) -> DataFrame:
-        marked = repeats.with_recurring_marks(texts, self._fingerprints)
-        stretches = repeats.cut_stretches(marked, self._between_unique_phrases)
-        crowded = repeats.crowded_keys(
-            stretches, lambda batch: self._contexts(batch, np.empty(0))[1], self.group_size
-        )
-        return repeats.repeated_spans(
-            stretches,
-            partial(self._contexts, crowded=crowded),
-            self._compare_neighbours,
-            keep_first=False,
-            waves=repeats.wave_count(texts, stretches, 1 + self.min_bytes / self.phrase_bytes),
+    def _search(self, docs: DataFrame) -> DataFrame:
+        stretches = Stretches.of(docs, self._marks, self._between_unique_marks)
+        unique = self._unique_windows(PrefixFreeParse.of(stretches.distinct, self.phrase_bytes))
+        # Past its last window, every stretch gets a closing run of no windows.
+        beyond = f"bigint(length(text)) - {self.min_bytes - 1}"
+        unique = unique.union(stretches.distinct.selectExpr("stretch", beyond, beyond))
+        under_gaps = f"""zip_with(array_prepend(runs.stop, 0L), runs.start, (first, stop) ->
+            IF(first < stop, shiftleft(first, 32) + stop + {self.min_bytes - 1}, NULL))"""
+        return stretches.in_documents(
+            unique.groupBy("stretch")
+            .agg(F.expr("sort_array(collect_list(struct(start, stop))) AS runs"))
+            .selectExpr("stretch", f"array_compact({under_gaps}) AS spans")
         )
 
-    def phrases(self, texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray]:
-        """The phrases of all texts, and which are the first and which the last of their text."""
-        # A Karp-Rabin hash to base 256 of the sliding window, spread by one multiplication.
-        triggers = np.flatnonzero(texts.eights * GOLDEN < np.uint64(2**64 // self.phrase_bytes))
-        triggers = triggers[(triggers > 0) & (triggers < texts.ends[-1])]
-        triggers = triggers[triggers + TRIGGER_BYTES <= texts.ends[texts.owners(triggers)]]
-        starts = np.sort(np.append(triggers, texts.starts))
-        ends = np.sort(np.append(triggers + TRIGGER_BYTES, texts.ends))
-        owner = texts.owners(starts)
-        is_first, is_last = np.diff(owner, prepend=-1) > 0, np.diff(owner, append=len(texts)) > 0
-        return Spans(owner, starts, ends), is_first, is_last
-
-    def _counted_phrases(self, texts: Texts) -> Spans:
-        phrases, is_first, is_last = self.phrases(texts)
-        is_long = phrases.ends - phrases.starts >= COUNTED_PHRASE_BYTES
-        return phrases.take(is_long & ~is_first & ~is_last)
-
-    def _fingerprints(self, texts: Texts) -> tuple[Spans, np.ndarray]:
-        phrases = self._counted_phrases(texts)
-        return phrases, texts.hashes(phrases)
-
-    def _between_unique_phrases(self, texts: Texts, recurring: Spans) -> Spans:
-        """Stretches that hold each window without a whole unique phrase in it, exactly once."""
-        phrases = self._counted_phrases(texts)
-        unique = phrases.take(~is_among(phrases.starts, recurring.starts))
+    def _marks(self, texts: Texts) -> tuple[Spans, np.ndarray]:
+        owner, starts, _ = triggers(texts, self.phrase_bytes)
+        marks = Spans(owner, starts, starts + MARK_BYTES)
+        marks = marks.take(marks.ends <= texts.ends[owner])
+        return marks, texts.hashes(marks)
+
+    def _between_unique_marks(self, texts: Texts, marks: Spans, recurs: np.ndarray) -> Spans:
+        """Stretches that hold each window without a whole unique mark in it, exactly once."""
+        unique = marks.take(~recurs)
         starts = np.sort(np.append(texts.starts, unique.starts + 1))
         ends = np.append(np.minimum(unique.starts + self.min_bytes, unique.ends - 1), texts.ends)
-        ends = ends[np.argsort(np.append(unique.starts, texts.ends))]
+        ends = np.sort(ends)
         return Spans(texts.owners(starts), starts, ends).take(ends - starts >= self.min_bytes)
 
-    def _contexts(self, texts: Texts, crowded: np.ndarray) -> tuple[Spans, np.ndarray]:
-        """Contexts that hold every window once, keyed so that equal windows get equal keys.
+    def _unique_windows(self, parsed: PrefixFreeParse) -> DataFrame:
+        """Runs of windows that occur once, by ``stretch``, ``start`` and ``stop``.
 
-        Bands are measured back from the window's first trigger, and keyed by the bytes that all
-        their windows share. A window without a trigger, or under a crowded key, goes alone.
+        Equal windows have equal cores, so each core is a range of the order that stands alone.
         """
-        window, band = self.min_bytes, max(self.min_bytes // 3, 1)
-        phrases, is_first, is_last = self.phrases(texts)
-        trigger = np.where(is_last, phrases.ends + window, phrases.ends - TRIGGER_BYTES)
-        first = phrases.starts + ~is_first
-        last = np.minimum(trigger, texts.ends[phrases.owner] - window)
-        reaching = np.minimum(np.maximum(first, trigger + TRIGGER_BYTES - window), last + 1)
-
-        nearest, farthest = (trigger - last) // band, (trigger - reaching) // band
-        phrase, step = enumerate_counts(np.where(reaching <= last, farthest - nearest + 1, 0))
-        top = trigger[phrase] - band * (nearest[phrase] + step)
-        owner, bottom = phrases.owner[phrase], top - band + 1
-        keys = texts.hashes(Spans(owner, top, bottom + window))
-        low, high = np.maximum(bottom, reaching[phrase]), np.minimum(top, last[phrase])
-        split = is_among(keys, crowded)
-
-        run, step = enumerate_counts(np.append(reaching - first, (high - low + 1)[split]))
-        starts = np.append(first, low[split])[run] + step
-        alone = Spans(np.append(phrases.owner, owner[split])[run], starts, starts + window)
-        parts = np.array_split(np.arange(len(run)), len(run) // repeats.SUFFIXES_AT_ONCE + 1)
-        banded = Spans(owner, low, high + window).take(~split)
+        suffixes = stored(parsed.suffixes(self.min_bytes))
+        cored = suffixes.where("length(core) > 0")
+        is_crowded = (F.count("*") > self.group_size).alias("is_crowded")
+        ranges = cored.groupBy("core").agg(is_crowded, F.min("copies").alias("fewest"))
+        undecided = cored.join(splittable(ranges.where("fewest = 1").drop("fewest")), "core")
+        coreless = suffixes.where("length(core) = 0").withColumn("is_crowded", F.lit(True))
+        undecided = stored(undecided.unionByName(coreless))
+        undecided = stored(parsed.with_phrase(parsed.with_phrase(undecided, "head"), "last"))
+
+        in_order = undecided.where("NOT is_crowded").repartitionByRange("core")
+        in_order = in_order.sortWithinPartitions("core", "last")
+        compared = in_order.mapInArrow(_combine_orders, "stretch long, start long, stop long")
+        return compared.union(self._count_singly(undecided.where("is_crowded")))
+
+    def _count_singly(self, suffixes: DataFrame) -> DataFrame:
+        """Split ranges that are too large for a task all the way, into their single windows."""
+        step = WINDOWS_AT_ONCE
         return (
-            Spans(*map(np.append, banded, alone)),
-            np.concatenate([keys[~split], *(texts.hashes(alone.take(part)) for part in parts)]),
+            suffixes.selectExpr("*", f"explode(sequence(0, windows - 1, {step})) AS done")
+            .selectExpr("*", f"explode(sequence(done, least(done + {step}, windows) - 1)) AS n")
+            .groupBy(
+                F.expr(f"substring(head_phrase, skip + n + 1, {self.min_bytes})"),
+                "core",
+                F.expr("substring(last_phrase, 1, IF(reach > 0, reach + n, 0))"),
+            )
+            .agg(*map(F.expr, ["sum(copies) copies", "min(stretch) stretch", "min(start + n) at"]))
+            .where("copies = 1")
+            .selectExpr("stretch", "at AS start", "at + 1 AS stop")
         )
 
-    def _compare_neighbours(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The part of each context under windows that equal a neighbour in suffix order."""
-        contexts = Texts.of(rows["text"])
-        phrases, is_first, is_last = self.phrases(contexts)
-        entries = contexts.slices(phrases).dictionary_encode()
-        parse = pc.rank(entries.dictionary).to_numpy()[entries.indices.to_numpy()]
-
-        # From here on, contexts stand in the order of the parse suffix after their first phrase.
-        firsts = np.flatnonzero(is_first)
-        firsts = firsts[_sort_parse_suffixes(parse, firsts + 1, np.flatnonzero(is_last) + 1)]
-        heads = phrases.take(firsts)
-        tails = Spans(heads.owner, heads.ends, contexts.ends[heads.owner])
-        agreed = contexts.common_prefixes(tails.take(np.s_[:-1]), tails.take(np.s_[1:]))
-        _, sample, entry = np.unique(parse[firsts], return_index=True, return_inverse=True)
-
-        head_sizes, tail_sizes = heads.ends - heads.starts, tails.ends - tails.starts
-        earliest, latest = np.full(len(rows), -1), np.full(len(rows), -1)
-        for size, ranks in _rank_dictionary_suffixes(contexts, heads.take(sample)):
-            order = np.flatnonzero((head_sizes >= size) & (tail_sizes >= self.min_bytes - size))
-            order = np.sort(ranks[entry[order]] << 32 | order) & 0xFFFFFFFF
-            tail_class = np.append(0, np.cumsum(agreed < self.min_bytes - size))
-            equal = (np.diff(ranks[entry[order]]) == 0) & (np.diff(tail_class[order]) == 0)
-            repeated = np.append(order[:-1][equal], order[1:][equal])
-            earliest[repeated] = head_sizes[repeated] - size
-            latest[repeated] = np.maximum(latest[repeated], earliest[repeated])
 
-        hit = latest >= 0
-        rows = rows.take(heads.owner[hit])
-        base = repeats.unpack_spans(rows["span"].to_numpy())[0]
-        spans = repeats.pack_spans(base + earliest[hit], base + latest[hit] + self.min_bytes)
-        return rows.select(IDENTITY).append_column("span", pa.array(spans))
+def _combine_orders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From suffixes in the parse's order, the windows that no neighbour in text order equals.
 
+    The windows of one row overlap, so those between two repeated ones need not be told apart.
+    """
+    for rows in whole_groups(batches, "core", ORDERED_AT_ONCE):
+        heads, lasts = Texts.of(rows["head_phrase"]), Texts.of(rows["last_phrase"])
+        skip, windows, reach = (rows[name].to_numpy() for name in ("skip", "windows", "reach"))
+        longest = heads.ends - heads.starts - skip
+        # How far each row agrees with the one before it, beyond a common core.
+        agreed = lasts.common_prefixes(*map(lasts.whole().take, np.s_[:-1, 1:]))
+        agreed = np.where(differs(numbered(rows["core"])), -1, np.append(0, agreed))
+        _, sample, entry = np.unique(rows["head"], return_index=True, return_inverse=True)
+
+        earliest, latest = windows.copy(), np.full(len(rows), -1)
+        entries = heads.whole().take(sample)
+        for size, ranks in _rank_dictionary_suffixes(heads, entries, longest.max()):
+            window = longest - size
+            order = np.flatnonzero((window >= 0) & (window < windows))
+            order = np.sort(ranks[entry[order]] << 32 | order) & 0xFFFFFFFF
+            following = np.cumsum(agreed < np.maximum(reach + window, 0))
+            equal = (np.diff(ranks[entry[order]]) == 0) & (np.diff(following[order]) == 0)
+            repeated = np.append(order[:-1][equal], order[1:][equal])
+            earliest[repeated] = window[repeated]
+            latest[repeated] = np.maximum(latest[repeated], window[repeated])
 
-def _sort_parse_suffixes(parse: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The order of some runs of phrase ranks, which is also the order of their text."""
-    runs = byte_slices(parse.astype(">u4").tobytes(), 4 * starts, 4 * ends)
-    return pc.sort_indices(runs).to_numpy()
+        start, is_single = rows["start"].to_numpy(), rows["copies"].to_numpy() == 1
+        for first, stop in ((0, earliest), (np.maximum(latest + 1, earliest), windows)):
+            runs = {"stretch": rows["stretch"], "start": start + first, "stop": start + stop}
+            yield pa.record_batch(runs).filter(is_single & (first < stop))
 
 
-def _rank_dictionary_suffixes(texts: Texts, phrases: Spans):
+def _rank_dictionary_suffixes(texts: Texts, phrases: Spans, depth: int):
     """For each length, the rank of every phrase's suffix of that length, induced from the last.
 
     Equal windows meet their first trigger equally late, so lengths need no ranking between them.
     """
     sizes = phrases.ends - phrases.starts
     ranks, long_enough = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
-    for size in range(1, sizes.max() + 1):
+    for size in range(1, depth + 1):
         long_enough = long_enough[sizes[long_enough] >= size]
         leading = texts.data[phrases.ends[long_enough] - size].astype(np.int64)
         ranks[long_enough] = np.unique(leading << 32 | ranks[long_enough], return_inverse=True)[1]
@@ -213,11 +197,11 @@ def _rank_dictionary_suffixes(texts: Texts, phrases: Spans):
 def _apply_spans(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> list[tuple]:
     results = []
     for text, found in zip(texts.to_pylist(), spans):
-        removed = repeats.maximal_spans(found)
+        removed = maximal_spans(found)
         if whole_characters:
             narrowed = (_narrow_to_characters(text, *span) for span in removed)
             removed = [(start, end) for start, end in narrowed if start < end]
-        results.append((removed, repeats.without_spans(text, removed) if removed else text))
+        results.append((removed, without_spans(text, removed) if removed else text))
     return results
 
 

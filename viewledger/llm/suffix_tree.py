@@ -23,8 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm import repeats
-from viewledger.llm.arrays import Spans, Texts, gram_hashes, is_among, union_of_ranges
-from viewledger.llm.documents import identified_texts, stored_result, unpacked, with_computed
+from viewledger.llm.arrays import Spans, Texts, gram_hashes, numbered, union_of_ranges
+from viewledger.llm.documents import stored_result, unpacked, with_computed, word_count
+from viewledger.llm.stretches import (
+    REMOVED_DDL,
+    Stretches,
+    maximal_spans,
+    with_spans,
+    without_spans,
+)
 
 ANCHOR_WORDS = 5
 # How many bytes of their edges the nodes at the top of a subtree are told apart by.
@@ -40,7 +47,8 @@ class SubstringDedup:
 
     A null or empty text has no words and stays as it is. Texts of any length are searched whole.
     Rows with equal ids, repeated rows among them, take nothing from each other, and a null id comes
-    after all others. An empty table gives an empty result.
+    after all others. An empty table gives an empty result. Other columns pass through, unless
+    named like an output.
     """
 
     min_words: int = 13
@@ -57,32 +65,30 @@ class SubstringDedup:
         ``n_words`` counts the words of the whole text and ``n_removed`` those in the repeats.
         """
         result = with_computed(
-            repeats.with_spans(docs, stored_result(self._search, identified_texts(docs))),
+            with_spans(docs, stored_result(self._search, docs)),
             _apply_spans,
-            f"{repeats.REMOVED_DDL}, kept string, n_words long, n_removed long",
+            f"{REMOVED_DDL}, kept string, n_words long, n_removed long",
             F.col("row.text").cast("binary"),
             "spans",
         )
         return unpacked(result, "removed", "kept", "n_words", "n_removed")
 
-    def _search(self, texts: DataFrame) -> DataFrame:
-        marked = repeats.with_recurring_marks(texts, self._anchored_windows)
-        stretches = repeats.cut_stretches(marked, _joined)
-        waves = repeats.wave_count(texts, stretches, self.min_words)
-        return repeats.repeated_spans(
-            stretches,
-            partial(self._leaves, crowded=self.crowded_prefixes(stretches, waves)),
-            _later_leaves_of_deep_nodes,
-            keep_first=True,
-            waves=waves,
-        )
+    def _search(self, docs: DataFrame) -> DataFrame:
+        stretches = Stretches.of(docs, self._anchored_windows, _joined)
+        texts, waves = stretches.distinct, repeats.wave_count(stretches, self.min_words)
+        leaves = partial(self._leaves, crowded=self.crowded_prefixes(texts, waves))
+        found = repeats.repeated_spans(texts, leaves, _later_leaves_of_deep_nodes, waves)
+        return stretches.in_documents(found)
 
     def crowded_prefixes(self, stretches: DataFrame, waves: int = 1) -> list[np.ndarray]:
         """Hashes of the prefixes of 1, 2, 4, ... words that lead too many suffixes."""
+        texts = stretches.selectExpr("string(text) AS text")
+        suffixes = texts.agg(F.sum(word_count() - self.min_words + 1)).first()[0] or 0
+        limit = repeats.group_limit(stretches, suffixes, self.group_size, waves)
         crowded: list[np.ndarray] = []
         while 2 ** len(crowded) < self.min_words:
-            prefixes = partial(self._prefixes_of_distinct_leaves, crowded=list(crowded))
-            found = repeats.crowded_keys(stretches, prefixes, self.group_size, waves)
+            prefixes = partial(self._longest_prefixes, crowded=list(crowded))
+            found = repeats.crowded_keys(stretches, prefixes, limit)
             if not len(found):
                 break
             crowded.append(found)
@@ -106,28 +112,30 @@ class SubstringDedup:
         words = texts.words()
         first = words.run_starts(self.min_words)
         ends = words.ends[first + self.min_words - 1]
-        prefixes = self._prefixes(texts.hashes(words), first, crowded)
+        prefixes, _ = self._prefixes(texts.hashes(words), first, crowded)
         return Spans(words.owner[first], words.starts[first], ends), prefixes
 
-    def _prefixes_of_distinct_leaves(self, texts: Texts, crowded: list[np.ndarray]) -> np.ndarray:
+    def _longest_prefixes(self, texts: Texts, crowded: list[np.ndarray]) -> np.ndarray:
+        """The prefixes of those distinct leaves for which all shorter ones were crowded."""
         words = texts.words()
         hashes, first = texts.hashes(words), words.run_starts(self.min_words)
         distinct = np.unique(gram_hashes(hashes, self.min_words)[first], return_index=True)[1]
-        return self._prefixes(hashes, first[distinct], crowded)
+        prefixes, longest = self._prefixes(hashes, first[distinct], crowded)
+        return prefixes[longest]
 
     def _prefixes(
         self, word_hashes: np.ndarray, first: np.ndarray, crowded: list[np.ndarray]
-    ) -> np.ndarray:
+    ) -> tuple[np.ndarray, np.ndarray]:
         prefixes, growing = gram_hashes(word_hashes, 1)[first], np.arange(len(first))
         for level, too_short in enumerate(crowded, 1):
-            growing = growing[is_among(prefixes[growing], too_short)]
+            growing = growing[repeats.is_crowded(prefixes[growing], too_short)]
             longer = gram_hashes(word_hashes, min(2**level, self.min_words))
             prefixes[growing] = longer[first[growing]]
-        return prefixes
+        return prefixes, growing
 
 
-def _joined(texts: Texts, marks: Spans) -> Spans:
-    starts, ends = union_of_ranges(marks.starts, marks.ends)
+def _joined(texts: Texts, marks: Spans, recurs: np.ndarray) -> Spans:
+    starts, ends = union_of_ranges(marks.starts[recurs], marks.ends[recurs])
     return Spans(texts.owners(starts), starts, ends)
 
 
@@ -140,12 +148,12 @@ def _later_leaves_of_deep_nodes(rows: pa.RecordBatch) -> pa.RecordBatch:
     """
     paths, doc_ids = _single_spaced(rows["text"]), rows["doc_id"].to_numpy()
     sizes = pc.binary_length(paths).to_numpy()
-    leaves, nodes = np.arange(len(rows)), repeats.numbered(rows["key"])
+    leaves, nodes = np.arange(len(rows)), numbered(rows["key"])
     repeated = np.zeros(len(rows), np.bool_)
     depth, reach = 0, FIRST_RANGE
     while len(leaves):
-        edges = repeats.numbered(pc.binary_slice(paths.take(leaves), depth, depth + reach))
-        nodes = repeats.numbered(pa.array(nodes << 32 | edges))
+        edges = numbered(pc.binary_slice(paths.take(leaves), depth, depth + reach))
+        nodes = numbered(pa.array(nodes << 32 | edges))
         depth, reach = depth + reach, 2 * reach
         is_later = repeats.after_first_document(nodes, doc_ids[leaves])
         is_deep = sizes[leaves] < depth
@@ -172,8 +180,8 @@ def _single_spaced(passages: pa.Array) -> pa.Array:
 def _apply_spans(texts: pa.Array, spans: pa.Array) -> list[tuple]:
     results = []
     for text, found in zip(texts.to_pylist(), spans):
-        removed = repeats.maximal_spans(found)
-        kept = repeats.without_spans(text, removed) if removed else text
+        removed = maximal_spans(found)
+        kept = without_spans(text, removed) if removed else text
         n_removed = sum(len(text[start:end].split()) for start, end in removed)
         results.append((removed, kept, len(text.split()) if text else 0, n_removed))
     return results

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from viewledger.llm.arrays import enumerate_counts
+from viewledger.llm.arrays import differs, enumerate_counts
 
 # Rows lie this far apart in the grid, so that a cell as wide as this bounds a single row.
 ROW_SPACING = 16
@@ -50,7 +50,7 @@ class Treap(NamedTuple):
         levels, slots, above, n_above = [], [], None, 0
         for level in range(height, -1, -1):
             cells = codes >> 2 * level
-            firsts = np.flatnonzero(_differs(cells))
+            firsts = np.flatnonzero(differs(cells))
             best = np.maximum.reduceat(ranked, firsts)
             cells, points, tops = cells[firsts], best & 0xFFFFFFFF, best >> 32
             drops = np.zeros(len(cells), np.int64)
@@ -145,7 +145,7 @@ class Descent:
         rows, trail, opened = (rows * ROW_SPACING).astype(np.int32), _Trail(), 0
         zeros = np.zeros(len(rows), np.int64)
         trail.extend(np.arange(len(rows)), zeros, zeros + self._treap.maximum, zeros + 1)
-        starts = np.flatnonzero(_differs(queries))
+        starts = np.flatnonzero(differs(queries))
         ranges = _Ranges(
             query=queries[starts],
             height=np.full(len(starts), self._treap.height, np.int32),
@@ -191,8 +191,8 @@ class Descent:
             new_top = top[source] - self._drops.take(new_node) * descends
             new_path, new_owner = path[source], owner[source]
 
-            begins_range = _differs(new_owner)
-            gains = weights.take(new_path) * (new_top * (begins_range | _differs(new_path)))
+            begins_range = differs(new_owner)
+            gains = weights.take(new_path) * (new_top * (begins_range | differs(new_path)))
             starts = np.flatnonzero(begins_range)
             whole = ranges.take(new_owner[starts])
             halves.append(
@@ -208,13 +208,6 @@ class Descent:
         return halves
 
 
-def _differs(values: np.ndarray) -> np.ndarray:
-    """Which values are unlike the one before; the first is."""
-    unlike = np.ones(len(values), np.bool_)
-    np.not_equal(values[1:], values[:-1], out=unlike[1:])
-    return unlike
-
-
 def _spread(values: np.ndarray) -> np.ndarray:
     return sum(_SPREAD[values >> shift & 0x7FF] << 2 * shift for shift in (0, 11, 22))
 
