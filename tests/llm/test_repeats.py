@@ -155,7 +155,7 @@ def test_the_dictionary_is_sorted_and_small_and_the_parse_spells_the_texts(spark
     texts = {n: f"{n} {prose(1, 400)} {n}".encode() for n in range(50)}
     rows = spark.createDataFrame(texts.items(), "stretch long, text binary")
     parsed = PrefixFreeParse.of(rows.selectExpr("*", "1L AS copies"), phrase_bytes=24)
-    dictionary = {rank: bytes(phrase) for phrase, rank in parsed.dictionary.collect()}
+    dictionary = {entry.rank: bytes(entry.phrase) for entry in parsed.dictionary.collect()}
     assert [dictionary[rank] for rank in sorted(dictionary)] == sorted(set(dictionary.values()))
     assert sum(map(len, dictionary.values())) < sum(map(len, texts.values())) / 8
     spelt = dict.fromkeys(texts, b"")

@@ -34,16 +34,20 @@ TRIGGER_BYTES = 8
 PARSE_BYTES_AT_ONCE = 4 << 20
 SUFFIXES_AT_ONCE = 20_000
 
+# What tells one suffix of the parse from another, as far as a window sees it.
+SUFFIX = ("core", "last", "head", "skip", "windows", "reach")
+
 _PHRASE_DDL = "stretch long, copies long, start long, phrase binary"
 _SUFFIX_DDL = """core binary, last long, head long, skip int, windows int, reach int,
-                 copies long, stretch long, start long"""
+                 copies long, stretch long, start long, most_alike long"""
 
 
 @dataclass(frozen=True)
 class PrefixFreeParse:
     """The ``dictionary`` has each ``phrase`` once, with a ``rank`` that ascends with its bytes.
 
-    The ``parse`` has a row for each phrase of each ``stretch``: its rank, ``start`` and ``size``.
+    The ``parse`` has a row for each phrase of each ``stretch``: its rank, ``start`` and ``size``,
+    and how many ``uses`` that phrase has in all.
     """
 
     dictionary: DataFrame
@@ -54,26 +58,25 @@ class PrefixFreeParse:
         """Parse rows of ``stretch``, ``text`` and how many ``copies`` of it the corpus has."""
         texts = stretches.select("stretch", "copies", "text")
         cut = texts.mapInArrow(partial(_phrase_rows, phrase_bytes), _PHRASE_DDL)
-        dictionary = stored_in_order(stored(cut.select("phrase").distinct()), ["phrase"], "rank")
-        ranked = cut.join(dictionary, "phrase")
-        return cls(dictionary, ranked.withColumn("size", F.length("phrase")).drop("phrase"))
+        distinct = stored(cut.groupBy("phrase").agg(F.count("*").alias("uses")))
+        dictionary = stored_in_order(distinct, ["phrase"], "rank")
+        ranked = cut.join(dictionary, "phrase").withColumn("size", F.length("phrase"))
+        return cls(dictionary, stored(ranked.drop("phrase")))
 
     def suffixes(self, depth: int) -> DataFrame:
-        """The distinct suffixes of the parse, each as far as a window of ``depth`` bytes sees it.
+        """The suffixes of the parse, each as far as a window of ``depth`` bytes sees it.
 
         A window is the end of its ``head`` phrase, a ``core`` of whole phrases, and the start of
-        its ``last`` one. A row stands for consecutive ``windows`` that share these three. The first
-        of them leaves out ``skip`` bytes of the head and takes ``reach`` bytes of the last phrase.
-        Sorted by core and last phrase, the rows are the suffix array of the parse to that depth.
+        its ``last`` one. A row stands for consecutive ``windows`` that share these three, from
+        ``start`` in ``stretch``. The first of them leaves out ``skip`` bytes of the head and takes
+        ``reach`` bytes of the last phrase. Sorted by core and last phrase, the rows are the suffix
+        array of the parse to that depth.
 
-        A row with only one of ``copies`` lies at ``start`` in ``stretch``.
+        ``most_alike`` bounds how many rows have the same core; it is null if the core is empty.
         """
+        rank_bits = self.dictionary.agg(F.bit_or("rank")).first()[0] or 1
         in_order = self.parse.repartition("stretch").sortWithinPartitions("stretch")
-        return (
-            in_order.mapInArrow(partial(_suffix_rows, depth), _SUFFIX_DDL)
-            .groupBy("core", "last", "head", "skip", "windows", "reach")
-            .agg(*map(F.expr, ["sum(copies) copies", "min(stretch) stretch", "min(start) start"]))
-        )
+        return in_order.mapInArrow(partial(_suffix_rows, depth, rank_bits), _SUFFIX_DDL)
 
     def with_phrase(self, rows: DataFrame, rank: str) -> DataFrame:
         """Add the bytes of the phrase that a column names, as ``<column>_phrase``."""
@@ -108,7 +111,11 @@ def _phrase_rows(phrase_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _suffix_rows(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suffix_rows(
+    depth: int, rank_bits: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # A core spells its ranks from the highest byte down, without the bytes that no rank uses.
+    rank_bytes = np.flatnonzero(list(rank_bits.to_bytes(8)))
     for parse in whole_groups(batches, "stretch", PARSE_BYTES_AT_ONCE):
         # The stretches are laid out on one line, too far apart for a window to span two.
         opens = differs(parse["stretch"].to_numpy())
@@ -116,7 +123,9 @@ def _suffix_rows(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         starts, sizes = origins + parse["start"].to_numpy(), parse["size"].to_numpy()
         order = np.argsort(2 * starts + sizes)
         starts, ends = starts[order], (starts + sizes)[order]
-        ranks, closes = parse["rank"].to_numpy()[order], np.append(opens[1:], True)
+        ranks, uses = (parse[name].to_numpy()[order] for name in ("rank", "uses"))
+        spelt = ranks.astype(">i8").view(np.uint8).reshape(-1, 8).take(rank_bytes, axis=1)
+        closes = np.append(opens[1:], True)
 
         # From which window on each phrase is the head, and from which on it is the last.
         heading = starts + ~opens
@@ -132,11 +141,13 @@ def _suffix_rows(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             head, last = (np.searchsorted(own, first, "right") - 1 for own in (heading, ending))
             has_trigger, core_sizes = last > head, np.maximum(last - head - 1, 0)
             row, step = enumerate_counts(core_sizes)
-            cores = ranks[head[row] + 1 + step].astype(">i8").tobytes()
+            in_core, fewest_uses = head[row] + 1 + step, np.full(len(head), np.iinfo(np.int64).max)
+            np.minimum.at(fewest_uses, row, uses[in_core])
+            cores = spelt.take(in_core, axis=0).tobytes()
             reach = np.where(has_trigger, first + depth - starts[last], 0)
             yield pa.record_batch(
                 {
-                    "core": consecutive_slices(cores, 8 * core_sizes),
+                    "core": consecutive_slices(cores, len(rank_bytes) * core_sizes),
                     "last": ranks[np.maximum(last, head)],
                     "head": ranks[head],
                     "skip": (first - starts[head]).astype(np.int32),
@@ -145,5 +156,6 @@ def _suffix_rows(depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
                     "copies": parse["copies"].take(head),
                     "stretch": parse["stretch"].take(head),
                     "start": first - origins[head],
+                    "most_alike": pa.array(fewest_uses, mask=core_sizes == 0),
                 }
             )

@@ -41,10 +41,10 @@ _PLACE = ["stretch", "span"]
 _SUFFIX_DDL = "stretch long, doc_id long, span long, text binary, key long, echoes array<long>"
 
 
-def group_limit(stretches: DataFrame, suffixes: int, group_size: int, waves: int) -> float:
+def group_limit(rows: DataFrame, suffixes: int, group_size: int, waves: int = 1) -> int:
     """The most suffixes under one key: ``group_size``, or else a task's share of one wave."""
-    tasks = waves * int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(group_size, max(suffixes / tasks, SMALL_GROUP))
+    tasks = waves * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(group_size, max(suffixes // tasks, SMALL_GROUP))
 
 
 def crowded_keys(

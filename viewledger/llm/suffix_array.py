@@ -18,12 +18,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import Spans, Texts, differs, numbered, whole_groups
 from viewledger.llm.documents import stored, stored_result, unpacked, with_computed, with_text
-from viewledger.llm.prefix_free import PrefixFreeParse, triggers
+from viewledger.llm.prefix_free import SUFFIX, PrefixFreeParse, triggers
+from viewledger.llm.repeats import group_limit
 from viewledger.llm.stretches import (
     REMOVED_DDL,
     Stretches,
@@ -31,7 +32,6 @@ from viewledger.llm.stretches import (
     with_spans,
     without_spans,
 )
-from viewledger.operators.groups import splittable
 
 # So many bytes from each trigger are counted first. Fewer would often recur by chance.
 MARK_BYTES = 32
@@ -117,19 +117,35 @@ class SuffixArrayDedup:
 
         Equal windows have equal cores, so each core is a range of the order that stands alone.
         """
-        suffixes = stored(parsed.suffixes(self.min_bytes))
-        cored = suffixes.where("length(core) > 0")
-        is_crowded = (F.count("*") > self.group_size).alias("is_crowded")
-        ranges = cored.groupBy("core").agg(is_crowded, F.min("copies").alias("fewest"))
-        undecided = cored.join(splittable(ranges.where("fewest = 1").drop("fewest")), "core")
-        coreless = suffixes.where("length(core) = 0").withColumn("is_crowded", F.lit(True))
-        undecided = stored(undecided.unionByName(coreless))
-        undecided = stored(parsed.with_phrase(parsed.with_phrase(undecided, "head"), "last"))
-
-        in_order = undecided.where("NOT is_crowded").repartitionByRange("core")
+        # The suffixes of a range that may be too large for a task are scattered over lanes.
+        limit = group_limit(parsed.parse, parsed.parse.count(), self.group_size)
+        lane = f"""CASE WHEN most_alike IS NULL THEN hash(stretch, start)
+                        WHEN most_alike > {limit}
+                        THEN pmod(hash(stretch, start), most_alike DIV {limit} + 1) END AS lane"""
+        in_range = "OVER (PARTITION BY core, lane)"
+        undecided = stored(
+            parsed.suffixes(self.min_bytes)
+            .selectExpr("* EXCEPT (most_alike)", lane)
+            .repartition("core", "lane")
+            .groupBy(*SUFFIX, "lane")
+            .agg(*_as_one("start"))
+            .selectExpr("*", f"min(copies) {in_range} AS fewest", f"count(*) {in_range} AS members")
+            .where("fewest = 1 OR lane IS NOT NULL")
+        )
+
+        def spelt(suffixes: DataFrame) -> DataFrame:
+            suffixes = suffixes.select(*SUFFIX, "copies", "stretch", "start")
+            return parsed.with_phrase(parsed.with_phrase(suffixes, "head"), "last")
+
+        alone = undecided.where("lane IS NULL AND members = 1")
+        in_order = spelt(undecided.where("lane IS NULL AND members > 1")).repartition("core")
         in_order = in_order.sortWithinPartitions("core", "last")
-        compared = in_order.mapInArrow(_combine_orders, "stretch long, start long, stop long")
-        return compared.union(self._count_singly(undecided.where("is_crowded")))
+        scattered = undecided.where("lane IS NOT NULL").groupBy(*SUFFIX).agg(*_as_one("start"))
+        return (
+            alone.selectExpr("stretch", "start", "start + windows AS stop")
+            .union(in_order.mapInArrow(_combine_orders, "stretch long, start long, stop long"))
+            .union(self._count_singly(spelt(scattered)))
+        )
 
     def _count_singly(self, suffixes: DataFrame) -> DataFrame:
         """Split ranges that are too large for a task all the way, into their single windows."""
@@ -142,12 +158,18 @@ class SuffixArrayDedup:
                 "core",
                 F.expr("substring(last_phrase, 1, IF(reach > 0, reach + n, 0))"),
             )
-            .agg(*map(F.expr, ["sum(copies) copies", "min(stretch) stretch", "min(start + n) at"]))
+            .agg(*_as_one("start + n"))
             .where("copies = 1")
-            .selectExpr("stretch", "at AS start", "at + 1 AS stop")
+            .selectExpr("stretch", "start", "start + 1 AS stop")
         )
 
 
+def _as_one(start: str) -> list[Column]:
+    """Aggregates of equal suffixes. Their place means something only if there is just one."""
+    totals = ("sum(copies) AS copies", "min(stretch) AS stretch", f"min({start}) AS start")
+    return [F.expr(total) for total in totals]
+
+
 def _combine_orders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From suffixes in the parse's order, the windows that no neighbour in text order equals.
 
