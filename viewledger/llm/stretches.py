@@ -32,10 +32,10 @@ from viewledger.llm.documents import IDENTITY, IDENTITY_DDL, id_or_last, identit
 
 REMOVED_DDL = "removed array<struct<start: int, end: int>>"
 
-# Marks are counted in buckets: at most those of this much text in one, and enough buckets for the
-# tasks to get even shares.
-BUCKET_BYTES = 16 << 20
-BUCKETS_PER_TASK = 128
+# Marks are counted in buckets, at most those of this much text in one. Even a small corpus has
+# enough buckets for its tasks to get even shares.
+BUCKET_BYTES = 4 << 20
+LEAST_BUCKETS = 4096
 # How many marks a task sorts at once. Those that then go to one bucket travel as a single row.
 MARKS_AT_ONCE = 500_000
 
@@ -119,8 +119,7 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def _recurring_marks(texts: DataFrame, mark: KeyedSpans, corpus_bytes: int) -> DataFrame:
     """For each ``row``, the ``numbers`` of its marks whose key the corpus has twice or more."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    send = partial(_send_marks, mark, max(corpus_bytes // BUCKET_BYTES, BUCKETS_PER_TASK * tasks))
+    send = partial(_send_marks, mark, max(corpus_bytes // BUCKET_BYTES, LEAST_BUCKETS))
     # The texts are sorted so that a task which is run again sends the same marks the same way.
     sent = texts.select("row", "text").sortWithinPartitions("row", "text")
     sent = sent.mapInArrow(send, "bucket long, marks binary")
