@@ -80,6 +80,24 @@ def test_a_family_whose_members_lie_around_the_threshold(spark):
     assert unordered(NearDedup().groups(documents(spark, rows))) == unordered(expected)
 
 
+def test_pages_of_one_template_take_few_full_comparisons_each(spark, monkeypatch):
+    draw, template, compared = random.Random(3), prose(4, 300).split(), []
+    confirm = NearDedup._confirmed
+
+    def counting(dedup, edges, sets):
+        compared.append(edges.count())
+        return confirm(dedup, edges, sets)
+
+    def page() -> str:
+        slots = {place: f"{draw.choice('ab')}{place}" for place in range(5, 300, 10)}
+        return " ".join((dict(enumerate(template)) | slots).values())
+
+    monkeypatch.setattr(NearDedup, "_confirmed", counting)
+    rows = [(n, page()) for n in range(500)]
+    assert unordered(NearDedup().groups(documents(spark, rows))) == unordered(brute_force(rows))
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_a_common_passage_and_a_large_group_of_near_copies(spark):
     passage, article = prose(1, 60), prose(2, 200)
     texts = [f"{passage} {prose(100 + n, n % 50)}" for n in range(300)]

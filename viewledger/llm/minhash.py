@@ -12,12 +12,15 @@ near copies with about n comparisons.
 A bucket that still holds several groups may hide a link between members that are unlike its hub. So
 its members are searched exactly: they are put in new buckets, one for each of their rarest shingles
 (the positional prefix filter of Xiao et al. 2008), and more of them become hubs in each pass, until
-no bucket holds two groups.
+no bucket holds two groups. These edges are first judged by *sketches*, a few bits of every bin. In
+a pass each group confirms only its most promising ones; the others wait for later passes, unless
+their two groups have merged by then.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -35,15 +38,25 @@ from viewledger.llm.documents import (
     identity,
     packed,
     stored,
+    stored_result,
     unpacked,
 )
 from viewledger.operators.components import connected_components
+from viewledger.operators.frames import stack
 from viewledger.operators.groups import first_rows, splittable
 
 # How many of its buckets' hubs a set tries before the exact search takes over.
 FIRST_HUBS = 3
-# In the exact search, the hubs per bucket grow by this factor from pass to pass.
-HUB_GROWTH = 32
+# In the exact search: the hubs per bucket and the edges that a group confirms, both at first, and
+# the factor by which they grow from pass to pass.
+EXACT_HUBS = 32
+EDGES_PER_PASS = 2
+GROWTH = 4
+# An edge is given up if its sketches differ by so many standard deviations more than those of a
+# pair at the threshold do. Small sets give coarse sketches, and are as cheap to compare in full.
+SKETCH_BITS = 4
+SKETCH_DEVIATIONS = 5
+SMALL_SET = 64
 # A bucket's members meet its hubs in tasks of about this many.
 MEMBERS_PER_LANE = 128
 PROBES_AT_ONCE = 1 << 20
@@ -55,11 +68,12 @@ class NearDedup:
 
     Words are parted by white space, with A to Z folded. A text shorter than a shingle is one
     shingle. With the defaults, a pair right at the threshold shares no bucket about twice in a
-    million times, and a closer pair far less often. No link is reported without being confirmed.
+    million times, and its sketches mislead less than once in ten thousand; a closer pair is missed
+    far less often. No link is reported without being confirmed.
 
     A text that is null or has no words is linked with nothing. Texts of any length are shingled
     whole. Every row gets a result, also where ids or rows repeat, and a null id comes after all
-    others. An empty table gives an empty result.
+    others. An empty table gives an empty result. Other columns play no part, whatever their names.
     """
 
     shingle_words: int = 5
@@ -72,7 +86,7 @@ class NearDedup:
 
         ``component_id`` is the least id that links reach, and the document of that id is kept.
         """
-        return self._labelled(docs).select(
+        return stored_result(self._labelled, docs).select(
             F.nullif("doc_id", F.lit(LAST_ID)).alias("doc_id"),
             F.col("size").alias("n_shingles"),
             F.nullif("component_id", F.lit(LAST_ID)).alias("component_id"),
@@ -81,7 +95,7 @@ class NearDedup:
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """The first document of each group. Of rows equal in id and text, one stays."""
-        kept = self._labelled(docs).where("doc_id = component_id")
+        kept = stored_result(self._labelled, docs).where("doc_id = component_id")
         rows = packed(docs, **identity()).withColumn("tie", F.xxhash64(F.to_json("row")))
         return unpacked(first_rows(rows, IDENTITY, ["tie"]).join(kept, IDENTITY, "semi"))
 
@@ -122,6 +136,18 @@ class NearDedup:
             empty, attempt = empty[~found], attempt + tries
         return least.reshape(len(sets), bins)
 
+    def sketches(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row of longs per set: for every 64 bins, a long with each of their sketched bits."""
+        bins = scramble(self.signatures(sets))
+        bins = np.pad(bins, [(0, 0), (0, -bins.shape[1] % 64)]).reshape(len(sets), -1, 1, 64)
+        bits = bins >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & 1
+        return np.packbits(bits.astype(np.bool_)).view(np.int64).reshape(len(sets), -1)
+
+    def _sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [own.values.to_numpy().view(np.uint64) for own in batch["shingles"]]
+            yield pa.record_batch({"node": batch["node"], "sketch": list(self.sketches(sets))})
+
     def _sign(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             sets = self.shingle_sets(batch["text"])
@@ -176,35 +202,69 @@ class NearDedup:
 
     def _merges(self, members: DataFrame, sets: DataFrame) -> Iterator[DataFrame]:
         """For each pass, the groups (``node``) that its links merge into others (``root``)."""
-        merges = self._confirmed(_star_edges(members), sets)
+        merges = self._confirmed(stored(_star_edges(members)), sets)
         yield merges
         members = stored(_regrouped(members.withColumn("group", F.col("node")), merges))
         mixed = members.groupBy("bucket").agg(F.expr("min(group) < max(group) AS is_mixed"))
         unsettled = members.join(splittable(mixed.where("is_mixed")), "bucket")
-        members = self._under_rare_shingles(unsettled.select("node", "size", "group"), sets)
-        hubs = HUB_GROWTH
+        held = stored(unsettled.select("node", "size", "group").distinct().join(sets, "node"))
+        yield from self._exact_merges(held)
+
+    def _exact_merges(self, held: DataFrame) -> Iterator[DataFrame]:
+        sets, members = held.select("node", "shingles"), self._under_rare_shingles(held)
+        sketches = stored(sets.mapInArrow(self._sketch, "node binary, sketch array<long>"))
+        hubs, tries, waiting = EXACT_HUBS, EDGES_PER_PASS, []
         while not (members := _with_hubs(members, hubs)).isEmpty():
-            merges = self._confirmed(_edges_across_groups(members), sets)
+            edges = self._plausible(stored(_edges_across_groups(members)), sketches)
+            merges, waiting = self._try_edges([edges, *waiting], sets, tries)
+            yield merges
+            members, hubs = _regrouped(members.where("NOT is_hub"), merges), hubs * GROWTH
+        while waiting:
+            merges, waiting = self._try_edges(waiting, sets, tries := tries * GROWTH)
             yield merges
-            members, hubs = _regrouped(members.where("NOT is_hub"), merges), hubs * HUB_GROWTH
+
+    def _try_edges(
+        self, offered: list[DataFrame], sets: DataFrame, tries: int
+    ) -> tuple[DataFrame, list[DataFrame]]:
+        """The merges from confirming about so many ``tries`` per set, and the edges left to try."""
+        edges = stored(stack(offered).distinct())
+        if edges.count() <= tries * sets.count():
+            return self._confirmed(edges, sets), []
+        tried = stored(_most_promising(edges, tries))
+        merges = self._confirmed(tried, sets)
+        left = _regrouped(edges.join(tried, ["node", "hub"], "anti"), merges)
+        return merges, [_regrouped(left, merges, "hub_group").where("group <> hub_group")]
+
+    def _plausible(self, edges: DataFrame, sketches: DataFrame) -> DataFrame:
+        """The edges that may be links, with the number of sketched bins that ``differ``."""
+        bins = self.bands * self.bins_per_band
+        share = (1 - self.min_percent / 100) * (1 - 0.5**SKETCH_BITS)
+        most = bins * share + SKETCH_DEVIATIONS * math.sqrt(bins * share * (1 - share))
+        unlike_bins = (
+            " | ".join(f"sketch[{n}] ^ theirs[{n}]" for n in range(first, first + SKETCH_BITS))
+            for first in range(0, math.ceil(bins / 64) * SKETCH_BITS, SKETCH_BITS)
+        )
+        return (
+            _beside_hubs(edges, sketches)
+            .withColumn("differ", F.expr(" + ".join(f"bit_count({own})" for own in unlike_bins)))
+            .where(f"differ <= {most} OR size <= {SMALL_SET}")
+            .select("node", "group", "hub", "hub_group", "differ")
+        )
 
     def _confirmed(self, edges: DataFrame, sets: DataFrame) -> DataFrame:
         """How groups merge along the edges whose ``node`` and ``hub`` have similar full sets."""
-        # A hub's set is copied to its edges in as many tasks as they need.
-        with_hub = edges.join(sets.toDF("hub", "theirs"), "hub")
         similar = f"""{100 + self.min_percent}L * size(array_intersect(shingles, theirs))
                       >= {self.min_percent}L * (size(shingles) + size(theirs))"""
-        links = with_hub.join(sets, "node").where(similar).select("group", "hub_group")
+        links = _beside_hubs(edges, sets).where(similar).select("group", "hub_group")
         return connected_components(links.distinct())
 
-    def _under_rare_shingles(self, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    def _under_rare_shingles(self, held: DataFrame) -> DataFrame:
         """Each set in a bucket for every shingle that can be the rarest it shares in a link.
 
         Only shingles that another group has count. With fewer of them left from that one on, the
         partner must be smaller to be similar enough: its size is at most ``partner_limit``. This
         releases the many documents that met in a bucket only through a common passage.
         """
-        held = stored(nodes.distinct().join(sets, "node"))
         held = held.selectExpr("node", "size", "group", "explode(shingles) AS bucket")
         is_common = "min(xxhash64(group)) < max(xxhash64(group)) AS is_common"
         common = held.groupBy("bucket").agg(F.count("*").alias("holders"), F.expr(is_common))
@@ -230,9 +290,28 @@ def _node(shingles: np.ndarray) -> bytes:
     return len(shingles).to_bytes(4) + hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def _regrouped(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.toDF("group", "root"), "group", "left")
-    return joined.withColumn("group", F.coalesce("root", "group")).drop("root")
+def _regrouped(rows: DataFrame, merges: DataFrame, group: str = "group") -> DataFrame:
+    joined = rows.join(merges.toDF(group, "root"), group, "left")
+    return joined.withColumn(group, F.coalesce("root", group)).drop("root")
+
+
+def _beside_hubs(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Give each edge its node's value and, as ``theirs``, its hub's.
+
+    A hub's value is copied to as many lanes as its edges need, so no hub is a hot key.
+    """
+    lanes = edges.groupBy("hub").agg(F.expr(f"count(*) DIV {MEMBERS_PER_LANE} + 1 AS lanes"))
+    hubs = lanes.join(values.toDF("hub", "theirs"), "hub")
+    hubs = hubs.selectExpr("hub", "theirs", "explode(sequence(0, lanes - 1)) AS lane")
+    laned = edges.join(splittable(lanes), "hub").selectExpr("*", "pmod(hash(node), lanes) AS lane")
+    return laned.join(values, "node").join(hubs, ["hub", "lane"])
+
+
+def _most_promising(edges: DataFrame, tries: int) -> DataFrame:
+    """For each group, the few edges at either end whose sketches differ least."""
+    ends = edges.withColumn("end", F.explode(F.array("group", "hub_group")))
+    best = first_rows(ends, ["end"], ["differ", "node", "hub"], tries)
+    return best.select(*edges.columns).distinct()
 
 
 def _star_edges(members: DataFrame) -> DataFrame:
@@ -287,6 +366,6 @@ def _edges_across_groups(members: DataFrame) -> DataFrame:
         .join(hubs, ["bucket", "lane"])
         .where("group <> hub_group AND (NOT is_hub OR hub < node)")
         .where("size <= hub_limit AND hub_size <= partner_limit")
-        .select("node", "group", "hub", "hub_group")
+        .select("node", "size", "group", "hub", "hub_group")
         .distinct()
     )
