@@ -1,5 +1,8 @@
 """All insults and misspellings here are made up for the tests."""
 
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -15,8 +18,9 @@ from tests.llm.corpora import (
     unordered,
     with_clashing_columns,
 )
-from viewledger.llm import queries
+from viewledger.llm import queries, toxicity
 from viewledger.llm.levenshtein import LexiconMatcher
+from viewledger.llm.spellings import plausibility
 from viewledger.llm.toxicity import ToxicityModel
 
 
@@ -61,6 +65,7 @@ def test_the_automaton_agrees_with_edit_distances(lexicon, words):
         ("He is not stupid.", False),
         ("A scan of the studio.", False),
         pytest.param("'" * 500_000 + "\nidiot", True, id="after a long run of quotes"),
+        pytest.param("He is not" + " " * 5000 + "stupid.", False, id="denied from afar"),
     ],
 )
 def test_abuse_is_told_from_quotation_without_labels(text, is_toxic):
@@ -68,6 +73,83 @@ def test_abuse_is_told_from_quotation_without_labels(text, is_toxic):
     assert (score >= 0.3) == is_toxic
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, test_data) -> ToxicityModel:
+    docs = queries.read_corpus_table(spark, test_data / "sf0.1")
+    return ToxicityModel.fit(docs, queries.read_corpus_table(spark, test_data / "sf0.1", "labels"))
+
+
+def test_ordinary_words_one_edit_from_an_insult_are_left_alone(fitted):
+    words = """batch pitch lower lover laser poser closer looser lose itch birch ditch witch idiom
+        boron mormon crown blown crash trish jackals scan""".split()
+    texts = [text for word in words for text in (f"Your {word} is ready.", f"It is {word} today.")]
+    for model in (fitted, ToxicityModel.of_lexicon()):
+        assert [text for text, score in zip(texts, scores(model, *texts)) if score >= 0.3] == []
+
+
+def test_disguises_and_slips_are_caught(fitted):
+    words = """id!ot a$$hole @sshole $tupid dumba$$ b*tch b***h m0r0n 1oser stuuuupid idiiot mroon
+        stupd ashole idiots imbicile idiot!go""".split()
+    texts = [f"you {word}" for word in words]
+    for model in (fitted, ToxicityModel.of_lexicon()):
+        assert [text for text, score in zip(texts, scores(model, *texts)) if score < 0.3] == []
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    """The score of a text without signs or quotes, from comparing each word with each term."""
+
+    def trust(word: str, prior: float) -> float:
+        clean, toxic = model.holders.get(word, (0, 0))
+        excess = toxic - clean * model.toxic_share / (1 - model.toxic_share)
+        return max(excess + 2 * prior, 0) / (clean + toxic + 2)
+
+    words, weights = re.findall(r"\w+", text.lower()), [0.0]
+    for place, word in enumerate(words):
+        alike = [(n, t) for n, t in enumerate(model.terms) if len({*t} ^ {*word}) <= 2]
+        near = [(d, n, t) for n, t in alike if (d := distance(word, t)) <= (len(t) >= 5)]
+        if near:
+            edits, number, term = min(near)
+            weight = trust(term, 0.9 * (number < len(toxicity.SEED_TERMS)))
+            if edits:
+                share = plausibility(word, term) * (1 - model.commonness.get(word, 0))
+                weight = trust(word, weight * share)
+            before, after = words[max(place - 6, 0) : place], words[place + 1 : place + 7]
+            aimed = 1.5 if toxicity.ADDRESSING & {*before, *after} else 1
+            context = 0.25 if toxicity.DENYING & {*before[-3:]} else aimed
+            context *= 0.4 if toxicity.REPORTING & {*before, *after[:2]} else 1
+            weights.append(weight**2 * context)
+    strongest, evidence = min(max(weights), 1), sum(weights)
+    density = strongest * math.log1p(100 * evidence / max(len(words), 20))
+    log_odds = np.dot([1, strongest, math.log1p(evidence), density], model.coefficients)
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_whole_scores_equal_those_of_a_plain_scorer(fitted, test_data):
+    texts = [text for (text,) in sample_rows(test_data, "documents", "text") if len(text) < 1200]
+    texts = [text for text in texts if not re.search(r"(?i)[^\w\s.,]|[\d_]|(\w)\1\1", text)]
+    texts += ["You are an idoit, not a morron.", "She said he is no loser", "lower your batch"]
+    expected = [plain_score(fitted, text) for text in texts]
+    assert sum(score >= 0.3 for score in expected) > 10
+    assert scores(fitted, *texts) == pytest.approx(expected, abs=1e-8)
+
+
+def test_a_slip_that_the_corpus_uses_as_a_word_is_taken_for_one(spark):
+    docs = documents(spark, [(n, f"{prose(n, 20)} lores") for n in range(200)])
+    no_labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = ToxicityModel.fit(docs, no_labels, seeds=["loers"])
+    assert scores(ToxicityModel.of_lexicon(["loers"]), "your lores")[0] >= 0.3
+    assert [score >= 0.3 for score in scores(model, "your lores", "your leors")] == [False, True]
+
+
+def test_any_word_can_be_learned_and_none_is_left_out_silently(spark):
+    long_word = "blargh" * 8
+    rows = [(n, f"{prose(n, 30)} {'' if n % 5 else f'zorp {long_word}'}") for n in range(100)]
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    with pytest.warns(UserWarning, match="1 of 2 learned terms"):
+        model = ToxicityModel.fit(documents(spark, rows), labels, max_terms=1)
+    assert model.terms[-1] == long_word
+
+
 def test_held_out_accuracy(spark, test_data):
     labels = dict(sample_rows(test_data, "labels", "doc_id", "toxic", scale="sf0.1"))
     scored = queries.toxicity_scores(spark, test_data / "sf0.1").collect()

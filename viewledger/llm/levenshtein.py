@@ -11,8 +11,9 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-# Digits that are written for letters to get past filters.
-LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
+# Digits and signs that are written for letters to get past filters, and the one that hides any.
+LOOK_ALIKES = dict(zip("013457!$@", "oieastisa"))
+MASK = "*"
 
 _DEAD, _START = 0, 1
 
@@ -29,13 +30,13 @@ class LexiconMatcher:
     def __init__(self, terms: Sequence[str], allowances: Sequence[int]):
         self._children: list[dict[str, int]] = [{}]
         self._allowance_below = [max(allowances, default=0)]
-        ends: dict[int, int] = {}
+        ends = self._ends = {}
         for number, (term, allowance) in enumerate(zip(terms, allowances)):
             ends.setdefault(self._insert(term, allowance), number)
 
         # Symbol 0 stands for every letter that no term has.
         symbols = {letter: n for n, letter in enumerate(sorted({*"".join(terms)}), 1)}
-        aliases = {digit: symbols.get(letter, 0) for digit, letter in LOOK_ALIKES.items()} | symbols
+        aliases = {sign: symbols.get(letter, 0) for sign, letter in LOOK_ALIKES.items()} | symbols
         self._symbols = np.zeros(max(map(ord, aliases)) + 2, np.int32)
         self._symbols[list(map(ord, aliases))] = list(aliases.values())
 
@@ -70,6 +71,24 @@ class LexiconMatcher:
             reading, at = reading[goes_on], at[goes_on] + 1
         return self._terms[states], self._edits[states]
 
+    def match_words(self, words: Sequence[str]) -> np.ndarray:
+        """Each word's term or -1. In a word with masked letters, all others must be right."""
+        sizes = np.array([len(word) for word in words], np.int64)
+        code_points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        terms, _ = self.match(code_points, np.cumsum(sizes) - sizes, np.cumsum(sizes))
+        for number, word in enumerate(words):
+            if MASK in word:
+                terms[number] = self._unmasked(word)
+        return terms
+
+    def _unmasked(self, word: str) -> int:
+        nodes = [0]
+        for sign in word:
+            ways = (way for node in nodes for way in self._children[node].items())
+            letters = (sign, LOOK_ALIKES.get(sign))
+            nodes = [child for letter, child in ways if sign == MASK or letter in letters]
+        return min((self._ends[node] for node in nodes if node in self._ends), default=-1)
+
     def _insert(self, term: str, allowance: int) -> int:
         node = 0
         for letter in term:

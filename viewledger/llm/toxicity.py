@@ -1,16 +1,21 @@
 """Scoring abusive language: a lexicon matched despite misspellings, and weighed by context.
 
-Each match counts by how reliable its term is, spelt rightly or not, and by the words around it: an
-insult that is quoted, reported or denied counts little, and one aimed at the reader more. Labelled
-documents add terms to the lexicon, set the reliabilities, and turn the evidence into a probability.
+Each match counts by how reliable its spelling is, and by the words around it: an insult that is
+quoted, reported or denied counts little, and one aimed at the reader more. A misspelling inherits
+its term's reliability, but little of it if its edit often makes other words, or if it is common in
+the corpus. Labelled documents add terms to the lexicon, correct each spelling's reliability, and
+turn the evidence into a probability.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cache
+from itertools import repeat, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +27,7 @@ from viewledger.llm.arrays import pieces
 from viewledger.llm.documents import bounded_sample, packed, stored, unpacked, with_computed
 from viewledger.llm.levenshtein import LexiconMatcher
 from viewledger.llm.minhash import NearDedup
+from viewledger.llm.spellings import occurrences, plausibility
 from viewledger.operators.groups import first_rows
 
 # Common English insults, with which every lexicon starts.
@@ -36,29 +42,34 @@ REPORTING = frozenset(
     nannte sagte wort appelé dit mot dijo llamó palabra""".split()
 )
 DENYING = frozenset("not never isn aren wasn kein keine jamais nunca".split())
-# A match is judged by this many words on either side, as far as they lie within so many characters.
+# A match is judged by this many words on either side.
 CONTEXT_WORDS = 6
-CONTEXT_CHARS = 200
 
 # A term is learned from at least so many toxic documents, if it surely has such a share of them.
 MIN_TOXIC_DOCS = 3
 MIN_EXCESS_SHARE = 0.4
-# What an exact and a misspelt match are worth without labels, and for how many labels that counts.
-PRIOR_RELIABILITIES = (0.9, 0.7)
+# What a seed term is worth without labels, and for how many labels that counts.
+SEED_RELIABILITY = 0.9
 PRIOR_DOCS = 2
+# A misspelling is taken for a word of its own as far as it has more than this share of all the uses
+# of its term. Every term starts with some imagined right uses.
+USUAL_MISSPELT_SHARE = 0.05
+PRIOR_USES = 20
 # Log-odds without labels: the intercept, the strongest match, all evidence, and its density.
 PRIOR_COEFFICIENTS = (-4.0, 3.0, 1.5, 1.5)
 
+_SPELLING_DDL = "toxic int, term long, spelling string"
 _WORD = re.compile(r"[^\W_]+")
-_OPEN_QUOTE = re.compile(r"""(?:(?<!\w)["'“„‘](?=\S|$)|«)[^"”“»\n]*$""")
+_OPEN_QUOTE = re.compile(r"""(?<!\w)["'“„‘](?=\S|$)|«""")
 _CLOSE_QUOTE = re.compile(r"""[^"“«\n]*?["'”“’»](?!\w)""")
 
 
 class Matches(NamedTuple):
-    """For each match its text, its entry (twice the term, plus 1 if misspelt) and context score."""
+    """For each match its text, term, spelling and context score; for each text its words."""
 
     owner: np.ndarray
-    entries: np.ndarray
+    terms: np.ndarray
+    spellings: list[str]
     contexts: np.ndarray
     n_words: np.ndarray
 
@@ -67,7 +78,8 @@ def context_score(before: str, after: str) -> float:
     """How much of an attack a term is between two pieces of lower-case text; 1 is neutral."""
     leading, trailing = _WORD.findall(before), _WORD.findall(after)
     reported = 0.4 if REPORTING.intersection(leading + trailing[:2]) else 1.0
-    if _OPEN_QUOTE.search(before) and _CLOSE_QUOTE.match(after):
+    last_closing = max(0, *map(before.rfind, '"”“»\n'))
+    if _OPEN_QUOTE.search(before, last_closing) and _CLOSE_QUOTE.match(after):
         return 0.2 * reported
     if DENYING.intersection(leading[-3:]):
         return 0.25 * reported
@@ -80,14 +92,17 @@ class ToxicityModel:
 
     A null or empty text has no matches, and gets the score of any text without them. Texts of any
     length are read whole. Every row is scored by itself, whatever its id and however often it
-    occurs. An empty table gives an empty result.
+    occurs. An empty table gives an empty result. Other columns pass through, unless named like an
+    output.
     """
 
     terms: tuple[str, ...]
     matcher: LexiconMatcher
     priors: np.ndarray
-    # For each entry, the clean and the toxic training documents that hold it.
-    holders: np.ndarray
+    # For each spelling, the clean and the toxic training documents that hold it.
+    holders: Mapping[str, tuple[int, int]] = field(default_factory=dict)
+    # For the misspellings that are common in the corpus, how far they are words of their own.
+    commonness: Mapping[str, float] = field(default_factory=dict)
     toxic_share: float = 0.0
     coefficients: Sequence[float] = PRIOR_COEFFICIENTS
 
@@ -98,8 +113,7 @@ class ToxicityModel:
         """A model without labels. A term may be off by one edit per five letters, to a maximum."""
         terms = tuple(term.lower() for term in (*seeds, *learned))
         matcher = LexiconMatcher(terms, [min(len(term) // 5, max_edits) for term in terms])
-        priors = np.append(np.tile(PRIOR_RELIABILITIES, len(seeds)), np.zeros(2 * len(learned)))
-        return cls(terms, matcher, priors, np.zeros((len(priors), 2)))
+        return cls(terms, matcher, np.repeat([SEED_RELIABILITY, 0], [len(seeds), len(learned)]))
 
     @classmethod
     def fit(
@@ -108,21 +122,24 @@ class ToxicityModel:
         labels: DataFrame,
         seeds: Sequence[str] = SEED_TERMS,
         max_training_docs: int = 100_000,
-        max_terms: int = 500,
+        max_terms: int | None = None,
     ) -> ToxicityModel:
-        """Learn up to ``max_terms`` terms, and all weights, from ``labels`` (doc_id, toxic).
+        """Learn terms and weights from ``labels`` (doc_id, toxic), and usage from all documents.
 
         Training takes a sample of at most ``max_training_docs`` labelled documents, in which near
         copies count once. Null labels are passed over, and a document labelled both ways is toxic.
-        Without documents of both kinds, the model is that of the seeds.
+        Without documents of both kinds, the model is that of the seeds. All telling words are
+        learned; if ``max_terms`` is given and leaves some out, there is a warning.
         """
         sample = _training_sample(docs, labels, max_training_docs)
         share = sample.agg(F.avg("toxic")).first()[0]
         if share in (None, 0, 1):
-            return cls.of_lexicon(seeds)
-        learned = [term for term in _telling_words(sample, share, max_terms) if term not in seeds]
-        model = replace(cls.of_lexicon(seeds, learned), toxic_share=share)
-        model = replace(model, holders=model._count_holders(sample))
+            return cls.of_lexicon(seeds)._used_in(docs)
+        learned = [term for term in _telling_words(sample, share) if term not in seeds]
+        if len(learned[:max_terms]) < len(learned):
+            warnings.warn(f"Keeping {max_terms} of {len(learned)} learned terms", stacklevel=2)
+        model = cls.of_lexicon(seeds, learned[:max_terms])._used_in(docs)
+        model = replace(model, holders=model._count_holders(sample), toxic_share=share)
         rows = sample.mapInArrow(model._training_rows, "toxic int, features array<double>")
         toxic, features = (column.to_numpy() for column in rows.toArrow().columns)
         return replace(model, coefficients=_logistic_fit(np.stack(features), toxic))
@@ -137,40 +154,46 @@ class ToxicityModel:
         matches = self.matches(column)
         scores = _sigmoid(self._features(matches) @ self.coefficients).round(9)
         terms = [set() for _ in scores]
-        for text, entry in zip(matches.owner.tolist(), matches.entries.tolist()):
-            terms[text].add(self.terms[entry // 2])
+        for text, term in zip(matches.owner.tolist(), matches.terms.tolist()):
+            terms[text].add(self.terms[term])
         return list(zip(scores.tolist(), map(sorted, terms)))
 
     def matches(self, column: pa.Array) -> Matches:
         texts = [text.lower() for text in column.fill_null("").to_pylist()]
         joined = " ".join(["", *texts, ""])
         limits = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        code_points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        is_letter = np.strings.isalnum(np.arange(code_points.max() + 1, dtype=np.uint32).view("U1"))
-        edges = np.flatnonzero(np.diff(is_letter[code_points]))
-        starts, ends = edges[::2] + 1, edges[1::2] + 1
-        terms, edits = self.matcher.match(code_points, starts, ends)
-
-        found = np.flatnonzero(terms >= 0)
-        owner = np.searchsorted(limits, starts[found]) - 1
-        left = np.append(0, ends)[np.maximum(found - CONTEXT_WORDS, 0)]
-        right = np.append(starts, len(joined)).take(found + CONTEXT_WORDS + 1, mode="clip")
-        left = np.max([left, limits[owner], starts[found] - CONTEXT_CHARS], axis=0)
-        right = np.min([right, limits[owner + 1], ends[found] + CONTEXT_CHARS], axis=0)
-        windows = np.column_stack([left, starts[found], ends[found], right]).tolist()
-        contexts = np.array([context_score(joined[a:b], joined[c:d]) for a, b, c, d in windows])
-        entries = 2 * terms[found] + (edits[found] > 0)
-        return Matches(owner, entries, contexts, np.diff(np.searchsorted(starts, limits)))
+        terms, starts, ends, word_starts, word_ends = occurrences(self.matcher, joined)
+
+        owner = np.searchsorted(limits, starts) - 1
+        first = np.searchsorted(word_starts, starts) - CONTEXT_WORDS
+        beyond = np.searchsorted(word_starts, ends) + CONTEXT_WORDS
+        left = np.maximum(np.append(0, word_ends).take(first, mode="clip"), limits[owner])
+        right = np.append(word_starts, len(joined)).take(beyond, mode="clip")
+        windows = np.column_stack([left, starts, ends, np.minimum(right, limits[owner + 1])])
+        spellings = [joined[b:c] for _, b, c, _ in windows.tolist()]
+        contexts = [context_score(joined[a:b], joined[c:d]) for a, b, c, d in windows.tolist()]
+        n_words = np.diff(np.searchsorted(word_starts, limits))
+        return Matches(owner, terms, spellings, np.array(contexts), n_words)
+
+    def reliability(self, spelling: str, term: int, own_label: int | None = None) -> float:
+        """How surely a spelling is abuse, leaving out one document with ``own_label``."""
+        prior = self.priors[term]
+        if spelling != self.terms[term]:
+            prior = self.reliability(self.terms[term], term)
+            prior *= plausibility(spelling, self.terms[term])
+            prior *= 1 - self.commonness.get(spelling, 0)
+        clean, toxic = self.holders.get(spelling, (0, 0))
+        clean, toxic = clean - (own_label == 0), toxic - (own_label == 1)
+        excess = toxic - clean * self.toxic_share / (1 - self.toxic_share)
+        return max((excess + PRIOR_DOCS * prior) / (clean + toxic + PRIOR_DOCS), 0)
 
     def _features(self, matches: Matches, own_labels: np.ndarray | None = None) -> np.ndarray:
         """One row per text. A training text is weighed without its own label, as new ones are."""
-        clean, toxic = self.holders[matches.entries].T
-        if own_labels is not None:
-            clean, toxic = clean - 1 + own_labels[matches.owner], toxic - own_labels[matches.owner]
-        excess = toxic - clean * self.toxic_share / (1 - self.toxic_share)
-        trust = (excess + PRIOR_DOCS * self.priors[matches.entries]) / (clean + toxic + PRIOR_DOCS)
+        labels = repeat(None) if own_labels is None else own_labels[matches.owner].tolist()
+        cases = zip(matches.spellings, matches.terms.tolist(), labels)
+        trust = np.fromiter(starmap(cache(self.reliability), cases), float)
         # Squared, so that many matches of an ordinary word do not add up to one of a sure term.
-        weights = np.maximum(trust, 0) ** 2 * matches.contexts
+        weights = trust**2 * matches.contexts
 
         count = len(matches.n_words)
         evidence, strongest = np.bincount(matches.owner, weights, count), np.zeros(count)
@@ -178,18 +201,32 @@ class ToxicityModel:
         density = strongest * np.log1p(100 * evidence / np.maximum(matches.n_words, 20))
         return np.column_stack([np.ones(count), strongest, np.log1p(evidence), density])
 
-    def _count_holders(self, sample: DataFrame) -> np.ndarray:
-        def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches):
-                matches = self.matches(batch["text"])
-                owner, entries = np.unique([matches.owner, matches.entries], axis=1)
-                yield pa.record_batch({"entry": entries, "toxic": batch["toxic"].take(owner)})
-
-        holders = np.zeros_like(self.holders)
-        counts = sample.mapInArrow(held, "entry long, toxic int").groupBy("entry", "toxic").count()
-        for entry, toxic, count in counts.collect():
-            holders[entry, toxic] = count
-        return holders
+    def _spellings(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's other columns, once for every ``term`` and ``spelling`` that it holds."""
+        for batch in pieces(batches):
+            matches = self.matches(batch["text"])
+            cases = zip(matches.owner.tolist(), matches.spellings)
+            once = np.fromiter({case: n for n, case in enumerate(cases)}.values(), np.int64)
+            yield (
+                batch.drop_columns("text")
+                .take(matches.owner[once])
+                .append_column("term", pa.array(matches.terms[once]))
+                .append_column("spelling", pa.array(matches.spellings, pa.string()).take(once))
+            )
+
+    def _count_holders(self, sample: DataFrame) -> dict[str, tuple[int, int]]:
+        held = sample.mapInArrow(self._spellings, _SPELLING_DDL)
+        counts = held.groupBy("spelling").agg(F.expr("count_if(toxic = 0)"), F.sum("toxic"))
+        return {spelling: (clean, toxic) for spelling, clean, toxic in counts.collect()}
+
+    def _used_in(self, docs: DataFrame) -> ToxicityModel:
+        """The model with its common misspellings, of which a term can have only a few."""
+        held = docs.selectExpr("text", "0 AS toxic").mapInArrow(self._spellings, _SPELLING_DDL)
+        share = f"count / (sum(count) OVER (PARTITION BY term) + {PRIOR_USES})"
+        beyond_usual = f"round({share} - {USUAL_MISSPELT_SHARE}, 6) AS commonness"
+        uses = held.groupBy("term", "spelling").count().selectExpr("spelling", beyond_usual)
+        words = uses.where("commonness > 0").where(F.col("spelling").rlike(r"^\p{L}+$"))
+        return replace(self, commonness=dict(words.collect()))
 
     def _training_rows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -211,7 +248,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     return stored(first_rows(rows, ["family", "toxic"], ["text"]).select("text", "toxic"))
 
 
-def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
+def _telling_words(sample: DataFrame, toxic_share: float) -> list[str]:
     """The words whose documents are most surely toxic, by the lower Wilson bound of their share."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,13 +264,13 @@ def _telling_words(sample: DataFrame, toxic_share: float, limit: int) -> list[st
     least_share = toxic_share + MIN_EXCESS_SHARE * (1 - toxic_share)
     words = (
         sample.mapInArrow(count, "word string, n long, toxic long")
-        .where(F.col("word").rlike(r"^\p{L}{2,30}$"))
+        .where(F.col("word").rlike(r"^\p{L}{2,}$"))
         .groupBy("word")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .selectExpr("*", "(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / n) + 1)) / (n + 4) AS bound")
         .where(f"toxic >= {MIN_TOXIC_DOCS} AND bound >= {least_share}")
     )
-    return [row.word for row in words.orderBy(F.desc("bound"), "word").limit(limit).collect()]
+    return [row.word for row in words.orderBy(F.desc("bound"), "word").collect()]
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
