@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpora import prose, sample_rows, unordered, with_clashing_columns
 from viewledger.llm import lstm, queries
+from viewledger.llm.block_vectors import PageView
 from viewledger.llm.html_blocks import page_blocks
-from viewledger.llm.main_text import BlockLabeller
+from viewledger.llm.main_text import BlockLabeller, _sample
 from viewledger.llm.page_examples import PageComposer
 
 FIRST = "The river rose for three days, and the town moved its market up to the old school yard."
@@ -18,6 +19,33 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>{html.escape(SECOND)}</p>"
 REMARK = "<p>I was there on the first day and it was far worse than this report makes it sound.</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/a>Sport</a><li><a href=/b>Weather</a></ul>"
 
+LAYOUTS = {
+    "tags": f"<header><h1>Gazette</h1></header><main><article>{STORY}</article><aside>{REMARK}",
+    "names": f"<div id=cookieNotice>{REMARK}</div><div class=post-body>{STORY}</div>"
+    f"<footer>{REMARK}",
+    "nested": f"<article>{STORY}<div class=ad>Buy boots</div><section id=comments>{REMARK}",
+    "comment as article": f"<article>{STORY}</article><div class=comment><article>{REMARK}",
+    "bare": f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© All rights reserved.",
+    "all in a form": f"<form id=aspnetForm><nav>{LINKS}</nav><div id=content>{STORY}</div></form>",
+    "thread": f"<div class=post>{STORY}</div><div id=thread>{REMARK}{REMARK}</div>",
+    "unknown": f"<article>{STORY}</article><div id=chatter>{REMARK}</div><p class=plug>Buy it",
+    "layout names": f"<div class='page sidebar-left'><div class=story>{STORY}</div></div>{LINKS}",
+}
+# Changes to the sample pages that leave their articles as they are.
+CHANGES = {
+    "wrapper": {"<article>": "<div class=has-sidebar><article>", "</article>": "</article></div>"},
+    "category": {"<article>": "<article class='post category-social'>"},
+    "state": {"<article>": "<article class='post comments-open'>"},
+    "utility classes": {"<article>": "<article class='mx-auto max-w-prose lg:flex px-4 hentry'>"},
+    "form": {"<body>": "<body><form method=post>"},
+    "table layout": {"<article>": "<table><tr><td class=nav-offset><center><article>"},
+    "custom element": {"<article>": "<app-side-by-side><article>"},
+    "inner wrapper": {"</h1>": "</h1><div class='richtext no-ads'>"},
+    "comments": {"</article>": f"</article><div id=thread>{REMARK}{REMARK}</div>"},
+    "obscure": {"</article>": f"</article><ol class=talkback><li>{REMARK}<li>{REMARK}</ol>"},
+    "advert": {"</h1>": "</h1><div class=adsense>Boots at half price, this week only.</div>"},
+}
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, test_data) -> BlockLabeller:
@@ -36,21 +64,36 @@ def test_articles_of_the_sample_pages(spark, test_data):
     assert unordered(queries.page_texts(spark, test_data / "sf0.1")) == unordered(expected)
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Gazette</h1></header><main><article>{STORY}</article><aside>{REMARK}</aside>",
-        f"<div id=cookieNotice>{REMARK}</div><div class='post-body'>{STORY}</div><footer>{REMARK}",
-        f"<article>{STORY}<div class=ad>Buy boots</div><section id=comments>{REMARK}</section>",
-        f"<article>{STORY}</article><div class=comment><article>{REMARK}</article></div>",
-        f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© All rights reserved.</div>",
-    ],
-    ids=["tags", "names", "nested furniture", "comment as article", "bare"],
-)
+@pytest.mark.parametrize("page", LAYOUTS.values(), ids=LAYOUTS)
 def test_other_layouts(labeller, page):
     assert labeller.main_texts([page]) == [f"Flood\n{FIRST}\n{SECOND}"]
 
 
+def changed(page: str, change: dict[str, str]) -> str:
+    for old, new in change.items():
+        assert old in page
+        page = page.replace(old, new, 1)
+    return page
+
+
+@pytest.mark.parametrize("change", CHANGES.values(), ids=CHANGES)
+def test_the_article_outlives_a_change_of_markup(labeller, test_data, change):
+    pages = [page for (page,) in sample_rows(test_data, "pages", "html")]
+    texts = labeller.main_texts([changed(page, change) for page in pages])
+    assert np.mean([text == article_of(page) for text, page in zip(texts, pages)]) >= 0.95
+
+
+def test_large_pages_are_sampled_up_to_the_budget(spark):
+    large = [(f"<article><p>{prose(n, 50_000)}",) for n in range(5)]
+    pages = spark.createDataFrame([*large, *large, (None,)], "html string")
+    assert [_sample(pages, 4, budget).count() for budget in (1, 500_000, 10**9)] == [1, 2, 4]
+
+
+def test_a_name_that_training_never_met_still_reaches_the_labeller(labeller):
+    plain, named = (PageView.of(page_blocks(f"<p {a}>x<p>y")) for a in ("", "class=zyzzyva"))
+    assert np.any(np.array(labeller.encoder.vectors(plain)) != labeller.encoder.vectors(named))
+
+
 def test_held_out_layouts(labeller):
     composer = PageComposer([prose(n, 20 + n) for n in range(100)], seed=1)
     pages, articles = zip(*(composer.example() for _ in range(300)))
@@ -78,6 +121,7 @@ def test_awkward_rows_and_clashing_columns(spark, labeller):
         ("<title>t</title><script>x='</p>'</script><!-- <p>c --><p>a<style>b</style>c", ["ac"]),
         ("a<div hidden><p>b</div><div style='display: none'>c</div><hr>d < e", ["a", "d < e"]),
         ("</b></p><![if x]><p title='>'>a</span><svg><text>b</text></svg>", ["a"]),
+        ("<p>If <math><mi>x</mi><mo>=</mo>1</math>, <x-term>stop</x-term>.", ["If x=1, stop."]),
     ],
 )
 def test_blocks(page, texts):

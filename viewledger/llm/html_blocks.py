@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# HTML elements: those that flow within a line, those without content, and those never shown.
-INLINE = frozenset(
-    """a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp
-    rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+# HTML elements: those that part lines, those without content, and those never shown. As in a
+# browser, any other element flows within its line.
+BLOCKS = frozenset(
+    """address article aside blockquote body button caption center dd details dialog dir div dl dt
+    fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html
+    label legend li listing main menu nav ol p pre search section summary table tbody td tfoot th
+    thead tr ul xmp""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset(
-    """audio canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """annotation annotation-xml audio canvas datalist iframe noscript object script select style
+    svg template textarea title video""".split()
 )
 # For each element, the open ones that its start ends, as end tags may be left out.
 ENDS = {
@@ -27,24 +32,54 @@ ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" or "tag-cookies" tells what an element comes with, not what it is,
+# and so stays in one piece. Any other is taken apart into its words.
+_NAME_PART = re.compile(
+    r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass(eq=False, repr=False)
+class Element:
+    """An element of a page. Its ``names`` are its tag and, after a dot, the words that it goes by.
+
+    ``chars`` counts the visible text in it. The two flags take the element itself into account.
+    """
+
+    tag: str
+    names: list[str]
+    parent: Element | None = None
+    depth: int = 0
+    chars: int = 0
+    holds_title: bool = False
+    holds_article: bool = False
+
+    def outwards(self) -> Iterator[Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
+
 class Block(NamedTuple):
-    """``path`` holds the tags around all the text and, after a dot, the words of their names."""
+    """A run of text, and the innermost ``element`` that holds all of it."""
 
     text: str
-    path: frozenset[str]
+    element: Element
     link_share: float
 
+    @property
+    def path(self) -> frozenset[str]:
+        return frozenset(name for element in self.element.outwards() for name in element.names)
 
-class _Element(NamedTuple):
-    tag: str
-    path: frozenset[str]
+
+class _Open(NamedTuple):
+    element: Element
     unseen: bool
-    # Where on the stack the nearest element that is not inline stands.
-    container: int
+    linked: bool
+    # The tag of the nearest element that is not inline.
+    container: str
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -54,9 +89,8 @@ def page_blocks(html: str | None) -> list[Block]:
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment, while the standard parser refuses unknown ones.
-    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<! ["))
+    reader.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
@@ -64,33 +98,26 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", frozenset(), False, 0)]
+        self._stack = [_Open(Element("", []), False, False, "")]
         self._open: Counter[str] = Counter()
-        self._leaves: list[tuple[str, frozenset[str]]] = []
+        self._leaves: list[tuple[str, _Open]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        names, unseen = {tag}, tag in UNSEEN
+        called, unseen = [tag] if "-" in tag else [], tag in UNSEEN
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                names.update(f".{part.lower()}" for part in _NAME_PART.findall(value or ""))
+                called.append(value or "")
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 unseen = True
-        is_block = tag not in INLINE and tag not in UNSEEN
-        if is_block:
-            ended = ("p", "head", *ENDS.get(tag, ()))
-            while self._stack[self._stack[-1].container].tag in ended:
+        if tag in BLOCKS:
+            while self._stack[-1].container in ("p", "head", *ENDS.get(tag, ())):
                 self._pop()
             if not self._stack[-1].unseen:
-                self.end_block()
+                self._end_block()
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID:
-            parent = self._stack[-1]
-            # Names on the outermost elements describe the page, not a part of it.
-            path = parent.path if tag in ("html", "head", "body") else parent.path | names
-            container = parent.container if tag in INLINE else len(self._stack)
-            self._stack.append(_Element(tag, path, unseen or parent.unseen, container))
-            self._open[tag] += 1
+            self._push(tag, " ".join(called), unseen)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -99,18 +126,49 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
-            self._leaves.append((data, self._stack[-1].path))
-
-    def end_block(self) -> None:
-        leaves, self._leaves = self._leaves, []
-        if leaves and (text := " ".join("".join(data for data, _ in leaves).split())):
-            path = frozenset.intersection(*(path for data, path in leaves if not data.isspace()))
-            linked = sum(len(data.strip()) for data, path in leaves if "a" in path)
-            self.blocks.append(Block(text, path, min(linked / len(text), 1)))
+            self._leaves.append((data, self._stack[-1]))
+            self._stack[-1].element.chars += len(data.strip())
+
+    def close(self) -> None:
+        super().close()
+        while len(self._stack) > 1:
+            self._pop()
+        self._end_block()
+
+    def _push(self, tag: str, called: str, unseen: bool) -> None:
+        outer, names = self._stack[-1], []
+        # Names on the outermost elements describe the page, not a part of it.
+        if tag not in ("html", "head", "body"):
+            names = [tag, *(f".{part.lower()}" for part in _NAME_PART.findall(called))]
+        element = Element(tag, names, outer.element, len(self._stack))
+        container = tag if tag in BLOCKS or tag in UNSEEN else outer.container
+        linked = outer.linked or tag == "a"
+        self._stack.append(_Open(element, outer.unseen or unseen, linked, container))
+        self._open[tag] += 1
 
     def _pop(self) -> str:
-        element = self._stack.pop()
+        element, unseen, *_ = self._stack.pop()
         self._open[element.tag] -= 1
-        if element.tag not in INLINE and not element.unseen:
-            self.end_block()
+        if element.chars:
+            element.holds_title |= element.tag == "h1"
+            element.holds_article |= element.tag == "article"
+            element.parent.chars += element.chars
+            element.parent.holds_title |= element.holds_title
+            element.parent.holds_article |= element.holds_article
+        if element.tag in BLOCKS and not unseen:
+            self._end_block()
         return element.tag
+
+    def _end_block(self) -> None:
+        leaves, self._leaves = self._leaves, []
+        if leaves and (text := " ".join("".join(data for data, _ in leaves).split())):
+            holders = [holder.element for data, holder in leaves if not data.isspace()]
+            element = _innermost_around(holders[0], holders[-1])
+            linked = sum(len(data.strip()) for data, holder in leaves if holder.linked)
+            self.blocks.append(Block(text, element, min(linked / len(text), 1)))
+
+
+def _innermost_around(one: Element, other: Element) -> Element:
+    while one is not other:
+        one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)
+    return one

@@ -7,10 +7,10 @@ bidirectional LSTM reads them all, so every block is judged in the light of the
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm import lstm
-from viewledger.llm.arrays import Texts
-from viewledger.llm.documents import bounded_sample, packed, unpacked, with_computed
-from viewledger.llm.html_blocks import Block, page_blocks
+from viewledger.llm.block_vectors import BlockEncoder, PageView
+from viewledger.llm.documents import packed, unpacked, with_computed
+from viewledger.llm.html_blocks import page_blocks
 from viewledger.llm.page_examples import PageComposer, self_labelled
 
-PATH_NAMES = 160
-WORD_BUCKETS = 64
-# Beside the path and the words: the length, the share of linked text, and a constant.
-_MEASURES = 3
+# In training, errors are carried back over at most so many blocks; a longer page is several runs.
+TRAINING_RUN = 200
 
 # What composed pages say if the crawl has no text at all.
 _FILLER = "Some plain words stand here in place of the paragraph that a real page would have."
@@ -38,42 +36,59 @@ class BlockLabeller:
 
     A page that is null, empty or all furniture gives ''. Pages of any length are read whole, broken
     markup included. Every row is extracted by itself, whatever its other columns hold and however
-    often it occurs. An empty table gives an empty result.
+    often it occurs. An empty table gives an empty result. An input column named like an output is
+    replaced.
     """
 
-    path_names: dict[str, int]
+    encoder: BlockEncoder
     weights: lstm.Weights
 
     @classmethod
     def train(
-        cls, examples: Sequence[tuple[str, str]], hidden: int = 24, updates: int = 500
+        cls, examples: Sequence[tuple[str, str]], hidden: int = 24, updates: int = 700
     ) -> BlockLabeller:
         """Learn from pairs of a page and its main text, one block to a line."""
-        pages = [(page_blocks(html), main.split("\n")) for html, main in examples]
-        held = Counter(name for blocks, _ in pages for name in {n for b in blocks for n in b.path})
-        common = sorted(held, key=lambda name: (-held[name], name))[:PATH_NAMES]
-        names = {name: column for column, name in enumerate(common)}
-        labelled = [(_vectors(own, names), _labels(own, main)) for own, main in pages if own]
-        return cls(names, lstm.train(labelled, hidden, updates, seed=0))
+        pages = [PageView.of(page_blocks(html)) for html, _ in examples]
+        encoder, runs = BlockEncoder.of(pages), []
+        for page, (_, main) in zip(pages, examples):
+            labels = _labels(page.texts, main.split("\n"))
+            for first in range(0, len(labels), TRAINING_RUN):
+                run = slice(first, first + TRAINING_RUN)
+                runs.append((encoder.vectors(PageView(*(part[run] for part in page))), labels[run]))
+        return cls(encoder, lstm.train(runs, hidden, updates, seed=0))
 
     @classmethod
     def fit(
         cls,
         pages: DataFrame,
         sample_pages: int = 200,
-        sample_page_bytes: int = 200_000,
-        composed_pages: int = 1500,
+        sample_bytes: int = 32 << 20,
+        composed_pages: int = 3000,
     ) -> BlockLabeller:
         """Learn from a crawl without labels.
 
-        Training takes at most ``sample_pages`` of its pages, of at most ``sample_page_bytes`` each,
-        and ``composed_pages`` other layouts of their text.
+        Training takes up to ``sample_pages`` of its pages, drawn whatever their size until they
+        fill ``sample_bytes``, and ``composed_pages`` other layouts of their text.
         """
-        small = pages.select("html").where(F.octet_length("html") <= sample_page_bytes)
-        sample = [row.html for row in bounded_sample(small, ["html"], sample_pages).collect()]
+
+        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sample = sorted(html for batch in batches for html in batch["html"].to_pylist())
+            labeller = cls.of_sample(sample, composed_pages)
+            model = pickle.dumps((labeller.encoder.own_columns, labeller.weights))
+            yield pa.record_batch({"model": [model]})
+
+        # With an empty page, there is a task to train in even if the crawl has no pages.
+        empty_page = pages.sparkSession.sql("SELECT '' AS html")
+        sample = _sample(pages, sample_pages, sample_bytes).union(empty_page)
+        [(model,)] = sample.repartition(1).mapInArrow(learn, "model binary").collect()
+        own_columns, weights = pickle.loads(model)
+        return cls(BlockEncoder(own_columns), weights)
+
+    @classmethod
+    def of_sample(cls, sample: Sequence[str], composed_pages: int, seed: int = 0) -> BlockLabeller:
         blocks = (block for html in sample for block in page_blocks(html))
         texts = [block.text for block in blocks if not block.link_share]
-        composer = PageComposer(texts or [_FILLER], seed=0)
+        composer = PageComposer(texts or [_FILLER], seed)
         composed = [composer.example() for _ in range(composed_pages)]
         return cls.train([*filter(None, map(self_labelled, sample)), *composed])
 
@@ -83,45 +98,41 @@ class BlockLabeller:
         return unpacked(extracted, "text")
 
     def main_texts(self, htmls: Sequence[str | None]) -> list[str]:
-        pages = [page_blocks(html) for html in htmls]
-        lengths = np.array([len(blocks) for blocks in pages])
-        vectors = _vectors([block for blocks in pages for block in blocks], self.path_names)
+        pages = [PageView.of(page_blocks(html)) for html in htmls]
+        lengths = np.array([len(page.texts) for page in pages])
+        if not lengths.any():
+            return [""] * len(pages)
+        vectors = self.encoder.vectors(PageView(*(list(chain(*parts)) for parts in zip(*pages))))
         is_main = lstm.probabilities(self.weights, vectors, lengths) >= 0.5
         return [
-            "\n".join(block.text for block in compress(blocks, chosen))
-            for blocks, chosen in zip(pages, np.split(is_main, np.cumsum(lengths)))
+            "\n".join(compress(page.texts, chosen))
+            for page, chosen in zip(pages, np.split(is_main, np.cumsum(lengths)))
         ]
 
     def _on_column(self, column: pa.Array) -> list[tuple[str]]:
         return [(text,) for text in self.main_texts(column.to_pylist())]
 
 
-def _vectors(blocks: Sequence[Block], path_names: dict[str, int]) -> np.ndarray:
-    distinct: dict[frozenset[str], int] = {}
-    path_of = [distinct.setdefault(block.path, len(distinct)) for block in blocks]
-    paths = np.zeros((len(distinct), WORD_BUCKETS + _MEASURES + len(path_names)), np.float32)
-    for row, path in zip(paths[:, WORD_BUCKETS + _MEASURES :], distinct):
-        row[[path_names[name] for name in path if name in path_names]] = 1
-    vectors = paths[path_of]
-
-    texts = Texts([block.text.lower().encode(errors="replace") for block in blocks])
-    words = texts.words()
-    sizes = np.bincount(words.owner, minlength=len(blocks))
-    cells = words.owner * vectors.shape[1] + (texts.hashes(words) % WORD_BUCKETS).astype(np.int64)
-    np.add.at(vectors.reshape(-1), cells, (1 / (sizes + 4)).astype(np.float32)[words.owner])
-    measures = (np.log1p(sizes) / 3, [block.link_share for block in blocks], np.ones(len(blocks)))
-    vectors[:, WORD_BUCKETS : WORD_BUCKETS + _MEASURES] = np.column_stack(measures)
-    return vectors
+def _sample(pages: DataFrame, count: int, budget: int) -> DataFrame:
+    """Distinct pages, chosen by their hashes and so the same on every run."""
+    drawn = pages.where("html IS NOT NULL").select("html", F.xxhash64("html").alias("draw"))
+    sizes = drawn.select("draw", F.octet_length("html")).distinct().orderBy("draw").take(count)
+    chosen = []
+    for draw, size in sizes:
+        if budget > 0:
+            chosen.append(draw)
+        budget -= size
+    return drawn.where(F.col("draw").isin(chosen)).select("html").distinct()
 
 
-def _labels(blocks: Sequence[Block], main: list[str]) -> np.ndarray:
+def _labels(texts: Sequence[str], main: list[str]) -> np.ndarray:
     """1 for the blocks that spell the main text, taken as close together as they come."""
-    labels, wanted, end = np.zeros(len(blocks), np.float32), 0, 0
-    for end, block in enumerate(blocks):
-        wanted += block.text == main[wanted]
+    labels, wanted, end = np.zeros(len(texts), np.float32), 0, 0
+    for end, text in enumerate(texts):
+        wanted += text == main[wanted]
         if wanted == len(main):
             break
     for number in range(end, -1, -1):
-        if wanted and blocks[number].text == main[wanted - 1]:
+        if wanted and texts[number] == main[wanted - 1]:
             labels[number], wanted = 1, wanted - 1
     return labels

@@ -1,8 +1,9 @@
 """Training pages for the block labeller, where nobody has labelled any.
 
 Some pages say by their markup what the article is, and so label themselves. Their text is also set
-into other layouts, with other or no telling names, so that the labeller meets comments, sidebars
-and bare ``div`` pages however uniform the crawl is. An example is a page and its main text.
+into other layouts, with telling, unknown, misleading or no names, so that the labeller meets
+comments, sidebars and bare ``div`` pages however uniform the crawl is. An example is a page and its
+main text.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import random
 from collections.abc import Sequence
 from html import escape
+from string import ascii_lowercase
 
-from viewledger.llm.html_blocks import page_blocks
+from viewledger.llm.html_blocks import Block, page_blocks
 
 # How pages mark their parts: by a tag or, after a dot, by a word in a class, id or role.
 ARTICLE_MARKS = "article main .article .content .entry .main .post .story".split()
@@ -20,9 +22,11 @@ FURNITURE_MARKS = {
     "header": "header .banner .header .masthead .topbar".split(),
     "sidebar": "aside .aside .complementary .recommended .related .side .sidebar .widget".split(),
     "notice": "dialog .alert .consent .cookie .cookies .dialog .modal .notice .popup".split(),
-    "advert": ".ad .ads .advert .advertisement .promo .share .social .sponsor .sponsored".split(),
+    "advert": """.ad .ads .adsense .adslot .adunit .advert .advertisement .advertising .promo .share
+        .social .sponsor .sponsored""".split(),
     "form": "form .login .newsletter .search .signup .subscribe".split(),
-    "comments": ".comment .comments .discussion .replies .reply .responses".split(),
+    "comments": """.comment .commentlist .comments .discussion .feedback .replies .reply .respond
+        .responses .thread""".split(),
     "footer": "footer .contentinfo .copyright .foot .footer .legal".split(),
 }
 # Names that say nothing about what an element holds.
@@ -39,22 +43,22 @@ _STOCK_PHRASES = {
     "comments": ("Comments", "Reply", "wrote:"),
     "footer": ("© All rights reserved.", "Privacy policy", "Terms of use"),
 }
-_FURNITURE = frozenset(mark for marks in FURNITURE_MARKS.values() for mark in marks)
+_INSERTS = ["advert", "sidebar", "form", "notice", "menu"]
+_FURNITURE = tuple(mark for marks in FURNITURE_MARKS.values() for mark in marks)
 
 
 def self_labelled(html: str) -> tuple[str, str] | None:
     """The page as an example, if it has an ``article`` element with text outside any furniture."""
-    main = [
-        block.text
-        for block in page_blocks(html)
-        if "article" in block.path and block.path & _FURNITURE <= _allowed_around(block.path)
-    ]
+    main = [block.text for block in page_blocks(html) if _is_marked_as_main(block)]
     return (html, "\n".join(main)) if main else None
 
 
-def _allowed_around(path: frozenset[str]) -> set[str]:
-    """An article's title belongs to it, also in a header of the article's own."""
-    return {"header", ".header"} if "h1" in path else set()
+def _is_marked_as_main(block: Block) -> bool:
+    """What holds an article with its title is no furniture, and nor is that title's own header."""
+    parts = (e for e in block.element.outwards() if not (e.holds_article and e.holds_title))
+    furniture = {name for part in parts for name in part.names}.intersection(_FURNITURE)
+    allowed = {"header", ".header"} if "h1" in block.path else set()
+    return "article" in block.path and furniture <= allowed
 
 
 class PageComposer:
@@ -62,20 +66,39 @@ class PageComposer:
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs, self._random = paragraphs, random.Random(seed)
-        self._named = True
+        self._named, self._obscure = True, False
 
     def example(self) -> tuple[str, str]:
         draw = self._random
-        self._named = draw.random() < 0.85
-        article, main = self._article() if draw.random() < 0.93 else ("", [])
+        self._named, self._obscure = draw.random() < 0.85, False
+        if draw.random() < 0.07:
+            return self._fragment()
+        article, main = self._article() if draw.random() < 0.95 else ("", [])
+        if draw.random() < 0.05:
+            return self._wrapped(article), "\n".join(main)
+        # Beside an article element, furniture needs no name that anyone knows.
+        self._obscure = article.startswith("<article")
         before = self._some(["header", "menu", "notice", "advert", "form", "sidebar"], 0.45)
         after = self._some(["comments", "sidebar", "advert", "form", "menu"], 0.4)
-        middle = article + after
+        if "<h1>" in article and draw.random() < 0.15:
+            article = self._element("div", article, misleading=True)
+        middle = self._wrapped(article) + after
         if draw.random() < 0.3:
             middle = self._element(draw.choice(["main", ".main", ".content", ".page"]), middle)
+        if "<h1>" in article and draw.random() < 0.2:
+            middle = self._element("div", middle, misleading=True)
         page = before + middle + self._some(["footer"], 0.8) + self._some(["notice"], 0.2)
+        if draw.random() < 0.15:
+            page = self._element(draw.choice(["form", "div"]), page, misleading=True)
         return self._wrapped(page), "\n".join(main)
 
+    def _fragment(self) -> tuple[str, str]:
+        """A page that has just one piece of furniture, or just one paragraph of an article."""
+        if self._random.random() < 0.5:
+            return self._furniture(self._random.choice(["menu", *FURNITURE_MARKS])), ""
+        text = self._text(60)
+        return self._wrapped(self._element("article", self._element("p", escape(text)))), text
+
     def _article(self) -> tuple[str, list[str]]:
         draw, parts, main = self._random, [], []
         is_marked = self._named and draw.random() < 0.8
@@ -86,13 +109,16 @@ class PageComposer:
             first, _, rest = inner.partition(" ")
             plain = [inner] * 8 + [f"<b>{inner}</b>", f"<em>{inner}</em>", f"<span>{inner}</span>"]
             linked = [f"<a>{first}</a> {rest}"] * 2 + [f"<a>{inner}</a>"] * is_marked
-            return f"<{tag}>{draw.choice(plain + linked)}</{tag}>"
+            inner = draw.choice(plain + linked)
+            return f"<h1>{inner}</h1>" if tag == "h1" else self._element(tag, inner)
 
         if draw.random() < 0.85:
             parts.append(block("h1", 12))
             if is_marked and draw.random() < 0.2:
                 parts[0] = self._element(draw.choice(["header", ".header"]), parts[0])
         for _ in range(draw.choice([1, 1, 2, 3, 5, 8, 14])):
+            if self._named:
+                parts.append(self._some(["advert", *_INSERTS], 0.04))
             kind = draw.choices(["p", "short", "heading", "list", "other"], [10, 3, 2, 2, 2])[0]
             if kind == "list":
                 outer, item = draw.choice([("ul", "li"), ("ol", "li"), ("dl", "dd"), ("tr", "td")])
@@ -105,13 +131,12 @@ class PageComposer:
                 parts.append(self._wrapped(block(draw.choice(["blockquote", "div", "pre"]), 80)))
             else:
                 parts.append(block("p", 300 if kind == "p" else 5))
-            if self._named:
-                parts.append(self._some(["advert", "sidebar", "form", "notice", "menu"], 0.03))
         if self._named:
-            parts.append(self._some(["footer", "comments"], 0.12))
+            parts += [self._some(_INSERTS, 0.04), self._some(["footer", "comments"], 0.15)]
         inner = self._wrapped("".join(parts))
         mark = draw.choice(["article"] * 5 + ARTICLE_MARKS) if is_marked else "div"
-        return self._element(mark, inner), main
+        misleading = is_marked and draw.random() < 0.25 and "<h1>" in inner
+        return self._element(mark, inner, misleading), main
 
     def _some(self, kinds: list[str], chance: float) -> str:
         chosen = [kind for kind in kinds if self._random.random() < chance]
@@ -139,11 +164,21 @@ class PageComposer:
             inner = f"{prose[0]}<label>{words(3)}</label><input><button>{words(2)}</button>"
         elif kind == "comments":
             holder = draw.choice(["div", "article", ".content"]) if self._named else "div"
-            inner = heading + "".join(self._element(holder, comment) for comment in prose)
+            remarks = prose[: draw.randint(1, 3)]
+            if draw.random() < 0.7:
+                remarks = [self._element(holder, remark) for remark in remarks]
+            inner = draw.choice([heading, ""]) + "".join(remarks)
         else:
             choices = [words(40), heading, links, *prose[:2]]
             inner = "".join(draw.sample(choices, draw.randint(1, 3)))
         mark = draw.choice(FURNITURE_MARKS[kind][:1] * 2 + FURNITURE_MARKS[kind])
+        if self._obscure and draw.random() < 0.3:
+            mark = draw.choice([self._unknown_mark(), self._unknown_mark(), "div"])
+        if self._named and mark.startswith(".") and draw.random() < 0.35:
+            # A small piece of furniture may be a single paragraph or list.
+            tag = draw.choice(["div", "div", "p", "ul", "ol"])
+            inner = f"<li>{words(40)}<li>{words(40)}" if tag in ("ul", "ol") else words(30)
+            return f'<{tag} class="{mark[1:]}">{inner}</{tag}>'
         return self._element(mark if self._named else "div", self._wrapped(inner))
 
     def _text(self, most_words: int) -> str:
@@ -153,11 +188,20 @@ class PageComposer:
 
     def _wrapped(self, inner: str) -> str:
         while self._random.random() < 0.3:
-            inner = self._element(self._random.choice(NEUTRAL_MARKS), inner)
+            marks = [self._random.choice(NEUTRAL_MARKS), self._unknown_mark()]
+            inner = self._element(self._random.choice(marks), inner)
         return inner
 
-    def _element(self, mark: str, inner: str) -> str:
-        if not mark.startswith("."):
-            return f"<{mark}>{inner}</{mark}>"
-        tag = self._random.choice(["div", "div", "section"])
-        return f'<{tag} class="{mark[1:]}">{inner}</{tag}>'
+    def _unknown_mark(self) -> str:
+        return "." + "".join(self._random.choices(ascii_lowercase, k=6))
+
+    def _element(self, mark: str, inner: str, misleading: bool = False) -> str:
+        """Text in an element, which may have more names. A ``misleading`` one has furniture's."""
+        draw, marks = self._random, [mark]
+        while draw.random() < (0.2 if len(marks) == 1 else 0.5):
+            marks.append(self._unknown_mark())
+        if misleading:
+            marks += draw.sample(_FURNITURE, draw.randint(1, 3))
+        tag = draw.choice(["div", "div", "section"]) if mark.startswith(".") else mark
+        names = " ".join(mark[1:] for mark in marks if mark.startswith("."))
+        return f'<{tag} class="{names}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
