@@ -15,7 +15,7 @@ from tests.llm.corpora import (
     unordered,
     with_clashing_columns,
 )
-from viewledger.llm import queries
+from viewledger.llm import queries, window_routing
 from viewledger.llm.decontamination import Decontamination, SuffixAutomaton
 
 
@@ -87,8 +87,9 @@ ITEMS = [
         (awkward_rows(), ITEMS, 60),
         ([], ITEMS, 999),
         ([(1, None)], [], 9),
+        ([(1, "a word")], [(1, "." * 50)], 9),
     ],
-    ids=["awkward", "several automata", "no documents", "no items"],
+    ids=["awkward", "several automata", "no documents", "no items", "no item words"],
 )
 def test_awkward_rows_and_clashing_columns(spark, rows, items, automaton_bytes):
     docs = with_clashing_columns(documents(spark, rows))
@@ -97,6 +98,27 @@ def test_awkward_rows_and_clashing_columns(spark, rows, items, automaton_bytes):
     assert unordered(ours) == unordered(brute_force(rows, items))
 
 
+def test_more_shards_take_no_more_passes_and_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(window_routing, "MAX_FILTER_CELLS", 40)
+    monkeypatch.setattr(window_routing, "RUN_BYTES_PER_LANE", 900)
+    items = [(n, prose(n, 4 + n % 30)) for n in range(100)]
+    rows = [(n, f"{prose(500 + n, 20)} {items[n][1][n % 2 :]} {items[29][1]}") for n in range(60)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    in_one = unordered(Decontamination().find(docs, benchmark(spark, items)))
+    docs = docs.mapInArrow(counted, docs.schema)
+    in_many = Decontamination(automaton_bytes=400).find(docs, benchmark(spark, items))
+    assert unordered(in_many) == in_one
+    # The corpus is read once to be searched, and once to be given its findings.
+    assert rows_read.value == 2 * len(rows)
+
+
 def test_coverage_drops_a_document_and_length_cuts_a_span(spark):
     long, short = prose(1, 51), prose(2, 13)
     rows = [

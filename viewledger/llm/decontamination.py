@@ -2,12 +2,15 @@
 
 The automaton (Blumer et al. 1985) accepts every run of words of every item. Training words stream
 through it once, and after each it knows the longest run ending there that some item has. A run as
-long as a *window*, or one that is a whole shorter item, is a hit. With one automaton, nothing is
-shuffled.
+long as a *window*, or one that is a whole shorter item, is a hit.
+
+A small benchmark's automaton goes to the corpus, and nothing is shuffled. A large benchmark has an
+automaton for each shard, and the few runs of the corpus that may hit one are brought to it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,27 +19,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import ALPHANUMERIC, Spans, Texts, gram_hashes, union_of_ranges
 from viewledger.llm.documents import (
     IDENTITY,
+    IDENTITY_DDL,
     identified_texts,
     identity,
     packed,
-    stored,
+    stored_result,
     unpacked,
     with_computed,
     with_text,
 )
 from viewledger.llm.stretches import without_spans
-from viewledger.operators.frames import stack
+from viewledger.llm.window_routing import shards_with_runs
 
 _FINDINGS = {
     "longest_match": "long",
     "item_ids": "array<string>",
     "hits": "array<struct<first_word: int, end_word: int>>",
 }
+_FINDINGS_DDL = ", ".join(f"{name} {sql_type}" for name, sql_type in _FINDINGS.items())
 _SLOTS_PER_WORD = 32
+_SPACE_BETWEEN_WORDS = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256))
 
 
 class SuffixAutomaton:
@@ -44,7 +52,7 @@ class SuffixAutomaton:
 
     def __init__(self, items: Sequence[tuple[str, bytes]], window: int):
         self.moves: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
+        self.link, self.length, self.window = [-1], [0], window
         texts = Texts([text.lower() for _, text in items])
         spans = texts.words(ALPHANUMERIC)
         words = texts.slices(spans).to_pylist()
@@ -90,6 +98,15 @@ class SuffixAutomaton:
                         yield end - size, end, matched, item_ids
                 marked = self.nearest_marked[self.link[marked]]
 
+    def findings(self, words: Sequence[bytes], first_word: int) -> tuple[int, set[str], list]:
+        """The longest match, the items and the hit ranges in a run that begins at some word."""
+        longest, items, hits = 0, set(), []
+        for start, end, matched, item_ids in self.stream(words):
+            hits.append((first_word + start, first_word + end))
+            items |= item_ids
+            longest = max(longest, matched if end - start == self.window else end - start)
+        return longest, items, hits
+
     def _extend(self, last: int, word: bytes) -> int:
         if word in self.moves[last]:
             return self._exact_successor(last, word)
@@ -140,13 +157,13 @@ class Decontamination:
     """Finds the words of documents that lie in a window of an item (``item_id``, ``text``).
 
     Case from A to Z and punctuation are ignored. A document is *contaminated* if hits cover
-    ``coverage_percent`` of its words. A benchmark of over ``automaton_bytes`` is worked off in
-    several automata, one pass each, which bounds what tasks receive and changes no result.
+    ``coverage_percent`` of its words. No automaton holds much over ``automaton_bytes`` of the
+    benchmark, which changes no result. The corpus is searched once, however many there are.
 
     A null or empty text has no words: as a document it is clean, and as an item it hits nothing.
     Texts of any length are read whole. Every document row gets its own result, whatever its id.
     Items with one id are one item, and a null id is ''. No documents give an empty result, and no
-    items leave all documents clean.
+    items leave all documents clean. Other columns pass through, unless named like an output.
     """
 
     window_words: int = 13
@@ -158,7 +175,7 @@ class Decontamination:
         """Add ``n_words``, ``n_hit``, ``contaminated`` and what was found.
 
         ``hits`` holds the maximal ranges of hit words and ``item_ids`` their sorted items.
-        ``longest_match`` is the longest run of one item's words that ends in a hit.
+        ``longest_match`` is the longest run of words that one item's windows cover in its order.
         """
         found = self._scanned(docs, benchmark)
         return unpacked(found, "n_words", "n_hit", "contaminated", *_FINDINGS)
@@ -169,39 +186,41 @@ class Decontamination:
         return with_text(kept, F.coalesce("shortened", "row.text"))
 
     def _scanned(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        nothing_yet = {name: F.lit(None).cast(sql_type) for name, sql_type in _FINDINGS.items()}
-        shards, earlier = self._shards(benchmark), []
-        items = next(shards)
-        for following in shards:
-            found = self._one_pass(packed(identified_texts(docs), **nothing_yet), items)
-            hit = found.where("n_hit > 0").select("row.*", *_FINDINGS)
-            earlier.append(stored(hit.drop("text")))
-            items = following
-        if not earlier:
-            return self._one_pass(packed(docs, **nothing_yet), items)
+        items = benchmark.where("text <> ''")
+        items = items.selectExpr("coalesce(string(item_id), '') AS item_id", "binary(text) AS text")
+        size = items.agg(F.sum(F.length("text") + F.octet_length("item_id"))).first()[0] or 0
+        if size <= self.automaton_bytes:
+            nothing = {name: F.lit(None).cast(sql_type) for name, sql_type in _FINDINGS.items()}
+            return self._concluded(packed(docs, **nothing), _item_list(items.toArrow()))
+        search = partial(self._search_shards, items, math.ceil(size / self.automaton_bytes))
+        found = stored_result(search, docs)
+        return self._concluded(packed(docs, **identity()).join(found, IDENTITY, "left"), [])
+
+    def _search_shards(self, items: DataFrame, shards: int, docs: DataFrame) -> DataFrame:
+        """The findings of each document that has any."""
+        fields = StructType.fromDDL(f"{IDENTITY_DDL}, {_FINDINGS_DDL}")
+        row_type = to_arrow_type(fields)
+
+        def search(shard: pa.Table, runs: pa.Table) -> pa.Table:
+            automaton, found = SuffixAutomaton(_item_list(shard), self.window_words), []
+            for run in runs.to_pylist():
+                words = run["text"].translate(_SPACE_BETWEEN_WORDS).split()
+                longest, item_ids, hits = automaton.findings(words, run["first_word"])
+                found.append((*map(run.get, IDENTITY), longest, sorted(item_ids), hits))
+            return pa.Table.from_struct_array(pa.array(found, row_type))
+
+        groups = shards_with_runs(items, docs, shards, self.window_words)
+        found = groups.applyInArrow(search, fields)
         lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "hits"))
-        longest = F.max("longest_match").alias("longest_match")
-        so_far = stack(earlier).groupBy(*IDENTITY).agg(longest, *lists)
-        return self._one_pass(packed(docs, **identity()).join(so_far, IDENTITY, "left"), items)
+        return found.groupBy(*IDENTITY).agg(F.max("longest_match").alias("longest_match"), *lists)
 
-    def _one_pass(self, rows: DataFrame, items: list[tuple[str, bytes]]) -> DataFrame:
-        findings = ", ".join(f"{name} {sql_type}" for name, sql_type in _FINDINGS.items())
-        ddl = f"n_words long, n_hit long, shortened string, {findings}"
+    def _concluded(self, rows: DataFrame, items: list[tuple[str, bytes]]) -> DataFrame:
+        """Each row's verdict, from the findings that it comes with and those of some items."""
+        ddl = f"n_words long, n_hit long, shortened string, {_FINDINGS_DDL}"
         scan = partial(self._scan, SuffixAutomaton(items, self.window_words))
         covered = f"n_hit > 0 AND 100 * n_hit >= {self.coverage_percent} * n_words AS contaminated"
         return with_computed(rows, scan, ddl, "row.text", *_FINDINGS).selectExpr("*", covered)
 
-    def _shards(self, benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
-        items = benchmark.where("text <> ''").selectExpr("coalesce(string(item_id), '')", "text")
-        shard, size = [], 0
-        for item_id, text in items.toLocalIterator():
-            if size >= self.automaton_bytes:
-                yield shard
-                shard, size = [], 0
-            shard.append((item_id, text.encode()))
-            size += len(shard[-1][1])
-        yield shard
-
     def _scan(self, automaton: SuffixAutomaton, column: pa.Array, *earlier: pa.Array) -> list:
         """Stream a batch of texts, adding to the ``earlier`` findings of other automata."""
         texts = Texts.of(column, lower=True)
@@ -212,11 +231,11 @@ class Decontamination:
         hits = [[tuple(hit.values()) for hit in own or ()] for own in earlier[2].to_pylist()]
         for first, end in automaton.promising_runs(texts, words):
             text = words.owner[first]
-            run, shift = texts.slices(words.take(slice(first, end))), first - firsts[text]
-            for start, stop, matched, item_ids in automaton.stream(run.to_pylist()):
-                hits[text].append((start + shift, stop + shift))
-                items[text] |= item_ids
-                longest[text] = max(longest[text], matched)
+            run = texts.slices(words.take(slice(first, end))).to_pylist()
+            matched, item_ids, ranges = automaton.findings(run, first - firsts[text])
+            hits[text] += ranges
+            items[text] |= item_ids
+            longest[text] = max(longest[text], matched)
 
         results = []
         for text, (first, end) in enumerate(zip(firsts, firsts[1:])):
@@ -231,3 +250,7 @@ class Decontamination:
             findings = longest[text], sorted(items[text]), ranges
             results.append((end - first, n_hit, shortened, *findings))
         return results
+
+
+def _item_list(items: pa.Table) -> list[tuple[str, bytes]]:
+    return list(zip(items["item_id"].to_pylist(), items["text"].to_pylist()))
