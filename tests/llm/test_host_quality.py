@@ -1,4 +1,5 @@
 import re
+import statistics
 from collections import Counter
 
 import pytest
@@ -67,6 +68,13 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark):
     assert rates["spam.test"] == pytest.approx((0.85, 0.85), abs=0.02)
     assert rates["unlucky.test"][1] < rates["unlucky.test"][0] - 0.2
 
+    counts = {host: (bad, bad + good) for host, (bad, good) in pages.items() if host}
+    raw = [bad / n for bad, n in counts.values()]
+    mean, chance = statistics.mean(raw), statistics.mean(1 / n for _, n in counts.values())
+    strength = (1 - chance) / (statistics.variance(raw) / (mean * (1 - mean)) - chance) - 1
+    shrunk = {host: (bad + strength * mean) / (n + strength) for host, (bad, n) in counts.items()}
+    assert {host: rates[host][1] for host in counts} == pytest.approx(shrunk)
+
 
 def test_each_rule_at_its_bound(spark):
     line, ten = "a b c d e", prose(1, 10)

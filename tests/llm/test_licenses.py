@@ -70,6 +70,19 @@ def test_words_must_stand_in_place_and_key_phrases_must_be_there(spark):
     assert unordered(found.select("doc_id", "labels")) == list(enumerate(cases.values()))
 
 
+def test_short_mentions_and_every_condition_of_a_commons_licence(spark):
+    cases = {
+        "License: MIT": ["mit"],
+        "This project uses the MIT license.": ["mit"],
+        "Licensed under GPLv3": ["gpl-3.0"],
+        "BSD 3-Clause License": ["bsd"],
+        "Attribution-NonCommercial-NoDerivs": ["cc-by-nc", "cc-by-nd"],
+        "BSD is a family of systems; see clause 3": [],
+    }
+    found = LicenseScan().scan(documents(spark, list(enumerate(cases))))
+    assert unordered(found.select("doc_id", "labels")) == list(enumerate(cases.values()))
+
+
 def test_a_template_is_indexed_under_its_rarest_words():
     scan = LicenseScan((Template("own", "a b c d", ("c d",)),), rare_words=2)
     postings = scan.postings({"a": 0.1, "b": 3.0, "c": 0.2, "d": 1.0})

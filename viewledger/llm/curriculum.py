@@ -35,7 +35,8 @@ class Curriculum:
     Documents need ``doc_id``, ``source`` and ``size``, in any unit, and schedules need ``source``
     and ``weights``. A null source is a source like any other. A source without a schedule, and a
     document whose size is null or 0, is not taken. Rows with null or equal ids, repeated rows among
-    them, are separate documents. An empty table gives an empty result.
+    them, are separate documents. An empty table gives an empty result. An input column named like
+    an output is replaced.
     """
 
     budget: float = 1.0

@@ -46,8 +46,9 @@ class QualityRules:
     ``max_host_failure_rate`` and the rate of the typical host.
 
     A null or empty text has no words, and so fails. A null host is never rejected. Texts of any
-    length are measured whole. Every row counts and gets a result, also where ids are null or ids
-    or rows repeat. An empty table gives an empty result.
+    length are measured whole. Every row counts and gets a result, also where ids are null or ids or
+    rows repeat. An empty table gives an empty result. Other columns play no part, whatever their
+    names.
     """
 
     min_words: int = 10

@@ -61,13 +61,28 @@ _GPL_VERSIONS = tuple(
     )
 )
 
-_COMMONS_TERMS = tuple(
-    template
-    for code, name in (("nc", "NonCommercial"), ("nd", "NoDerivatives"), ("sa", "ShareAlike"))
-    for template in (
-        Template(f"cc-by-{code}", f"CC BY-{code}", ("CC BY", code)),
-        Template(f"cc-by-{code}", f"Creative Commons Attribution-{name}", ("Attribution", name)),
-    )
+_CONDITIONS = {"NonCommercial": "nc", "NoDerivatives": "nd", "NoDerivs": "nd", "ShareAlike": "sa"}
+_COMMONS_TERMS = (
+    *(Template(f"cc-by-{code}", f"CC BY-{code}", ("CC BY", code)) for code in ("nc", "nd", "sa")),
+    *(
+        Template(f"cc-by-{code}", f"Attribution-{name}", ("Attribution", name))
+        for name, code in _CONDITIONS.items()
+    ),
+)
+
+# The short names by which read-me files and package lists mention a licence.
+_SHORT_NAMES = {
+    "agpl": ("AGPLv3",),
+    "apache-2.0": ("Apache 2.0 License", "License: Apache 2.0"),
+    "bsd": ("BSD License", "License: BSD", "BSD 2-Clause", "BSD 3-Clause"),
+    "gpl-2.0": ("GPLv2", "GPL v2"),
+    "gpl-3.0": ("GPLv3", "GPL v3"),
+    "isc": ("ISC License", "License: ISC"),
+    "lgpl": ("LGPLv2", "LGPLv3"),
+    "mit": ("MIT License", "License: MIT"),
+}
+_MENTIONS = tuple(
+    Template(label, name, (name,)) for label, names in _SHORT_NAMES.items() for name in names
 )
 
 _SPDX_TAGS = tuple(
@@ -75,7 +90,7 @@ _SPDX_TAGS = tuple(
     for name in ("agpl", "apache-2.0", "bsd", "gpl-2.0", "gpl-3.0", "isc", "lgpl", "mit", "mpl-2.0")
 )
 
-TEMPLATES = _NOTICES + _GPL_VERSIONS + _COMMONS_TERMS + _SPDX_TAGS
+TEMPLATES = _NOTICES + _GPL_VERSIONS + _COMMONS_TERMS + _MENTIONS + _SPDX_TAGS
 
 # Phrases that give their label wherever they stand, without any template.
 BASE_PHRASES = (

@@ -47,7 +47,8 @@ class LicenseScan:
 
     A null or empty text has no words, no labels and a score of 0. Texts of any length are scanned
     whole. Every row gets a result, also where ids are null or ids or rows repeat. Equally rare
-    words are indexed in the template's order. An empty table gives an empty result.
+    words are indexed in the template's order. An empty table gives an empty result. Other columns
+    play no part, whatever their names.
     """
 
     templates: tuple[Template, ...] = TEMPLATES
