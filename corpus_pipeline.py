@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.curriculum import Curriculum, cycling_schedules
 from viewledger.llm.decontamination import Decontamination
-from viewledger.llm.documents import stored, word_count
+from viewledger.llm.documents import stored, stored_result, word_count
 from viewledger.llm.host_quality import QualityRules
 from viewledger.llm.minhash import NearDedup
 from viewledger.llm.queries import SCHEDULES, read_corpus_table
@@ -43,7 +43,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document, with ``size``, ``epoch`` and ``position``, in that order."""
+    """One row per use of a document, in training order.
+
+    Its ``size``, ``epoch`` and ``position`` take the place of input columns of those names.
+    """
     sized = docs.withColumn("size", word_count())
     return Curriculum().mix(sized, cycling_schedules(docs, SCHEDULES))
 
@@ -59,10 +62,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, each written as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    *earlier, last_filter, mix = (stage for _, stage in STAGES)
+
+    def clean(docs: DataFrame) -> DataFrame:
+        for stage in earlier:
+            docs = stored(stage(spark, docs, sf_dir))
+        return last_filter(spark, docs, sf_dir)
+
+    return mix(spark, stored_result(clean, read_corpus_table(spark, sf_dir)), sf_dir)
 
 
 def main() -> None:
