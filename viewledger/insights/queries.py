@@ -17,6 +17,7 @@ from viewledger.schemas import (
 )
 from viewledger.settings import FIRST_DAILY_RUN
 from viewledger.sources.dataset import publish, read_newest, read_table, read_tables
+from viewledger.sources.snapshot import Snapshot
 
 
 def daily_video_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +128,8 @@ def launch_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos, views and likes per tag in the latest snapshot."""
-    metadata = read_newest(spark, data_dir, METADATA)
-    return tags.tag_performance(metadata, read_table(spark, data_dir, STATS))
+    snapshot = Snapshot.latest(spark, data_dir, METADATA)
+    return tags.tag_performance(snapshot.read(METADATA), snapshot.read(STATS))
 
 
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:

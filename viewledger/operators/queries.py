@@ -1,6 +1,6 @@
 """Ready-made queries that show the steps of the jobs: decoded responses and selected snapshots."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,8 @@ from viewledger.operators.runs import DailyRuns, error_messages, numbered_errors
 from viewledger.runtime import run_together
 from viewledger.schemas import ACTIVITY_TABLES, ANALYTICS, METADATA, RESPONSES, STATS, TRAFFIC
 from viewledger.settings import AS_OF, HEALTH_DAYS
-from viewledger.sources.dataset import read_table, read_tables
+from viewledger.sources.dataset import read_newest, read_table, read_tables
+from viewledger.sources.snapshot import Snapshot
 
 
 def _runs_with_ids_only(spark: SparkSession, data_dir: str) -> DailyRuns:
@@ -75,22 +76,23 @@ def unreturned_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot of the metadata."""
-    return snapshots.latest_snapshot(read_table(spark, data_dir, METADATA))
+    return Snapshot.latest(spark, data_dir, METADATA).read(METADATA)
 
 
 def earlier_stats(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The stats snapshot of exactly a week before the latest."""
-    return snapshots.latest_snapshot(read_table(spark, data_dir, STATS), days_back=days)
+    return Snapshot.latest(spark, data_dir, STATS).read(STATS, days_back=[days])
 
 
 def recent_traffic(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The traffic rows dated five days before as_of or later."""
-    return snapshots.recent_snapshots(read_table(spark, data_dir, TRAFFIC), as_of, HEALTH_DAYS)
+    traffic = read_newest(spark, data_dir, TRAFFIC, since=as_of - timedelta(HEALTH_DAYS))
+    return snapshots.recent_snapshots(traffic, as_of, HEALTH_DAYS)
 
 
 def latest_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the current catalog, for which a backfill loads traffic."""
-    return snapshots.latest_video_ids(read_table(spark, data_dir, METADATA))
+    return latest_metadata(spark, data_dir).select("video_id").distinct()
 
 
 def described_counters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,43 +1,56 @@
 """The reports as ready-made queries over a data folder."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.reports import best_days, standard
-from viewledger.schemas import ANALYTICS, METADATA, STATS, TRAFFIC
+from viewledger.schemas import ANALYTICS, METADATA, STATS, TRAFFIC, Table
 from viewledger.settings import AS_OF
-from viewledger.sources.dataset import read_newest, read_table, read_tables
+from viewledger.sources.dataset import read_newest, read_table
+from viewledger.sources.snapshot import Snapshot
+
+
+def _on_latest(
+    report: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *tables: Table
+) -> DataFrame:
+    """A report on the latest date of the first table, which is all that it opens of any."""
+    snapshot = Snapshot.latest(spark, data_dir, tables[0])
+    return report(*map(snapshot.read, tables), day=snapshot.day)
 
 
 def latest_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos by format, views and likes of the latest snapshot."""
-    return standard.latest_overview(*read_tables(spark, data_dir, METADATA, STATS))
+    return _on_latest(standard.latest_overview, spark, data_dir, METADATA, STATS)
 
 
 def top_videos_by_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-viewed videos of the latest snapshot."""
-    return standard.top_videos_by_views(*read_tables(spark, data_dir, METADATA, STATS))
+    return _on_latest(standard.top_videos_by_views, spark, data_dir, METADATA, STATS)
 
 
 def top_videos_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-viewed videos, with views and likes only."""
-    return standard.top_videos_brief(*read_tables(spark, data_dir, METADATA, STATS))
+    return _on_latest(standard.top_videos_brief, spark, data_dir, METADATA, STATS)
 
 
-def view_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_growth(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """The ten videos that gained most views in seven days."""
-    return standard.view_growth(*read_tables(spark, data_dir, STATS, METADATA))
+    snapshot = Snapshot.latest(spark, data_dir, STATS)
+    stats = snapshot.read(STATS, days_back=(0, days))
+    return standard.view_growth(stats, snapshot.read(METADATA), days, day=snapshot.day)
 
 
 def format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorts against full-length videos in the latest snapshot."""
-    return standard.format_comparison(*read_tables(spark, data_dir, METADATA, STATS))
+    return _on_latest(standard.format_comparison, spark, data_dir, METADATA, STATS)
 
 
 def format_comparison_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorts against full-length videos, on mean views and likes only."""
-    return standard.format_comparison_brief(*read_tables(spark, data_dir, METADATA, STATS))
+    return _on_latest(standard.format_comparison_brief, spark, data_dir, METADATA, STATS)
 
 
 def channel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +67,23 @@ def channel_growth_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the latest day's views came from."""
-    return standard.traffic_breakdown(read_table(spark, data_dir, TRAFFIC))
+    return _on_latest(standard.traffic_breakdown, spark, data_dir, TRAFFIC)
 
 
 def subscriber_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten videos that won most net subscribers on the latest activity day."""
-    return standard.subscriber_impact(*read_tables(spark, data_dir, ANALYTICS, METADATA))
+    return _on_latest(standard.subscriber_impact, spark, data_dir, ANALYTICS, METADATA)
 
 
 def watch_time_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most-watched videos on the latest activity day."""
-    return standard.watch_time_leaders(*read_tables(spark, data_dir, ANALYTICS, METADATA))
+    return _on_latest(standard.watch_time_leaders, spark, data_dir, ANALYTICS, METADATA)
 
 
 def recent_uploads(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The videos published in the last thirty days, with their views and likes."""
-    return standard.recent_uploads(*read_tables(spark, data_dir, METADATA, STATS), as_of)
+    report = partial(standard.recent_uploads, as_of=as_of)
+    return _on_latest(report, spark, data_dir, METADATA, STATS)
 
 
 def best_subscriber_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,9 +88,11 @@ def top_videos_by_views(
     return _top(pairs, "view_count", [*description, *counters], limit)
 
 
-def top_videos_brief(metadata: DataFrame, stats: DataFrame, limit: int = 10) -> DataFrame:
+def top_videos_brief(
+    metadata: DataFrame, stats: DataFrame, limit: int = 10, day: date | None = None
+) -> DataFrame:
     """The narrow form of ``top_videos_by_views``."""
-    full = top_videos_by_views(metadata, stats, limit)
+    full = top_videos_by_views(metadata, stats, limit, day)
     return full.select("title", "video_type", "view_count", "like_count")
 
 
@@ -136,9 +138,11 @@ def format_comparison(metadata: DataFrame, stats: DataFrame, day: date | None =
     )
 
 
-def format_comparison_brief(metadata: DataFrame, stats: DataFrame) -> DataFrame:
+def format_comparison_brief(
+    metadata: DataFrame, stats: DataFrame, day: date | None = None
+) -> DataFrame:
     """The narrow form of ``format_comparison``."""
-    full = format_comparison(metadata, stats)
+    full = format_comparison(metadata, stats, day)
     return full.selectExpr("video_type", "video_count AS videos", "avg_views", "avg_likes")
 
 

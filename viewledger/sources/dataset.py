@@ -6,7 +6,8 @@ layout of a warehouse. So every report and check runs on both.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 from itertools import islice, takewhile
@@ -30,26 +31,38 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path).selectExpr(*table.columns)
 
 
+def day_folders(spark: SparkSession, path: str, table: Table) -> list[date]:
+    """The dates that have a folder under a path, filled or not, from the newest down."""
+    dated = re.compile(rf"{table.partition}=(\d{{4}}-\d\d-\d\d)").fullmatch
+    names = filter(None, map(dated, folders.names_in(spark, path)))
+    return sorted((date.fromisoformat(name[1]) for name in names), reverse=True)
+
+
 def newest_days(
     spark: SparkSession, path: str, table: Table, count: int, since: date = date.max
 ) -> list[date]:
     """Of the dates with a filled folder under a path, the greatest and all from ``since``."""
-    prefix = f"{table.partition}="
-    names = sorted((n for n in folders.names_in(spark, path) if n.startswith(prefix)), reverse=True)
-    days = (date.fromisoformat(n.removeprefix(prefix)) for n in folders.filled(spark, path, names))
+    by_name = {f"{table.partition}={day}": day for day in day_folders(spark, path, table)}
+    days = (by_name[name] for name in folders.filled(spark, path, by_name))
     return [*islice(days, count), *takewhile(lambda day: day >= since, days)]
 
 
+def read_days(spark: SparkSession, path: str, table: Table, days: Iterable[date]) -> DataFrame:
+    """Some dates of a table that has a folder for each. No other folder is listed."""
+    names = folders.filled(spark, path, sorted({f"{table.partition}={day}" for day in days}))
+    if not (paths := [f"{path}/{name}" for name in names]):
+        return no_rows(spark, table)
+    reader = spark.read.schema(table.ddl).option("basePath", path)
+    return reader.parquet(*paths).selectExpr(*table.columns)
+
+
 def read_newest(
     spark: SparkSession, data_dir: str, table: Table, dates: int = 1, since: date = date.max
 ) -> DataFrame:
     """A table's newest ``dates`` dates and all from ``since``; all of an unpartitioned one."""
     path = table_path(spark, data_dir, table)
-    if not (days := newest_days(spark, path, table, dates, since)):
-        return read_table(spark, data_dir, table)
-    reader = spark.read.schema(table.ddl).option("basePath", path)
-    paths = (f"{path}/{table.partition}={day}" for day in days)
-    return reader.parquet(*paths).selectExpr(*table.columns)
+    days = newest_days(spark, path, table, dates, since)
+    return read_days(spark, path, table, days) if days else read_table(spark, data_dir, table)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
