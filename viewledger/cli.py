@@ -96,6 +96,7 @@ OPTIONS = {
     "--api-key-file": {"required": True, "type": Path, "help": "file with the catalog's key"},
     "--token-folder": {"required": True, "help": "folder of <channel>.token files, on executors"},
     "--concurrency": {"type": int, "default": 8, "help": "most calls to make at once"},
+    "--calls-per-second": {"type": float, "default": "inf", "help": "most calls in all, by rate"},
     "--work-list": {"required": True, "help": "the pending_requests folder"},
     "--every": {"help": "keep running at an interval such as '10 minutes'"},
     "--data": {"required": True, "help": "a warehouse, or a folder of exported tables"},
@@ -110,7 +111,7 @@ WAREHOUSE = ("--root", "--dataset")
 PERIOD = ("--start", "--end")
 DAILY = ("--lookback-days", "--own-date", "--keep-unanswered")
 SERVICES = ("--catalog-url", "--activity-url", "--api-key-file", "--token-folder")
-FETCHER = ("--landing", *SERVICES, "--concurrency")
+FETCHER = ("--landing", *SERVICES, "--concurrency", "--calls-per-second")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -139,7 +140,8 @@ def _fetcher(args: Namespace) -> Fetcher:
     api_key = args.api_key_file.read_text().strip()
     tokens = TokenFiles(args.token_folder)
     transport = HttpTransport(args.catalog_url, args.activity_url, api_key, tokens)
-    return Fetcher(transport, args.landing, args.concurrency)
+    rate = args.calls_per_second
+    return Fetcher(transport, args.landing, args.concurrency, calls_per_second=rate)
 
 
 def _playlists(spark: SparkSession, args: Namespace) -> DataFrame:

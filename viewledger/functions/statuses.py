@@ -7,3 +7,6 @@ STATUS_UNAVAILABLE = 503
 IS_FAILURE = f"status IS DISTINCT FROM {STATUS_OK}"
 IS_THROTTLED = f"status <=> {STATUS_THROTTLED}"
 IS_OTHER_FAILURE = f"({IS_FAILURE}) AND NOT ({IS_THROTTLED})"
+
+# Attempts count from 1. The fetcher lands an attempt 0, without a call, to empty a stale request.
+IS_CALL = "attempt > 0"

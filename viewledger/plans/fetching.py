@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
+from viewledger.functions.statuses import IS_CALL
 from viewledger.operators.decoding import REPORT_KINDS
 from viewledger.operators.frames import stack
 from viewledger.operators.responses import IS_OK, REQUEST, decided_requests
@@ -91,7 +92,7 @@ def _backfill_totals(
 ) -> DataFrame:
     tables = (*ACTIVITY_TABLES, *map(rejected_reports_table, ACTIVITY_TABLES))
     analytics, traffic, *rejected = warehouse.read_by_table(*tables, days=period.days).values()
-    calls = responses.where(F.col("kind").isin(*REPORT_KINDS.values())).where("attempt > 0")
+    calls = responses.where(F.col("kind").isin(*REPORT_KINDS.values())).where(IS_CALL)
     tallies = [
         period.calendar(warehouse.spark).withColumn("ownerless_videos", F.lit(ownerless_videos)),
         calls.groupBy(*REQUEST)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import utc_date
-from viewledger.functions.statuses import IS_OTHER_FAILURE, IS_THROTTLED
+from viewledger.functions.statuses import IS_CALL, IS_OTHER_FAILURE, IS_THROTTLED
 from viewledger.operators.chains import mark_reached
 from viewledger.operators.responses import IS_OK, decided_requests
 from viewledger.sources.bodies import PLAYLIST, TRAFFIC_REPORT, VIDEO_REPORT, VIDEOS
@@ -19,7 +19,8 @@ def api_quota_usage(responses: DataFrame, daily_quota: int = DAILY_QUOTA_UNITS)
     """Calls, retries, failures and catalog quota used, per channel and day of fetching."""
     catalog_units = F.count_if(F.col("kind").isin(PLAYLIST, VIDEOS))
     return (
-        responses.withColumn("fetch_date", utc_date("fetched_at"))
+        responses.where(IS_CALL)
+        .withColumn("fetch_date", utc_date("fetched_at"))
         .select("response_id", "channel_id", "fetch_date", "kind", "attempt", "status")
         .distinct()
         .groupBy("channel_id", "fetch_date")

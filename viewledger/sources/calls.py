@@ -1,4 +1,4 @@
-"""Calling the catalog and activity services from inside a task: paging and backoff."""
+"""Calling the catalog and activity services from inside a task: paging, pacing and backoff."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from http.client import HTTPException
 from itertools import chain, islice
 from pathlib import Path
-from time import sleep
+from time import monotonic, sleep
 from urllib import request as http
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -92,6 +92,26 @@ DAILY_BACKOFF = Backoff((STATUS_THROTTLED,), retries=3)
 BACKFILL_BACKOFF = Backoff((STATUS_THROTTLED, STATUS_UNAVAILABLE), retries=5)
 
 
+@dataclass
+class Pace:
+    """Keeps the starts of one task's calls at least ``seconds`` apart.
+
+    Time spent in a call or in backoff counts as waiting, but is not saved up for a burst. The first
+    call waits too, since the task before may just have made one.
+    """
+
+    seconds: float = 0.0
+    _last_start: float | None = None
+
+    def wait(self) -> None:
+        if self.seconds:
+            now = monotonic()
+            since = 0.0 if self._last_start is None else now - self._last_start
+            if since < self.seconds:
+                sleep(self.seconds - since)
+            self._last_start = monotonic()
+
+
 @dataclass(frozen=True)
 class Caller:
     """Turns batches of requests into batches of responses, one for every attempt.
@@ -102,6 +122,7 @@ class Caller:
 
     transport: Transport | None
     backoff: Backoff
+    pace: Pace = field(default_factory=Pace)
 
     def answer_all(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         requests = (request for batch in batches for request in batch.to_dict("records"))
@@ -116,6 +137,7 @@ class Caller:
     def call(self, request: dict, attempt: int) -> Answer:
         if attempt > 1:
             sleep(self.backoff.first_wait_seconds * 2 ** (attempt - 2))
+        self.pace.wait()
         return self.transport(request["kind"], request["channel_id"], request["parameters"])
 
     def _attempts(self, request: dict) -> list[dict]:

@@ -46,12 +46,18 @@ class Fetcher:
     """Makes at most ``concurrency`` calls at once, and lands what the services answer.
 
     A wave has that many tasks of about ``requests_per_task``, the most that a lost task repeats.
+    With ``calls_per_second``, each task keeps to an equal share of that rate, retries included.
     """
 
     transport: Transport | None
     landing: str
     concurrency: int = 8
     requests_per_task: int = 2000
+    calls_per_second: float = math.inf
+
+    def __post_init__(self) -> None:
+        if not self.calls_per_second > 0:
+            raise ValueError("calls_per_second must be above 0")
 
     def fetch_day(
         self,
@@ -109,7 +115,8 @@ class Fetcher:
         return wanted.select("video_id").distinct().join(listed, "video_id", "left_anti")
 
     def _caller(self, backoff: Backoff) -> calls.Caller:
-        return calls.Caller(self.transport, backoff)
+        pace = calls.Pace(self.concurrency / self.calls_per_second)
+        return calls.Caller(self.transport, backoff, pace)
 
     def _equipped(self, requests: DataFrame) -> DataFrame:
         """The requests with whatever else the caller needs to answer them."""

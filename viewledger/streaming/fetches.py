@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewledger.functions.dates import more_seconds_than, time_slot
-from viewledger.functions.statuses import IS_FAILURE, IS_OTHER_FAILURE, IS_THROTTLED
+from viewledger.functions.statuses import IS_CALL, IS_FAILURE, IS_OTHER_FAILURE, IS_THROTTLED
 from viewledger.operators.frames import distinct_values, stack
 from viewledger.runtime import checkpointed
 from viewledger.schemas import Table
@@ -67,7 +67,7 @@ def start_request_failures(
     # A call early in a period lies in windows of the one before too, so both journal it.
     first_window = f"fetched_at - INTERVAL {WINDOW_SECONDS - SLIDE_SECONDS} SECONDS"
     periods = F.explode(F.sequence(period(first_window), period("fetched_at")))
-    calls = responses.withColumn("period", periods)
+    calls = responses.where(IS_CALL).withColumn("period", periods)
     return start_journal(calls, warehouse, FAILURE_JOURNAL, refresh, every)
 
 
@@ -116,7 +116,7 @@ def start_fetch_sessions(
 
         warehouse.rewrite(FETCH_SESSIONS, distinct_values(sessions, spanned), with_sessions)
 
-    calls = responses.withColumn("period", period("fetched_at"))
+    calls = responses.where(IS_CALL).withColumn("period", period("fetched_at"))
     return start_journal(calls, warehouse, SESSION_JOURNAL, refresh, every)
 
 
