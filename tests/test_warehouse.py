@@ -106,6 +106,13 @@ def test_a_warehouse_is_a_data_folder_and_can_be_read_by_date(spark, stocked):
     assert rows_of(stocked.read(STATS, [march(2), march(9)]), *SHOWN) == [(2, "b")]
 
 
+def test_an_append_does_not_take_over_the_files_of_one_that_was_killed(spark, warehouse):
+    finished_task = f"{warehouse.path(STATS)}/_temporary/0/task_0_0000_m_000000"
+    frame(spark, STATS, [row("lost", 1)]).write.partitionBy("snapshot_date").parquet(finished_task)
+    warehouse.append(STATS, frame(spark, STATS, [row("a", 1)]))
+    assert rows_of(warehouse.read(STATS), *SHOWN) == [(1, "a")]
+
+
 def test_a_dataset_name_must_be_a_plain_identifier(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "anywhere", "two words")

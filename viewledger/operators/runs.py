@@ -163,6 +163,57 @@ class DailyRuns:
         )
 
 
+@dataclass(frozen=True)
+class KnownRuns:
+    """Some ``runs`` whose run_is_ok is known, among decoded ``answers`` with their run's date.
+
+    Unlike ``DailyRuns`` it stages nothing, and each result reads only the kinds that it needs.
+    """
+
+    answers: Mapping[str, DataFrame]
+    runs: DataFrame
+
+    def items(self) -> DataFrame:
+        """The video items of 'ok' runs whose id is in the run's catalog."""
+        return self._listed(self._decided(VIDEOS).selectExpr(*RUN, "inline(entries)"), "video_id")
+
+    def activity(self, table: Table) -> Activity:
+        """The reports of the 'ok' runs for one activity table."""
+        reports = self._decided(REPORT_KINDS[table])
+        if table is TRAFFIC:
+            reports = self._listed(reports, "request_key")
+            return Activity(table, activity_rows(table, reports), reports)
+        return Activity(table, self._listed(activity_rows(table, reports), "video_id"), reports)
+
+    def _decided(self, kind: str) -> DataFrame:
+        return _decided_for(self.answers[kind], self.runs.where("run_is_ok"))
+
+    def _listed(self, rows: DataFrame, video: str) -> DataFrame:
+        catalog = self._decided(PLAYLIST).selectExpr(*RUN, f"explode(entries.video_id) AS {video}")
+        return rows.join(catalog, [*RUN, video], "left_semi")
+
+
+def run_statuses(answers: Mapping[str, DataFrame], asked: DataFrame) -> DataFrame:
+    """``DailyRuns.statuses`` for the ``asked`` channels and dates, without reading a video item."""
+    pages, batches = (_decided_for(answers[kind], asked) for kind in (PLAYLIST, VIDEOS))
+    pages = pages.selectExpr(*RUN, "outcome", "coalesce(array_size(entries), 0) AS ids")
+    return (
+        stack([pages, batches.select(*RUN, "outcome")])
+        .groupBy(*RUN)
+        .agg(
+            F.expr(f"bool_and({IS_OK}) AS run_is_ok"),
+            F.expr(f"IF(bool_and({IS_OK} OR ids IS NULL), sum(ids), NULL) AS ids_listed"),
+            F.count("ids").alias("pages"),
+        )
+        .where("pages > 0")
+        .drop("pages")
+    )
+
+
+def _decided_for(answers: DataFrame, runs: DataFrame) -> DataFrame:
+    return last_answers(answers.join(runs.select(*RUN), RUN, "left_semi"))
+
+
 def error_messages(activity: Activity) -> DataFrame:
     """One message per failed or malformed report: whose it is, and what went wrong."""
     subject = "request_key" if activity.table is TRAFFIC else "'Analytics query failed'"

@@ -7,6 +7,7 @@ has at most one row per date, which bounds every window over one video.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,6 +28,10 @@ def on_day(rows: DataFrame, day: Column | date) -> DataFrame:
     return rows.where(F.col("snapshot_date") == day)
 
 
+def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+    return rows.where(F.col("snapshot_date").isin(list(days)))
+
+
 def latest_snapshot(rows: DataFrame, days_back: int = 0) -> DataFrame:
     """The rows of the table's greatest date, or of exactly ``days_back`` days before it."""
     return on_day(rows, F.date_sub(anchor_day(rows), days_back))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -93,6 +94,10 @@ class Warehouse:
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table))
         return reader.parquet(*paths).selectExpr(*table.columns)
 
+    def file_names(self, table: Table, partition: Partition) -> list[str]:
+        folder = f"{self.path(table)}/{table.partition}={_written(partition)}"
+        return sorted(folders.names_in(self.spark, folder))
+
     def read_latest(self, table: Table, dates: int = 1) -> DataFrame:
         """The rows of the table's newest ``dates`` dates, without opening any other."""
         return self.read(table, newest_days(self.spark, self.path(table), table, dates))
@@ -213,6 +218,8 @@ class Warehouse:
             rows.observe(seen, *map(F.expr, metrics))
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            # Under the usual attempt number, an append would also commit what a killed one left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(table.partition)
             .parquet(self.path(table))
         )
