@@ -26,7 +26,12 @@ IDENTITY_DDL = "doc_id long, variant binary"
 # The stand-in for a null id, which so sorts after all others.
 LAST_ID = 2**63 - 1
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored: free its shuffle files when it ends, and hand Python small batches, as
+# both sides keep the memory of the largest. Neither changes the result of any concurrent action.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def id_or_last() -> Column:
@@ -99,12 +104,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffles that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
+    # Of steps that overlap, only one that changed a setting puts it back, so none stays changed.
+    changed = [name for name, value in _STEP_SETTINGS.items() if before[name] != value]
+    for name in changed:
+        settings.set(name, _STEP_SETTINGS[name])
     try:
         return staged(rows, path)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name in changed:
+            settings.set(name, before[name])
 
 
 def stored_result(steps: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:

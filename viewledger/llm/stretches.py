@@ -37,7 +37,7 @@ REMOVED_DDL = "removed array<struct<start: int, end: int>>"
 BUCKET_BYTES = 4 << 20
 LEAST_BUCKETS = 4096
 # How many marks a task sorts at once. Those that then go to one bucket travel as a single row.
-MARKS_AT_ONCE = 500_000
+MARKS_AT_ONCE = 250_000
 
 # A mark's fingerprint, a hash of its row, its number in that row, and whether it is known to recur.
 _MARK = np.dtype([("key", "<u8"), ("row", "<u8"), ("number", "<i4"), ("recurs", "?")])
