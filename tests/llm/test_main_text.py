@@ -43,6 +43,9 @@ CHANGES = {
     "inner wrapper": {"</h1>": "</h1><div class='richtext no-ads'>"},
     "comments": {"</article>": f"</article><div id=thread>{REMARK}{REMARK}</div>"},
     "obscure": {"</article>": f"</article><ol class=talkback><li>{REMARK}<li>{REMARK}</ol>"},
+    "teaser": {"</article>": f"</article><aside><article><h3>More</h3>{REMARK}</article></aside>"},
+    "state of the body": {"</h1>": "</h1><div class='entry-content social-ready'>"},
+    "compound name": {"</article>": f"<div class=post-comments>{REMARK}</div></article>"},
     "advert": {"</h1>": "</h1><div class=adsense>Boots at half price, this week only.</div>"},
 }
 

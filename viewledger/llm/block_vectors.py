@@ -1,8 +1,8 @@
 """The vector by which the labeller sees a block: its hashed words, its tag path and some measures.
 
-A name on the path counts together with the *place* of its element: whether that holds a title, an
-article, both, or the whole page. So a sidebar inside an article and an article inside a layout with
-a sidebar have different paths.
+A name on the path counts together with the *place* of its element: whether that holds a title, a
+leading or a minor article, or the whole page. So a sidebar inside an article and an article inside
+a layout with a sidebar have different paths.
 """
 
 from __future__ import annotations
@@ -136,15 +136,16 @@ class BlockEncoder:
         return self.own_columns.get(name, shared)
 
 
+def _place(element: Element, page: Element) -> str:
+    if element.holds_article and (element.holds_title or 2 * element.article_chars > page.chars):
+        return "around"
+    if element.chars == page.chars:
+        return "whole"
+    return "titled" if element.holds_title else "above" if element.holds_article else "plain"
+
+
 def _entered(outer: _Path, element: Element, page: Element) -> _Path:
-    if element.holds_title and element.holds_article:
-        place = "around"
-    elif element.holds_title or element.holds_article:
-        place = "titled" if element.holds_title else "above"
-    else:
-        place = "plain"
-    if place != "around" and element.chars == page.chars and element.tag != "article":
-        place = "whole"
+    place = _place(element, page)
     names = outer.names.union(f"{place} {name}" for name in element.names)
     is_frame = element.holds_article or element.holds_title and not outer.in_article
     frame = element if is_frame and element.tag != "h1" else outer.frame

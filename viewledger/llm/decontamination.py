@@ -26,7 +26,6 @@ from viewledger.llm.arrays import ALPHANUMERIC, Spans, Texts, gram_hashes, union
 from viewledger.llm.documents import (
     IDENTITY,
     IDENTITY_DDL,
-    identified_texts,
     identity,
     packed,
     stored_result,

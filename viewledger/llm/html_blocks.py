@@ -32,11 +32,12 @@ ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# A class such as "has-sidebar" or "tag-cookies" tells what an element comes with, not what it is,
-# and so stays in one piece. Any other is taken apart into its words.
-_NAME_PART = re.compile(
-    r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
+# A class such as "has-sidebar", "tag-cookies" or "ads-enabled" tells what an element comes with,
+# not what it is, and so stays in one piece. Any other is taken apart into its words.
+_QUALIFYING = re.compile(
+    r"(category|has|no|tag|with|without)[-_].+|.+[-_](disabled|enabled|loaded|ready)"
 )
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -44,7 +45,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element of a page. Its ``names`` are its tag and, after a dot, the words that it goes by.
 
-    ``chars`` counts the visible text in it. The two flags take the element itself into account.
+    ``chars`` counts the visible text in it, and ``article_chars`` that of its longest article. That
+    article, and the title that it holds, may be the element itself.
     """
 
     tag: str
@@ -52,8 +54,12 @@ class Element:
     parent: Element | None = None
     depth: int = 0
     chars: int = 0
+    article_chars: int = 0
     holds_title: bool = False
-    holds_article: bool = False
+
+    @property
+    def holds_article(self) -> bool:
+        return self.article_chars > 0
 
     def outwards(self) -> Iterator[Element]:
         element = self
@@ -89,7 +95,7 @@ def page_blocks(html: str | None) -> list[Block]:
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment, while the standard parser refuses unknown ones.
-    reader.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed((html or "").removeprefix("\ufeff").replace("<![", "<! ["))
     reader.close()
     return reader.blocks
 
@@ -106,7 +112,7 @@ class _BlockReader(HTMLParser):
         called, unseen = [tag] if "-" in tag else [], tag in UNSEEN
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop"):
-                called.append(value or "")
+                called += (value or "").split()
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 unseen = True
         if tag in BLOCKS:
@@ -117,7 +123,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         elif tag not in VOID:
-            self._push(tag, " ".join(called), unseen)
+            self._push(tag, called, unseen)
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -135,11 +141,11 @@ class _BlockReader(HTMLParser):
             self._pop()
         self._end_block()
 
-    def _push(self, tag: str, called: str, unseen: bool) -> None:
+    def _push(self, tag: str, called: list[str], unseen: bool) -> None:
         outer, names = self._stack[-1], []
         # Names on the outermost elements describe the page, not a part of it.
         if tag not in ("html", "head", "body"):
-            names = [tag, *(f".{part.lower()}" for part in _NAME_PART.findall(called))]
+            names = [tag, *(f".{part.lower()}" for name in called for part in _parts(name))]
         element = Element(tag, names, outer.element, len(self._stack))
         container = tag if tag in BLOCKS or tag in UNSEEN else outer.container
         linked = outer.linked or tag == "a"
@@ -151,10 +157,12 @@ class _BlockReader(HTMLParser):
         self._open[element.tag] -= 1
         if element.chars:
             element.holds_title |= element.tag == "h1"
-            element.holds_article |= element.tag == "article"
-            element.parent.chars += element.chars
-            element.parent.holds_title |= element.holds_title
-            element.parent.holds_article |= element.holds_article
+            if element.tag == "article":
+                element.article_chars = element.chars
+            parent = element.parent
+            parent.chars += element.chars
+            parent.holds_title |= element.holds_title
+            parent.article_chars = max(parent.article_chars, element.article_chars)
         if element.tag in BLOCKS and not unseen:
             self._end_block()
         return element.tag
@@ -168,6 +176,10 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, element, min(linked / len(text), 1)))
 
 
+def _parts(name: str) -> list[str]:
+    return [name] if _QUALIFYING.fullmatch(name) else _NAME_PART.findall(name)
+
+
 def _innermost_around(one: Element, other: Element) -> Element:
     while one is not other:
         one, other = (one.parent, other) if one.depth > other.depth else (one, other.parent)

@@ -43,6 +43,7 @@ _STOCK_PHRASES = {
     "comments": ("Comments", "Reply", "wrote:"),
     "footer": ("© All rights reserved.", "Privacy policy", "Terms of use"),
 }
+_BODY_MARKS = [".article", ".content", ".entry", ".post"]
 _INSERTS = ["advert", "sidebar", "form", "notice", "menu"]
 _FURNITURE = tuple(mark for marks in FURNITURE_MARKS.values() for mark in marks)
 
@@ -112,10 +113,9 @@ class PageComposer:
             inner = draw.choice(plain + linked)
             return f"<h1>{inner}</h1>" if tag == "h1" else self._element(tag, inner)
 
-        if draw.random() < 0.85:
-            parts.append(block("h1", 12))
-            if is_marked and draw.random() < 0.2:
-                parts[0] = self._element(draw.choice(["header", ".header"]), parts[0])
+        title = block("h1", 12) if draw.random() < 0.85 else ""
+        if title and is_marked and draw.random() < 0.2:
+            title = self._element(draw.choice(["header", ".header"]), title)
         for _ in range(draw.choice([1, 1, 2, 3, 5, 8, 14])):
             if self._named:
                 parts.append(self._some(["advert", *_INSERTS], 0.04))
@@ -131,11 +131,13 @@ class PageComposer:
                 parts.append(self._wrapped(block(draw.choice(["blockquote", "div", "pre"]), 80)))
             else:
                 parts.append(block("p", 300 if kind == "p" else 5))
+        if title and is_marked and draw.random() < 0.25:
+            parts = [self._element(draw.choice(_BODY_MARKS), "".join(parts))]
         if self._named:
             parts += [self._some(_INSERTS, 0.04), self._some(["footer", "comments"], 0.15)]
-        inner = self._wrapped("".join(parts))
+        inner = self._wrapped("".join([title, *parts]))
         mark = draw.choice(["article"] * 5 + ARTICLE_MARKS) if is_marked else "div"
-        misleading = is_marked and draw.random() < 0.25 and "<h1>" in inner
+        misleading = bool(title) and is_marked and draw.random() < 0.25
         return self._element(mark, inner, misleading), main
 
     def _some(self, kinds: list[str], chance: float) -> str:
@@ -168,10 +170,15 @@ class PageComposer:
             if draw.random() < 0.7:
                 remarks = [self._element(holder, remark) for remark in remarks]
             inner = draw.choice([heading, ""]) + "".join(remarks)
+        elif kind == "sidebar" and self._named and draw.random() < 0.3:
+            teasers = (heading + summary for summary in prose[: draw.randint(1, 3)])
+            inner = "".join(self._element("article", teaser) for teaser in teasers)
         else:
             choices = [words(40), heading, links, *prose[:2]]
             inner = "".join(draw.sample(choices, draw.randint(1, 3)))
         mark = draw.choice(FURNITURE_MARKS[kind][:1] * 2 + FURNITURE_MARKS[kind])
+        if mark.startswith(".") and draw.random() < 0.15:
+            mark = f"{draw.choice(_BODY_MARKS)}-{mark[1:]}"
         if self._obscure and draw.random() < 0.3:
             mark = draw.choice([self._unknown_mark(), self._unknown_mark(), "div"])
         if self._named and mark.startswith(".") and draw.random() < 0.35:
