@@ -3,6 +3,8 @@
 import json
 import os
 import random
+import subprocess
+import sys
 from functools import cache
 from pathlib import Path
 
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import awkward_rows, documents, sample_rows, unordered, with_clashing_columns
 from viewledger.llm import queries, token_counts
+from viewledger.llm.documents import broadcast_with_code
 from viewledger.llm.token_counts import TokenCounts
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -76,6 +79,13 @@ def test_the_limit_itself_is_not_over_and_outputs_replace_inputs(spark):
     assert TokenCounts(FILES[0]).count(docs.limit(0)).count() == 0
 
 
+def test_a_broadcast_counter_works_where_the_library_is_not_installed(spark):
+    sent = broadcast_with_code(spark, TokenCounts(FILES[0]).counter())
+    script = "import pickle, sys; sys.modules['viewledger'] = None"
+    script += "; print(pickle.load(open(sys.argv[1], 'rb')).count(b'a b c'))"
+    assert subprocess.check_output([sys.executable, "-c", script, sent._path]).split() == [b"3"]
+
+
 def test_forgetting_words_changes_no_count(monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 2)
     text = "one two three two unbelievable one three unbelievable"

@@ -7,10 +7,12 @@ An output column takes the place of an input column of the same name.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -123,6 +125,16 @@ def stored_result(steps: Callable[[DataFrame], DataFrame], rows: DataFrame) -> D
         return stored(steps(rows), path)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value along with its classes, so that executors need not import them."""
+
+    class WithCode:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def bounded_sample(rows: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by a hash of some columns and so the same on every run."""
     draw = F.xxhash64(*columns)

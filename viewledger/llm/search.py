@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.llm.arrays import ALPHANUMERIC, Texts, pieces
-from viewledger.llm.documents import LAST_ID, id_or_last, stored
+from viewledger.llm.documents import LAST_ID, broadcast_with_code, id_or_last, stored
 from viewledger.llm.treap import Descent, Leaders, Treap
 from viewledger.operators.groups import first_rows
 from viewledger.runtime import scratch_folder, scratch_scope
@@ -135,12 +135,12 @@ class SearchIndex:
         postings = _Postings.of(items["text"].combine_chunks())
         if not len(postings.terms) or not self.n_docs:
             return hits
-        numbers = items["query"].to_numpy()
-        block = context.broadcast(_Block(numbers, postings, self._weights(postings.terms)))
+        block = _Block(items["query"].to_numpy(), postings, self._weights(postings.terms))
+        sent = broadcast_with_code(self.spark, block)
         names = folders.names_in(self.spark, f"{self.path}/shards")
         for wave in sorted(name for name in names if name.startswith("wave=")):
             last = _best(hits, limit).where(F.col("place") == limit).toArrow()
-            search = partial(_search_shards, block, context.broadcast(last), limit)
+            search = partial(_search_shards, sent, context.broadcast(last), limit)
             found = self._shards(wave).drop("holders").mapInArrow(search, _HIT_DDL)
             hits = stored(_best(hits.union(found), limit).drop("place"))
         return hits

@@ -26,7 +26,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from viewledger.llm.documents import packed, text_or_empty, unpacked, with_computed
+from viewledger.llm.documents import (
+    broadcast_with_code,
+    packed,
+    text_or_empty,
+    unpacked,
+    with_computed,
+)
 
 # The bound on a tokenizer file, which every executor receives.
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -61,7 +67,7 @@ class TokenCounts:
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``."""
-        counter = docs.sparkSession.sparkContext.broadcast(self.counter())
+        counter = broadcast_with_code(docs.sparkSession, self.counter())
 
         def measure(texts: pa.Array) -> list[tuple[int, int]]:
             return [(len(text), counter.value.count(text)) for text in texts.to_pylist()]

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import ALPHANUMERIC, Spans, Texts, gram_hashes, pieces, union_of_ranges
-from viewledger.llm.documents import IDENTITY, IDENTITY_DDL, identified_texts, stored
+from viewledger.llm.documents import (
+    IDENTITY,
+    IDENTITY_DDL,
+    broadcast_with_code,
+    identified_texts,
+    stored,
+)
 
 # The filter has one 64-bit cell for every two windows, up to 32 MB. Beyond that it passes more.
 MAX_FILTER_CELLS = 1 << 22
@@ -60,7 +66,7 @@ def shards_with_runs(
     items = stored(items.distinct().withColumn("shard", F.pmod(F.xxhash64("*"), F.lit(shards))))
     windows = items.mapInArrow(partial(_item_windows, window), "shard long, size int, key long")
     windows = stored(windows.distinct())
-    known = items.sparkSession.sparkContext.broadcast(WindowFilter.of(windows))
+    known = broadcast_with_code(items.sparkSession, WindowFilter.of(windows))
     ddl = f"{IDENTITY_DDL}, first_word long, text binary, keys array<long>"
     runs = identified_texts(docs).mapInArrow(partial(_passing_runs, known), ddl)
     runs = stored(runs.withColumn("run", F.monotonically_increasing_id()))
