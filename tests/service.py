@@ -32,3 +32,13 @@ class Service:
         else:
             body = {"rows": [["SUGGESTED", int(parameters["startDate"][-2:]), 0.5]]}
         return Answer(200, body=json.dumps(body))
+
+
+@dataclass(frozen=True)
+class FaultyService(Service):
+    """Gives a fixed answer to some kinds of call of some channels."""
+
+    faults: dict[tuple[str, str], Answer]
+
+    def __call__(self, kind: str, channel_id: str, parameters: dict) -> Answer:
+        return self.faults.get((kind, channel_id)) or super().__call__(kind, channel_id, parameters)

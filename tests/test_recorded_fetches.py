@@ -57,12 +57,17 @@ class SerialFetch:
             for number, batch in enumerate(batched(fresh, 50), 1):
                 yield channel_id, f"{playlist_id}:{number}", batch
 
-    def day(self, report_day: date) -> list[dict]:
+    def day(self, report_day: date, scratch) -> list[dict]:
         lists = {playlist: self.listed(*playlist) for playlist in self.playlists}
         broken = {channel_id for (channel_id, _), ids in lists.items() if ids is None}
-        for channel_id, key, ids in self.batches(lists):
+        batches = [batch for batch in self.batches(lists) if batch[0] not in broken]
+        for channel_id, key, ids in batches:
+            self.call("videos", channel_id, FETCHED_DAY, key, ",".join(ids))
+        rejected = f"SELECT channel_id FROM ({plain_sql('request_outcomes')}) WHERE outcome <> 'ok'"
+        so_far = write_data_folder(scratch / "catalog", {RESPONSES: self.answers})
+        broken = {channel_id for (channel_id,) in sql_rows(rejected, so_far)}
+        for channel_id, key, ids in batches:
             if channel_id not in broken:
-                self.call("videos", channel_id, FETCHED_DAY, key, ",".join(ids))
                 self.reports(channel_id, report_day, key, ids, ids)
         return self.answers
 
@@ -81,15 +86,17 @@ def folder(test_data):
     return test_data / "sf0.01"
 
 
-def test_the_answers_of_a_day(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_answers_of_a_day(spark, test_data, tmp_path, scale):
+    folder = test_data / scale
     names = ("kind", "channel_id", "data_date", "request_key", "attempt", "status", "body")
-    answers = SerialFetch(folder, (429,), 4).day(FETCHED_DAY - timedelta(3))
+    answers = SerialFetch(folder, (429,), 4).day(FETCHED_DAY - timedelta(3), tmp_path)
     landed = rows_of(queries.fetch_api_responses(spark, str(folder)), *names)
     assert Counter(landed) == Counter(tuple(answer[name] for name in names) for answer in answers)
 
 
 def test_fetching_and_loading_a_day(spark, folder, tmp_path):
-    answers = SerialFetch(folder, (429,), 4).day(FETCHED_DAY - timedelta(2))
+    answers = SerialFetch(folder, (429,), 4).day(FETCHED_DAY - timedelta(2), tmp_path)
     for answer in answers:
         # The plain SQL knows only the usual lookback of three days.
         answer["data_date"] -= timedelta(answer["kind"].endswith("report"))

@@ -16,7 +16,7 @@ from urllib.parse import quote, urlencode
 
 import pandas as pd
 
-from viewledger.functions.statuses import STATUS_THROTTLED, STATUS_UNAVAILABLE
+from viewledger.functions.statuses import STATUS_OK, STATUS_THROTTLED, STATUS_UNAVAILABLE
 from viewledger.sources.bodies import PLAYLIST, TRAFFIC_REPORT, VIDEO_REPORT, VIDEOS
 
 # The resource behind each kind of call.
@@ -151,7 +151,7 @@ class Caller:
         return responses
 
     def _pages(self, playlist: dict) -> Iterator[dict]:
-        """Follow a playlist's tokens until its last page, an unreadable page or a loop."""
+        """Follow a playlist's tokens to its last page, a failed or malformed one, or a loop."""
         token, visited = "", set()
         while token not in visited:
             visited.add(token)
@@ -159,7 +159,8 @@ class Caller:
             page = {"request_key": f"{playlist['request_key']}:{token}", "page_no": len(visited)}
             responses = self._attempts({**playlist, **page, "parameters": parameters})
             yield from responses
-            token = _next_token(responses[-1]["body"])
+            last = responses[-1]
+            token = next_token(last["body"]) if last["status"] == STATUS_OK else ""
 
 
 class ReplayCaller(Caller):
@@ -176,10 +177,20 @@ class ReplayCaller(Caller):
         return Answer(reply.get("status"), reply.get("error"), reply.get("body"))
 
 
-def _next_token(body: str | None) -> str:
-    """The token of the next page; that of the first, which is empty, if there is none."""
+def next_token(body: str | None) -> str:
+    """The token of the next page; that of the first, which is empty, after a last or bad page.
+
+    A task must know at once whether to go on, so this judges a page as its declared shape does.
+    """
     try:
-        token = json.loads(body)["nextPageToken"]
-    except (KeyError, TypeError, ValueError):
+        page = json.loads(body, parse_constant=_refuse_constant)
+        token, items = page["nextPageToken"], page.get("items")
+        texts = [token, *(item["contentDetails"]["videoId"] for item in items or ())]
+    except (KeyError, RecursionError, TypeError, ValueError):
         return ""
-    return token if isinstance(token, str) else ""
+    is_sound = isinstance(items, list | None) and all(isinstance(text, str) for text in texts)
+    return token if is_sound else ""
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")

@@ -68,28 +68,33 @@ class Fetcher:
     ) -> None:
         """Land all that the daily job needs, for rows of channel_id and playlist_id.
 
-        A channel with an unreadable page could load nothing, so no more is asked for it.
+        Pages come first, then video items, then reports. A channel with a failed or malformed page
+        or batch of items could load nothing, so the later steps ask nothing for it.
         """
         spark, report_day = playlists.sparkSession, run_date - timedelta(lookback_days)
         journal = self._journal(spark, f"day-{run_date}-{lookback_days}")
         playlists = singly(playlists.select("channel_id", "playlist_id").distinct(), "playlist_id")
         self._fetch(requests_of(PLAYLIST, playlists, run_date), backoff, journal)
 
-        pages = decided_requests(read_landed(spark, self.landing, [run_date]), PLAYLIST)
-        pages = checkpointed(pages.join(journal.read(ANSWERED), list(REQUEST)))
-        broken = splittable(pages.where(IS_NOT_OK).select("channel_id").distinct())
-        sound = pages.join(broken, "channel_id", "left_anti").selectExpr(
+        pages = self._decided(PLAYLIST, run_date, journal)
+        listed = _without_broken_channels(pages, pages).selectExpr(
             "channel_id", "asked AS playlist_id", "page_no", "entries.video_id AS video_ids"
         )
-        batches = batches_of(sound)
-        requests = [
-            requests_of(VIDEOS, batches, run_date),
-            requests_of(VIDEO_REPORT, batches, report_day),
-            requests_of(TRAFFIC_REPORT, singly(batched_videos(batches), "video_id"), report_day),
-        ]
-        self._fetch(stack(requests), backoff, journal)
-        scope = {PLAYLIST: [run_date], VIDEOS: [run_date], VIDEO_REPORT: [report_day]}
-        self._finish(journal, scope, sound, stack([pages, *requests[:2]]))
+        batches = batches_of(listed)
+        self._fetch(requests_of(VIDEOS, batches, run_date), backoff, journal)
+
+        items = self._decided(VIDEOS, run_date, journal)
+        batches = _without_broken_channels(batches, items)
+        reports = requests_of(VIDEO_REPORT, batches, report_day)
+        videos = singly(batched_videos(batches), "video_id")
+        traffic = requests_of(TRAFFIC_REPORT, videos, report_day)
+        self._fetch(stack([reports, traffic]), backoff, journal)
+        scope = {
+            PLAYLIST: ([run_date], listed),
+            VIDEOS: ([run_date], listed),
+            VIDEO_REPORT: ([report_day], _without_broken_channels(listed, items)),
+        }
+        self._finish(journal, scope, stack(r.select(*REQUEST) for r in (pages, items, reports)))
 
     def fetch_backfill(
         self,
@@ -111,7 +116,7 @@ class Fetcher:
         reports = requests_of(VIDEO_REPORT, batches, F.explode(period.as_array()))
         traffic = requests_of(TRAFFIC_REPORT, owned, F.col("activity_date"))
         self._fetch(stack([reports, traffic]), backoff, journal)
-        self._finish(journal, {VIDEO_REPORT: period.days}, pages, reports)
+        self._finish(journal, {VIDEO_REPORT: (period.days, pages)}, reports)
         return wanted.select("video_id").distinct().join(listed, "video_id", "left_anti")
 
     def _caller(self, backoff: Backoff) -> calls.Caller:
@@ -129,6 +134,12 @@ class Fetcher:
         number += folders.exists(spark, f"{folder}/{number}/finished")
         return Warehouse(spark, f"{folder}/{number}")
 
+    def _decided(self, kind: str, day: date, journal: Warehouse) -> DataFrame:
+        """The outcomes and ids of this fetch's catalog requests, without those of earlier ones."""
+        landed = read_landed(journal.spark, self.landing, [day])
+        decided = decided_requests(landed, kind, ["video_id"])
+        return checkpointed(decided.join(journal.read(ANSWERED, [day]), list(REQUEST)))
+
     def _fetch(self, requests: DataFrame, backoff: Backoff, journal: Warehouse) -> None:
         spark = requests.sparkSession
         own_key = F.expr(f"IF(kind = '{PLAYLIST}', asked, request_key)")
@@ -158,24 +169,28 @@ class Fetcher:
     def _finish(
         self,
         journal: Warehouse,
-        days_by_kind: dict[str, list[date]],
-        channels: DataFrame,
+        scope: dict[str, tuple[list[date], DataFrame]],
         current: DataFrame,
     ) -> None:
-        """Empty the channels' earlier requests that are not ``current``, and close the journal.
+        """Empty the earlier requests that are not ``current``, and close the journal.
 
+        ``scope`` gives, for each kind, the dates and the channels that have been asked anew.
         Left standing, the last batch of a catalog that has shrunk would load its videos twice.
         """
         earlier = stack(
             read_landed(journal.spark, self.landing, days).where(F.col("kind") == kind)
-            for kind, days in days_by_kind.items()
+            for kind, (days, _) in scope.items()
+        )
+        renewed = stack(
+            channels.select(F.lit(kind).alias("kind"), "channel_id")
+            for kind, (_, channels) in scope.items()
         )
         stale = (
             earlier.groupBy(*REQUEST)
             .agg(F.expr("max(struct(fetched_at, attempt)) AS last"))
             .where("last.attempt > 0")
             .join(current.select(*REQUEST), list(REQUEST), "left_anti")
-            .join(splittable(channels.select("channel_id").distinct()), "channel_id", "left_semi")
+            .join(splittable(renewed.distinct()), ["kind", "channel_id"], "left_semi")
         )
         emptied = stale.selectExpr(
             *REQUEST,
@@ -212,3 +227,8 @@ class ReplayFetcher(Fetcher):
         )
         joined = requests.withColumn("subject", subject).join(recorded, call, "left")
         return joined.drop("subject").fillna({"replies": "[]"})
+
+
+def _without_broken_channels(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    broken = splittable(decided.where(IS_NOT_OK).select("channel_id").distinct())
+    return rows.join(broken, "channel_id", "left_anti")
