@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.functions.dates import DayRange, parse_day
 from viewledger.models import clusters, forecast, subscribers
-from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing
+from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing, repair
 from viewledger.ready_made import ready_made_queries
 from viewledger.runtime import session_builder
 from viewledger.schemas import (
@@ -73,7 +73,7 @@ OPTIONS = {
     "--dataset": {"help": "also keep the four tables in this database of the catalog"},
     "--landing": {"required": True, "help": "folder of landed responses"},
     "--output": {"required": True, "help": "folder under which results are written"},
-    "--dates": {**_DAY, "nargs": "+", "help": "run dates to load (default: all)"},
+    "--dates": {**_DAY, "nargs": "+", "help": "dates to work on (default: all)"},
     "--date": {**_DAY, "required": True},
     "--start": {**_DAY, "required": True},
     "--end": {**_DAY, "required": True},
@@ -323,6 +323,14 @@ def _clear_date(spark: SparkSession, args: Namespace) -> None:
     maintenance.clear_date(_warehouse(spark, args), args.date, [TABLES[n] for n in args.tables])
 
 
+@command("repair-keys", *WAREHOUSE, "--dates", "--tables")
+def _repair_keys(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the rows of each repeated key into one, and keep the replaced rows aside."""
+    tables = [TABLES[name] for name in args.tables]
+    report = repair.repair_keys(_warehouse(spark, args), args.dates, tables)
+    return report.orderBy("table_name", "snapshot_date")
+
+
 @command("restamp", "--root", "--output", "--first-daily-run", "--lookback-days")
 def _restamp(spark: SparkSession, args: Namespace) -> None:
     """Publish both activity tables by the day things happened."""

@@ -16,6 +16,10 @@ LANES = 1024
 SAMPLED_BANDS = 256
 VALUES_PER_BAND = 65_536
 
+# A group of more rows than this is crowded. The keys of at most so many are broadcast.
+CROWDED_ROWS = 100_000
+MAX_CROWDED_GROUPS = 10_000
+
 
 def first_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int = 1
@@ -38,6 +42,19 @@ def splittable(side: DataFrame) -> DataFrame:
     return side.hint("rebalance")
 
 
+def rows_of_groups(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The rows of the groups that ``sizes`` lists, each with its ``count``. Null equals null.
+
+    Rows of the most crowded groups are picked where they are read, and so are never shuffled.
+    """
+    key = F.struct(*(name for name in sizes.columns if name != "count")).alias("_key")
+    keyed, wanted = rows.select("*", key), sizes.select(key, "count")
+    largest_first = wanted.where(f"count > {CROWDED_ROWS}").orderBy(F.desc("count"), "_key")
+    crowded = F.broadcast(largest_first.limit(MAX_CROWDED_GROUPS))
+    others = keyed.join(crowded, "_key", "left_anti").join(splittable(wanted), "_key", "left_semi")
+    return keyed.join(crowded, "_key", "left_semi").unionByName(others).drop("_key")
+
+
 def hashed_lane(column: str) -> Column:
     """A lane for ``with_group_totals``, from a column that varies within the group."""
     return F.expr(f"pmod(xxhash64({column}), {LANES})")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
-from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing
+from viewledger.plans import backfill, daily, fetching, maintenance, merges, publishing, repair
 from viewledger.plans.activity import store_activity
 from viewledger.quality.coverage import control_totals, rows_per_table_and_day
 from viewledger.runtime import Result, checkpointed, run_together, scratch_folder
@@ -275,6 +275,11 @@ def clear_partition(spark: SparkSession, data_dir: str, day: date = CLEARED_DAY)
     return before.join(counted("rows_after"), ["table_name", "snapshot_date"], "left").fillna(0)
 
 
+def repair_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, conflicts and totals per table and date, around merging every repeated key."""
+    return repair.repair_keys(_copy(spark, data_dir, *STORED_TABLES))
+
+
 def upsert_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table after merging late and corrected rows from load files into it."""
     lines = read_table(spark, data_dir, LOAD_LINES)
