@@ -1,28 +1,39 @@
-"""Token counts equal the lengths of the tokenizer library's own encodings."""
+"""Token counts equal the lengths of the tokenizer libraries' own encodings."""
 
+import base64
 import json
 import os
 import random
 import subprocess
 import sys
-from functools import cache
+from collections.abc import Callable, Sized
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import awkward_rows, documents, sample_rows, unordered, with_clashing_columns
-from viewledger.llm import queries, token_counts
+from viewledger.llm import queries, text_counters
 from viewledger.llm.documents import broadcast_with_code
 from viewledger.llm.token_counts import TokenCounts
 
-FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
+FILES = [
+    "word_bpe_49k.json",
+    "byte_bpe_50k.json",
+    "byte_bpe_50k.tiktoken",
+    "byte_bpe_multi_50k.tiktoken",
+    "piece_bpe_32k.model",
+]
 # Pieces on which normalising, cutting and special strings are easily got wrong.
 TRICKY = [
     *" \t\n\x0b\x1c\x85\xa0\u2028\u3000\u180e\0'sSΣİßǅ1²٣e\u0301\u1100\u1161😀.<|",
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'ll", "the", "aaaa", "  "),
+    *("<s>", "</s>", "<unk>", "<0x41>", "▁", " " * 17),
 ]
 
 
@@ -31,8 +42,15 @@ def path_of(name: str) -> Path:
 
 
 @cache
-def encoder(name: str) -> Tokenizer:
-    return Tokenizer.from_file(str(path_of(name)))
+def encoder(name: str, pattern: str = text_counters.WORD_PATTERN) -> Callable[[str], Sized]:
+    path = path_of(name)
+    if path.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(path)).encode
+    if path.suffix == ".json":
+        return partial(Tokenizer.from_file(str(path)).encode, add_special_tokens=False)
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+    return Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 @cache
@@ -42,7 +60,7 @@ def counter(name: str):
 
 def expected(rows, name: str = FILES[0], limit: int = 2048) -> list[tuple]:
     texts = [text or "" for _, text in rows]
-    counts = map(len, encoder(name).encode_batch(texts, add_special_tokens=False))
+    counts = map(len, map(encoder(name), texts))
     return unordered(
         (doc_id, len(text.encode()), count, count > limit)
         for (doc_id, _), text, count in zip(rows, texts, counts)
@@ -53,8 +71,19 @@ def expected(rows, name: str = FILES[0], limit: int = 2048) -> list[tuple]:
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=12).map("".join))
 def test_any_text_counts_as_the_library_encodes_it(name, text):
-    encoded = encoder(name).encode(text, add_special_tokens=False)
-    assert counter(name).count(text.encode()) == len(encoded)
+    assert counter(name).count(text.encode()) == len(encoder(name)(text))
+
+
+@pytest.mark.parametrize("name", FILES[1:])
+def test_every_format_counts_the_sample_documents(test_data, name):
+    for (text,) in sample_rows(test_data, "documents", "text"):
+        assert counter(name).count(text.encode()) == len(encoder(name)(text))
+
+
+def test_a_rank_file_takes_the_callers_pattern():
+    pattern, text = r"(\p{N}{1,2})|\P{N}+", "in 2000000 years"
+    count = TokenCounts(FILES[2], word_pattern=pattern).counter().count(text.encode())
+    assert count == len(encoder(FILES[2], pattern)(text)) != len(encoder(FILES[2])(text))
 
 
 def test_the_query_counts_every_sample_document(spark, test_data):
@@ -79,15 +108,16 @@ def test_the_limit_itself_is_not_over_and_outputs_replace_inputs(spark):
     assert TokenCounts(FILES[0]).count(docs.limit(0)).count() == 0
 
 
-def test_a_broadcast_counter_works_where_the_library_is_not_installed(spark):
-    sent = broadcast_with_code(spark, TokenCounts(FILES[0]).counter())
+@pytest.mark.parametrize("name", FILES[::2])
+def test_a_broadcast_counter_works_where_the_library_is_not_installed(spark, name):
+    sent = broadcast_with_code(spark, TokenCounts(name).counter())
     script = "import pickle, sys; sys.modules['viewledger'] = None"
     script += "; print(pickle.load(open(sys.argv[1], 'rb')).count(b'a b c'))"
     assert subprocess.check_output([sys.executable, "-c", script, sent._path]).split() == [b"3"]
 
 
 def test_forgetting_words_changes_no_count(monkeypatch):
-    monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 2)
+    monkeypatch.setattr(text_counters, "REMEMBERED_WORDS", 2)
     text = "one two three two unbelievable one three unbelievable"
     assert TokenCounts(FILES[0]).counter().count(text.encode()) == expected([(1, text)])[0][2]
 
@@ -98,3 +128,18 @@ def test_a_tokenizer_that_merges_differently_is_refused(tmp_path):
     (tmp_path / "random.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="dropout"):
         TokenCounts("random.json", str(tmp_path)).counter()
+
+
+# Files made up for the test: one rank, a unigram model, and a BPE model with a user-defined piece.
+@pytest.mark.parametrize(
+    ("name", "content", "reason"),
+    [
+        ("few.tiktoken", b"YQ== 0\n", "every single byte"),
+        ("unigram.model", bytes.fromhex("1205 1801 980201"), "Only BPE"),
+        ("own.model", bytes.fromhex("0a05 0a0161 1804 1205 1802 980201"), "user-defined"),
+    ],
+)
+def test_other_files_that_would_be_miscounted_are_refused(tmp_path, name, content, reason):
+    (tmp_path / name).write_bytes(content)
+    with pytest.raises(ValueError, match=reason):
+        TokenCounts(name, str(tmp_path)).counter()

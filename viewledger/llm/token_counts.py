@@ -1,30 +1,18 @@
-"""Counting byte-pair tokens without producing them.
+"""Counting the byte-pair tokens of documents.
 
-A word starts as a linked list of one symbol per byte, and a heap holds its adjacent pairs by merge
-rank. Popping the lowest pair joins two symbols and offers the two new pairs beside them, so a word
-of n bytes takes n log n steps. Its count is its initial symbols minus its merges.
-
-Normalising a text and cutting it into words follow the tokenizer file's own rules. Counting needs
-no shuffle: each worker holds the merge table and remembers the counts of words that it has met.
+This needs no shuffle: each worker holds the merge table and remembers the counts of words that it
+has met. ``byte_pairs`` has the merging, and ``text_counters`` the rules of each format of file.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import re
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from viewledger.llm.documents import (
     broadcast_with_code,
@@ -33,28 +21,20 @@ from viewledger.llm.documents import (
     unpacked,
     with_computed,
 )
+from viewledger.llm.text_counters import WORD_PATTERN, JsonCounter, PieceCounter, RankCounter
 
 # The bound on a tokenizer file, which every executor receives.
 MAX_TOKENIZER_BYTES = 64 << 20
-# A worker remembers this many counts, of words up to this length. Others are worked out again.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_LENGTH = 64
-
-# Model settings under which a count is not simply symbols minus merges.
-_OTHER_MERGING = ("dropout", "continuing_subword_prefix", "ignore_merges")
-# Settings under which a special string takes more or less than its own characters.
-_OTHER_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
-
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_NO_SYMBOL = -1
 
 
 @dataclass(frozen=True)
 class TokenCounts:
-    """Counts the tokens that a byte-level BPE ``tokenizer`` file, in JSON, gives each text.
+    """Counts the tokens that a BPE ``tokenizer`` file gives each text.
 
-    A bare file name is looked up in ``folder``, by default the one that TOKENIZER_DIR names. No
-    begin or end token is added, and a special string inside a text counts as its one token.
+    The file is ``.json``, ``.model`` or ``.tiktoken``; the last has no rule for cutting words, and
+    takes ``word_pattern``. A bare file name is looked up in ``folder``, by default the one that
+    TOKENIZER_DIR names. No begin or end token is added. A special string inside a text counts as
+    its one token under a ``.json`` file, and as ordinary text under the others.
 
     A null or empty text has no bytes and no tokens. Texts and words of any length are counted
     whole. Each row is counted by itself, so ids may be null and rows may repeat. An empty table
@@ -64,6 +44,7 @@ class TokenCounts:
     tokenizer: str
     folder: str | None = None
     limit: int = 2048
+    word_pattern: str = WORD_PATTERN
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add ``n_bytes``, ``n_tokens`` and whether that is ``over_limit``."""
@@ -77,106 +58,11 @@ class TokenCounts:
         counted = counted.withColumn("over_limit", F.col("n_tokens") > self.limit)
         return unpacked(counted, "n_bytes", "n_tokens", "over_limit")
 
-    def counter(self) -> TextCounter:
+    def counter(self) -> JsonCounter | PieceCounter | RankCounter:
         path = Path(self.folder or os.environ.get("TOKENIZER_DIR", ""), self.tokenizer)
         if path.stat().st_size > MAX_TOKENIZER_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer file")
-        return TextCounter(path.read_text(encoding="utf-8"))
-
-
-class MergeTable:
-    """The ranked merges of a vocabulary."""
-
-    def __init__(self, model: dict):
-        symbols, ending = model["vocab"], model.get("end_of_word_suffix") or ""
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._inner = {byte: symbols[byte] for byte in ByteLevel.alphabet()}
-        self._final = {byte: symbols[byte + ending] for byte in ByteLevel.alphabet()}
-        self._ranks = {(symbols[a], symbols[b]): rank for rank, (a, b) in enumerate(merges, 1)}
-        self._merged = [_NO_SYMBOL, *(symbols[a + b] for a, b in merges)]
-
-    def count(self, word: str) -> int:
-        """The symbols left of a word, given as one character per byte, once no pair can merge."""
-        rank_of, size = self._ranks.get, len(word)
-        # The closing cell is the neighbour of both ends, as it also has the index -1.
-        symbols = [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]], _NO_SYMBOL]
-        previous, following = list(range(-1, size)), list(range(1, size + 1))
-        heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(symbols))) if rank]
-        heapify(heap)
-        merges = 0
-        while heap:
-            rank, left = heappop(heap)
-            right = following[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
-                continue
-            before, after, merged = previous[left], following[right], self._merged[rank]
-            symbols[left], symbols[right] = merged, _NO_SYMBOL
-            following[left], previous[after] = after, left
-            merges += 1
-            if rank := rank_of((symbols[before], merged)):
-                heappush(heap, (rank, before))
-            if rank := rank_of((merged, symbols[after])):
-                heappush(heap, (rank, left))
-        return size - merges
-
-
-class TextCounter:
-    """Counts one text after another. It travels as the file's text and is set up where it lands."""
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        _require_plain_byte_pairs(json.loads(definition))
-
-    @cached_property
-    def count(self) -> Callable[[bytes], int]:
-        """The function from a text in UTF-8 to its number of tokens."""
-        settings, rules = json.loads(self._definition), Tokenizer.from_str(self._definition)
-        normalised = rules.normalizer.normalize_str if rules.normalizer is not None else str
-        words_of = rules.pre_tokenizer.pre_tokenize_str
-        specials = sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
-        between_specials = re.compile("|".join(map(re.escape, specials)) or "(?!)").split
-        word_counts = _Remembered(MergeTable(settings["model"]).count)
-
-        def count_run(run: str) -> int:
-            parts = between_specials(run)
-            total = len(parts) - 1
-            for part in parts:
-                for word, _ in words_of(normalised(part)):
-                    total += word_counts[word]
-            return total
-
-        # No word reaches across the start of white space, so the runs between are counted alone.
-        if words_of(normalised(" \n")):
-            spaced = _Remembered(count_run)
-            return lambda text: sum(map(spaced.__getitem__, _BEFORE_SPACE.split(text.decode())))
-        bare = _Remembered(lambda run: count_run(run.decode()))
-        return lambda text: sum(map(bare.__getitem__, text.split()))
-
-
-class _Remembered(dict):
-    """A function's results for short arguments, forgotten all at once when there are too many."""
-
-    def __init__(self, function: Callable):
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, argument: str | bytes) -> int:
-        result = self._function(argument)
-        if len(argument) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[argument] = result
-        return result
-
-
-def _require_plain_byte_pairs(settings: dict) -> None:
-    model, cutting = settings["model"], settings.get("pre_tokenizer") or {}
-    last_cut = cutting.get("pretokenizers", [cutting])[-1]
-    if model.get("type") != "BPE" or last_cut.get("type") != "ByteLevel":
-        raise ValueError("Only byte-level BPE tokenizers can be counted")
-    unsupported = {name for name in _OTHER_MERGING if model.get(name)}
-    unsupported |= {n for n in _OTHER_MATCHING for t in settings["added_tokens"] if t.get(n)}
-    if last_cut.get("add_prefix_space"):
-        unsupported.add("add_prefix_space")
-    if unsupported:
-        raise ValueError(f"Tokenizers with {', '.join(sorted(unsupported))} cannot be counted")
+        content = path.read_bytes()
+        if path.suffix == ".tiktoken":
+            return RankCounter(content, self.word_pattern)
+        return PieceCounter(content) if path.suffix == ".model" else JsonCounter(content)
