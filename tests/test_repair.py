@@ -53,9 +53,9 @@ def test_only_dates_with_a_repeated_key_are_rewritten_and_only_once(faulty):
 
 
 def test_keys_are_compared_exactly_and_texts_by_code_point(spark, warehouse):
-    sources = [None, None, "", "\xe9", "é", "X", "x", "x "]
+    sources = [None, None, "", "\xe9", "e\u0301", "X", "x", "x "]
     visits = [traffic("a", 1, source, views) for views, source in enumerate(sources)]
-    titles = [row("a", 1, title=title) for title in ("￿", "\U0001f600", None)]
+    titles = [row("a", 1, title=title) for title in ("\uffff", "\U0001f600", None)]
     warehouse.append(TRAFFIC, frame(spark, TRAFFIC, visits))
     warehouse.append(METADATA, frame(spark, METADATA, [*titles, row("A", 1)]))
     repair_keys(warehouse, tables=[TRAFFIC, METADATA])
