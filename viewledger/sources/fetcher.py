@@ -6,6 +6,9 @@ in turn, but its batches and reports are spread like any others, so a huge chann
 Requests go out in waves. Each wave is landed and then noted in the fetch's journal, under
 ``<landing>/_fetches``. So a fetch that stops keeps what it has, and running it again asks only for
 the rest. Once it has finished, running it again asks for everything anew.
+
+A wave costs a few Spark jobs whatever its size. So waves grow while the service answers quickly,
+and their number follows the time that the calls take, not how many there are.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from time import monotonic
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +44,16 @@ ANSWERED = Table("answered", {**_ASKED, "page_no": "int"}, partition="data_date"
 # Landed as attempt 0 for a page or batch that a later fetch no longer needs, so that it is empty.
 SUPERSEDED_BODY = '{"superseded":true}'
 
+# A wave is at most this many times as large as the one before.
+WAVE_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Fetcher:
     """Makes at most ``concurrency`` calls at once, and lands what the services answer.
 
-    A wave has that many tasks of about ``requests_per_task``, the most that a lost task repeats.
+    A wave has that many tasks. At first each takes about ``requests_per_task``, and then a multiple
+    that fits ``wave_seconds`` at the last wave's speed. That is the most that a lost task repeats.
     With ``calls_per_second``, each task keeps to an equal share of that rate, retries included.
     """
 
@@ -54,6 +62,7 @@ class Fetcher:
     concurrency: int = 8
     requests_per_task: int = 2000
     calls_per_second: float = math.inf
+    wave_seconds: float = 30
 
     def __post_init__(self) -> None:
         if not self.calls_per_second > 0:
@@ -145,24 +154,28 @@ class Fetcher:
         own_key = F.expr(f"IF(kind = '{PLAYLIST}', asked, request_key)")
         answered = journal.read(ANSWERED).withColumn("request_key", own_key)
         remaining = checkpointed(requests.join(answered, list(_ASKED), "left_anti"))
-        waves = math.ceil(remaining.count() / (self.concurrency * self.requests_per_task))
+        lots = math.ceil(remaining.count() / (self.concurrency * self.requests_per_task))
         remaining = self._equipped(remaining).withColumn(
-            "wave", F.pmod(F.xxhash64(*REQUEST), F.lit(max(waves, 1)))
+            "lot", F.pmod(F.xxhash64(*REQUEST), F.lit(max(lots, 1)))
         )
         queue = Warehouse(spark, scratch_folder(spark))
-        queued = Table("requests", dict(remaining.dtypes), partition="wave")
+        queued = Table("requests", dict(remaining.dtypes), partition="lot")
         columns = ANSWERED.columns | RESPONSES.columns
         answer_ddl = ", ".join(f"{n} {t}" for n, t in columns.items() if n != "response_id")
-        for wave in sorted(queue.append(queued, remaining).partitions):
+        waiting, size = sorted(queue.append(queued, remaining).partitions), 1
+        while waiting:
+            wave, waiting, began = waiting[:size], waiting[size:], monotonic()
             # Checkpointed, the answers survive their executors, so no finished call is made again.
             responses = checkpointed(
-                queue.read(queued, [wave])
-                .drop("wave")
+                queue.read(queued, wave)
+                .drop("lot")
                 .repartition(self.concurrency, *REQUEST)
                 .sortWithinPartitions("channel_id")
                 .mapInPandas(self._caller(backoff).answer_all, answer_ddl)
                 .withColumn("response_id", F.xxhash64(*REQUEST, "attempt", "fetched_at"))
             )
+            growth = min(WAVE_GROWTH, self.wave_seconds / (monotonic() - began))
+            size = max(1, int(size * growth))
             land(responses, self.landing)
             journal.append(ANSWERED, responses.where("attempt = 1"), rebalance=False)
 
