@@ -143,3 +143,16 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
     assert finished == [3]
+
+
+@pytest.mark.parametrize(("rows_per_task", "files"), [(10_000, 4), (20, 2)])
+def test_an_import_is_shuffled_only_to_avoid_small_files(spark, warehouse, rows_per_task, files):
+    history = spark.range(0, 2 * rows_per_task, 1, 2).selectExpr(
+        "date_add(DATE '2025-03-01', int(id % 2)) AS snapshot_date",
+        "string(id) AS video_id",
+        *(f"id AS {name}" for name in STATS.columns if name.endswith("_count")),
+    )
+    for _ in range(2):
+        warehouse.import_history({STATS: history})
+    assert len(file_names(warehouse.path(STATS))) == files
+    assert rows_of(warehouse.read(STATS)) == rows_of(history)
