@@ -11,7 +11,7 @@ from viewledger.insights.queries import video_daily_facts
 from viewledger.operators import groups
 from viewledger.plain_sql import plain_sql
 from viewledger.plans import repair
-from viewledger.plans.repair import key_of, repair_keys, replaced_rows
+from viewledger.plans.repair import key_of, one_per_key, repair_keys, replaced_rows
 from viewledger.quality.consistency import duplicate_keys
 from viewledger.schemas import METADATA, STATS, STORED_TABLES, TRAFFIC
 from viewledger.sources.dataset import read_by_table
@@ -91,6 +91,25 @@ def test_a_stop_before_the_rewrite_leaves_the_old_rows(faulty, monkeypatch, step
     assert_is_repaired(faulty)
 
 
+@pytest.mark.parametrize(("filter_words", "merges_all"), [(2**19, False), (1, True)])
+def test_rows_are_merged_only_if_their_key_may_be_repeated(
+    warehouse, monkeypatch, filter_words, merges_all
+):
+    def count_and_merge(rows, table):
+        merged.append(rows.count())
+        return one_per_key(rows, table)
+
+    # So many repeated keys set every bit of a filter of one word.
+    merged, stats = [], [(f"v{number:04d}", 1, number, None) for number in range(3000)]
+    add_stats(warehouse, *stats, *stats[:1000])
+    monkeypatch.setattr(groups, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(repair, "one_per_key", count_and_merge)
+    repair_keys(warehouse, tables=[STATS])
+    assert merged == [4000 if merges_all else 2000]
+    assert rows_of(warehouse.read(STATS), *COUNTERS) == stats
+    assert rows_of(replaced_rows(warehouse, STATS), *COUNTERS) == sorted(stats[:1000] * 2)
+
+
 def test_a_later_repair_of_a_date_keeps_what_the_first_set_aside(faulty):
     repair_keys(faulty, tables=[STATS])
     add_stats(faulty, ("a", 1, 8, 0))

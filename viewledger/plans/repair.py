@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.operators.frames import distinct_values, stack
-from viewledger.operators.groups import rows_of_groups
+from viewledger.operators.groups import rows_of_groups, sifted
 from viewledger.quality.consistency import duplicate_keys
 from viewledger.quality.coverage import control_totals, rows_per_table_and_day
 from viewledger.runtime import checkpointed, run_together, scratch_scope, staged
@@ -90,11 +90,18 @@ def _repair_table(warehouse: Warehouse, table: Table, days: Sequence[date] | Non
     )
     before = checkpointed(stack([rows_per_table_and_day({table: rows}, "rows_before"), conflicts]))
     if faulty:
-        warehouse.rewrite(table, faulty, partial(one_per_key, table=table))
+        merge = partial(_with_keys_merged, table=table, keys=originals.select(*key))
+        warehouse.rewrite(table, faulty, merge, rebalance=False)
     log.info("Merged the repeated keys on %d dates of %s", len(faulty), table.name)
     return before
 
 
+def _with_keys_merged(rows: DataFrame, table: Table, keys: DataFrame) -> DataFrame:
+    """Only rows that may have one of the keys are shuffled. Merging a lone one changes nothing."""
+    suspects, others = sifted(rows, keys)
+    return others.unionByName(one_per_key(suspects, table).hint("rebalance", table.partition))
+
+
 def _set_aside(
     warehouse: Warehouse, table: Table, repeated: DataFrame, days: Sequence[date]
 ) -> DataFrame:
@@ -106,7 +113,8 @@ def _set_aside(
     names = {f"snapshot_date={day}/edition={editions[day]}": day for day in days}
     done = set(folders.filled(spark, path, names))
     if due := {day: editions[day] for name, day in names.items() if name not in done}:
-        _write_editions(rows_of_groups(warehouse.read(table, due), repeated), due, path)
+        suspects, _ = sifted(warehouse.read(table, due), repeated.drop("count"))
+        _write_editions(rows_of_groups(suspects, repeated), due, path)
     reader = spark.read.schema(table.with_columns(edition="string").ddl).option("basePath", path)
     return reader.parquet(*(f"{path}/{name}" for name in names)).select(*table.columns)
 
