@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
+        # A folder from the machine's defaults would also hold what other sessions stage.
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.executorEnv.PYTHONPATH", repository)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
