@@ -128,6 +128,47 @@ def test_a_periodic_text_sends_each_of_its_windows_once(spark, settings, monkeyp
     assert 0 < leaves.value <= 60 * len(rows)
 
 
+def test_the_leaves_of_near_copies_are_settled_without_being_shuffled(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sent, fold = spark.sparkContext.accumulator(0), repeats._with_echoes
+
+    def counting(rows, copy_of):
+        sent.add(len(rows) - rows["text"].null_count)
+        return fold(rows, copy_of)
+
+    def near_copy(number: int) -> str:
+        words = prose(number // 3, 300).split()
+        words[50 + 70 * (number % 3)] = f"edit{number}"
+        return " ".join(words[20 * (number % 3 == 1) : 300 - 20 * (number % 3 == 2)])
+
+    monkeypatch.setattr(repeats, "_with_echoes", counting)
+    rows = [(n, near_copy(n)) for n in range(90)]
+    check_words(SubstringDedup(), documents(spark, rows), rows)
+    assert sent.value < 100 * len(rows)
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "3", "10000"])
+def test_repeated_words_do_not_depend_on_which_stretches_meet(spark, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    one, other = prose(1, 40).split(), prose(2, 40).split()
+    # Document 3 loses all its words, yet is the first to have those around the seam.
+    seam = one[-7:] + other[:7]
+    texts = [(1, one), (2, other), (3, one + other), (3, seam), (4, seam), (4, seam), (None, seam)]
+    rows = [(n, " ".join(words)) for n, words in texts]
+    rows += [(5, "\n ".join(one[3:])), (6, None), (None, ""), *patchwork(6, 30)[7:]]
+    check_words(SubstringDedup(), documents(spark, rows), rows)
+
+
+def test_colliding_fingerprints_do_not_change_the_repeated_words(spark):
+    class Colliding(SubstringDedup):
+        def _fingerprints(self, texts):
+            windows, hashes = super()._fingerprints(texts)
+            return windows, hashes % 500
+
+    rows = patchwork(7, 60)
+    check_words(Colliding(), documents(spark, rows), rows)
+
+
 def test_only_crowded_prefixes_are_lengthened(spark):
     rows = [(n, f"the same start {prose(n, 10)}") for n in range(60)]
     crowded = SubstringDedup(group_size=20).crowded_prefixes(documents(spark, rows))

Shuffle fewer suffixes in substring dedup

Symptom: repeated_passages (substring dedup) wrote and read 4,606 MB of shuffle for 0.51 GB of documents, 9.04 times its input.
Evidence: 2,236 MB were 25.4 million suffix tree leaves, each carrying its own 13 words; another 172 MB went to a join that took stretch text along only for its length.
Fix: Keep text out of shuffles that do not need it: grow the subtrees over batches of similar stretches first, send on only undecided leaves whose fingerprint recurs, and take the length before the join.
Effect: at 0.6 GB of input CPU 885 -> 749 s, shuffle 4.99 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 7481 -> 4606 s, shuffle 70.61 -> 45.92 GB, spill 0.00 -> 0.00 GB, read 59.07 -> 47.49 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 268 MB; with hot keys, at 0.6 GB of input CPU 468 -> 426 s, shuffle 1.25 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -38,6 +38,12 @@ class Spans(NamedTuple):
         count = max(len(self.owner) - width + 1, 0)
         return np.flatnonzero(self.owner[:count] == self.owner[width - 1 :])
 
+    def runs(self, chosen: np.ndarray) -> Spans:
+        """One span over each run of consecutive spans of one text for which ``chosen`` is true."""
+        begins = differs(chosen) | differs(self.owner)
+        first, last = chosen & begins, chosen & np.roll(begins, -1)
+        return Spans(self.owner[first], self.starts[first], self.ends[last])
+
 
 class Texts:
     """Byte strings in one buffer, with a space around each. Offsets count from its start."""

@@ -1,7 +1,13 @@
 """Bringing the suffixes of stretches together in groups that fit a task, to find later repeats.
 
-``crowded_keys`` finds the groups that must be split further, and ``repeated_spans`` sends the
+Suffixes overlap, so shuffling them costs many times their text, and they are thinned out first.
+``side_by_side`` puts similar stretches in one task, ``compared_in_place`` settles the repeats among
+them, and ``shared_parts`` keeps of the rest what may have an equal elsewhere.
+
+``crowded_keys`` then finds the groups that must be split further, and ``repeated_spans`` sends the
 suffixes to their groups, where they are compared byte by byte.
+
+These steps work on *parts*: rows with the ``text`` under a ``span`` of a ``stretch``.
 """
 
 from __future__ import annotations
@@ -11,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.llm.arrays import (
@@ -24,7 +30,7 @@ from viewledger.llm.arrays import (
     union_of_ranges,
 )
 from viewledger.llm.documents import stored
-from viewledger.llm.stretches import KeyedSpans, Stretches, pack_spans
+from viewledger.llm.stretches import KeyedSpans, pack_spans
 from viewledger.operators.frames import stack
 
 # How many suffixes a task merges or compares at once, unless one group has more.
@@ -38,7 +44,83 @@ SMALL_GROUP = 1_000
 WAVE_SIZE = 1.5
 
 _PLACE = ["stretch", "span"]
-_SUFFIX_DDL = "stretch long, doc_id long, span long, text binary, key long, echoes array<long>"
+_PART_DDL = "stretch long, doc_id long, span long, text binary"
+_SUFFIX_DDL = f"{_PART_DDL}, key long, echoes array<long>"
+
+
+def side_by_side(stretches: DataFrame, marks_of: KeyedSpans) -> DataFrame:
+    """Each stretch as one part, next to those with the same least mark, as similar ones tend to be.
+
+    Very many similar stretches are spread over several tasks.
+    """
+
+    def with_least_mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            marks, keys = marks_of(Texts.of(batch["text"]))
+            least = np.full(len(batch), np.iinfo(np.uint64).max, np.uint64)
+            np.minimum.at(least, marks.owner, keys)
+            yield _with_keys(batch, least)
+
+    parts = stretches.selectExpr("stretch", "doc_id", "bigint(length(text)) AS span", "text")
+    keyed = parts.mapInArrow(with_least_mark, f"{_PART_DDL}, key long")
+    return keyed.hint("rebalance", "key").sortWithinPartitions("key").drop("key")
+
+
+def compared_in_place(
+    parts: DataFrame, suffixes_of: KeyedSpans, compare: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that ``compare`` finds repeated within a batch, and the parts that stay open.
+
+    The earliest document's suffix always stays open, so it can still meet those of other batches.
+    """
+
+    def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            texts = Texts.of(batch["text"])
+            suffixes, keys = suffixes_of(texts)
+            settled = np.zeros(len(keys), np.bool_)
+            for due in np.array_split(np.argsort(keys), len(keys) // SUFFIXES_AT_ONCE + 1):
+                rows = _with_keys(_cut(batch, texts, suffixes.take(due)), keys[due])
+                # The equal suffixes of a stretch share a verdict, so one of them is compared.
+                copies = numbered(rows["text"]) << 32 | suffixes.owner[due]
+                _, first, copy_of = np.unique(copies, return_index=True, return_inverse=True)
+                later = compare(rows.append_column("copy", pa.array(copy_of)).take(first))
+                settled[due] = np.isin(copy_of, later["copy"].to_numpy())
+            yield _without_text(batch, texts, suffixes.runs(settled))
+            yield _cut(batch, texts, suffixes.runs(~settled))
+
+    compared = parts.mapInArrow(settle, _PART_DDL)
+    compared = stored(compared.withColumn("part", F.monotonically_increasing_id()))
+    return compared.where("text IS NULL").select(*_PLACE), compared.where("text IS NOT NULL")
+
+
+def shared_parts(parts: DataFrame, fingerprints_of: KeyedSpans, waves: int) -> DataFrame:
+    """Open parts, cut down to the suffixes whose fingerprint another one has too."""
+
+    def send(batches: Iterable[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            suffixes, keys = fingerprints_of(Texts.of(batch["text"]))
+            rows = _with_keys(batch.select(["part"]).take(suffixes.owner), keys)
+            first = np.unique(suffixes.owner << 32 | numbered(rows["key"]), return_index=True)[1]
+            yield rows.take(first[keys[first] % waves == wave])
+
+    def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            texts = Texts.of(batch["text"])
+            suffixes, keys = fingerprints_of(texts)
+            is_shared = is_among(keys.view(np.int64), np.sort(batch["keys"].flatten().to_numpy()))
+            yield _cut(batch, texts, suffixes.runs(is_shared))
+
+    def run(wave: int) -> DataFrame:
+        texts = parts.select("part", "text")
+        sent = texts.mapInArrow(lambda batches: send(batches, wave), "part long, key long")
+        counted = sent.withColumn("holders", F.count("*").over(Window.partitionBy("key")))
+        return stored(counted.where("holders > 1").drop("holders"))
+
+    # A task holds few keys of one part, so gathering them before the shuffle gains nothing.
+    shared = stack(map(run, range(waves))).repartition("part").groupBy("part")
+    wanted = parts.join(shared.agg(F.collect_list("key").alias("keys")), "part")
+    return stored(wanted.mapInArrow(narrow, _PART_DDL))
 
 
 def group_limit(rows: DataFrame, suffixes: int, group_size: int, waves: int = 1) -> int:
@@ -67,19 +149,20 @@ def is_crowded(keys: np.ndarray, crowded: np.ndarray) -> np.ndarray:
     return is_among(keys.view(np.int64) % MAX_CROWDED_KEYS, crowded)
 
 
-def wave_count(stretches: Stretches, overlap: float) -> int:
-    """In how many waves to shuffle suffixes that repeat each byte ``overlap`` times."""
-    suspect = stretches.distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    return math.ceil(overlap * suspect / (WAVE_SIZE * max(stretches.corpus_bytes, 1 << 20)))
+def wave_count(parts: DataFrame, overlap: float, corpus_bytes: int) -> int:
+    """In how many waves to shuffle ``overlap`` bytes for each byte of the parts."""
+    suspect = parts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return math.ceil(overlap * suspect / (WAVE_SIZE * max(corpus_bytes, 1 << 20)))
 
 
 def repeated_spans(
-    stretches: DataFrame,
+    parts: DataFrame,
     suffixes_of: KeyedSpans,
     compare: Callable[[pa.RecordBatch], pa.RecordBatch],
     waves: int,
+    known: DataFrame,
 ) -> DataFrame:
-    """Each stretch's ``spans`` that ``compare`` finds repeated; it is given whole groups.
+    """Each stretch's ``spans``: those ``known``, and those that ``compare`` finds in whole groups.
 
     Equal suffixes that meet before then are settled on the spot, and only the earliest document's
     goes on. Its further places in that stretch go with it, as ``echoes`` that share its verdict.
@@ -94,14 +177,12 @@ def repeated_spans(
             due = due[np.argsort(keys[due])]
             settled = np.zeros(len(keys), np.bool_)
             for part in np.array_split(due, len(due) // SUFFIXES_AT_ONCE + 1):
-                spans = suffixes.take(part)
-                rows = _located(batch, texts, spans).append_column("text", texts.slices(spans))
+                rows = _cut(batch, texts, suffixes.take(part))
                 copy_of = numbered(rows["text"])
                 settled[part] = later = after_first_document(copy_of, rows["doc_id"].to_numpy())
                 yield _with_echoes(_with_keys(rows, keys[part]).filter(~later), copy_of[~later])
             starts, ends = union_of_ranges(suffixes.starts[settled], suffixes.ends[settled])
-            rows = _located(batch, texts, Spans(texts.owners(starts), starts, ends))
-            rows = rows.append_column("text", pa.nulls(len(rows), pa.binary()))
+            rows = _without_text(batch, texts, Spans(texts.owners(starts), starts, ends))
             yield _with_echoes(_with_keys(rows, _scattered_keys(rows)), np.arange(len(rows)))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +205,14 @@ def repeated_spans(
             yield _places(compare(pa.concat_batches(held)))
 
     def run(wave: int) -> DataFrame:
-        texts = stretches.select("stretch", "doc_id", "text")
+        texts = parts.select("stretch", "doc_id", "span", "text")
         suffixes = texts.mapInArrow(lambda batches: emit(batches, wave), _SUFFIX_DDL)
         grouped = suffixes.repartition("key").sortWithinPartitions("key")
         return stored(grouped.mapInArrow(search, "stretch long, span long"))
 
+    found = stack([known, *map(run, range(waves))])
     # A task holds few spans of one stretch, so gathering them before the shuffle gains nothing.
-    spans = stack(map(run, range(waves))).repartition("stretch").sortWithinPartitions("stretch")
+    spans = found.repartition("stretch").sortWithinPartitions("stretch")
     joined = spans.mapInArrow(_join_overlapping, "stretch long, span long")
     return joined.groupBy("stretch").agg(F.collect_list("span").alias("spans"))
 
@@ -143,11 +225,20 @@ def after_first_document(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray
 
 
 def _located(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch:
-    origin = texts.starts[spans.owner]
+    origin = (texts.starts - (batch["span"].to_numpy() >> 32))[spans.owner]
     places = pa.array(pack_spans(spans.starts - origin, spans.ends - origin))
     return batch.select(["stretch", "doc_id"]).take(spans.owner).append_column("span", places)
 
 
+def _cut(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch:
+    return _located(batch, texts, spans).append_column("text", texts.slices(spans))
+
+
+def _without_text(batch: pa.RecordBatch, texts: Texts, spans: Spans) -> pa.RecordBatch:
+    rows = _located(batch, texts, spans)
+    return rows.append_column("text", pa.nulls(len(rows), pa.binary()))
+
+
 def _with_echoes(rows: pa.RecordBatch, copy_of: np.ndarray) -> pa.RecordBatch:
     """Fold the equal suffixes of each stretch into one row."""
     copies = copy_of << 32 | numbered(rows["stretch"])

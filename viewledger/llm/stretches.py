@@ -83,8 +83,9 @@ class Stretches:
 
         A stretch that a document with a smaller id has too is one whole span.
         """
-        verdicts = self.distinct.join(found, "stretch", "left").selectExpr(
-            "digest", "spans", "doc_id AS first_id", "array(bigint(length(text))) AS whole"
+        sizes = self.distinct.selectExpr("stretch", "digest", "doc_id", "length(text) AS size")
+        verdicts = sizes.join(found, "stretch", "left").selectExpr(
+            "digest", "spans", "doc_id AS first_id", "array(bigint(size)) AS whole"
         )
         return (
             self.places.join(verdicts, "digest")

@@ -9,6 +9,8 @@ consecutive words, and these are joined into the maximal one.
 
 Only suffixes that can repeat become leaves. Equal windows choose the same *anchor*, their run of a
 few words with the least hash, so a window whose anchor occurs once in the corpus is unique.
+Subtrees are grown over each batch of similar text before they are over the corpus, so that a leaf
+is shuffled only if it is still undecided and may have an equal elsewhere.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from viewledger.llm.stretches import (
 ANCHOR_WORDS = 5
 # How many bytes of their edges the nodes at the top of a subtree are told apart by.
 FIRST_RANGE = 24
+# About how many bytes of fingerprint rows a byte of text gives: two longs for each word.
+FINGERPRINT_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -75,9 +79,16 @@ class SubstringDedup:
 
     def _search(self, docs: DataFrame) -> DataFrame:
         stretches = Stretches.of(docs, self._anchored_windows, _joined)
-        texts, waves = stretches.distinct, repeats.wave_count(stretches, self.min_words)
-        leaves = partial(self._leaves, crowded=self.crowded_prefixes(texts, waves))
-        found = repeats.repeated_spans(texts, leaves, _later_leaves_of_deep_nodes, waves)
+        parts = repeats.side_by_side(stretches.distinct, self._anchored_windows)
+        leaves = partial(self._leaves, crowded=[])
+        known, parts = repeats.compared_in_place(parts, leaves, _later_leaves_of_deep_nodes)
+
+        waves = repeats.wave_count(parts, FINGERPRINT_BYTES, stretches.corpus_bytes)
+        parts = repeats.shared_parts(parts, self._fingerprints, waves)
+
+        waves = repeats.wave_count(parts, self.min_words, stretches.corpus_bytes)
+        leaves = partial(self._leaves, crowded=self.crowded_prefixes(parts, waves))
+        found = repeats.repeated_spans(parts, leaves, _later_leaves_of_deep_nodes, waves, known)
         return stretches.in_documents(found)
 
     def crowded_prefixes(self, stretches: DataFrame, waves: int = 1) -> list[np.ndarray]:
@@ -107,6 +118,14 @@ class SubstringDedup:
         last = np.append(windows[changes], windows[-1:]) + self.min_words - 1
         return Spans(words.owner[first], words.starts[first], words.ends[last]), least[first]
 
+    def _fingerprints(self, texts: Texts) -> tuple[Spans, np.ndarray]:
+        """Every window, and a hash of its words."""
+        words = texts.words()
+        first = words.run_starts(self.min_words)
+        ends = words.ends[first + self.min_words - 1]
+        hashes = gram_hashes(texts.hashes(words), self.min_words)
+        return Spans(words.owner[first], words.starts[first], ends), hashes[first]
+
     def _leaves(self, texts: Texts, crowded: list[np.ndarray]) -> tuple[Spans, np.ndarray]:
         """Every suffix down to the depth of the tree, and the prefix that names its subtree."""
         words = texts.words()
