@@ -3,6 +3,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewledger.runtime import session_builder
 from viewledger.sources.warehouse import Warehouse
@@ -82,6 +83,22 @@ def failing_writes(monkeypatch):
     return failing
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Counts the rows that pass through scans of a warehouse's tables."""
+    seen, read = spark.sparkContext.accumulator(0), Warehouse.read
+
+    def count_row() -> bool:
+        seen.add(1)
+        return True
+
+    def read_and_count(*arguments):
+        return read(*arguments).where(F.udf(count_row, "boolean").asNondeterministic()())
+
+    monkeypatch.setattr(Warehouse, "read", read_and_count)
+    return seen
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import DayRange
@@ -17,7 +18,7 @@ from viewledger.plans.backfill import backfill_period
 from viewledger.plans.daily import ActivityPolicy, daily_snapshot
 from viewledger.quality import consistency, coverage, health
 from viewledger.reports import best_days, standard
-from viewledger.runtime import checkpointed
+from viewledger.runtime import checkpointed, run_together
 from viewledger.schemas import (
     ACTIVITY_TABLES,
     ANALYTICS,
@@ -34,6 +35,9 @@ from viewledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The levels of an activity table's summary.
+_VIDEO, _DAY, _DAY_AND_SOURCE = range(3)
+
 
 def standard_reports(warehouse: Warehouse, as_of: date | datetime) -> dict[str, DataFrame]:
     """The nine standard reports by name. They list and open only the dates that they need."""
@@ -58,20 +62,50 @@ def standard_reports(warehouse: Warehouse, as_of: date | datetime) -> dict[str,
 
 
 def verification_reports(tables: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
-    """What to read after a backfill, by name: four integrity checks and the best days."""
+    """What to read after a backfill, by name: four integrity checks and the best days.
+
+    Each activity table is summed up here, once for its coverage and all of its best days.
+    """
     metadata, stats, analytics, traffic = (tables[table] for table in STORED_TABLES)
+    passes = [
+        partial(_summary, analytics, ["subscribers_gained", "subscribers_lost"]),
+        partial(_summary, traffic, ["views", "estimated_minutes_watched"], by_source=True),
+    ]
+    subscribers, visits = run_together(analytics.sparkSession, passes)
+    per_day, per_source = (F.col("level") == level for level in (_DAY, _DAY_AND_SOURCE))
     return {
-        "activity_coverage": coverage.activity_coverage(analytics, traffic),
+        "activity_coverage": coverage.activity_coverage(subscribers, visits, weight="day_rows"),
         "daily_row_counts": coverage.daily_row_counts(analytics, traffic),
         "catalog_coverage": coverage.catalog_coverage(metadata, stats),
         "orphan_activity": consistency.orphan_activity(analytics, metadata),
-        "best_subscriber_days": best_days.best_subscriber_days(analytics),
-        "best_view_days": best_days.best_view_days(traffic),
-        "best_watch_days": best_days.best_watch_days(traffic),
-        "peak_day_per_source": best_days.peak_day_per_source(traffic),
+        "best_subscriber_days": best_days.best_subscriber_days(subscribers.where(per_day)),
+        "best_view_days": best_days.best_view_days(visits.where(per_day)),
+        "best_watch_days": best_days.best_watch_days(visits.where(per_day)),
+        "peak_day_per_source": best_days.peak_day_per_source(visits.where(per_source)),
     }
 
 
+def _summary(rows: DataFrame, measures: Sequence[str], by_source: bool = False) -> DataFrame:
+    """From one scan, by ``level``: each video's id, and sums per date and per date and source.
+
+    Grouping sets would also sum up and shuffle the measures of each video, which no report reads.
+    """
+
+    def only_at(name: str, *levels: int) -> Column:
+        return F.when(F.col("level").isin(*levels), F.col(name))
+
+    dated = [_DAY, _DAY_AND_SOURCE] if by_source else [_DAY]
+    keys = {"video_id": [_VIDEO], "snapshot_date": dated}
+    if by_source:
+        keys["traffic_source_type"] = [_DAY_AND_SOURCE]
+    sums = (F.sum(only_at(name, *dated)).alias(name) for name in measures)
+    return checkpointed(
+        rows.withColumn("level", F.explode(F.lit([_VIDEO, *dated])))
+        .groupBy("level", *(only_at(name, *levels).alias(name) for name, levels in keys.items()))
+        .agg(F.count_if(F.col("level") == _DAY).alias("day_rows"), *sums)
+    )
+
+
 def refresh_reports(
     warehouse: Warehouse,
     landing: str,
